@@ -1,0 +1,172 @@
+"""Repairing the gaps in accident records.
+
+No fill reads a column that another one changes. Cleaning is therefore one narrow aggregate, which
+finds each state's usual values, and one pass over the records, which are not shuffled.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import chain
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from milepost.functions.missing import present
+from milepost.operators.counts import count_by
+from milepost.operators.impute import fill, fill_from_lookup, fill_tally_with_mode, mode_lookup
+from milepost.operators.joins import Lookup
+from milepost.operators.modes import group_modes, value_counts
+from milepost.schema import ACCIDENT_SCHEMA, CLEAN_COLUMNS, END_POINT, require_columns
+from milepost.sources import files
+from milepost.sources.tables import write_table
+from milepost.sources.workspace import materialize
+
+ZERO_FILLED = (
+    "humidity_pct",
+    "precipitation_in",
+    "wind_chill_f",
+    "wind_speed_mph",
+    "visibility_mi",
+)
+STATE_FILLED = ("city", "timezone", "zipcode", "airport_code", "number")
+
+# The means and most frequent values that stand in unless they are fitted to the data at hand.
+STANDARD_MEANS = {"temperature_f": 62.35, "pressure_in": 29.83}
+STANDARD_MODES = {
+    "wind_direction": "Calm",
+    "weather_condition": "Cloudy",
+    "sunrise_sunset": "Day",
+    "civil_twilight": "Day",
+    "astronomical_twilight": "Day",
+}
+STANDARD_CONSTANTS = {
+    "tmc": 201.0,
+    "description": "Accident",
+    **dict.fromkeys(ZERO_FILLED, 0.0),
+    **STANDARD_MEANS,
+    **STANDARD_MODES,
+}
+
+# The first and last start hour that count as day when the nautical twilight is not given.
+DAYLIGHT_HOURS = (7, 17)
+
+Value = float | str
+Overrides = Mapping[str, Value | Mapping[str, Value]]
+
+
+@dataclass(frozen=True)
+class FillValues:
+    """What cleaning puts into the gaps. Found once, it can be applied to later records too.
+
+    ``overrides`` take precedence over everything else. Each gives a column either one value, or a
+    value for some states, as in ``{"temperature_f": 55.0, "city": {"CA": "Fresno"}}``.
+    """
+
+    constants: Mapping[str, Value | None]
+    by_state: Lookup
+    overrides: Overrides = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.overrides) - set(CLEAN_COLUMNS):
+            raise ValueError(f"Cannot override unknown columns: {', '.join(sorted(unknown))}")
+
+    @classmethod
+    def standard(cls, accidents: DataFrame, overrides: Overrides | None = None) -> Self:
+        """The standard constants, and each state's most frequent values in ``accidents``."""
+        require_columns(accidents, ACCIDENT_SCHEMA)
+        by_state = mode_lookup(accidents.where(F.isnotnull("state")), STATE_FILLED, ["state"])
+        return cls(STANDARD_CONSTANTS, by_state, overrides or {})
+
+    @classmethod
+    def fitted(cls, accidents: DataFrame, overrides: Overrides | None = None) -> Self:
+        """As ``standard``, but the table-wide means and modes are those of ``accidents`` too."""
+        standard = cls.standard(accidents, overrides)
+        means = accidents.agg(
+            *(F.round(F.avg(present(accidents, name)), 2).alias(name) for name in STANDARD_MEANS)
+        )
+        modes = group_modes(accidents, list(STANDARD_MODES))
+        found = means.first().asDict() | modes.first().asDict()
+        return replace(standard, constants=STANDARD_CONSTANTS | found)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read values that ``save`` wrote."""
+        by_state = Lookup.measure(spark.read.parquet(f"{path}/by_state"), ["state"])
+        return cls(by_state=by_state, **json.loads(files.read_text(spark, f"{path}/values.json")))
+
+    def save(self, path: str) -> None:
+        """Store the values in a new folder."""
+        rows = self.by_state.rows
+        write_table(rows, f"{path}/by_state")
+        values = json.dumps({"constants": self.constants, "overrides": self.overrides}, indent=2)
+        files.write_text(rows.sparkSession, f"{path}/values.json", values)
+
+
+def clean(records: DataFrame, values: FillValues | None = None) -> DataFrame:
+    """Drop the end point, which is mostly missing, and fill every gap that can be filled.
+
+    Every row stays, and so do columns beyond the declared ones. Without ``values`` the standard
+    ones are found from the records themselves; a stream has to be given them.
+    """
+    require_columns(records, ACCIDENT_SCHEMA)
+    values = values or FillValues.standard(records)
+    overrides = {name: _override(value) for name, value in values.overrides.items()}
+    overridden = fill(records.drop(*END_POINT), overrides)
+    return fill_from_lookup(fill_row_by_row(overridden, values.constants), values.by_state)
+
+
+def fill_row_by_row(
+    records: DataFrame, constants: Mapping[str, Value | None] = STANDARD_CONSTANTS
+) -> DataFrame:
+    """The part of cleaning that needs no other record: all columns but the ``STATE_FILLED``."""
+    is_daytime = F.hour("start_time").between(*DAYLIGHT_HOURS)
+    from_start_time = {
+        "nautical_twilight": F.when(is_daytime, "Day").otherwise("Night"),
+        "weather_timestamp": F.col("start_time"),
+    }
+    return fill(records, {**constants, **from_start_time})
+
+
+def tally_as_cleaned(accidents: DataFrame, column: str, also_by: Sequence[str] = ()) -> DataFrame:
+    """Tally raw accidents by state and a ``STATE_FILLED`` text column, as if cleaned first."""
+    return fill_tally_with_mode(count_by(accidents, ["state", column, *also_by]), column, ["state"])
+
+
+def fill_places_by_city(accidents: DataFrame) -> DataFrame:
+    """Fill zip code, airport and time zone from the record's city, or else from its state."""
+    columns = ["zipcode", "airport_code", "timezone"]
+    counts = materialize(value_counts(accidents, columns, ["state", "city"]))
+    from_city = fill_from_lookup(accidents, mode_lookup(counts, columns, ["state", "city"]))
+    return fill_from_lookup(from_city, mode_lookup(counts, columns, ["state"]))
+
+
+def fill_weather_by_state_month(accidents: DataFrame) -> DataFrame:
+    """Fill temperature and pressure with the state's mean for the month, or else the table's.
+
+    The result has the ``month`` of the start time as a further column.
+    """
+    keys = ["state", "month"]
+    columns = list(STANDARD_MEANS)
+    records = accidents.withColumns(
+        {"month": F.month("start_time"), **{name: present(accidents, name) for name in columns}}
+    )
+    sums = materialize(
+        records.groupBy(keys).agg(
+            *(F.sum(name).alias(f"{name}_sum") for name in columns),
+            *(F.count(name).alias(f"{name}_count") for name in columns),
+        )
+    )
+    means = [
+        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in columns
+    ]
+    seasonal = fill_from_lookup(records, Lookup.measure(sums.groupBy(keys).agg(*means), keys))
+    return fill(seasonal, sums.agg(*means).first().asDict())
+
+
+def _override(value: Value | Mapping[str, Value]) -> Column:
+    if not isinstance(value, Mapping):
+        return F.lit(value)
+    by_state = F.create_map(*map(F.lit, chain.from_iterable(value.items())))
+    return F.try_element_at(by_state, "state") if value else F.lit(None)
