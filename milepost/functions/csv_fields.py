@@ -1,46 +1,78 @@
-"""Cutting a CSV line into fields and giving them types, strictly.
+"""Checking CSV lines strictly.
 
-Spark's CSV reader is too forgiving to validate a delivery: it closes a quote left open at the end
-of a line, takes ``12d`` or ``NaN`` for a number, and does not say which field was at fault.
+Spark's CSV parser is too forgiving to validate a delivery by itself: it closes a quote left open
+at the end of a line, takes ``12d`` or ``NaN`` for a number, and does not say which field was at
+fault.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How numbers and times must be written.
-WHOLE_NUMERAL = r"[+-]?\d++"
-DECIMAL_NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-SPACED_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
-ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}"
 
-# Possessive and anchored to the previous match, so a line of any length takes linear time.
-_FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
+@dataclass(frozen=True)
+class TimeFormat:
+    """A way of writing times, as Spark's date pattern and as a regular expression."""
+
+    pattern: str
+    regex: str
+
+
+SPACED_TIME = TimeFormat("yyyy-MM-dd HH:mm:ss", r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
+ISO_TIME = TimeFormat(
+    "yyyy-MM-dd'T'HH:mm:ss.SSS", r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}"
+)
+
+# How values of each type must be written. The quantifiers are possessive, so matching takes linear
+# time and constant stack however long a line is.
+_SPELLINGS = {
+    "int": r"[+-]?\d++",
+    "bigint": r"[+-]?\d++",
+    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+    "boolean": "(?i:false|true)",
+}
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
+_BARE_TEXT = r'(?:[^",]++(?:"[^",]*+"[^",]*+)*+)?+'
+_ANY_FIELD = f"(?:{_QUOTED_TEXT}|{_BARE_TEXT})"
+
+
+def is_spelled_right(line: Column, type_names: Iterable[str], times: TimeFormat) -> Column:
+    """Whether a line has one field for each type, and each is empty or written like that type.
+
+    This is the quick test. It lets through a date that does not exist and a number out of range.
+    """
+
+    def field(type_name: str) -> str:
+        if type_name == "string":
+            return _ANY_FIELD
+        value = _spelling(type_name, times)
+        return f'(?:{value}|"(?:{value})?")?+'
+
+    return line.rlike(rf"^{','.join(map(field, type_names))}\z")
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as an array of unquoted text, or null if a quote is left open."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    """The fields of a line as an array of unquoted text; null if a quote is open or astray."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_ANY_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        quotes % 2 == 0, F.transform(quoted_fields, _unquote)
+        line.rlike(rf"^{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z"), F.transform(fields, _unquote)
     )
 
 
-def typed_value(field: Column, type_name: str, time_pattern: str = SPACED_TIME) -> Column:
-    """A field as a value of the named Spark type; null if it is empty or does not fit."""
+def fits(value: Column, type_name: str, times: TimeFormat = SPACED_TIME) -> Column:
+    """Whether unquoted, non-empty text is a valid value of the named Spark type."""
     if type_name == "string":
-        return F.when(field != "", field)
-    pattern = {
-        "int": WHOLE_NUMERAL,
-        "bigint": WHOLE_NUMERAL,
-        "double": DECIMAL_NUMERAL,
-        "timestamp_ntz": time_pattern,
-        "boolean": "(?i:true|false)",
-    }[type_name]
-    return F.when(field.rlike(rf"^{pattern}\z"), field.try_cast(type_name))
+        return F.lit(True)
+    is_spelled = value.rlike(rf"^{_spelling(type_name, times)}\z")
+    return is_spelled & F.isnotnull(value.try_cast(type_name))
+
+
+def _spelling(type_name: str, times: TimeFormat) -> str:
+    return times.regex if type_name == "timestamp_ntz" else _SPELLINGS[type_name]
 
 
 def _unquote(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,8 +1,10 @@
-"""What counts as a missing value: null, or NaN in a floating-point column. Empty text does not."""
+"""What counts as a missing value: null, or NaN in a floating-point column. Empty text does not.
+
+These tests are made on dozens of columns at a time, so they are put together as SQL text, which
+reaches the JVM in one call.
+"""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +13,30 @@ from pyspark.sql.types import DoubleType, FloatType
 
 def present(table: DataFrame, name: str) -> Column:
     """The column with NaN turned into null, so that aggregates and ``coalesce`` skip it."""
-    kind = table.schema[name].dataType
-    if isinstance(kind, (DoubleType, FloatType)):
-        return F.when(~F.isnan(name), F.col(name))
-    return F.col(name)
+    return F.expr(_present(table, name))
 
 
 def is_missing(table: DataFrame, name: str) -> Column:
     """Whether the column's value is missing. Never null."""
-    return F.isnull(present(table, name))
+    return F.expr(_is_missing(table, name))
 
 
 def all_present(table: DataFrame, names: Iterable[str]) -> Column:
     """Whether none of the columns is missing.
 
-    Each column is tested on its own, so Spark does not read one that cannot be missing.
+    Unlike ``dropna`` this tests each column on its own, so Spark does not read one that a constant
+    fill has made complete.
     """
-    return reduce(and_, (F.isnotnull(present(table, name)) for name in names))
+    return F.expr(" AND ".join(f"NOT {_is_missing(table, name)}" for name in names))
+
+
+def _can_be_nan(table: DataFrame, name: str) -> bool:
+    return isinstance(table.schema[name].dataType, (DoubleType, FloatType))
+
+
+def _present(table: DataFrame, name: str) -> str:
+    return f"nanvl(`{name}`, NULL)" if _can_be_nan(table, name) else f"`{name}`"
+
+
+def _is_missing(table: DataFrame, name: str) -> str:
+    return f"isnull({_present(table, name)})"

@@ -59,7 +59,15 @@ def quantiles(value: Column | str, percents: Sequence[int]) -> Column:
     return F.struct(*(found[slot].alias(f"p{percent}") for slot, percent in enumerate(percents)))
 
 
-def distinct_estimate(name: str) -> Column:
-    """An aggregate: the approximate number of distinct non-null values in a column of any type."""
-    hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_PRECISION))
+def distinct_estimates(table: DataFrame) -> DataFrame:
+    """The approximate number of distinct non-null values in each column, whatever its type."""
+    # Hashed in a step of its own, which Spark compiles, and not inside the aggregate, which it
+    # interprets.
+    hashes = table.selectExpr(
+        *(f"nvl2(`{name}`, xxhash64(`{name}`), NULL) AS `{name}`" for name in table.columns)
+    )
+
+    def estimate(name: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(name, DISTINCT_PRECISION))
+
+    return summarize_columns(for_sketching(hashes), table.columns, distinct_estimate=estimate)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from milepost.functions.csv_fields import ISO_TIME
 from milepost.plans.cleaning import clean
 from milepost.plans.ingest import LoadedFiles, load_files
 from milepost.reports.quality import null_profile
@@ -17,7 +18,7 @@ from milepost.schema import (
     require_columns,
 )
 from milepost.sources import files
-from milepost.sources.csv_tables import ISO_MILLISECONDS, read_csv, write_csv
+from milepost.sources.csv_tables import read_csv, write_csv
 from milepost.sources.tables import write_table
 
 
@@ -47,7 +48,7 @@ class CleanedFiles:
             f"{self.path}/export",
             EXPORT_SCHEMA,
             header=False,
-            time_format=ISO_MILLISECONDS,
+            time_format=ISO_TIME.pattern,
             line_breaks=False,
         )
 
@@ -69,6 +70,6 @@ def clean_files(spark: SparkSession, source: str, output: str) -> CleanedFiles:
     files.require_absent(spark, output)
     records = load_files(spark, source, f"{output}/loaded").records()
     cleaned = clean(records).select(*EXPORT_COLUMNS)
-    write_csv(cleaned, f"{output}/export", header=False, time_format=ISO_MILLISECONDS)
+    write_csv(cleaned, f"{output}/export", header=False, time_format=ISO_TIME.pattern)
     write_table(null_profile(cleaned), f"{output}/nulls_left")
     return CleanedFiles(spark, output)

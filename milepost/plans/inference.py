@@ -6,13 +6,14 @@ A column that should hold numbers and comes out as text has been spoiled by a da
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_fields import split_fields, typed_value
+from milepost.functions.arrays import constant_array
+from milepost.functions.csv_fields import fits, split_fields
 from milepost.sources.lines import first_line, read_lines
 
-# Spark's type and the name reported for it, narrowest first. A value that fits one of the number
-# types also fits those after it.
-_NUMBER_TYPES = {"int": "int", "bigint": "bigint", "double": "double"}
-_TYPES = {**_NUMBER_TYPES, "timestamp_ntz": "timestamp", "boolean": "boolean", "string": "string"}
+# The types on offer, narrowest first. Among the first three, a value that fits one fits the later
+# ones too; otherwise only `string` takes values of two types.
+_TYPES = ("int", "bigint", "double", "timestamp", "boolean", "string")
+_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _BOOLEAN, _STRING = range(len(_TYPES))
 
 
 def infer_field_types(spark: SparkSession, source: str) -> DataFrame:
@@ -22,31 +23,34 @@ def infer_field_types(spark: SparkSession, source: str) -> DataFrame:
     lines, repeats of the header, and lines that do not have its number of fields.
     """
     header = F.lit(first_line(spark, source)).cast("string")
-    names = split_fields(header)
+    names = spark.range(1, numPartitions=1).select(F.posexplode(split_fields(header)))
+    width = names.count()
+
     lines = read_lines(spark.read, source).where(~F.col("is_first") & (F.col("raw_text") != header))
-    fields = F.col("fields")
     values = lines.select(split_fields(F.col("raw_text")).alias("fields")).select(
-        F.posexplode(F.when(F.array_size(fields) == _width(spark, names), fields))
+        F.posexplode(F.when(F.array_size("fields") == width, F.col("fields")))
+    )
+    kinds = values.where(F.col("col") != "").select("pos", _narrowest(F.col("col")).alias("kind"))
+    lowest, highest = F.min("kind"), F.max("kind")
+    shared = kinds.groupBy("pos").agg(
+        F.when((lowest == highest) | (highest <= _DOUBLE), highest).alias("kind")
     )
-    # An empty value for every field, so that one without any lines is reported too.
-    blanks = spark.range(1).select(F.posexplode(F.transform(names, lambda _: F.lit(""))))
-    narrowest = _narrowest_type(F.col("col"))
-    spans = values.union(blanks).select("pos", narrowest.alias("type")).groupBy("pos")
-    lowest, highest = F.min("type"), F.max("type")
-    agree = (lowest == highest) | (highest < len(_NUMBER_TYPES))
-    inferred = F.when(agree, F.get(F.lit(list(_TYPES.values())), highest)).otherwise("string")
-    return spans.agg(inferred.alias("inferred_type")).select(
+    return names.join(shared, "pos", "left").select(
         (F.col("pos") + 1).alias("field_no"),
-        F.get(names, "pos").alias("header_name"),
-        "inferred_type",
+        F.col("col").alias("header_name"),
+        F.get(constant_array(_TYPES), F.coalesce("kind", F.lit(_STRING))).alias("inferred_type"),
     )
 
 
-def _width(spark: SparkSession, names: Column) -> Column:
-    return spark.range(1).select(F.array_size(names)).scalar()
-
-
-def _narrowest_type(value: Column) -> Column:
-    """The position in ``_TYPES`` of the first type that the value fits; null if it is empty."""
-    fits = (F.isnotnull(typed_value(value, type_name)) for type_name in _TYPES)
-    return F.coalesce(*(F.when(fit, position) for position, fit in enumerate(fits)))
+def _narrowest(value: Column) -> Column:
+    """The position in ``_TYPES`` of the first type that a value fits."""
+    boolean_or_text = F.when(fits(value, "boolean"), _BOOLEAN).otherwise(_STRING)
+    whole = F.when(fits(value, "int"), _INT).otherwise(_BIGINT)
+    number = F.when(fits(value, "bigint"), whole).otherwise(_DOUBLE)
+    # Most fields start with a letter, and are spared the tests for numbers and times.
+    return (
+        F.when(F.ascii(value) > ord("9"), boolean_or_text)
+        .when(fits(value, "double"), number)
+        .when(fits(value, "timestamp_ntz"), _TIMESTAMP)
+        .otherwise(_STRING)
+    )

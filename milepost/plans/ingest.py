@@ -12,8 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.functions.csv_fields import ISO_TIME, SPACED_TIME, split_fields, typed_value
+from milepost.functions.arrays import constant_array
+from milepost.functions.csv_fields import (
+    ISO_TIME,
+    SPACED_TIME,
+    TimeFormat,
+    fits,
+    is_spelled_right,
+    split_fields,
+)
 from milepost.schema import ACCIDENT_SCHEMA, EXPORT_SCHEMA
+from milepost.sources.csv_tables import DIALECT
 from milepost.sources.lines import PLACE_COLUMNS, read_lines, with_line_numbers
 from milepost.sources.tables import write_table
 
@@ -29,6 +38,8 @@ EMPTY = "empty"
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 
+_UNPARSED = "_unparsed"
+
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -36,11 +47,16 @@ class FileLayout:
 
     schema: StructType
     has_header: bool
-    time_pattern: str
+    times: TimeFormat
+
+    @property
+    def type_names(self) -> list[str]:
+        """Spark's name for the type of each field."""
+        return [field.dataType.simpleString() for field in self.schema]
 
 
-RAW_FILES = FileLayout(ACCIDENT_SCHEMA, has_header=True, time_pattern=SPACED_TIME)
-ARCHIVE_FILES = FileLayout(EXPORT_SCHEMA, has_header=False, time_pattern=ISO_TIME)
+RAW_FILES = FileLayout(ACCIDENT_SCHEMA, has_header=True, times=SPACED_TIME)
+ARCHIVE_FILES = FileLayout(EXPORT_SCHEMA, has_header=False, times=ISO_TIME)
 
 
 def check_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
@@ -51,36 +67,23 @@ def check_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """
     carried = [name for name in lines.columns if name not in ("raw_text", "is_first")]
     text = F.col("raw_text")
-    texts = {name: F.get("_fields", slot) for slot, name in enumerate(layout.schema.names)}
-    types = {field.name: field.dataType.simpleString() for field in layout.schema}
-
-    typed = lines.withColumn("_fields", split_fields(text)).withColumns(
-        {name: typed_value(texts[name], types[name], layout.time_pattern) for name in texts}
-    )
-    misfits = [
-        F.when(F.isnull(name) & (texts[name] != ""), name)
-        for name in texts
-        if types[name] != "string"
-    ]
-    line_reason = (
+    is_sound = F.isnotnull("_record") & F.isnull(f"_record.{_UNPARSED}")
+    reason = (
         F.when(F.col("is_first") & F.lit(layout.has_header), HEADER)
         .when(text == "", EMPTY)
-        .when(~F.array_size("_fields").eqNullSafe(len(texts)), BAD_SHAPE)
-    )
-    no_misfit = F.lit(None).cast("string")
-    judged = (
-        typed.withColumn("reason", line_reason)
-        .withColumn("bad_column", F.when(F.isnull("reason"), F.coalesce(*misfits, no_misfit)))
-        .withColumn("reason", F.coalesce("reason", F.when(F.isnotnull("bad_column"), BAD_VALUE)))
+        .when(is_sound, None)
+        .when(F.array_size(split_fields(text)) == len(layout.schema), BAD_VALUE)
+        .otherwise(BAD_SHAPE)
     )
+    judged = lines.withColumn("_record", _parse(text, layout)).withColumn("reason", reason)
     return judged.select(
         *carried,
         F.when(F.isnull("reason"), ACCEPTED).otherwise(SET_ASIDE).alias("status"),
         "reason",
-        "bad_column",
+        F.when(F.col("reason") == BAD_VALUE, _first_misfit(text, layout)).alias("bad_column"),
         F.when(F.isnotnull("reason"), text).alias("raw_text"),
-        *layout.schema.names,
-    )
+        "_record.*",
+    ).drop(_UNPARSED)
 
 
 def is_damaged() -> Column:
@@ -92,7 +95,7 @@ def damaged_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """The rejected among lines that have a ``line_no``, with ``reason`` and ``bad_column``."""
     checked = check_lines(lines.withColumn("is_first", F.col("line_no") == 1), layout)
     kept = [*(name for name in lines.columns if name != "raw_text"), "reason", "bad_column"]
-    # Spark would push a filter below the parsing, and then split each line once for every field.
+    # Spark would push a filter below the parsing, and so parse each line several times.
     return checked.select(F.inline(F.when(is_damaged(), F.array(F.struct(*kept, "raw_text")))))
 
 
@@ -162,6 +165,31 @@ def load_files(
     return loaded
 
 
+def _parse(line: Column, layout: FileLayout) -> Column:
+    """The typed fields of a line that is spelled right, as a struct; null for any other line."""
+    options = {
+        **DIALECT,
+        "timestampNTZFormat": layout.times.pattern,
+        "columnNameOfCorruptRecord": _UNPARSED,
+    }
+    record = F.from_csv(line, f"{layout.schema.toDDL()}, {_UNPARSED} string", options)
+    return F.when(is_spelled_right(line, layout.type_names, layout.times), record)
+
+
+def _first_misfit(line: Column, layout: FileLayout) -> Column:
+    """The name of the first field that does not fit its type. Only damaged lines pay for this."""
+
+    def is_misfit(value: Column, kind: Column) -> Column:
+        verdicts = [
+            F.when(kind == type_name, ~fits(value, type_name, layout.times))
+            for type_name in dict.fromkeys(layout.type_names)
+        ]
+        return (value != "") & F.coalesce(*verdicts)
+
+    misfits = F.zip_with(split_fields(line), constant_array(layout.type_names), is_misfit)
+    return F.get(constant_array(layout.schema.names), F.array_position(misfits, True).cast("int") - 1)
+
+
 def _column_name(header: Column) -> Column:
     """``milepost.schema.column_name`` as an expression."""
     spelled_out = F.replace(F.lower(header), F.lit("%"), F.lit("pct"))

@@ -6,11 +6,13 @@ from milepost.plans.ingest import RAW_FILES, FileLayout, damaged_lines
 from milepost.sources.tables import table_path, write_table
 from milepost.sources.workspace import fresh_path
 
-# A line's unquoted fields, or null if a quote is left open.
-FIELDS_SQL = """
-    CASE WHEN length(regexp_extract_all(raw_text, '"')) % 2 = 0 THEN [
-        if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
-        FOR field IN regexp_extract_all(raw_text || ',', '((?:[^",]|"[^"]*")*),', 1)
+_FIELD = '"(?:[^"]|"")*"|[^",]+(?:"[^",]*"[^",]*)*|'
+
+# A line's unquoted fields, or null if a quote is open or astray.
+FIELDS_SQL = f"""
+    CASE WHEN regexp_full_match(raw_text || ',', '(({_FIELD}),)+') THEN [
+        if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
+        FOR field IN regexp_extract_all(raw_text || ',', '({_FIELD}),', 1)
     ] END"""
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators.sql_chain import run_sql_chain
+from milepost.operators.summaries import distinct_estimates
 from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL, present_sql, usual_value_sql
 from milepost.reports import quality
 from milepost.schema import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA, CLEAN_COLUMNS
@@ -28,8 +29,8 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
 
 
 def distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate number of distinct values in every column of the raw table."""
-    return quality.distinct_profile(read_accidents(spark, data_dir))
+    """Each column's approximate number of distinct values, for sizing lookups and categories."""
+    return distinct_estimates(read_accidents(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

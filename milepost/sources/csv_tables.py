@@ -14,17 +14,16 @@ from milepost.sources import files
 from milepost.sources.workspace import scratch_folder
 
 MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-ISO_MILLISECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 # A file whose values may hold line breaks is read by a single task, so none may grow large.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {
+DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -34,7 +33,7 @@ def write_csv(
     """Write a new CSV folder. A sorted table stays sorted across its files, taken by number."""
     files.require_absent(table.sparkSession, path)
     table.write.options(
-        **_DIALECT, header=header, timestampNTZFormat=time_format, maxRecordsPerFile=ROWS_PER_FILE
+        **DIALECT, header=header, timestampNTZFormat=time_format, maxRecordsPerFile=ROWS_PER_FILE
     ).csv(path)
 
 
@@ -45,7 +44,7 @@ def write_csv_file(table: DataFrame, path: str, order: Column, header: bool = Tr
     with scratch_folder(spark) as folder:
         writer = table.repartition(1).sortWithinPartitions(order).write
         writer.options(
-            **_DIALECT, header=header, timestampNTZFormat=MICROSECONDS, maxRecordsPerFile=0
+            **DIALECT, header=header, timestampNTZFormat=MICROSECONDS, maxRecordsPerFile=0
         ).csv(f"{folder}/csv")
         (part,) = (name for name in files.list_names(spark, f"{folder}/csv") if name.endswith(".csv"))
         files.copy(spark, f"{folder}/csv/{part}", path)
@@ -66,7 +65,7 @@ def read_csv(
     return (
         spark.read.schema(schema)
         .options(
-            **_DIALECT,
+            **DIALECT,
             header=header,
             timestampNTZFormat=time_format,
             multiLine=line_breaks,
