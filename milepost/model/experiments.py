@@ -28,6 +28,7 @@ from milepost.model.features import (
 from milepost.model.forest import SeverityForest, TrainingSet
 from milepost.operators.counts import COUNT, count_by
 from milepost.session import map_concurrently
+from milepost.sources.tables import small_table
 from milepost.sources.workspace import materialize, staged
 
 _STATE_FOLDERS = 64
@@ -118,25 +119,29 @@ def tune_depth(cleaned: DataFrame, depths: Sequence[int] = (4, 8, 16), folds: in
     tie, is trained again on all training rows and alone has a ``test_f1``.
     """
     with staged(_split(cleaned)) as rows:
-        candidates = materialize(_cross_validate(rows.where("is_training"), depths, folds))
-        best = candidates.orderBy(F.desc("mean_f1"), "max_depth").first().max_depth
-        forest = TrainingSet.prepare(rows.where("is_training")).fit(best)
-        final = overall_scores(forest_outcomes(forest, rows))
-    is_best = F.col("max_depth") == best
-    return candidates.select(
-        "max_depth",
-        final.select("train_rows").scalar().alias("train_rows"),
-        "mean_f1",
-        is_best.alias("is_best"),
-        F.when(is_best, final.select("weighted_f1").scalar()).alias("test_f1"),
-    )
+        training = rows.where("is_training")
+        mean_f1 = _cross_validate(training, depths, folds)
+        best = max(sorted(depths), key=lambda depth: mean_f1.get(depth) or 0)
+        final = overall_scores(forest_outcomes(TrainingSet.prepare(training).fit(best), rows))
+    candidates = [
+        F.struct(
+            F.lit(depth).alias("max_depth"),
+            "train_rows",
+            F.lit(mean_f1.get(depth)).cast("double").alias("mean_f1"),
+            F.lit(depth == best).alias("is_best"),
+            F.when(F.lit(depth == best), F.col("weighted_f1")).alias("test_f1"),
+        )
+        for depth in depths
+    ]
+    return final.select(F.inline(F.array(candidates)))
 
 
 def ranked_importances(cleaned: DataFrame) -> DataFrame:
     """The features ranked by how much the forest of the training rows relies on them."""
     importances = fit_on_training_rows(cleaned).importances()
     ranked = sorted(importances, key=lambda name: (-importances[name], name))
-    return cleaned.sparkSession.createDataFrame(
+    return small_table(
+        cleaned.sparkSession,
         [(name, importances[name], rank) for rank, name in enumerate(ranked, 1)],
         "feature string, importance double, rank_no int",
     )
@@ -152,7 +157,10 @@ def _train_and_test(
     return forest_outcomes(SeverityForest.fit(rows.where("is_training"), text_features), rows, by)
 
 
-def _cross_validate(training: DataFrame, depths: Sequence[int], folds: int) -> DataFrame:
+def _cross_validate(
+    training: DataFrame, depths: Sequence[int], folds: int
+) -> dict[int, float | None]:
+    """Each depth's mean weighted F1. Every fold is encoded once, from the other folds alone."""
     spark = training.sparkSession
     own_fold = hash_bucket("id", SPLIT_SEED + 1, folds)
     splits = [training.withColumn("is_training", own_fold != fold) for fold in range(folds)]
@@ -168,7 +176,7 @@ def _cross_validate(training: DataFrame, depths: Sequence[int], folds: int) -> D
     slowest_first = product(sorted(depths, reverse=True), range(folds))
     outcomes = reduce(DataFrame.union, map_concurrently(spark, outcomes_of, slowest_first))
     scores = overall_scores(outcomes, ["max_depth", "fold"])
-    return scores.groupBy("max_depth").agg(F.avg("weighted_f1").alias("mean_f1"))
+    return dict(scores.groupBy("max_depth").avg("weighted_f1").collect())
 
 
 def _state_folder(state: Column) -> Column:

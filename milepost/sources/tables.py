@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from milepost.schema import ACCIDENT_SCHEMA, FEED_SCHEMA, require_columns
 from milepost.sources import files
@@ -29,3 +31,10 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     files.require_absent(spark, path)
     table.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A table of a few computed rows. Handed over as Arrow, it needs no Python workers."""
+    schema = StructType.fromDDL(columns)
+    values = {name: [row[slot] for row in rows] for slot, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)

@@ -3,11 +3,24 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests import records
 from tests.support import start_session
 
+# Each example is a whole table and costs a Spark job, so few are drawn and none is shrunk.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=12,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+    derandomize=True,
+    deadline=None,
+    database=None,
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
