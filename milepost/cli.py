@@ -7,13 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.cleaning import FillValues, Overrides, clean
 from milepost.model.experiments import holdout_scores, one_state_scores
 from milepost.model.predictor import SeverityPredictor
 from milepost.operators.sql_chain import run_sql_chain
-from milepost.plans.cleaning import FillValues, Overrides, clean
 from milepost.plans.end_to_end import run_all
 from milepost.plans.exports import clean_files, write_accidents_csv
-from milepost.plans.inference import infer_field_types
+from milepost.plans.inference import infer_field_types, infer_layout
 from milepost.plans.ingest import ARCHIVE_FILES, RAW_FILES, load_files
 from milepost.plans.publishing import write_chart_tables, write_report_suite
 from milepost.plans.upkeep import AccidentStore
@@ -25,6 +25,8 @@ from milepost.streaming.common import read_feed_stream
 
 ROWS_SHOWN = 50
 
+_LAYOUTS = {"raw": RAW_FILES, "archive": ARCHIVE_FILES}
+
 _FEED_REPORTS = {
     "hourly-counts": reports.start_hourly_counts,
     "null-profile": reports.start_null_profile,
@@ -68,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     add("clean-files", _clean_files, "source", "output")
     add("infer", infer_field_types, "source")
     load = add("load", _load, "source", "output")
-    load.add_argument("--archive", action="store_true", help="the files are headerless exports")
+    load.add_argument("--layout", choices=[*_LAYOUTS, "inferred"], default="raw")
 
     cleaning = add("clean", _clean, "raw", "output")
     cleaning.add_argument("--fitted", action="store_true", help="compute means and modes anew")
@@ -116,10 +118,10 @@ def _clean_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     return clean_files(spark, source, output).nulls_left()
 
 
-def _load(spark: SparkSession, source: str, output: str, archive: bool) -> DataFrame:
+def _load(spark: SparkSession, source: str, output: str, layout: str) -> DataFrame:
     """Load CSV files into a typed table, setting damaged lines aside."""
-    layout = ARCHIVE_FILES if archive else RAW_FILES
-    return load_files(spark, source, output, layout).counts_by_file()
+    chosen = _LAYOUTS.get(layout) or infer_layout(spark, source)
+    return load_files(spark, source, output, chosen).counts_by_file()
 
 
 def _clean(

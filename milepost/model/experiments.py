@@ -12,12 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import hash_bucket
-from milepost.model.evaluation import (
-    class_scores,
-    forest_outcomes,
-    lookup_rule_outcomes,
-    overall_scores,
-)
+from milepost.model.evaluation import forest_outcomes, lookup_rule_outcomes, overall_scores
 from milepost.model.features import (
     ONE_STATE_TEXT_FEATURES,
     SPLIT_SEED,
@@ -31,7 +26,7 @@ from milepost.session import map_concurrently
 from milepost.sources.tables import small_table
 from milepost.sources.workspace import materialize, staged
 
-_STATE_FOLDERS = 64
+_STATE_FOLDERS = 32
 
 
 def fit_on_training_rows(cleaned: DataFrame) -> SeverityForest:
@@ -40,16 +35,20 @@ def fit_on_training_rows(cleaned: DataFrame) -> SeverityForest:
         return SeverityForest.fit(rows)
 
 
-def holdout_scores(cleaned: DataFrame) -> DataFrame:
-    """The prediction job: train on about 70% of the usable accidents and score on the rest."""
-    with staged(_split(cleaned)) as rows:
-        return overall_scores(_train_and_test(rows))
+def holdout_outcomes(cleaned: DataFrame, has_copies: bool = False) -> DataFrame:
+    """Train on about 70% of the usable accidents, and tally the predictions for the rest.
 
+    Say ``has_copies`` where a record can occur many times under one id, as in raw files. Copies
+    then train as one weighted row; they would otherwise all fall to the same task.
+    """
+    split = _split(cleaned)
+    with staged(count_by(split, split.columns) if has_copies else split) as rows:
+        return _train_and_test(rows)
 
-def holdout_class_scores(cleaned: DataFrame) -> DataFrame:
-    """The same test, scored per severity, which shows up rare levels that are never predicted."""
-    with staged(_split(cleaned)) as rows:
-        return class_scores(_train_and_test(rows))
+
+def holdout_scores(cleaned: DataFrame, has_copies: bool = False) -> DataFrame:
+    """The prediction job: one row with the scores of ``holdout_outcomes``."""
+    return overall_scores(holdout_outcomes(cleaned, has_copies))
 
 
 def holdout_predictions(cleaned: DataFrame) -> DataFrame:
@@ -67,8 +66,8 @@ def lookup_rule_scores(cleaned: DataFrame) -> DataFrame:
 def one_state_scores(cleaned: DataFrame, state: str) -> DataFrame:
     """Train and score on one state's accidents, without the state and time zone features."""
     with staged(_split(cleaned.where(F.col("state") == state))) as rows:
-        scores = overall_scores(_train_and_test(rows, ONE_STATE_TEXT_FEATURES))
-    return scores.select(F.lit(state).alias("state"), "*")
+        outcomes = _train_and_test(rows, ONE_STATE_TEXT_FEATURES)
+    return overall_scores(outcomes).select(F.lit(state).alias("state"), "*")
 
 
 def latest_year_scores(cleaned: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def per_state_scores(cleaned: DataFrame, least_training_rows: int = 1_000) -> Da
     """Score a forest of its own for each state with enough training rows; list the others too.
 
     Every forest is trained across the cluster, so a state may be of any size. Several are trained
-    at a time, so that small states do not leave the cluster idle.
+    at a time, largest first, so that small states do not leave the cluster idle.
     """
     by_state = _split(cleaned).withColumn("folder", _state_folder(F.col("state")))
     with staged(by_state.hint("rebalance", "folder"), partition_by=["folder"]) as rows:
@@ -93,14 +92,14 @@ def per_state_scores(cleaned: DataFrame, least_training_rows: int = 1_000) -> Da
 
         def outcomes_of(state: str) -> DataFrame:
             own = (F.col("folder") == _state_folder(F.lit(state))) & (F.col("state") == state)
-            return _train_and_test(rows.where(own), ONE_STATE_TEXT_FEATURES, by=["state"])
+            outcomes = _train_and_test(rows.where(own), ONE_STATE_TEXT_FEATURES)
+            return outcomes.withColumn("state", F.lit(state))
 
         states = (row.state for row in large.orderBy(F.desc(COUNT)).toLocalIterator())
         modelled = map_concurrently(rows.sparkSession, outcomes_of, states)
 
-    unmodelled = sides.join(large, "state", "left_anti").withColumn(
-        "predicted_severity", F.lit(None).cast("int")
-    )
+    no_prediction = F.lit(None).cast("int").alias("predicted_severity")
+    unmodelled = sides.join(large, "state", "left_anti").select("*", no_prediction)
     has_model = F.col("train_rows") >= least_training_rows
     return overall_scores(reduce(DataFrame.unionByName, modelled, unmodelled), ["state"]).select(
         "state",
@@ -140,21 +139,16 @@ def ranked_importances(cleaned: DataFrame) -> DataFrame:
     """The features ranked by how much the forest of the training rows relies on them."""
     importances = fit_on_training_rows(cleaned).importances()
     ranked = sorted(importances, key=lambda name: (-importances[name], name))
-    return small_table(
-        cleaned.sparkSession,
-        [(name, importances[name], rank) for rank, name in enumerate(ranked, 1)],
-        "feature string, importance double, rank_no int",
-    )
+    rows = [(name, importances[name], rank) for rank, name in enumerate(ranked, 1)]
+    return small_table(cleaned.sparkSession, rows, "feature string, importance double, rank_no int")
 
 
 def _split(cleaned: DataFrame) -> DataFrame:
     return model_features(cleaned).withColumn("is_training", is_training_row())
 
 
-def _train_and_test(
-    rows: DataFrame, text_features: Sequence[str] = TEXT_FEATURES, by: Sequence[str] = ()
-) -> DataFrame:
-    return forest_outcomes(SeverityForest.fit(rows.where("is_training"), text_features), rows, by)
+def _train_and_test(rows: DataFrame, text_features: Sequence[str] = TEXT_FEATURES) -> DataFrame:
+    return forest_outcomes(SeverityForest.fit(rows.where("is_training"), text_features), rows)
 
 
 def _cross_validate(

@@ -16,10 +16,15 @@ from milepost.sources.workspace import materialize
 
 FLOAT_FEATURES = ("distance_mi", "temperature_f", "humidity_pct", "pressure_in", "visibility_mi")
 CALENDAR_FEATURES = ("hour", "month", "year", "day_of_week", "day_of_month")
-NUMBER_FEATURES = ("tmc", *FLOAT_FEATURES, *ROAD_FLAGS, *CALENDAR_FEATURES)
-
-# Within one state the last two text features say nothing.
-ONE_STATE_TEXT_FEATURES = ("source", "side", "wind_direction", "weather_condition", "sunrise_sunset")
+READINGS = ("tmc", *FLOAT_FEATURES)
+NUMBER_FEATURES = (*READINGS, *ROAD_FLAGS, *CALENDAR_FEATURES)
+ONE_STATE_TEXT_FEATURES = (
+    "source",
+    "side",
+    "wind_direction",
+    "weather_condition",
+    "sunrise_sunset",
+)
 TEXT_FEATURES = (*ONE_STATE_TEXT_FEATURES, "state", "timezone")
 
 SPLIT_SEED = 2000
@@ -74,6 +79,14 @@ def category_indexes(features: DataFrame) -> DataFrame:
     return ranked.select("column_name", "column_value", COUNT, index)
 
 
+def unseen_categories(records: DataFrame, training_rows: DataFrame) -> DataFrame:
+    """The text feature values of cleaned records that no training row has, with their counts."""
+    known = text_frequencies(training_rows, TEXT_FEATURES)
+    return text_frequencies(records, TEXT_FEATURES).join(
+        known, ["column_name", "column_value"], "left_anti"
+    )
+
+
 def feature_vectors(features: DataFrame) -> DataFrame:
     """Each row's features as one array: the numbers, then the indexes of the text features."""
     indexes = materialize(category_indexes(features))

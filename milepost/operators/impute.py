@@ -14,14 +14,13 @@ from milepost.sources.workspace import materialize
 
 def fill(records: DataFrame, values: Mapping[str, Column | float | str | None]) -> DataFrame:
     """Fill each column from a constant or an expression. Where that is null, the cell stays."""
-    expressions = {name: value for name, value in values.items() if isinstance(value, Column)}
-    constants = {
-        name: value for name, value in values.items() if name not in expressions and value is not None
-    }
-    filled = records.withColumns(
-        {name: F.coalesce(present(records, name), value, name) for name, value in expressions.items()}
-    )
-    return filled.fillna(constants) if constants else filled
+    expressions, constants = {}, {}
+    for name, value in values.items():
+        if isinstance(value, Column):
+            expressions[name] = F.coalesce(present(records, name), value, name)
+        elif value is not None:
+            constants[name] = value
+    return records.withColumns(expressions).fillna(constants)
 
 
 def fill_from_lookup(records: DataFrame, lookup: Lookup) -> DataFrame:

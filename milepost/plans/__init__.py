@@ -1 +1 @@
-"""The batch jobs: loading files, cleaning, keeping tables current and publishing reports."""
+"""The batch jobs: loading and cleaning files, keeping tables current and publishing reports."""

@@ -25,7 +25,7 @@ def run_all(spark: SparkSession, source: str, output: str) -> DataFrame:
     folders, the job keeps the stages that finished and does the others over. Returns one row of
     counts and scores.
     """
-    files.pin(spark, f"{output}/source.txt", source)
+    files.pin(spark, output, "source", source)
 
     def stage(name: str, write: Callable[[str], object]) -> str:
         attempts = Attempts(spark, f"{output}/{name}")
@@ -39,7 +39,7 @@ def run_all(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     cleaned = CleanedFiles(spark, stage("cleaning", lambda to: clean_files(spark, source, to)))
     reports = stage("reports", lambda to: _write_reports(cleaned.records(), to))
-    scores = stage("model", lambda to: write_table(holdout_scores(cleaned.records()), to))
+    scores = stage("model", lambda to: _write_scores(cleaned.records(), to))
     return _summary(
         cleaned.loaded().counts_by_file(),
         spark.read.parquet(f"{reports}/inventory"),
@@ -53,6 +53,10 @@ def _write_reports(export: DataFrame, folder: str) -> None:
         write_table(write_report_suite(cleaned, f"{folder}/csv"), f"{folder}/inventory")
 
 
+def _write_scores(export: DataFrame, folder: str) -> None:
+    write_table(holdout_scores(export, has_copies=True), folder)
+
+
 def _summary(lines_by_file: DataFrame, inventory: DataFrame, scores: DataFrame) -> DataFrame:
     def total(name: str) -> DataFrame:
         return lines_by_file.agg(F.coalesce(F.sum(name), F.lit(0)))

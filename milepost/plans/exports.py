@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from milepost.cleaning import clean
 from milepost.functions.csv_fields import ISO_TIME
-from milepost.plans.cleaning import clean
 from milepost.plans.ingest import LoadedFiles, load_files
 from milepost.reports.quality import null_profile
 from milepost.schema import (

@@ -5,9 +5,12 @@ A column that should hold numbers and comes out as text has been spoiled by a da
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from milepost.functions.arrays import constant_array
-from milepost.functions.csv_fields import fits, split_fields
+from milepost.functions.csv_fields import SPACED_TIME, fits, split_fields
+from milepost.plans.ingest import FileLayout
+from milepost.schema import column_name
 from milepost.sources.lines import first_line, read_lines
 
 # The types on offer, narrowest first. Among the first three, a value that fits one fits the later
@@ -42,6 +45,15 @@ def infer_field_types(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def infer_layout(spark: SparkSession, source: str) -> FileLayout:
+    """A layout with which ``load_files`` can take files that do not have the declared columns."""
+    schema = StructType()
+    for field in infer_field_types(spark, source).orderBy("field_no").collect():
+        type_name = field.inferred_type.replace("timestamp", "timestamp_ntz")
+        schema.add(column_name(field.header_name), DataType.fromDDL(type_name))
+    return FileLayout(schema, has_header=True, times=SPACED_TIME)
+
+
 def _narrowest(value: Column) -> Column:
     """The position in ``_TYPES`` of the first type that a value fits."""
     boolean_or_text = F.when(fits(value, "boolean"), _BOOLEAN).otherwise(_STRING)

@@ -60,7 +60,7 @@ ARCHIVE_FILES = FileLayout(EXPORT_SCHEMA, has_header=False, times=ISO_TIME)
 
 
 def check_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
-    """Parse and judge lines that have a ``raw_text`` and know whether each ``is_first``.
+    """Parse and check lines that have a ``raw_text`` and know whether each ``is_first``.
 
     The result has the other input columns, ``status``, ``reason``, the first field at fault as
     ``bad_column``, and the layout's typed fields. Only a line set aside keeps its ``raw_text``.
@@ -75,8 +75,8 @@ def check_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
         .when(F.array_size(split_fields(text)) == len(layout.schema), BAD_VALUE)
         .otherwise(BAD_SHAPE)
     )
-    judged = lines.withColumn("_record", _parse(text, layout)).withColumn("reason", reason)
-    return judged.select(
+    parsed = lines.withColumn("_record", _parse(text, layout)).withColumn("reason", reason)
+    return parsed.select(
         *carried,
         F.when(F.isnull("reason"), ACCEPTED).otherwise(SET_ASIDE).alias("status"),
         "reason",
@@ -187,7 +187,8 @@ def _first_misfit(line: Column, layout: FileLayout) -> Column:
         return (value != "") & F.coalesce(*verdicts)
 
     misfits = F.zip_with(split_fields(line), constant_array(layout.type_names), is_misfit)
-    return F.get(constant_array(layout.schema.names), F.array_position(misfits, True).cast("int") - 1)
+    slot = F.array_position(misfits, True).cast("int") - 1
+    return F.get(constant_array(layout.schema.names), slot)
 
 
 def _column_name(header: Column) -> Column:

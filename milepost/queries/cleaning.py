@@ -2,65 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.plans import cleaning
-from milepost.plans.cleaning import FillValues, clean
+from milepost import cleaning
+from milepost.cleaning import FillValues, clean
+from milepost.queries.sql_parts import cleaned_sql, present_sql, usual_value_sql
 from milepost.sources.tables import read_accidents, write_table
 from milepost.sources.workspace import fresh_path
 
 
-def present_sql(column: str) -> str:
-    """SQL for a number column with NaN as null."""
-    return f"if(isnan({column}), NULL, {column})"
-
-
-def usual_value_sql(value: str, keys: str = "state", table: str = "accidents") -> str:
-    """SQL for each group's most frequent ``value`` as ``usual``, with its count ``n``."""
-    return f"""
-        SELECT {keys}, usual, n
-        FROM (SELECT {keys}, {value} AS usual, count(*) AS n FROM {table} GROUP BY ALL)
-        WHERE usual IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY n DESC, usual) = 1"""
-
-
-def cleaned_sql(records: str = "accidents", donors: str = "accidents", **fitted: str) -> str:
-    """SQL for ``records`` cleaned with the per-state values of ``donors``."""
-    fills = {
-        "tmc": "201",
-        "temperature_f": "62.35",
-        "wind_chill_f": "0",
-        "humidity_pct": "0",
-        "pressure_in": "29.83",
-        "visibility_mi": "0",
-        "wind_speed_mph": "0",
-        "precipitation_in": "0",
-    }
-    text_fills = {
-        "description": "'Accident'",
-        "wind_direction": "'Calm'",
-        "weather_condition": "'Cloudy'",
-        "sunrise_sunset": "'Day'",
-        "civil_twilight": "'Day'",
-        "astronomical_twilight": "'Day'",
-        "nautical_twilight": "if(hour(r.start_time) BETWEEN 7 AND 17, 'Day', 'Night')",
-        "weather_timestamp": "r.start_time",
-    }
-    places = {name: name for name in ("city", "timezone", "zipcode", "airport_code")}
-    text_fills |= {name: f"usual_{name}.usual" for name in places}
-    fills["number"] = "usual_number.usual"
-    replaced = [
-        f"coalesce({present_sql(f'r.{name}')}, {fitted.get(name, fill)}, r.{name}) AS {name}"
-        for name, fill in fills.items()
-    ] + [f"coalesce(r.{name}, {fitted.get(name, fill)}) AS {name}" for name, fill in text_fills.items()]
-    joins = [
-        f"LEFT JOIN ({usual_value_sql(value, table=donors)}) usual_{name}"
-        f" ON r.state = usual_{name}.state"
-        for name, value in (places | {"number": present_sql("number")}).items()
-    ]
-    return f"""
-        SELECT r.* EXCLUDE (end_lat, end_lng) REPLACE ({", ".join(replaced)})
-        FROM {records} r {" ".join(joins)}"""
-
-
 def clean_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the raw table with the standard fill values, and store it for the later jobs."""
     return write_table(clean(read_accidents(spark, data_dir)), fresh_path(spark, "cleaned"))

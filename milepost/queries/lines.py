@@ -21,12 +21,13 @@ def typed_value_sql(field: str, type_name: str, has_header: bool = True) -> str:
     if type_name == "string":
         return f"nullif({field}, '')"
     day, clock = r"\d{4}-\d\d-\d\d", r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    time = f"{day} {clock}" if has_header else rf"{day}T{clock}\.\d\d\d"
     pattern, sql_type = {
         "int": (r"[+-]?\d+", "INT"),
         "bigint": (r"[+-]?\d+", "BIGINT"),
         "double": (r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", "DOUBLE"),
         "boolean": ("(?i)true|false", "BOOLEAN"),
-        "timestamp_ntz": (f"{day} {clock}" if has_header else rf"{day}T{clock}\.\d\d\d", "TIMESTAMP"),
+        "timestamp_ntz": (time, "TIMESTAMP"),
     }[type_name]
     return f"if(regexp_full_match({field}, '{pattern}'), try_cast({field} AS {sql_type}), NULL)"
 
@@ -50,11 +51,12 @@ def checked_lines_sql(table: str, layout: FileLayout) -> str:
         typed AS (
             SELECT *, length(fields) IS DISTINCT FROM {len(slots)} AS is_misshapen, {values}
             FROM cut),
-        judged AS (SELECT *, CASE WHEN is_misshapen THEN NULL {misfits} END AS bad_column FROM typed)
+        blamed AS (
+            SELECT *, CASE WHEN is_misshapen THEN NULL {misfits} END AS bad_column FROM typed)
         SELECT *,
             CASE WHEN is_misshapen THEN 'bad_shape' WHEN bad_column NOTNULL THEN 'bad_value' END
                 AS reason
-        FROM judged"""
+        FROM blamed"""
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

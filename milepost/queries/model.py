@@ -3,25 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.cleaning import FillValues, clean
 from milepost.model import experiments, features
+from milepost.model.evaluation import class_scores, confusion
 from milepost.model.predictor import SeverityPredictor
-from milepost.plans.cleaning import clean
-from milepost.plans.upkeep import new_accidents
-from milepost.queries.cleaning import cleaned_sql
-from milepost.queries.quality import is_missing_sql
+from milepost.plans.upkeep import latest_deliveries, new_accidents
+from milepost.queries.sql_parts import cleaned_sql, present_sql
 from milepost.queries.times import TIMED_SQL
+from milepost.queries.upkeep import LATEST_DELIVERIES_SQL
 from milepost.schema import CLEAN_COLUMNS, ROAD_FLAGS
 from milepost.sources.tables import read_accidents, read_feed, write_table
 from milepost.sources.workspace import fresh_path
 
+_GAPS_SQL = ", ".join(
+    f"if({present_sql(name)} IS NULL, '{name}', NULL)" for name in sorted(CLEAN_COLUMNS)
+)
+
 # Cleaned accidents with their time fields and the list of their missing columns.
 _INSPECTED_SQL = f"""
-    SELECT *,
-        concat_ws(',', {", ".join(
-            f"if({is_missing_sql(name)}, '{name}', NULL)" for name in sorted(CLEAN_COLUMNS))}
-        ) AS missing_columns
+    SELECT *, concat_ws(',', {_GAPS_SQL}) AS missing_columns
     FROM ({cleaned_sql(f"({TIMED_SQL})")})"""
 
+_EACH_TEXT_FEATURE_SQL = """UNPIVOT (column_value FOR column_name IN (
+    source, side, wind_direction, weather_condition, sunrise_sunset, state, timezone))"""
+
 _IS_TRAINING_SQL = "('0x' || md5('2000:' || id)[:8])::BIGINT % 100 < 70"
 
 
@@ -66,11 +71,26 @@ CATEGORY_INDEXES_SQL = f"""
     SELECT column_name, column_value, count(*) AS accident_count,
         (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, column_value) - 1)::INT
             AS category_index
-    FROM ({MODEL_FEATURES_SQL}) UNPIVOT (column_value FOR column_name IN (
-        source, side, wind_direction, weather_condition, sunrise_sunset, state, timezone))
+    FROM ({MODEL_FEATURES_SQL}) {_EACH_TEXT_FEATURE_SQL}
     GROUP BY column_name, column_value"""
 
 
+def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text feature values in the feed that no training row has: a sign to train again."""
+    accidents = read_accidents(spark, data_dir)
+    fill_values = FillValues.standard(accidents)
+    usable = features.model_features(clean(accidents, fill_values))
+    delivered = clean(latest_deliveries(read_feed(spark, data_dir)), fill_values)
+    return features.unseen_categories(delivered, usable.where(features.is_training_row()))
+
+
+UNSEEN_CATEGORIES_SQL = f"""
+    WITH delivered AS (FROM ({cleaned_sql(f"({LATEST_DELIVERIES_SQL})")}) {_EACH_TEXT_FEATURE_SQL}),
+    trained AS (FROM ({MODEL_FEATURES_SQL}) {_EACH_TEXT_FEATURE_SQL} WHERE {_IS_TRAINING_SQL})
+    SELECT column_name, column_value, count(*) AS accident_count
+    FROM delivered ANTI JOIN trained USING (column_name, column_value) GROUP BY ALL"""
+
+
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31 features of each usable accident as one array of numbers."""
     return features.feature_vectors(model_features(spark, data_dir))
@@ -78,13 +98,13 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _indexes_sql(*columns: str) -> str:
     return ", ".join(
-        f"(SELECT category_index FROM indexes WHERE column_name = '{name}' AND column_value = {name})"
+        f"(SELECT category_index FROM known WHERE column_name = '{name}' AND column_value = {name})"
         for name in columns
     )
 
 
 FEATURE_VECTORS_SQL = f"""
-    WITH indexes AS MATERIALIZED ({CATEGORY_INDEXES_SQL})
+    WITH known AS MATERIALIZED ({CATEGORY_INDEXES_SQL})
     SELECT id, severity,
         [tmc, distance_mi, temperature_f, humidity_pct, pressure_in, visibility_mi]
         || [{", ".join(ROAD_FLAGS)}]::DOUBLE[]
@@ -111,7 +131,8 @@ def evaluate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVALUATE_BASELINE_SQL = f"""
-    WITH usable AS MATERIALIZED (SELECT *, {_IS_TRAINING_SQL} AS trains FROM ({MODEL_FEATURES_SQL})),
+    WITH usable AS MATERIALIZED (
+        SELECT *, {_IS_TRAINING_SQL} AS trains FROM ({MODEL_FEATURES_SQL})),
     rule AS (
         SELECT state, tmc, severity AS usual FROM usable WHERE trains GROUP BY state, tmc, severity
         QUALIFY row_number() OVER (PARTITION BY state, tmc ORDER BY count(*) DESC, severity) = 1),
@@ -137,7 +158,12 @@ def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's scores per severity, revealing rare levels that the overall score hides."""
-    return experiments.holdout_class_scores(_cleaned(spark, data_dir))
+    return class_scores(experiments.holdout_outcomes(_cleaned(spark, data_dir)))
+
+
+def severity_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the forest takes each true severity for, showing whether it errs high or low."""
+    return confusion(experiments.holdout_outcomes(_cleaned(spark, data_dir)))
 
 
 def severity_model_one_state(spark: SparkSession, data_dir: str, state: str = "CA") -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.plans.cleaning import tally_as_cleaned
+from milepost.cleaning import tally_as_cleaned
 from milepost.plans.publishing import publish
 from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
-from milepost.queries.severity import LEVEL_COUNTS_SQL, TENTHS_OF_PERCENT_SQL, counts_sql, top_sql
+from milepost.queries.sql_parts import LEVEL_COUNTS_SQL, TENTHS_OF_PERCENT_SQL, counts_sql, top_sql
 from milepost.reports import places
 from milepost.sources.tables import read_accidents
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.plans.cleaning import clean
+from milepost.cleaning import clean
 from milepost.plans.exports import read_accidents_csv, write_accidents_csv
 from milepost.plans.publishing import write_chart_tables, write_report_suite
 from milepost.queries import places, severity, times, weather
@@ -15,7 +15,11 @@ def _inventory_sql(counting: dict[str, str], per_severity: list[str]) -> str:
     totals = [
         f"SELECT '{name}', count(*), coalesce(sum(accident_count), 0)::BIGINT FROM ({report})"
         for name, report in counting.items()
-    ] + [f"SELECT '{name}', count(*), NULL FROM ({severity.COUNT_BY_SEVERITY_SQL})" for name in per_severity]
+    ]
+    totals += [
+        f"SELECT '{name}', count(*), NULL FROM ({severity.COUNT_BY_SEVERITY_SQL})"
+        for name in per_severity
+    ]
     return f"({' UNION ALL '.join(totals)}) inventory (name, row_count, accident_total)"
 
 

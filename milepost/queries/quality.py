@@ -2,20 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.cleaning import FillValues
 from milepost.operators.sql_chain import run_sql_chain
 from milepost.operators.summaries import distinct_estimates
-from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL, present_sql, usual_value_sql
+from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
+from milepost.queries.sql_parts import present_sql, usual_value_sql
 from milepost.reports import quality
-from milepost.schema import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA, CLEAN_COLUMNS
+from milepost.schema import ACCIDENT_COLUMNS, CLEAN_COLUMNS
 from milepost.sources.tables import read_accidents
 
 
-def is_missing_sql(column: str) -> str:
-    """SQL for whether an accident column is null or NaN."""
-    is_number = ACCIDENT_SCHEMA[column].dataType.simpleString() == "double"
-    return f"({present_sql(column) if is_number else column} IS NULL)"
-
-
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of the raw table: what cleaning has to repair."""
     return quality.null_profile(read_accidents(spark, data_dir))
@@ -40,7 +36,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _missing_counts_sql(table: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS column_name, count(*) AS n FROM {table} WHERE {is_missing_sql(name)}"
+        f"SELECT '{name}' AS column_name, count(*) - count({present_sql(name)}) AS n FROM {table}"
         for name in CLEAN_COLUMNS
     )
 
@@ -93,6 +89,21 @@ STATE_MODES_WITH_TIES_SQL = """
     QUALIFY accident_count = max(accident_count) OVER (PARTITION BY column_name, state)"""
 
 
+def state_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that cleaning puts into each state's gaps, for checking before a release."""
+    return FillValues.standard(read_accidents(spark, data_dir)).by_state.rows
+
+
+STATE_FILL_VALUES_SQL = f"""
+    SELECT state,
+        min(text_value) FILTER (column_name = 'city') AS city,
+        min(text_value) FILTER (column_name = 'timezone') AS timezone,
+        min(text_value) FILTER (column_name = 'zipcode') AS zipcode,
+        min(text_value) FILTER (column_name = 'airport_code') AS airport_code,
+        min(number_value) AS number
+    FROM ({STATE_MODES_WITH_TIES_SQL}) GROUP BY state"""
+
+
 def street_number_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's most frequent house numbers, with the unwanted ones struck out."""
     return quality.street_number_lookup(read_accidents(spark, data_dir))

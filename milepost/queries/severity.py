@@ -2,35 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.plans.cleaning import fill_row_by_row
+from milepost.cleaning import fill_row_by_row
 from milepost.plans.publishing import publish
-from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
+from milepost.queries.sql_parts import TENTHS_OF_PERCENT_SQL, counts_sql
 from milepost.reports import severity
 from milepost.schema import ROAD_FLAGS
 from milepost.sources.tables import read_accidents
 
-# A row's share of all counts, rounded half up to a whole number of tenths of a percent.
-TENTHS_OF_PERCENT_SQL = "((2000 * accident_count // sum(accident_count) OVER () + 1) // 2)"
-
-LEVEL_COUNTS_SQL = ", ".join(
-    f"count(*) FILTER (severity = {level}) AS severity_{level}" for level in (1, 2, 3, 4)
-)
-
-
-def counts_sql(keys: str, largest_first: bool = False) -> str:
-    """SQL for the number of cleaned accidents per group."""
-    order = f"ORDER BY accident_count DESC, {keys}" if largest_first else ""
-    return f"""
-        SELECT {keys}, count(*) AS accident_count FROM ({CLEAN_ACCIDENTS_SQL})
-        GROUP BY ALL {order}"""
-
-
-def top_sql(counts: str, keys: str, k: int) -> str:
-    """SQL for the ``k`` largest of some counts, with their rank."""
-    return f"""
-        SELECT (row_number() OVER (ORDER BY accident_count DESC, {keys}))::INT AS rank_no, *
-        FROM ({counts}) ORDER BY rank_no LIMIT {k}"""
-
 
 def count_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accidents of each severity."""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.cleaning import FillValues
 from milepost.model.predictor import SeverityPredictor
-from milepost.plans.cleaning import FillValues
-from milepost.queries.cleaning import cleaned_sql
+from milepost.queries.sql_parts import cleaned_sql
 from milepost.queries.upkeep import LATEST_DELIVERIES_SQL
 from milepost.schema import ACCIDENT_COLUMNS
 from milepost.sources.tables import read_accidents, table_path

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.plans.cleaning import fill_row_by_row
+from milepost.cleaning import fill_row_by_row
 from milepost.plans.publishing import publish
-from milepost.queries.severity import counts_sql
+from milepost.queries.sql_parts import counts_sql
 from milepost.reports import times
 from milepost.sources.tables import read_accidents
 
@@ -25,8 +25,8 @@ def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
     return times.with_time_fields(read_accidents(spark, data_dir))
 
 
-def _timed_counts_sql(keys: str) -> str:
-    return f"SELECT {keys}, count(*) AS accident_count FROM ({TIMED_SQL}) GROUP BY ALL"
+def _timed_counts_sql(keys: str, largest_first: bool = False) -> str:
+    return counts_sql(keys, largest_first, records=TIMED_SQL)
 
 
 def accident_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(times.count_by_month(_timed(spark, data_dir)))
 
 
-COUNT_BY_MONTH_SQL = f"{_timed_counts_sql('month')} ORDER BY accident_count DESC, month"
+COUNT_BY_MONTH_SQL = _timed_counts_sql("month", largest_first=True)
 
 
 def count_by_month_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,7 @@ def count_by_month_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return times.count_by_month_severity(_timed(spark, data_dir))
 
 
-COUNT_BY_MONTH_SEVERITY_SQL = f"""
-    {_timed_counts_sql("month, severity")} ORDER BY accident_count DESC, month, severity"""
+COUNT_BY_MONTH_SEVERITY_SQL = _timed_counts_sql("month, severity", largest_first=True)
 
 
 def count_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

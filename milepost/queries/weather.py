@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.plans.cleaning import fill_row_by_row
+from milepost.cleaning import fill_row_by_row
 from milepost.plans.publishing import publish
-from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL, present_sql
-from milepost.queries.severity import LEVEL_COUNTS_SQL, counts_sql, top_sql
+from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
+from milepost.queries.sql_parts import LEVEL_COUNTS_SQL, counts_sql, top_sql
 from milepost.reports import weather
 from milepost.schema import WEATHER_MEASURES
 from milepost.sources.tables import read_accidents
@@ -78,7 +78,7 @@ ZERO_FILL_BIAS_SQL = f"""
     SELECT severity, column_name, count(*) AS row_count, count(*) - count(reading) AS missing_count,
         avg(reading) AS mean_present, avg(coalesce(reading, 0)) AS mean_zero_filled
     FROM (
-        SELECT severity, column_name, {present_sql("raw")} AS reading
+        SELECT severity, column_name, if(isnan(raw), NULL, raw) AS reading
         FROM accidents UNPIVOT INCLUDE NULLS (raw FOR column_name IN (
             humidity_pct, precipitation_in, wind_chill_f, wind_speed_mph, visibility_mi)))
     GROUP BY ALL"""

@@ -19,7 +19,6 @@ from milepost.operators.counts import (
 from milepost.operators.grid import connected_areas
 from milepost.operators.joins import join_null_safe
 from milepost.reports.severity import counts_per_level, is_severe
-from milepost.sources.workspace import materialize
 
 CELLS_PER_DEGREE = 100
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.cleaning import STANDARD_MEANS, STANDARD_MODES, STATE_FILLED, clean
 from milepost.functions.missing import is_missing, present
 from milepost.operators.counts import COUNT, count_by
 from milepost.operators.joins import Lookup
 from milepost.operators.modes import most_frequent, text_frequencies, tied_modes
 from milepost.operators.summaries import summarize_columns
-from milepost.plans.cleaning import STANDARD_MEANS, STANDARD_MODES, STATE_FILLED, clean
 from milepost.schema import CLEAN_COLUMNS
 from milepost.sources.workspace import materialize
 
@@ -31,7 +31,8 @@ def null_profile(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per column, how many values were missing, how many still are, and how many were filled."""
-    cleaned = clean(raw.withColumns({f"_gap_{name}": is_missing(raw, name) for name in CLEAN_COLUMNS}))
+    gaps = {f"_gap_{name}": is_missing(raw, name) for name in CLEAN_COLUMNS}
+    cleaned = clean(raw.withColumns(gaps))
     counts = summarize_columns(
         cleaned,
         CLEAN_COLUMNS,

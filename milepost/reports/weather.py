@@ -7,10 +7,10 @@ of cleaned records toward 0. ``zero_fill_bias`` measures by how much.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.cleaning import ZERO_FILLED
 from milepost.functions.missing import is_missing, present
 from milepost.operators.counts import COUNT, count_by, top_groups
 from milepost.operators.summaries import for_sketching, quantiles, rounded_means, summarize_columns
-from milepost.plans.cleaning import ZERO_FILLED
 from milepost.reports.severity import counts_per_level
 from milepost.schema import HIGHEST_SEVERITY, WEATHER_MEASURES
 

@@ -2,7 +2,8 @@
 
 Each attempt at writing gets a new numbered folder and ends by leaving a marker in it. Readers see
 marked folders only. An attempt that stops halfway therefore harms nothing, and trying again needs
-no deletion and no rename, which object stores cannot do atomically. One writer at a time is assumed.
+no deletion and no rename, which object stores cannot do atomically. There must be one writer at a
+time.
 """
 
 from collections.abc import Iterator

@@ -42,12 +42,12 @@ def write_csv_file(table: DataFrame, path: str, order: Column, header: bool = Tr
     spark = table.sparkSession
     files.require_absent(spark, path)
     with scratch_folder(spark) as folder:
-        writer = table.repartition(1).sortWithinPartitions(order).write
-        writer.options(
+        parts = f"{folder}/parts"
+        table.repartition(1).sortWithinPartitions(order).write.options(
             **DIALECT, header=header, timestampNTZFormat=MICROSECONDS, maxRecordsPerFile=0
-        ).csv(f"{folder}/csv")
-        (part,) = (name for name in files.list_names(spark, f"{folder}/csv") if name.endswith(".csv"))
-        files.copy(spark, f"{folder}/csv/{part}", path)
+        ).csv(parts)
+        (part,) = (name for name in files.list_names(spark, parts) if name.endswith(".csv"))
+        files.copy(spark, f"{parts}/{part}", path)
 
 
 def read_csv(

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's file system API, so any path Spark can use works."""
 
+import hashlib
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` rather than let a job write over earlier output."""
     if exists(spark, path):
@@ -62,9 +70,14 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
-def pin(spark: SparkSession, path: str, value: str) -> None:
-    """Note a value on a job's first run, and refuse to let the job resume with another."""
-    if not exists(spark, path):
-        write_text(spark, path, value)
-    elif (pinned := read_text(spark, path)) != value:
-        raise ValueError(f"Cannot resume with {value}: {path} says the job began with {pinned}")
+def pin(spark: SparkSession, folder: str, what: str, value: str) -> None:
+    """Note a value on a job's first run, and refuse to let the job resume with another.
+
+    The note's name is what counts, so one that was cut short while being written still holds.
+    """
+    note = f"{what}-{hashlib.sha256(value.encode()).hexdigest()[:16]}.txt"
+    earlier = [name for name in list_names(spark, folder) if name.startswith(f"{what}-")]
+    if not earlier:
+        write_text(spark, f"{folder}/{note}", value)
+    elif earlier != [note]:
+        raise ValueError(f"Cannot resume with another {what} than that in {folder}/{earlier[0]}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from milepost.schema import FEED_SCHEMA
+from milepost.sources import files
 
 # A backlog is worked off in batches of about this many bytes of input.
 BYTES_PER_BATCH = 64 * 1024**3
@@ -25,9 +26,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def read_feed_stream(spark: SparkSession, path: str) -> DataFrame:
     """The deliveries in a folder of Parquet files, or in a single such file, as a stream."""
-    # Spark streams from a folder or a pattern, so name the path as a pattern of one choice.
-    parent, name = posixpath.split(path.rstrip("/"))
-    return file_stream(spark).schema(FEED_SCHEMA).parquet(posixpath.join(parent, f"{{{name}}}"))
+    if files.is_file(spark, path):
+        # Spark streams from a folder or a pattern only, so make it a pattern of one choice.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
+    return file_stream(spark).schema(FEED_SCHEMA).parquet(path)
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from milepost.cleaning import FillValues, clean
 from milepost.model.predictor import SeverityPredictor
-from milepost.plans.cleaning import FillValues, clean
 from milepost.plans.ingest import RAW_FILES, LoadedFiles, check_lines
 from milepost.schema import END_POINT, FEED_SCHEMA
 from milepost.sources import files
@@ -45,7 +45,7 @@ def start_scoring(
     """Predict each delivery's severity once with a saved model. It resumes with that model only."""
     spark = feed.sparkSession
     predictor = SeverityPredictor.load(spark, model_path)
-    files.pin(spark, f"{folder}/model.txt", model_path)
+    files.pin(spark, folder, "model", predictor.forest.uid)
     # Scoring a repeat needlessly is cheaper than shuffling whole records.
     scored = predictor.score(feed, keep=["delivery_id", "id", "severity"])
     return append_to_table(drop_repeats(scored, ["delivery_id"]), folder, every)

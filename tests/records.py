@@ -100,11 +100,11 @@ def write_parquet(path: Path, rows: Iterable[dict], schema: StructType) -> None:
     pq.write_table(_arrow(rows, schema), path)
 
 
-def write_data_folder(folder: Path, accidents=(), feed=(), raw_files=None, archive_files=None) -> str:
+def write_data_folder(folder: Path, accidents=(), feed=(), raw_files=None, old_files=None) -> str:
     """Store records, deliveries and files (lists of lines by name) as a data folder."""
     write_parquet(folder / "accidents.parquet", accidents, ACCIDENT_SCHEMA)
     write_parquet(folder / "accident_feed.parquet", feed, FEED_SCHEMA)
-    for table, files in (("accident_lines", raw_files), ("archive_lines", archive_files)):
+    for table, files in (("accident_lines", raw_files), ("archive_lines", old_files)):
         lines = [
             {"file_name": name, "line_no": number, "raw_text": text}
             for name, texts in (files or {}).items()
@@ -161,7 +161,7 @@ def learnable_accidents(count: int, seed: int = 1) -> list[dict]:
 
 
 def awkward_tables() -> tuple[list[dict], list[dict], dict, dict]:
-    """Accidents, deliveries, raw files and archive files in which every kind of oddity is common."""
+    """Accidents, deliveries, raw files and archive files in which oddities are common."""
     chance = random.Random(7)
     accidents = [_awkward_accident(chance, f"A-{number}") for number in range(600)]
     feed = [
@@ -236,7 +236,8 @@ def _awkward_lines(chance: random.Random, as_line, count: int) -> list[str]:
         misfit = chance.choice(
             [{"number": "12B"}, {"severity": "2147483648"}, {"stop": "yes"}, {"tmc": " 1"}]
         )
-        damaged = ["", " ", line[: len(line) // 2], f"{line},", f'{line}"', as_line(**record | misfit)]
+        misshapen = [" ", line[: len(line) // 2], f"{line},", f'{line}"']
+        damaged = ["", *misshapen, as_line(**record | misfit)]
         lines.append(line if chance.random() < 0.5 else chance.choice(damaged))
     return lines
 

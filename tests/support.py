@@ -58,7 +58,7 @@ def plan_of(table: DataFrame) -> str:
 
 
 def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple], ordered=False) -> None:
-    """Compare rows. NaN equals NaN, and floats may differ as much as another order of adding does."""
+    """Compare rows. NaN equals NaN, and floats may differ as sums in another order do."""
     arrange = list if ordered else lambda rows: sorted(rows, key=_sort_key)
     found, expected = arrange(found), arrange(expected)
     assert len(found) == len(expected)

@@ -23,7 +23,7 @@ def test_commands_on_files(spark, run, tmp_path):
     raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, raw_line(), raw_line(), "cut short"]})
     old = write_files(tmp_path / "old", {"b.csv": [archive_line()]})
     assert "|a.csv|2|1|" in run(f"load --source {raw} --output {tmp_path}/loaded")
-    assert "|b.csv|1|0|" in run(f"load --archive --source {old} --output {tmp_path}/archive")
+    assert "|b.csv|1|0|" in run(f"load --layout archive --source {old} --output {tmp_path}/past")
     assert "|Severity|int|" in run(f"infer --source {raw}")
     assert "|city|0|2|" in run(f"clean-files --source {raw} --output {tmp_path}/cleaned")
     assert "|1|2|14|2|" in run(f"run --source {raw} --output {tmp_path}/run")

@@ -37,7 +37,8 @@ def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(
         run_all(spark, source, str(tmp_path))
 
     assert run_all(spark, source, str(tmp_path)).first() == unbroken
-    finished = sorted(str(path.parent.relative_to(tmp_path)) for path in tmp_path.glob("*/*/_FINISHED"))
+    markers = tmp_path.glob("*/*/_FINISHED")
+    finished = sorted(str(marker.parent.relative_to(tmp_path)) for marker in markers)
     assert finished == ["cleaning/000001", "model/000001", "reports/000002"]
     with pytest.raises(ValueError, match="Cannot resume"):
         run_all(spark, f"{source}/a.csv", str(tmp_path))

@@ -11,6 +11,8 @@ from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
 from milepost.schema import ACCIDENT_COLUMNS, WEATHER_MEASURES
 from tests.support import connect, rows_of
 
+QUARTILES = [0.25, 0.5, 0.75]
+
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
@@ -42,7 +44,7 @@ def assert_report(report, data_dir, values_sql, shares):
 def test_wind_speed_median_and_quartiles(spark, data_dir):
     speeds = f"SELECT severity, list(wind_speed_mph) FROM ({CLEAN_ACCIDENTS_SQL}) GROUP BY ALL"
     assert_report(weather.median_wind_speed(spark, data_dir), data_dir, speeds, [0.5])
-    assert_report(weather.quartiles_wind_speed(spark, data_dir), data_dir, speeds, [0.25, 0.5, 0.75])
+    assert_report(weather.quartiles_wind_speed(spark, data_dir), data_dir, speeds, QUARTILES)
 
 
 def test_weather_quartiles_use_real_readings_only(spark, data_dir):
@@ -52,7 +54,7 @@ def test_weather_quartiles_use_real_readings_only(spark, data_dir):
         for name in WEATHER_MEASURES
     )
     report = weather.weather_quartiles_by_severity(spark, data_dir)
-    assert_report(report, data_dir, readings, [0.25, 0.5, 0.75])
+    assert_report(report, data_dir, readings, QUARTILES)
 
 
 def test_duration_quantiles_by_city(spark, data_dir):

@@ -71,11 +71,16 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(spark):
     assert rows_of(first.predict(rows)) == rows_of(second.predict(rows))
 
 
+def test_a_tally_trains_with_its_counts_as_weights(spark):
+    rows = feature_rows(spark, *[{"severity": 2}] * 300, *[{"severity": 3}] * 100)
+    tally = rows.withColumn("accident_count", F.when(F.col("severity") == 3, 30).otherwise(1))
+    predicted = [SeverityForest.fit(table).predict(rows).first() for table in (rows, tally)]
+    assert [row.predicted_severity for row in predicted] == [2, 3]
+
+
 def test_odd_training_rows_and_unseen_categories_are_handled(spark):
-    training = [
-        {"severity": -1 if n % 2 else 70, "distance_mi": math.inf if n % 2 else 0.0, "state": str(n)}
-        for n in range(400)
-    ]
+    kinds = [{"severity": 70, "distance_mi": 0.0}, {"severity": -1, "distance_mi": math.inf}]
+    training = [kinds[number % 2] | {"state": str(number)} for number in range(400)]
     forest = SeverityForest.fit(feature_rows(spark, *training))
     assert len(forest.encoding.categories["state"]) == BINS - 1
 

@@ -24,7 +24,8 @@ def half_up(value: Decimal, step: str) -> Decimal:
 def test_duration_takes_halves_away_from_zero(spark):
     start = datetime(2019, 6, 1)
     seconds = range(-400, 4_000)
-    times = spark.createDataFrame([(start, start + timedelta(seconds=n)) for n in seconds], TWO_TIMES)
+    pairs = [(start, start + timedelta(seconds=n)) for n in seconds]
+    times = spark.createDataFrame(pairs, TWO_TIMES)
     expected = [(float(half_up(Decimal(n) / 3600, "0.01")),) for n in seconds]
     assert rows_of(times.select(duration_hours("start", "end"))) == expected
 
@@ -40,8 +41,8 @@ def test_duration_cuts_each_time_to_seconds_first(spark):
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Apia"])
 def test_times_stay_on_the_wall_clock_in_any_session_zone(spark, zone):
-    skipped_in_new_york, skipped_in_apia = datetime(2019, 3, 10, 2, 30), datetime(2011, 12, 30, 9, 5)
-    starts = [skipped_in_new_york, skipped_in_apia]
+    # Clocks skipped the first time in New York, and the whole second day in Apia.
+    starts = [datetime(2019, 3, 10, 2, 30), datetime(2011, 12, 30, 9, 5)]
     times = spark.createDataFrame([(at, at + timedelta(hours=2)) for at in starts], TWO_TIMES)
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         fields = calendar_fields("start").values()

@@ -20,7 +20,8 @@ def flood_fill(cells: dict[tuple[int, int], tuple[int, ...]]) -> list[tuple]:
     while unvisited:
         area = [unvisited.pop()]
         for row, column in area:
-            touching = unvisited & set(product(range(row - 1, row + 2), range(column - 1, column + 2)))
+            around = product(range(row - 1, row + 2), range(column - 1, column + 2))
+            touching = unvisited.intersection(around)
             unvisited -= touching
             area.extend(touching)
         areas.append((*min(area), *map(sum, zip(*map(cells.get, area)))))
@@ -58,8 +59,8 @@ def test_areas_match_a_flood_fill(spark, shape):
 def test_hotspots_match_a_flood_fill(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     severities = defaultdict(list)
-    points = connect(data_dir).sql("SELECT start_lat, start_lng, severity FROM accidents").fetchall()
-    for lat, lng, severity in points:
+    points = connect(data_dir).sql("SELECT start_lat, start_lng, severity FROM accidents")
+    for lat, lng, severity in points.fetchall():
         if lat is not None and lng is not None and abs(lat) <= 90 and abs(lng) <= 180:
             severities[math.floor(lat * 100), math.floor(lng * 100)].append(severity)
     busy = {cell: (1, len(seen), seen.count(4)) for cell, seen in severities.items() if seen[1:]}

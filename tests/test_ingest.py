@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from milepost.functions.csv_fields import SPACED_TIME, split_fields
 from milepost.plans.exports import clean_files
-from milepost.plans.inference import infer_field_types
+from milepost.plans.inference import infer_field_types, infer_layout
 from milepost.plans.ingest import ARCHIVE_FILES, RAW_FILES, FileLayout, check_lines, load_files
 from milepost.schema import ACCIDENT_COLUMNS, EXPORT_COLUMNS
 from tests.records import HEADER, accident, archive_line, raw_line, write_files
@@ -58,8 +58,8 @@ MISFITS = {
 
 
 def checked(spark, texts, layout=RAW_FILES):
-    lines = spark.createDataFrame(zip(texts), "raw_text string").withColumn("is_first", F.lit(False))
-    return check_lines(lines, layout)
+    lines = spark.createDataFrame(zip(texts), "raw_text string")
+    return check_lines(lines.withColumn("is_first", F.lit(False)), layout)
 
 
 def test_values_that_fit_are_accepted(spark):
@@ -98,7 +98,8 @@ def test_a_very_long_field_full_of_quotes_is_read_whole(spark):
     assert rows_of(found, "description", "bad_column") == [(text, None), (None, "stop")]
 
 
-field_texts = st.text(st.sampled_from(',"\\ #a\0\t') | st.characters(min_codepoint=32, codec="utf-8"))
+printable = st.characters(min_codepoint=32, codec="utf-8")
+field_texts = st.text(st.sampled_from(',"\\ #a\0\t') | printable)
 
 
 @given(st.lists(st.tuples(field_texts, field_texts, field_texts), min_size=60, max_size=80))
@@ -144,7 +145,8 @@ def test_line_one_is_skipped_whatever_it_holds_and_reported_if_unexpected(spark,
         "blank.csv": "",
         "data.csv": raw_line(),
     }
-    source = write_files(tmp_path / "in", {n: [line, raw_line()] for n, line in first_lines.items()})
+    files = {name: [line, raw_line()] for name, line in first_lines.items()}
+    source = write_files(tmp_path / "in", files)
     with caplog.at_level(logging.WARNING):
         loaded = load_files(spark, source, f"{tmp_path}/out")
 
@@ -204,3 +206,14 @@ def test_inference_takes_the_narrowest_type_that_fits_every_value(spark, tmp_pat
         rows_of(infer_field_types(spark, write_files(tmp_path, files))),
         [(number, name, columns[name][1]) for number, name in enumerate(columns, 1)],
     )
+
+
+def test_files_with_other_columns_load_under_an_inferred_layout(spark, tmp_path):
+    lines = ["ID,Lanes,Depth(in),Cleared", "A-1,2,0.5,2019-03-10 02:30:00", "A-2,,3,", "A-3,1"]
+    source = write_files(tmp_path / "in", {"a.csv": lines})
+    loaded = load_files(spark, source, f"{tmp_path}/out", infer_layout(spark, source))
+    assert rows_of(loaded.records(), "id", "lanes", "depth_in", "cleared") == [
+        ("A-1", 2, 0.5, datetime(2019, 3, 10, 2, 30)),
+        ("A-2", None, 3.0, None),
+    ]
+    assert rows_of(loaded.rejected(), "line_no", "reason") == [(4, "bad_shape")]

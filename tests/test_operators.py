@@ -60,7 +60,8 @@ def test_ranks_and_running_counts_carry_across_ranges(spark):
 
     expected = []
     for part in "pq":
-        ordered = sorted((row for row in tally if row[0] == part), key=lambda row: (-row[2], row[1]))
+        own = [row for row in tally if row[0] == part]
+        ordered = sorted(own, key=lambda row: (-row[2], row[1]))
         running = accumulate(count for _, _, count in ordered)
         expected += [(*row, rank, next(running)) for rank, row in enumerate(ordered, 1)]
     assert_same_rows(found, expected)
@@ -75,7 +76,8 @@ def test_the_broadcast_check_counts_bytes_and_not_rows(spark, monkeypatch):
 @pytest.mark.usefixtures("nothing_fits_broadcast")
 def test_a_large_lookup_spreads_a_hot_key_over_many_tasks(spark):
     records = spark.range(20_000).withColumn("state", F.lit("CA"))
-    lookup = Lookup.measure(spark.createDataFrame([("CA", 1)], "state string, value int"), ["state"])
+    values = spark.createDataFrame([("CA", 1)], "state string, value int")
+    lookup = Lookup.measure(values, ["state"])
     with settings(spark, MANY_PARTITIONS):
         joined = lookup.attach(records)
         assert "Broadcast" not in plan_of(joined)
@@ -86,8 +88,13 @@ def test_a_large_lookup_spreads_a_hot_key_over_many_tasks(spark):
 
 def test_latest_version_compares_in_order_with_null_lowest(spark):
     rows = spark.createDataFrame(
-        [("a", None, None, "original"), ("a", 1, 9, "older"), ("a", 2, 1, "tied"), ("a", 2, 2, None)]
-        + [(None, None, None, "alone")],
+        [
+            ("a", None, None, "original"),
+            ("a", 1, 9, "older"),
+            ("a", 2, 1, "tied"),
+            ("a", 2, 2, None),
+            (None, None, None, "alone"),
+        ],
         "key string, day int, serial int, value string",
     )
     latest = latest_versions(rows, ["key"], ["day", "serial"])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from milepost.plans.cleaning import clean
+from milepost.cleaning import clean
 from milepost.plans.ingest import RAW_FILES, check_lines, damaged_lines
 from milepost.queries import model, places, severity, upkeep
 from milepost.sources.lines import read_lines

@@ -5,8 +5,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from milepost.cleaning import FillValues
 from milepost.model.predictor import SeverityPredictor
-from milepost.plans.cleaning import FillValues
 from milepost.queries import streams
 from milepost.schema import FEED_SCHEMA
 from milepost.sources.tables import read_accidents, read_feed
@@ -73,17 +73,18 @@ def test_each_delivery_is_cleaned_once(spark, awkward_dir, tmp_path):
 
 
 def test_scoring_equals_the_batch_and_resumes_with_its_own_model_only(spark, awkward_dir, tmp_path):
-    predictor, model_path = SeverityPredictor.train(read_accidents(spark, awkward_dir)), tmp_path / "m"
-    predictor.save(spark, str(model_path))
+    accidents, model = read_accidents(spark, awkward_dir), f"{tmp_path}/model"
+    predictor = SeverityPredictor.train(accidents)
+    predictor.save(spark, model)
     folder = run_in_instalments(
-        spark, awkward_dir, tmp_path, lambda feed, to: records.start_scoring(feed, str(model_path), to)
+        spark, awkward_dir, tmp_path, lambda feed, to: records.start_scoring(feed, model, to)
     )
     in_one_batch = predictor.score(read_feed(spark, awkward_dir), ["delivery_id", "id", "severity"])
     assert_same_rows(rows_of(records.scored_deliveries(spark, folder)), set(rows_of(in_one_batch)))
 
-    predictor.save(spark, f"{tmp_path}/other")
-    with pytest.raises(ValueError, match="Cannot resume"):
-        records.start_scoring(read_feed_stream(spark, f"{tmp_path}/inbox"), f"{tmp_path}/other", folder)
+    SeverityPredictor.train(accidents.where("state = 'CA'")).save(spark, f"{model}-2")
+    with pytest.raises(ValueError, match="Cannot resume with another model"):
+        records.start_scoring(read_feed_stream(spark, f"{tmp_path}/inbox"), f"{model}-2", folder)
 
 
 def test_each_dropped_file_is_loaded_once(spark, tmp_path):

@@ -29,10 +29,11 @@ def batches(spark, awkward_dir, request, monkeypatch):
 
 
 def test_batching_does_not_matter_to_the_stored_table(spark, awkward_dir, batches, tmp_path):
-    AccidentStore(spark, str(tmp_path)).create(read_accidents(spark, awkward_dir))
+    store = AccidentStore(spark, str(tmp_path))
+    store.create(read_accidents(spark, awkward_dir))
     for batch in batches:
-        AccidentStore(spark, str(tmp_path)).merge(batch)
-    assert_matches_sql(AccidentStore(spark, str(tmp_path)).read(), UPSERT_ACCIDENTS_SQL, awkward_dir)
+        store.merge(batch)
+    assert_matches_sql(store.read(), UPSERT_ACCIDENTS_SQL, awkward_dir)
 
 
 def test_batching_does_not_matter_to_the_stored_counts(spark, awkward_dir, batches, tmp_path):
@@ -75,8 +76,7 @@ def test_a_store_is_created_only_once(spark, tmp_path):
 
 
 def test_new_accidents_are_the_latest_deliveries_of_unknown_ids(spark):
-    feed = feed_table(
-        spark, delivery(1, day=9, id="new"), delivery(2, day=1, id="new"), delivery(3, day=1, id="A-0")
-    )
+    revised = [delivery(1, day=9, id="new"), delivery(2, day=1, id="new")]
+    feed = feed_table(spark, *revised, delivery(3, day=1, id="A-0"))
     found = new_accidents(feed, accidents_table(spark, {}, {}))
     assert_same_rows(rows_of(found, "id", "delivery_id"), [("new", 1)])
