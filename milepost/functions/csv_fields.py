@@ -65,7 +65,11 @@ def fits(value: Column, type_name: str, times: TimeFormat = SPACED_TIME) -> Colu
     """Whether unquoted, non-empty text is a valid value of the named Spark type."""
     if type_name == "string":
         return F.lit(True)
+    if type_name == "boolean":
+        return F.lower(value).isin("true", "false")
     is_spelled = value.rlike(rf"^{_spelling(type_name, times)}\z")
+    if type_name == "double":
+        return is_spelled
     return is_spelled & F.isnotnull(value.try_cast(type_name))
 
 

@@ -13,9 +13,14 @@ DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "
 _SECONDS_PER_HUNDREDTH = 36
 
 
+def duration_seconds(start: str, end: str) -> Column:
+    """Seconds from ``start`` to ``end``, each cut to whole seconds first."""
+    return _whole_seconds(end) - _whole_seconds(start)
+
+
 def duration_hours(start: str, end: str) -> Column:
-    """Hours from ``start`` to ``end``, each cut to seconds, to 2 places, halves away from zero."""
-    seconds = _whole_seconds(end) - _whole_seconds(start)
+    """The same duration in hours, to 2 places, with halves going away from zero."""
+    seconds = duration_seconds(start, end)
     half = F.signum(seconds).cast("long") * (_SECONDS_PER_HUNDREDTH // 2)
     return F.call_function("div", seconds + half, F.lit(_SECONDS_PER_HUNDREDTH)) / 100
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.missing import all_present, is_missing
 from milepost.functions.numbers import hash_bucket
-from milepost.functions.times import calendar_fields, duration_hours
+from milepost.functions.times import calendar_fields, duration_seconds
 from milepost.operators.counts import COUNT, rank_all_groups
 from milepost.operators.joins import Lookup, fits_broadcast
 from milepost.operators.modes import text_frequencies
@@ -27,6 +27,9 @@ ONE_STATE_TEXT_FEATURES = (
 )
 TEXT_FEATURES = (*ONE_STATE_TEXT_FEATURES, "state", "timezone")
 
+# The lowest duration that is not negative once rounded to hundredths of an hour.
+LEAST_SECONDS = -17
+
 SPLIT_SEED = 2000
 TRAINING_PERCENT = 70
 
@@ -53,16 +56,16 @@ def model_features(cleaned: DataFrame) -> DataFrame:
     A record is usable if no column at all is missing and its rounded duration is not negative.
     The duration is no feature, as it is not known when an accident is reported.
     """
-    has_duration = duration_hours("start_time", "end_time") >= 0
+    has_duration = duration_seconds("start_time", "end_time") >= LEAST_SECONDS
     return features_of(cleaned.where(all_present(cleaned, CLEAN_COLUMNS) & has_duration))
 
 
 def unusable_accidents(cleaned: DataFrame) -> DataFrame:
     """The records that ``model_features`` leaves out, with the reason and the missing columns."""
-    duration = duration_hours("start_time", "end_time")
+    duration = duration_seconds("start_time", "end_time")
     reason = (
         F.when(duration.isNull(), "no_duration")
-        .when(duration < 0, "negative_duration")
+        .when(duration < LEAST_SECONDS, "negative_duration")
         .when(~all_present(cleaned, CLEAN_COLUMNS), "incomplete")
     )
     gaps = [F.when(is_missing(cleaned, name), name) for name in sorted(CLEAN_COLUMNS)]
@@ -91,11 +94,14 @@ def feature_vectors(features: DataFrame) -> DataFrame:
     """Each row's features as one array: the numbers, then the indexes of the text features."""
     indexes = materialize(category_indexes(features))
     is_small = fits_broadcast(indexes)
+    # This merges no partitions. It has the joins compiled apart from the cleaning, since together
+    # they make a method too long for the JVM to optimise.
+    features = features.coalesce(2**31 - 1)
     for name in TEXT_FEATURES:
         dictionary = indexes.where(F.col("column_name") == name).select(
             F.col("column_value").alias(name), F.col("category_index").alias(f"{name}_index")
         )
-        features = Lookup(dictionary, [name], is_small).attach(features)
+        features = Lookup(dictionary, [name], is_small).attach(features, "inner")
     slots = [*NUMBER_FEATURES, *(f"{name}_index" for name in TEXT_FEATURES)]
     vector = F.array(*(F.col(name).cast("double") for name in slots))
     return features.select("id", "severity", vector.alias("features"))

@@ -6,6 +6,7 @@ serve many reports.
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,24 @@ def count_by(table: DataFrame, keys: Sequence[str | Column], **measures: Column)
     )
 
 
+def tallies(table: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
+    """A materialized tally for each of several different sets of keys, all from one scan."""
+    keys = list(dict.fromkeys(chain.from_iterable(key_sets)))
+    counts = materialize(
+        table.groupingSets([list(key_set) for key_set in key_sets], *keys).agg(
+            F.sum(weight(table)).alias(COUNT), F.grouping_id().alias("_left_out")
+        )
+    )
+
+    def left_out(key_set: Sequence[str]) -> int:
+        return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in key_set)
+
+    return [
+        counts.where(F.col("_left_out") == left_out(key_set)).select(*key_set, COUNT)
+        for key_set in key_sets
+    ]
+
+
 def grand_total(tally: DataFrame) -> Column:
     """The sum of a tally, as a value that each of its rows can use."""
     return tally.agg(F.sum(COUNT)).scalar()

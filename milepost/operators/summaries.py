@@ -41,11 +41,9 @@ def summarize_columns(
     return wide.select(*by, F.inline("_summaries"))
 
 
-def rounded_means(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Each group's ``mean_<column>`` of the present values, to 2 places."""
-    return table.groupBy(*by).agg(
-        *(F.round(F.avg(present(table, name)), 2).alias(f"mean_{name}") for name in columns)
-    )
+def rounded_means(table: DataFrame, *columns: str) -> list[Column]:
+    """The aggregates ``mean_<column>``: the mean of each column's present values, to 2 places."""
+    return [F.round(F.avg(present(table, name)), 2).alias(f"mean_{name}") for name in columns]
 
 
 def for_sketching(table: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.counts import COUNT, count_by
+from milepost.operators.counts import COUNT, tallies
+from milepost.operators.summaries import rounded_means
 from milepost.reports import places, severity, times, weather
 from milepost.session import map_concurrently
 from milepost.sources import files
@@ -80,15 +81,14 @@ def write_chart_tables(cleaned: DataFrame, output: str) -> DataFrame:
 
 def _suite(cleaned: DataFrame) -> dict[str, DataFrame]:
     timed = times.with_time_fields(cleaned)
-    shared = [
-        count_by(cleaned, ["state", "city", "severity"]),
-        count_by(timed, ["month", "day_of_week", "day_name", "hour", "severity"]),
-        weather.quartiles_wind_speed(cleaned),
-    ]
-    by_place, by_time, wind = map_concurrently(cleaned.sparkSession, materialize, shared)
+    by_place, by_time = tallies(
+        timed,
+        ["state", "city", "severity"],
+        ["month", "day_of_week", "day_name", "hour", "severity"],
+    )
+    means = rounded_means(timed, "wind_chill_f", "duration_hr")
+    measures = materialize(weather.wind_speed_quantiles(timed, beside=means))
     return {
-        "mean_duration": times.mean_duration(timed),
-        "mean_wind_chill": weather.mean_wind_chill(cleaned),
         "count_by_state": places.count_by_state(by_place),
         "count_by_state_severity": places.count_by_state_severity(by_place),
         "count_by_city": places.count_by_city(by_place),
@@ -99,20 +99,21 @@ def _suite(cleaned: DataFrame) -> dict[str, DataFrame]:
         "count_by_hour_severity": times.count_by_hour_severity(by_time),
         "count_by_month": times.count_by_month(by_time),
         "count_by_weekday": times.count_by_weekday(by_time),
-        "median_wind_speed": weather.median_of(wind),
-        "quartiles_wind_speed": wind,
+        "median_wind_speed": measures.select("severity", "p50"),
+        "quartiles_wind_speed": measures.select("severity", "p25", "p50", "p75"),
+        "mean_wind_chill": measures.select("severity", "mean_wind_chill_f"),
+        "mean_duration": measures.select("severity", "mean_duration_hr"),
     }
 
 
 def _charts(cleaned: DataFrame) -> dict[str, DataFrame]:
-    timed = times.with_time_fields(cleaned)
-    shared = [
-        count_by(cleaned, ["state", "city", "timezone"]),
-        count_by(timed, ["month", "hour", "sunrise_sunset"]),
-        count_by(cleaned, ["severity", "tmc", "weather_condition"]),
-        weather.weather_by_severity(cleaned),
-    ]
-    by_place, by_time, by_kind, means = map_concurrently(cleaned.sparkSession, materialize, shared)
+    by_place, by_time, by_kind = tallies(
+        times.with_time_fields(cleaned),
+        ["state", "city", "timezone"],
+        ["month", "hour", "sunrise_sunset"],
+        ["severity", "tmc", "weather_condition"],
+    )
+    means = materialize(weather.weather_means(cleaned))
     return {
         "road_factor_counts": severity.road_factor_counts(cleaned),
         "count_by_timezone": places.count_by_timezone(by_place),

@@ -17,18 +17,17 @@ def _weather_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the approximate median wind speed per severity. A missing speed counts as 0."""
-    quartiles = weather.quartiles_wind_speed(_weather_filled(spark, data_dir))
-    return publish(weather.median_of(quartiles))
+    return publish(weather.wind_speed_quantiles(_weather_filled(spark, data_dir), [50]))
 
 
 def quartiles_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the approximate wind speed quartiles per severity. A missing speed counts as 0."""
-    return publish(weather.quartiles_wind_speed(_weather_filled(spark, data_dir)))
+    return publish(weather.wind_speed_quantiles(_weather_filled(spark, data_dir)))
 
 
 def weather_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each of the seven weather measures per severity, after cleaning."""
-    return weather.weather_by_severity(_weather_filled(spark, data_dir))
+    return weather.weather_means(_weather_filled(spark, data_dir))
 
 
 WEATHER_BY_SEVERITY_SQL = f"""
@@ -39,7 +38,7 @@ WEATHER_BY_SEVERITY_SQL = f"""
 
 def mean_wind_chill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mean wind chill per severity. A missing wind chill counts as 0."""
-    return publish(weather.mean_wind_chill(_weather_filled(spark, data_dir)))
+    return publish(weather.weather_means(_weather_filled(spark, data_dir), ["wind_chill_f"]))
 
 
 MEAN_WIND_CHILL_SQL = f"SELECT severity, mean_wind_chill_f FROM ({WEATHER_BY_SEVERITY_SQL})"

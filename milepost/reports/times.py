@@ -64,7 +64,7 @@ def count_by_day_night(accidents: DataFrame) -> DataFrame:
 
 def mean_duration(accidents: DataFrame) -> DataFrame:
     """Mean hours for which accidents of each severity hold up traffic. Negative ones count too."""
-    return rounded_means(accidents, ["duration_hr"], ["severity"])
+    return accidents.groupBy("severity").agg(*rounded_means(accidents, "duration_hr"))
 
 
 def duration_quantiles_by_city(accidents: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Cleaning turns a missing wind, humidity, visibility or rain reading into 0, whic
 of cleaned records toward 0. ``zero_fill_bias`` measures by how much.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +19,18 @@ from milepost.schema import HIGHEST_SEVERITY, WEATHER_MEASURES
 QUARTILES = (25, 50, 75)
 
 
-def quartiles_wind_speed(accidents: DataFrame) -> DataFrame:
-    """Approximate wind speed quartiles per severity."""
-    quartiles = quantiles(present(accidents, "wind_speed_mph"), QUARTILES).alias("quartiles")
-    per_severity = for_sketching(accidents).groupBy("severity").agg(quartiles)
-    return per_severity.select("severity", "quartiles.*")
-
-
-def median_of(quartiles: DataFrame) -> DataFrame:
-    """A table of quartiles reduced to the medians."""
-    return quartiles.drop("p25", "p75")
-
-
-def mean_wind_chill(accidents: DataFrame) -> DataFrame:
-    """Mean wind chill per severity."""
-    return rounded_means(accidents, ["wind_chill_f"], ["severity"])
+def wind_speed_quantiles(
+    accidents: DataFrame, percents: Sequence[int] = QUARTILES, beside: Sequence[Column] = ()
+) -> DataFrame:
+    """Approximate wind speed quantiles per severity, and any aggregates wanted ``beside`` them."""
+    speeds = quantiles(present(accidents, "wind_speed_mph"), percents).alias("speeds")
+    per_severity = for_sketching(accidents).groupBy("severity").agg(speeds, *beside)
+    return per_severity.select("*", "speeds.*").drop("speeds")
 
 
-def weather_by_severity(accidents: DataFrame) -> DataFrame:
-    """The mean of every weather measure per severity."""
-    return rounded_means(accidents, WEATHER_MEASURES, ["severity"])
+def weather_means(accidents: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
+    """The mean of each weather measure per severity."""
+    return accidents.groupBy("severity").agg(*rounded_means(accidents, *measures))
 
 
 def weather_quartiles_by_severity(accidents: DataFrame) -> DataFrame:
