@@ -16,26 +16,30 @@ from milepost.model.evaluation import forest_outcomes, lookup_rule_outcomes, ove
 from milepost.model.features import (
     ONE_STATE_TEXT_FEATURES,
     SPLIT_SEED,
-    TEXT_FEATURES,
     is_training_row,
     model_features,
 )
-from milepost.model.forest import SeverityForest, TrainingSet
+from milepost.model.forest import STANDARD_FOREST, ForestSettings, SeverityForest, TrainingSet
 from milepost.operators.counts import COUNT, count_by
 from milepost.session import map_concurrently
 from milepost.sources.tables import small_table
 from milepost.sources.workspace import materialize, staged
 
+_ONE_STATE_FOREST = ForestSettings(text_features=ONE_STATE_TEXT_FEATURES)
 _STATE_FOLDERS = 32
 
 
-def fit_on_training_rows(cleaned: DataFrame) -> SeverityForest:
+def fit_on_training_rows(
+    cleaned: DataFrame, settings: ForestSettings = STANDARD_FOREST
+) -> SeverityForest:
     """The forest of the training side of the split."""
     with staged(model_features(cleaned).where(is_training_row())) as rows:
-        return SeverityForest.fit(rows)
+        return SeverityForest.fit(rows, settings)
 
 
-def holdout_outcomes(cleaned: DataFrame, has_copies: bool = False) -> DataFrame:
+def holdout_outcomes(
+    cleaned: DataFrame, settings: ForestSettings = STANDARD_FOREST, has_copies: bool = False
+) -> DataFrame:
     """Train on about 70% of the usable accidents, and tally the predictions for the rest.
 
     Say ``has_copies`` where a record can occur many times under one id, as in raw files. Copies
@@ -43,12 +47,14 @@ def holdout_outcomes(cleaned: DataFrame, has_copies: bool = False) -> DataFrame:
     """
     split = _split(cleaned)
     with staged(count_by(split, split.columns) if has_copies else split) as rows:
-        return _train_and_test(rows)
+        return _train_and_test(rows, settings)
 
 
-def holdout_scores(cleaned: DataFrame, has_copies: bool = False) -> DataFrame:
+def holdout_scores(
+    cleaned: DataFrame, settings: ForestSettings = STANDARD_FOREST, has_copies: bool = False
+) -> DataFrame:
     """The prediction job: one row with the scores of ``holdout_outcomes``."""
-    return overall_scores(holdout_outcomes(cleaned, has_copies))
+    return overall_scores(holdout_outcomes(cleaned, settings, has_copies))
 
 
 def holdout_predictions(cleaned: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def lookup_rule_scores(cleaned: DataFrame) -> DataFrame:
 def one_state_scores(cleaned: DataFrame, state: str) -> DataFrame:
     """Train and score on one state's accidents, without the state and time zone features."""
     with staged(_split(cleaned.where(F.col("state") == state))) as rows:
-        outcomes = _train_and_test(rows, ONE_STATE_TEXT_FEATURES)
+        outcomes = _train_and_test(rows, _ONE_STATE_FOREST)
     return overall_scores(outcomes).select(F.lit(state).alias("state"), "*")
 
 
@@ -92,7 +98,7 @@ def per_state_scores(cleaned: DataFrame, least_training_rows: int = 1_000) -> Da
 
         def outcomes_of(state: str) -> DataFrame:
             own = (F.col("folder") == _state_folder(F.lit(state))) & (F.col("state") == state)
-            outcomes = _train_and_test(rows.where(own), ONE_STATE_TEXT_FEATURES)
+            outcomes = _train_and_test(rows.where(own), _ONE_STATE_FOREST)
             return outcomes.withColumn("state", F.lit(state))
 
         states = (row.state for row in large.orderBy(F.desc(COUNT)).toLocalIterator())
@@ -147,8 +153,8 @@ def _split(cleaned: DataFrame) -> DataFrame:
     return model_features(cleaned).withColumn("is_training", is_training_row())
 
 
-def _train_and_test(rows: DataFrame, text_features: Sequence[str] = TEXT_FEATURES) -> DataFrame:
-    return forest_outcomes(SeverityForest.fit(rows.where("is_training"), text_features), rows)
+def _train_and_test(rows: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
+    return forest_outcomes(SeverityForest.fit(rows.where("is_training"), settings), rows)
 
 
 def _cross_validate(

@@ -50,14 +50,15 @@ def features_of(cleaned: DataFrame, keep: Sequence[str] = ("id", "severity")) ->
     )
 
 
-def model_features(cleaned: DataFrame) -> DataFrame:
+def model_features(cleaned: DataFrame, required: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Id, severity and features of the records that the model learns from and is tested on.
 
-    A record is usable if no column at all is missing and its rounded duration is not negative.
-    The duration is no feature, as it is not known when an accident is reported.
+    A record is usable if it has all ``required`` columns, by default even those that are no
+    feature, and its rounded duration is not negative. The duration is no feature, as it is not
+    known when an accident is reported.
     """
     has_duration = duration_seconds("start_time", "end_time") >= LEAST_SECONDS
-    return features_of(cleaned.where(all_present(cleaned, CLEAN_COLUMNS) & has_duration))
+    return features_of(cleaned.where(all_present(cleaned, required) & has_duration))
 
 
 def unusable_accidents(cleaned: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def unseen_categories(records: DataFrame, training_rows: DataFrame) -> DataFrame
 def feature_vectors(features: DataFrame) -> DataFrame:
     """Each row's features as one array: the numbers, then the indexes of the text features."""
     indexes = materialize(category_indexes(features))
-    is_small = fits_broadcast(indexes)
+    all_small = fits_broadcast(indexes)
     # This merges no partitions. It has the joins compiled apart from the cleaning, since together
     # they make a method too long for the JVM to optimise.
     features = features.coalesce(2**31 - 1)
@@ -101,7 +102,8 @@ def feature_vectors(features: DataFrame) -> DataFrame:
         dictionary = indexes.where(F.col("column_name") == name).select(
             F.col("column_value").alias(name), F.col("category_index").alias(f"{name}_index")
         )
-        features = Lookup(dictionary, [name], is_small).attach(features, "inner")
+        lookup = Lookup(dictionary, [name], is_small=all_small or fits_broadcast(dictionary))
+        features = lookup.attach(features, "inner")
     slots = [*NUMBER_FEATURES, *(f"{name}_index" for name in TEXT_FEATURES)]
     vector = F.array(*(F.col(name).cast("double") for name in slots))
     return features.select("id", "severity", vector.alias("features"))

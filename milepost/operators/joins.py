@@ -4,11 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.counts import COUNT, count_by, grand_total
+from milepost.sources.workspace import materialize
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-SALTS = 32
+
+# A salted join cuts each key into pieces of at most one part in this many of all records.
+SALTED_PIECES = 10_000
 
 _BYTES_PER_FIELD = 16
 
@@ -32,6 +37,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_salted(
+    records: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """A shuffled left or inner join in which no key weighs on a single task.
+
+    A hot key gets salts in proportion to its share of the records. Its records pick one from their
+    ``spread_by`` column, and its lookup row is repeated for each; all other rows stay single. There
+    are fewer than ``SALTED_PIECES`` hot keys, which bounds the list of them that is broadcast.
+    """
+    key = F.xxhash64(*(F.col(name).cast(records.schema[name].dataType) for name in keys))
+    sizes = count_by(records, [key.alias("_key")])
+    salts = F.ceil(F.col(COUNT) * SALTED_PIECES / grand_total(sizes))
+    hot = materialize(sizes.select("_key", salts.alias("_salts")).where(F.col("_salts") > 1))
+    own_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(records, F.pmod(F.xxhash64(spread_by), own_salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, to be attached to many records. A null key matches nothing."""
@@ -48,11 +77,11 @@ class Lookup:
     def attach(self, records: DataFrame, how: str = "left", spread_by: str = "id") -> DataFrame:
         """Add the lookup's columns to the records, with a left or an inner join.
 
-        A small lookup is broadcast. A large one is repeated once per salt, and each record picks
-        a salt from its ``spread_by`` column, which divides a hot key among many tasks.
+        A small lookup is broadcast, and a large one is joined on salted keys. A stream has no key
+        counts to salt by, but the size of its batches bounds what a task can get.
         """
         if self.is_small:
             return records.join(F.broadcast(self.rows), list(self.keys), how)
-        repeated = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = records.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-        return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        if records.isStreaming:
+            return records.join(self.rows.hint("merge"), list(self.keys), how)
+        return join_salted(records, self.rows, self.keys, how, spread_by)

@@ -51,9 +51,11 @@ def for_sketching(table: DataFrame) -> DataFrame:
     return table.coalesce(MOST_PARTIAL_SKETCHES)
 
 
-def quantiles(value: Column | str, percents: Sequence[int]) -> Column:
+def quantiles(
+    value: Column | str, percents: Sequence[int], accuracy: int = QUANTILE_ACCURACY
+) -> Column:
     """An aggregate: a struct ``p<percent>`` of approximate quantiles, each an observed value."""
-    found = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    found = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
     return F.struct(*(found[slot].alias(f"p{percent}") for slot, percent in enumerate(percents)))
 
 

@@ -8,6 +8,22 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+# The queries that promise an order.
+SORTED = [
+    "count_by_city",
+    "count_by_city_severity",
+    "count_by_month",
+    "count_by_month_severity",
+    "count_by_state",
+    "count_by_state_severity",
+    "share_by_severity",
+    "share_by_state",
+    "top_cities",
+    "top_state_shares",
+    "top_states",
+    "top_weather_conditions",
+]
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.model.evaluation import class_scores, overall_scores
 from milepost.model.features import features_of
-from milepost.model.forest import BINS, SeverityForest
+from milepost.model.forest import ForestSettings, SeverityForest
 from milepost.model.predictor import SeverityPredictor
 from tests.records import accidents_table, learnable_accidents
 from tests.support import assert_same_rows, rows_of
@@ -71,6 +71,13 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(spark):
     assert rows_of(first.predict(rows)) == rows_of(second.predict(rows))
 
 
+def test_the_settings_shape_the_forest(spark):
+    small = ForestSettings(trees=3, depth=2, bins=3, text_features=["weather_condition"])
+    forest = SeverityForest.fit(feature_rows(spark, *learnable_accidents(500)), small)
+    assert list(map(len, forest.encoding.categories.values())) == [2]
+    assert [tree.depth <= 2 for tree in forest.describe_trees(spark).collect()] == [True] * 3
+
+
 def test_a_tally_trains_with_its_counts_as_weights(spark):
     rows = feature_rows(spark, *[{"severity": 2}] * 300, *[{"severity": 3}] * 100)
     tally = rows.withColumn("accident_count", F.when(F.col("severity") == 3, 30).otherwise(1))
@@ -82,7 +89,7 @@ def test_odd_training_rows_and_unseen_categories_are_handled(spark):
     kinds = [{"severity": 70, "distance_mi": 0.0}, {"severity": -1, "distance_mi": math.inf}]
     training = [kinds[number % 2] | {"state": str(number)} for number in range(400)]
     forest = SeverityForest.fit(feature_rows(spark, *training))
-    assert len(forest.encoding.categories["state"]) == BINS - 1
+    assert len(forest.encoding.categories["state"]) == 149
 
     unseen = {"state": "never seen", "source": "never seen", "severity": None}
     new = feature_rows(spark, *(unseen | {"distance_mi": far} for far in (0.0, 1e308, math.nan)))

@@ -74,16 +74,21 @@ def test_the_broadcast_check_counts_bytes_and_not_rows(spark, monkeypatch):
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
-def test_a_large_lookup_spreads_a_hot_key_over_many_tasks(spark):
-    records = spark.range(20_000).withColumn("state", F.lit("CA"))
-    values = spark.createDataFrame([("CA", 1)], "state string, value int")
-    lookup = Lookup.measure(values, ["state"])
+def test_a_large_lookup_spreads_hot_and_null_keys_evenly(spark):
+    def state_of(number):
+        return [0, None, number][number % 3]
+
+    records = spark.createDataFrame([(n, state_of(n)) for n in range(30_000)], "id int, state int")
+    values = spark.range(15_000).select(F.col("id").alias("state"), (-F.col("id")).alias("value"))
     with settings(spark, MANY_PARTITIONS):
-        joined = lookup.attach(records)
-        assert "Broadcast" not in plan_of(joined)
-        rows_per_task = Counter(rows_of(joined.select(F.spark_partition_id(), "value")))
-    assert rows_per_task.total() == 20_000
-    assert max(rows_per_task.values()) < 20_000 / 4
+        joined = Lookup.measure(values, ["state"]).attach(records)
+        assert "SortMergeJoin" in plan_of(joined)
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+
+    offered = dict(rows_of(values))
+    expected = [(n, offered.get(state_of(n))) for n in range(30_000)]
+    assert sorted((row.id, row.value) for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < 1.2 * 30_000 / 16
 
 
 def test_latest_version_compares_in_order_with_null_lowest(spark):

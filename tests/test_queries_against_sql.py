@@ -3,25 +3,10 @@
 import pytest
 
 from milepost.queries.catalog import all_queries, sql_of
-from tests.support import assert_matches_sql, settings
+from tests.support import SORTED, assert_matches_sql, settings
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
-SORTED = [
-    "count_by_city",
-    "count_by_city_severity",
-    "count_by_month",
-    "count_by_month_severity",
-    "count_by_state",
-    "count_by_state_severity",
-    "share_by_severity",
-    "share_by_state",
-    "top_cities",
-    "top_state_shares",
-    "top_states",
-    "top_weather_conditions",
-]
-
 WITH_SIZE_CHECKED_JOINS = [
     "attach_state_lookup",
     "clean_accidents",
