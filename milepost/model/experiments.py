@@ -6,7 +6,7 @@ far narrower than the records they come from.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,13 @@ from milepost.model.features import (
     is_training_row,
     model_features,
 )
-from milepost.model.forest import STANDARD_FOREST, ForestSettings, SeverityForest, TrainingSet
+from milepost.model.forest import (
+    STANDARD_FOREST,
+    ForestSettings,
+    SeverityForest,
+    fit_forest,
+    fit_forests,
+)
 from milepost.operators.counts import COUNT, count_by
 from milepost.session import map_concurrently
 from milepost.sources.tables import small_table
@@ -34,7 +40,7 @@ def fit_on_training_rows(
 ) -> SeverityForest:
     """The forest of the training side of the split."""
     with staged(model_features(cleaned).where(is_training_row())) as rows:
-        return SeverityForest.fit(rows, settings)
+        return fit_forest(rows, settings)
 
 
 def holdout_outcomes(
@@ -124,10 +130,9 @@ def tune_depth(cleaned: DataFrame, depths: Sequence[int] = (4, 8, 16), folds: in
     tie, is trained again on all training rows and alone has a ``test_f1``.
     """
     with staged(_split(cleaned)) as rows:
-        training = rows.where("is_training")
-        mean_f1 = _cross_validate(training, depths, folds)
+        mean_f1 = _cross_validate(rows.where("is_training"), depths, folds)
         best = max(sorted(depths), key=lambda depth: mean_f1.get(depth) or 0)
-        final = overall_scores(forest_outcomes(TrainingSet.prepare(training).fit(best), rows))
+        final = overall_scores(_train_and_test(rows, ForestSettings(depth=best)))
     candidates = [
         F.struct(
             F.lit(depth).alias("max_depth"),
@@ -154,29 +159,26 @@ def _split(cleaned: DataFrame) -> DataFrame:
 
 
 def _train_and_test(rows: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
-    return forest_outcomes(SeverityForest.fit(rows.where("is_training"), settings), rows)
+    return forest_outcomes(fit_forest(rows.where("is_training"), settings), rows)
 
 
 def _cross_validate(
     training: DataFrame, depths: Sequence[int], folds: int
 ) -> dict[int, float | None]:
     """Each depth's mean weighted F1. Every fold is encoded once, from the other folds alone."""
-    spark = training.sparkSession
-    own_fold = hash_bucket("id", SPLIT_SEED + 1, folds)
-    splits = [training.withColumn("is_training", own_fold != fold) for fold in range(folds)]
-    prepared = map_concurrently(
-        spark, TrainingSet.prepare, (rows.where("is_training") for rows in splits)
-    )
-
-    def outcomes_of(trial: tuple[int, int]) -> DataFrame:
-        depth, fold = trial
-        outcomes = forest_outcomes(prepared[fold].fit(depth), splits[fold])
-        return outcomes.withColumns({"max_depth": F.lit(depth), "fold": F.lit(fold)})
 
-    slowest_first = product(sorted(depths, reverse=True), range(folds))
-    outcomes = reduce(DataFrame.union, map_concurrently(spark, outcomes_of, slowest_first))
-    scores = overall_scores(outcomes, ["max_depth", "fold"])
-    return dict(scores.groupBy("max_depth").avg("weighted_f1").collect())
+    def outcomes_of(fold: int) -> list[DataFrame]:
+        rows = training.withColumn("is_training", hash_bucket("id", SPLIT_SEED + 1, folds) != fold)
+        forests = fit_forests(rows.where("is_training"), depths)
+        return [
+            forest_outcomes(forest, rows).withColumns({"depth": F.lit(depth), "fold": F.lit(fold)})
+            for depth, forest in zip(depths, forests)
+        ]
+
+    per_fold = map_concurrently(training.sparkSession, outcomes_of, range(folds))
+    outcomes = reduce(DataFrame.union, chain.from_iterable(per_fold))
+    scores = overall_scores(outcomes, ["depth", "fold"])
+    return dict(scores.groupBy("depth").avg("weighted_f1").collect())
 
 
 def _state_folder(state: Column) -> Column:

@@ -27,6 +27,9 @@ ONE_STATE_TEXT_FEATURES = (
 )
 TEXT_FEATURES = (*ONE_STATE_TEXT_FEATURES, "state", "timezone")
 
+# The features that are columns of the cleaned table, in its order.
+_STORED = [name for name in CLEAN_COLUMNS if name in NUMBER_FEATURES + TEXT_FEATURES]
+
 # The lowest duration that is not negative once rounded to hundredths of an hour.
 LEAST_SECONDS = -17
 
@@ -42,21 +45,21 @@ def is_training_row(seed: int = SPLIT_SEED, percent: int = TRAINING_PERCENT) ->
 def features_of(cleaned: DataFrame, keep: Sequence[str] = ("id", "severity")) -> DataFrame:
     """The ``keep`` columns and the features of every cleaned record, complete or not."""
     calendar = calendar_fields("start_time")
-    stored = [name for name in CLEAN_COLUMNS if name in NUMBER_FEATURES + TEXT_FEATURES]
     return cleaned.select(
         *keep,
-        *(F.col(name).cast("float") if name in FLOAT_FEATURES else name for name in stored),
+        *(F.col(name).cast("float") if name in FLOAT_FEATURES else name for name in _STORED),
         *(calendar[name].alias(name) for name in CALENDAR_FEATURES),
     )
 
 
-def model_features(cleaned: DataFrame, required: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+def model_features(cleaned: DataFrame, also_required: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Id, severity and features of the records that the model learns from and is tested on.
 
-    A record is usable if it has all ``required`` columns, by default even those that are no
-    feature, and its rounded duration is not negative. The duration is no feature, as it is not
-    known when an accident is reported.
+    A record is usable if it has all of those, the ``also_required`` columns (by default, every
+    one), and a duration that is not negative once rounded. The duration is no feature, as it is
+    not known when an accident is reported.
     """
+    required = dict.fromkeys(["id", "severity", *_STORED, *also_required])
     has_duration = duration_seconds("start_time", "end_time") >= LEAST_SECONDS
     return features_of(cleaned.where(all_present(cleaned, required) & has_duration))
 

@@ -134,9 +134,10 @@ class LoadedFiles:
     def unexpected_headers(self) -> DataFrame:
         """The files whose ``header`` does not spell the declared columns in their order."""
         names = F.transform(split_fields(F.col("raw_text")), _column_name)
+        is_declared = names.eqNullSafe(constant_array(self.layout.schema.names))
         return (
             self._with_status(SET_ASIDE)
-            .where((F.col("reason") == HEADER) & ~names.eqNullSafe(F.lit(self.layout.schema.names)))
+            .where((F.col("reason") == HEADER) & ~is_declared)
             .select("file_name", F.col("raw_text").alias("header"))
         )
 

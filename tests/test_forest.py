@@ -8,8 +8,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from milepost.model.evaluation import class_scores, overall_scores
-from milepost.model.features import features_of
-from milepost.model.forest import ForestSettings, SeverityForest
+from milepost.model.features import features_of, model_features
+from milepost.model.forest import ForestSettings, SeverityForest, fit_forest
 from milepost.model.predictor import SeverityPredictor
 from tests.records import accidents_table, learnable_accidents
 from tests.support import assert_same_rows, rows_of
@@ -58,22 +58,28 @@ def test_scores_are_null_if_a_side_is_empty(spark, tally, sides):
     assert rows_of(scores) == [(*sides, None, None, None)]
 
 
+def test_a_gap_outside_the_features_can_be_allowed(spark):
+    records = accidents_table(spark, {}, {"street": None}, {"side": None}, {"severity": None})
+    assert rows_of(model_features(records), "id") == [("A-0",)]
+    assert rows_of(model_features(records, also_required=[]), "id") == [("A-0",), ("A-1",)]
+
+
 def test_categories_are_ordered_by_frequency_and_then_by_text(spark):
     rows = feature_rows(spark, *({"source": name} for name in ["b", "b", "c", "a", ""]))
-    assert SeverityForest.fit(rows).encoding.categories["source"] == ["b", "", "a", "c"]
+    assert fit_forest(rows).encoding.categories["source"] == ["b", "", "a", "c"]
 
 
 def test_the_same_rows_give_the_same_forest_in_any_layout(spark):
     rows = feature_rows(spark, *learnable_accidents(3_000))
     layouts = rows.coalesce(1), rows.orderBy(F.desc("id")).repartition(7)
-    first, second = (SeverityForest.fit(layout) for layout in layouts)
+    first, second = (fit_forest(layout) for layout in layouts)
     assert first.importances() == pytest.approx(second.importances(), abs=1e-12)
     assert rows_of(first.predict(rows)) == rows_of(second.predict(rows))
 
 
 def test_the_settings_shape_the_forest(spark):
     small = ForestSettings(trees=3, depth=2, bins=3, text_features=["weather_condition"])
-    forest = SeverityForest.fit(feature_rows(spark, *learnable_accidents(500)), small)
+    forest = fit_forest(feature_rows(spark, *learnable_accidents(500)), small)
     assert list(map(len, forest.encoding.categories.values())) == [2]
     assert [tree.depth <= 2 for tree in forest.describe_trees(spark).collect()] == [True] * 3
 
@@ -81,14 +87,14 @@ def test_the_settings_shape_the_forest(spark):
 def test_a_tally_trains_with_its_counts_as_weights(spark):
     rows = feature_rows(spark, *[{"severity": 2}] * 300, *[{"severity": 3}] * 100)
     tally = rows.withColumn("accident_count", F.when(F.col("severity") == 3, 30).otherwise(1))
-    predicted = [SeverityForest.fit(table).predict(rows).first() for table in (rows, tally)]
+    predicted = [fit_forest(table).predict(rows).first() for table in (rows, tally)]
     assert [row.predicted_severity for row in predicted] == [2, 3]
 
 
 def test_odd_training_rows_and_unseen_categories_are_handled(spark):
     kinds = [{"severity": 70, "distance_mi": 0.0}, {"severity": -1, "distance_mi": math.inf}]
     training = [kinds[number % 2] | {"state": str(number)} for number in range(400)]
-    forest = SeverityForest.fit(feature_rows(spark, *training))
+    forest = fit_forest(feature_rows(spark, *training))
     assert len(forest.encoding.categories["state"]) == 149
 
     unseen = {"state": "never seen", "source": "never seen", "severity": None}
@@ -102,7 +108,7 @@ def test_odd_training_rows_and_unseen_categories_are_handled(spark):
 
 @pytest.mark.parametrize(("count", "expected"), [(0, (None, None)), (1, (3, [1.0]))])
 def test_a_forest_of_no_row_or_one_can_be_saved_and_used(spark, tmp_path, count, expected):
-    forest = SeverityForest.fit(feature_rows(spark, *[{"severity": 3}] * count))
+    forest = fit_forest(feature_rows(spark, *[{"severity": 3}] * count))
     forest.save(spark, f"{tmp_path}/forest")
     predictions = SeverityForest.load(spark, f"{tmp_path}/forest").predict(feature_rows(spark, {}))
     assert rows_of(predictions, "predicted_severity", "probabilities") == [expected]
