@@ -27,10 +27,11 @@ ROWS_SHOWN = 50
 
 _LAYOUTS = {"raw": RAW_FILES, "archive": ARCHIVE_FILES}
 
+# How each report on the feed is started, and how it is read.
 _FEED_REPORTS = {
-    "hourly-counts": reports.start_hourly_counts,
-    "null-profile": reports.start_null_profile,
-    "state-severity-counts": reports.start_state_severity_counts,
+    "hourly-counts": (reports.start_hourly_counts, reports.hourly_counts),
+    "null-profile": (reports.start_null_profile, reports.daily_null_profile),
+    "state-severity-counts": (reports.start_state_severity_counts, reports.state_severity_counts),
 }
 
 _PATH_HELP = {
@@ -49,7 +50,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
-    result = arguments.pop("command")(build_session(), **arguments)
+    try:
+        result = arguments.pop("command")(build_session(), **arguments)
+    except FileExistsError as refusal:
+        raise SystemExit(f"milepost: {refusal}") from None
     if result is not None:
         result.show(ROWS_SHOWN, truncate=False)
 
@@ -66,9 +70,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
         return subparser
 
-    add("run", run_all, "source", "output")
+    add("run", _run, "source", "output")
     add("clean-files", _clean_files, "source", "output")
-    add("infer", infer_field_types, "source")
+    add("infer", _infer, "source")
     load = add("load", _load, "source", "output")
     load.add_argument("--layout", choices=[*_LAYOUTS, "inferred"], default="raw")
 
@@ -78,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, "raw", "output")
     merge = add("merge", _merge, "feed", "store")
     merge.add_argument("--raw", help="start a new store from this table of raw accidents")
+    add("snapshot", _snapshot, "store", "output")
 
     add("reports", _reports, "cleaned", "output")
     add("charts", _charts, "cleaned", "output")
@@ -113,6 +118,16 @@ def _named(argument: str) -> tuple[str, str]:
     return name, value
 
 
+def _run(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Clean raw CSV files, write the reports and test the model. Resumes after a stop."""
+    return run_all(spark, source, output)
+
+
+def _infer(spark: SparkSession, source: str) -> DataFrame:
+    """Find the column types of CSV files from all of their lines."""
+    return infer_field_types(spark, source).orderBy("field_no")
+
+
 def _clean_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean raw CSV files into the headerless export, and show the nulls left."""
     return clean_files(spark, source, output).nulls_left()
@@ -146,6 +161,11 @@ def _merge(spark: SparkSession, feed: str, store: str, raw: str | None) -> None:
     stored.merge(spark.read.parquet(feed))
 
 
+def _snapshot(spark: SparkSession, store: str, output: str) -> None:
+    """Write the stored table as it stands to a plain raw table."""
+    write_table(AccidentStore(spark, store).read(), output)
+
+
 def _reports(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
     """Write the 14 reports as CSV folders."""
     return write_report_suite(spark.read.parquet(cleaned), output)
@@ -192,9 +212,11 @@ def _watch_score(
 
 def _watch_report(
     spark: SparkSession, report: str, feed: str, output: str, every: str | None
-) -> None:
+) -> DataFrame:
     """Keep a stored report on the deliveries current."""
-    _FEED_REPORTS[report](read_feed_stream(spark, feed), output, every).awaitTermination()
+    start, read = _FEED_REPORTS[report]
+    start(read_feed_stream(spark, feed), output, every).awaitTermination()
+    return read(spark, output)
 
 
 def _query(spark: SparkSession, name: str, data: str, output: str | None) -> DataFrame:

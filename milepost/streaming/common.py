@@ -20,8 +20,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of the files that appear in a folder."""
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    """A reader of the files that appear in a folder, however old their timestamps are."""
+    # By default Spark silently skips a file that is dated a week before the newest one.
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
 
 
 def read_feed_stream(spark: SparkSession, path: str) -> DataFrame:

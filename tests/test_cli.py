@@ -5,7 +5,6 @@ import shlex
 import pytest
 
 from milepost.cli import main
-from milepost.plans.upkeep import AccidentStore
 from milepost.streaming import records, reports
 from tests.records import HEADER, archive_line, raw_line, write_files
 
@@ -48,7 +47,8 @@ def test_commands_on_tables(spark, run, small_dir, tmp_path):
 def test_commands_on_the_feed(spark, run, small_dir, tmp_path):
     raw, feed = f"--raw {small_dir}/accidents.parquet", f"--feed {small_dir}/accident_feed.parquet"
     run(f"merge {feed} {raw} --store {tmp_path}/store")
-    assert AccidentStore(spark, f"{tmp_path}/store").read().count() > 1200
+    run(f"snapshot --store {tmp_path}/store --output {tmp_path}/current")
+    assert spark.read.parquet(f"{tmp_path}/current").count() > 1200
     run(f"train {raw} --output {tmp_path}/model")
     assert "|true|" in run(f"score {raw} --model {tmp_path}/model --output {tmp_path}/scores")
     run(f"watch-score {feed} --model {tmp_path}/model --output {tmp_path}/scored")
@@ -57,3 +57,8 @@ def test_commands_on_the_feed(spark, run, small_dir, tmp_path):
     deliveries = records.cleaned_deliveries(spark, f"{tmp_path}/cleaned").count()
     assert records.scored_deliveries(spark, f"{tmp_path}/scored").count() == deliveries > 0
     assert reports.hourly_counts(spark, f"{tmp_path}/hourly").count() > 0
+
+
+def test_an_existing_output_ends_the_command_with_a_message(run, small_dir, tmp_path):
+    with pytest.raises(SystemExit, match="Refusing to overwrite"):
+        run(f"export --raw {small_dir}/accidents.parquet --output {tmp_path}")

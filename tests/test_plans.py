@@ -65,3 +65,8 @@ def test_reading_the_store_shuffles_only_the_revised_records(spark, small_dir):
     plan = plan_of(upkeep.upsert_accidents(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_max_by" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_after_a_large_merge_the_store_is_read_without_any_join(spark, small_dir):
+    assert not re.search("Join|Exchange", plan_of(upkeep.upsert_accidents(spark, small_dir)))

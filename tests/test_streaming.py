@@ -1,5 +1,6 @@
 """Streaming jobs give their batch result across batches, restarts and replays."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -105,3 +106,12 @@ def test_each_dropped_file_is_loaded_once(spark, tmp_path):
         rows_of(loaded.rejected(), "file_name", "line_no", "raw_text"),
         [("a.csv", 4, HEADER), ("b.csv", 2, "cut short")],
     )
+
+
+def test_a_file_that_arrives_with_an_old_timestamp_is_loaded_too(spark, tmp_path):
+    drop, folder = tmp_path / "drop", str(tmp_path / "job")
+    for name, written_at in (("recent.csv", 1_600_000_000), ("restored.csv", 1_000_000_000)):
+        write_files(drop, {name: [HEADER, raw_line()]})
+        os.utime(drop / name, (written_at, written_at))
+        records.start_file_loading(spark, str(drop), folder).awaitTermination()
+    assert records.loaded_files(spark, folder).records().count() == 2
