@@ -38,7 +38,7 @@ def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 def most_frequent(name: str) -> Column:
     """An aggregate over a tally of distinct values: the most frequent one, the lowest of a tie."""
-    return F.min_by(name, F.when(F.isnotnull(name), F.struct(-F.col(COUNT), name)))
+    return F.min(F.when(F.isnotnull(name), F.struct(-F.col(COUNT), name)))[name]
 
 
 def group_modes(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
