@@ -1,6 +1,7 @@
 """What the streaming jobs share: their sources, dropping repeats, and how they are started."""
 
 import posixpath
+import threading
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -17,6 +18,7 @@ BYTES_PER_BATCH = 64 * 1024**3
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_changing_settings = threading.Lock()
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -75,13 +77,14 @@ def _start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    with _changing_settings:
+        if spark.conf.get(_STATE_STORE_SETTING, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE_SETTING)
 
 
 def _first_occurrences(keys: pa.Array) -> pa.Array:

@@ -35,7 +35,7 @@ _SPARK_TYPES = {
 def start_session(shared_folder: Path) -> SparkSession:
     """A local session in a zone with clock changes, which no result may depend on."""
     spark = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")

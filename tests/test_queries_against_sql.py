@@ -1,5 +1,7 @@
 """Every query that has SQL beside it gives what that SQL gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from milepost.queries.catalog import all_queries, sql_of
@@ -24,10 +26,22 @@ def check(spark, name, data_dir):
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir, ordered=name in SORTED)
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def finished_checks(spark, request):
+    """The selected queries checked on one folder, several at a time, as none fills the cores."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    }
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, folder):
-    check(spark, name, request.getfixturevalue(folder))
+def test_query_matches_its_sql(finished_checks, name):
+    finished_checks[name].result()
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
