@@ -49,6 +49,8 @@ STANDARD_CONSTANTS = {
     **STANDARD_MODES,
 }
 
+FILLED_COLUMNS = (*STANDARD_CONSTANTS, "nautical_twilight", "weather_timestamp", *STATE_FILLED)
+
 # The first and last start hour that count as day when the nautical twilight is not given.
 DAYLIGHT_HOURS = (7, 17)
 

@@ -100,8 +100,11 @@ def _parser() -> argparse.ArgumentParser:
     ):
         watch.add_argument("--every", help="such as '5 minutes'; by default, stop once caught up")
 
+    queries = all_queries()
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of those below")
     query.add_argument("--data", required=True, help="folder of Parquet tables")
     sql = add("sql", _sql)
     sql.add_argument("statements", nargs="+", type=_named, metavar="NAME=SQL")

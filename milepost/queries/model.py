@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milepost.cleaning import FillValues, clean
 from milepost.model import experiments, features
 from milepost.model.evaluation import class_scores, confusion
+from milepost.model.forest import ForestSettings
 from milepost.model.predictor import SeverityPredictor
 from milepost.plans.upkeep import latest_deliveries, new_accidents
 from milepost.queries.sql_parts import cleaned_sql, present_sql
@@ -161,6 +162,12 @@ def severity_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_scores(experiments.holdout_outcomes(_cleaned(spark, data_dir)))
 
 
+def balanced_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores if rare severities weigh as much as common ones, to miss fewer of them."""
+    settings = ForestSettings(balanced=True)
+    return class_scores(experiments.holdout_outcomes(_cleaned(spark, data_dir), settings))
+
+
 def severity_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forest takes each true severity for, showing whether it errs high or low."""
     return confusion(experiments.holdout_outcomes(_cleaned(spark, data_dir)))

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.cleaning import FillValues
+from milepost.cleaning import FILLED_COLUMNS, FillValues
 from milepost.operators.sql_chain import run_sql_chain
 from milepost.operators.summaries import distinct_estimates
 from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
-from milepost.queries.sql_parts import present_sql, usual_value_sql
+from milepost.queries.sql_parts import cleaned_sql, present_sql, usual_value_sql
 from milepost.reports import quality
-from milepost.schema import ACCIDENT_COLUMNS, CLEAN_COLUMNS
+from milepost.schema import ACCIDENT_COLUMNS, CLEAN_COLUMNS, WEATHER_MEASURES
 from milepost.sources.tables import read_accidents
 
 
@@ -48,6 +48,26 @@ CLEANING_AUDIT_SQL = f"""
     JOIN ({_missing_counts_sql("cleaned")}) a USING (column_name)"""
 
 
+def fill_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each fill rule would be right, going by the values that are present."""
+    return quality.fill_hit_rates(read_accidents(spark, data_dir))
+
+
+_BLANKED_SQL = f"""(
+    SELECT * REPLACE ({", ".join(f"if(false, {name}, NULL) AS {name}" for name in FILLED_COLUMNS)})
+    FROM accidents)"""
+
+_HITS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(known) AS present_count,
+        count(*) FILTER ({name} = known) / nullif(count(known), 0) AS hit_rate,
+        {f"avg(abs({name} - known))" if name in WEATHER_MEASURES else "NULL"} AS mean_absolute_error
+    FROM guessed JOIN (SELECT id, {present_sql(name)} AS known FROM accidents) USING (id)"""
+    for name in FILLED_COLUMNS
+)
+
+FILL_HIT_RATES_SQL = f"WITH guessed AS MATERIALIZED ({cleaned_sql(_BLANKED_SQL)}) {_HITS_SQL}"
+
+
 def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table-wide mean temperature and pressure, from which their fill values are chosen."""
     return quality.column_means(read_accidents(spark, data_dir))

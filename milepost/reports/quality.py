@@ -2,16 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.cleaning import STANDARD_MEANS, STANDARD_MODES, STATE_FILLED, clean
+from milepost.cleaning import (
+    FILLED_COLUMNS,
+    STANDARD_MEANS,
+    STANDARD_MODES,
+    STATE_FILLED,
+    FillValues,
+    clean,
+)
 from milepost.functions.missing import is_missing, present
 from milepost.operators.counts import COUNT, count_by
 from milepost.operators.joins import Lookup
 from milepost.operators.modes import most_frequent, text_frequencies, tied_modes
 from milepost.operators.summaries import summarize_columns
-from milepost.schema import CLEAN_COLUMNS
+from milepost.schema import CLEAN_COLUMNS, WEATHER_MEASURES
 from milepost.sources.workspace import materialize
 
 # House numbers that are never offered as a state's usual one.
@@ -42,6 +49,30 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     return counts.withColumn("filled_count", F.col("missing_before") - F.col("missing_after"))
 
 
+def fill_hit_rates(raw: DataFrame) -> DataFrame:
+    """Per filled column, how often cleaning would restore a present value if it were missing.
+
+    A low ``hit_rate`` warns that reports on that column lean on guesses wherever it has gaps. A
+    weather measure is seldom hit exactly, so it also gets its ``mean_absolute_error``.
+    """
+    known = {f"_known_{name}": present(raw, name) for name in FILLED_COLUMNS}
+    blanks = {name: F.lit(None).cast(raw.schema[name].dataType) for name in FILLED_COLUMNS}
+    guessed = clean(raw.withColumns(known | blanks), FillValues.standard(raw))
+
+    def mean_absolute_error(name: str) -> Column:
+        if name not in WEATHER_MEASURES:
+            return F.lit(None)
+        return F.expr(f"avg(abs({name} - _known_{name}))")
+
+    return summarize_columns(
+        guessed,
+        FILLED_COLUMNS,
+        present_count=lambda name: F.count(f"_known_{name}"),
+        hit_rate=lambda name: F.expr(f"avg(int({name} = _known_{name}))"),
+        mean_absolute_error=mean_absolute_error,
+    )
+
+
 def column_means(raw: DataFrame) -> DataFrame:
     """The number and mean of the present values in the columns that are filled with a mean."""
     return summarize_columns(

@@ -91,6 +91,16 @@ def test_a_tally_trains_with_its_counts_as_weights(spark):
     assert [row.predicted_severity for row in predicted] == [2, 3]
 
 
+def test_a_balanced_forest_predicts_a_rare_severity_where_it_gathers(spark):
+    far, near = {"distance_mi": 9.0, "junction": True}, {"distance_mi": 0.0}
+    records = [far | {"severity": 4}] * 30 + [far | {"severity": 2}] * 70 + [near] * 900
+    rows = feature_rows(spark, *records)
+    forests = [fit_forest(rows, ForestSettings(balanced=choice)) for choice in (False, True)]
+    new = feature_rows(spark, far, near)
+    predicted = [rows_of(forest.predict(new), "predicted_severity") for forest in forests]
+    assert predicted == [[(2,), (2,)], [(4,), (2,)]]
+
+
 def test_odd_training_rows_and_unseen_categories_are_handled(spark):
     kinds = [{"severity": 70, "distance_mi": 0.0}, {"severity": -1, "distance_mi": math.inf}]
     training = [kinds[number % 2] | {"state": str(number)} for number in range(400)]
