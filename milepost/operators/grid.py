@@ -61,15 +61,19 @@ def _merge_within_tiles(cells: DataFrame, side: int, totals: Sequence[str]) -> D
 
 
 def _merge_tile(cells: pd.DataFrame, side: int, totals: list[str]) -> pd.DataFrame:
-    """One row per complete area and the edge cells of the others; totals stand on one row each."""
-    areas = cells.assign(at_edge=_at_edge(cells, side)).groupby(_components(cells))
+    """One row for each complete area of a tile, and the edge cells of the other areas."""
+    at_edge = _at_edge(cells, side)
+    areas = cells.assign(at_edge=at_edge).groupby(_components(cells))
     merged = cells.assign(
         area=areas["area"].transform("min"),
         is_complete=~areas["at_edge"].transform("any"),
         **areas[totals].transform("sum"),
     )
-    kept = merged[_at_edge(cells, side) | (merged["is_complete"] & ~merged["area"].duplicated())]
-    return kept.assign(**kept[totals].mask(kept["area"].duplicated(), 0, axis="index"))
+    stands_for_complete_area = merged["is_complete"] & ~merged["area"].duplicated()
+    kept = merged[at_edge | stands_for_complete_area].copy()
+    # An area's totals stay on one of its rows, so that the next pass can simply add up again.
+    kept.loc[kept["area"].duplicated(), totals] = 0
+    return kept
 
 
 def _at_edge(cells: pd.DataFrame, side: int) -> pd.Series:

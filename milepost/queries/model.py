@@ -163,7 +163,7 @@ def severity_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same scores if rare severities weigh as much as common ones, to miss fewer of them."""
+    """Scores per severity when rare ones weigh as much as common ones, to miss fewer of them."""
     settings = ForestSettings(balanced=True)
     return class_scores(experiments.holdout_outcomes(_cleaned(spark, data_dir), settings))
 

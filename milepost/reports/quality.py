@@ -59,6 +59,9 @@ def fill_hit_rates(raw: DataFrame) -> DataFrame:
     blanks = {name: F.lit(None).cast(raw.schema[name].dataType) for name in FILLED_COLUMNS}
     guessed = clean(raw.withColumns(known | blanks), FillValues.standard(raw))
 
+    def hit_rate(name: str) -> Column:
+        return F.expr(f"try_divide(count_if({name} = _known_{name}), count(_known_{name}))")
+
     def mean_absolute_error(name: str) -> Column:
         if name not in WEATHER_MEASURES:
             return F.lit(None)
@@ -68,7 +71,7 @@ def fill_hit_rates(raw: DataFrame) -> DataFrame:
         guessed,
         FILLED_COLUMNS,
         present_count=lambda name: F.count(f"_known_{name}"),
-        hit_rate=lambda name: F.expr(f"avg(int({name} = _known_{name}))"),
+        hit_rate=hit_rate,
         mean_absolute_error=mean_absolute_error,
     )
 
