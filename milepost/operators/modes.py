@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.missing import present
 from milepost.operators.counts import COUNT, count_by, weight
+from milepost.operators.joins import broadcast_if_small
 from milepost.sources.workspace import materialize
 
 
@@ -58,4 +59,4 @@ def tied_modes(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> D
     holder = F.coalesce(*(F.when(F.isnotnull(name), name) for name in columns))
     counts = materialize(value_counts(table, columns, by).withColumn("column_name", holder))
     highest = counts.groupBy("column_name", *by).agg(F.max(COUNT).alias(COUNT))
-    return counts.join(highest, ["column_name", *by, COUNT], "left_semi")
+    return counts.join(broadcast_if_small(highest), ["column_name", *by, COUNT], "left_semi")

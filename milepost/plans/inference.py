@@ -3,6 +3,8 @@
 A column that should hold numbers and comes out as text has been spoiled by a damaged value.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -50,7 +52,8 @@ def infer_layout(spark: SparkSession, source: str) -> FileLayout:
     schema = StructType()
     for field in infer_field_types(spark, source).orderBy("field_no").collect():
         type_name = field.inferred_type.replace("timestamp", "timestamp_ntz")
-        schema.add(column_name(field.header_name), DataType.fromDDL(type_name))
+        name = re.sub(r"\W", "_", column_name(field.header_name)) or f"field_{field.field_no}"
+        schema.add(name, DataType.fromDDL(type_name))
     return FileLayout(schema, has_header=True, times=SPACED_TIME)
 
 

@@ -38,6 +38,15 @@ EMPTY = "empty"
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 
+# What is stored about every line, beside its typed fields.
+_LINE_COLUMNS = {
+    **PLACE_COLUMNS,
+    "status": "string",
+    "reason": "string",
+    "bad_column": "string",
+    "raw_text": "string",
+}
+
 _UNPARSED = "_unparsed"
 
 
@@ -49,6 +58,10 @@ class FileLayout:
     has_header: bool
     times: TimeFormat
 
+    def __post_init__(self) -> None:
+        if taken := _LINE_COLUMNS.keys() & self.schema.names:
+            raise ValueError(f"Rename these fields, as loading uses their names: {sorted(taken)}")
+
     @property
     def type_names(self) -> list[str]:
         """Spark's name for the type of each field."""
@@ -145,8 +158,8 @@ class LoadedFiles:
         return self._lines().where(F.col("status") == status)
 
     def _lines(self) -> DataFrame:
-        verdict = "status string, reason string, bad_column string, raw_text string"
-        schema = f"{PLACE_COLUMNS}, {verdict}, {self.layout.schema.toDDL()}"
+        about_line = ", ".join(map(" ".join, _LINE_COLUMNS.items()))
+        schema = f"{about_line}, {self.layout.schema.toDDL()}"
         return self.spark.read.schema(schema).parquet(self.path)
 
 

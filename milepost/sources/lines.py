@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-PLACE_COLUMNS = "file_name string, file_path string, block_start long, block_line long"
+PLACE_COLUMNS = {
+    "file_name": "string",
+    "file_path": "string",
+    "block_start": "long",
+    "block_line": "long",
+}
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -181,7 +181,10 @@ def awkward_tables() -> tuple[list[dict], list[dict], dict, dict]:
 
 
 # Text that a careless reader or comparison would alter or take for something else.
-_ODD_TEXTS = ["", " ", "x", "X", " x ", "é", "é", "～", "\U0001f697", "\\N", 'a,"b"']
+_ODD_TEXTS = [
+    *("", " ", "x", "X", " x ", "\\N", 'a,"b"'),
+    *("\u00e9", "e\u0301", "\uff5e", "\U0001f697"),
+]
 
 # Times in a clock change, on the edges of the day hours, before 1970 and with part seconds.
 _ODD_TIMES = [

@@ -209,11 +209,16 @@ def test_inference_takes_the_narrowest_type_that_fits_every_value(spark, tmp_pat
 
 
 def test_files_with_other_columns_load_under_an_inferred_layout(spark, tmp_path):
-    lines = ["ID,Lanes,Depth(in),Cleared", "A-1,2,0.5,2019-03-10 02:30:00", "A-2,,3,", "A-3,1"]
+    lines = [",No. Lanes,Depth(in),Cleared", "A-1,2,0.5,2019-03-10 02:30:00", "A-2,,3,", "A-3,1"]
     source = write_files(tmp_path / "in", {"a.csv": lines})
     loaded = load_files(spark, source, f"{tmp_path}/out", infer_layout(spark, source))
-    assert rows_of(loaded.records(), "id", "lanes", "depth_in", "cleared") == [
+    assert rows_of(loaded.records(), "field_1", "no__lanes", "depth_in", "cleared") == [
         ("A-1", 2, 0.5, datetime(2019, 3, 10, 2, 30)),
         ("A-2", None, 3.0, None),
     ]
     assert rows_of(loaded.rejected(), "line_no", "reason") == [(4, "bad_shape")]
+
+
+def test_a_field_may_not_take_the_name_of_a_line_column():
+    with pytest.raises(ValueError, match="reason"):
+        FileLayout(StructType().add("reason", "string"), has_header=True, times=SPACED_TIME)

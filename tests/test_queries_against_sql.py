@@ -16,6 +16,7 @@ WITH_SIZE_CHECKED_JOINS = [
     "fill_places_by_city",
     "fill_weather_by_state_month",
     "refresh_city_counts",
+    "state_modes_with_ties",
     "stream_clean_feed",
     "upsert_accidents",
 ]
