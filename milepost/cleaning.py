@@ -78,8 +78,7 @@ class FillValues:
     def standard(cls, accidents: DataFrame, overrides: Overrides | None = None) -> Self:
         """The standard constants, and each state's most frequent values in ``accidents``."""
         require_columns(accidents, ACCIDENT_SCHEMA)
-        by_state = mode_lookup(accidents.where(F.isnotnull("state")), STATE_FILLED, ["state"])
-        return cls(STANDARD_CONSTANTS, by_state, overrides or {})
+        return cls(STANDARD_CONSTANTS, _usual_by_state(accidents, STATE_FILLED), overrides or {})
 
     @classmethod
     def fitted(cls, accidents: DataFrame, overrides: Overrides | None = None) -> Self:
@@ -116,19 +115,15 @@ def clean(records: DataFrame, values: FillValues | None = None) -> DataFrame:
     values = values or FillValues.standard(records)
     overrides = {name: _override(value) for name, value in values.overrides.items()}
     overridden = fill(records.drop(*END_POINT), overrides)
-    return fill_from_lookup(fill_row_by_row(overridden, values.constants), values.by_state)
+    return fill_from_lookup(_fill_row_by_row(overridden, values.constants), values.by_state)
 
 
-def fill_row_by_row(
-    records: DataFrame, constants: Mapping[str, Value | None] = STANDARD_CONSTANTS
-) -> DataFrame:
-    """The part of cleaning that needs no other record: all columns but the ``STATE_FILLED``."""
-    is_daytime = F.hour("start_time").between(*DAYLIGHT_HOURS)
-    from_start_time = {
-        "nautical_twilight": F.when(is_daytime, "Day").otherwise("Night"),
-        "weather_timestamp": F.col("start_time"),
-    }
-    return fill(records, {**constants, **from_start_time})
+def clean_columns(accidents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of ``clean(accidents)``, without the work that only the others need."""
+    filled = _fill_row_by_row(require_columns(accidents, ACCIDENT_SCHEMA), STANDARD_CONSTANTS)
+    if by_state := [name for name in STATE_FILLED if name in columns]:
+        filled = fill_from_lookup(filled, _usual_by_state(accidents, by_state))
+    return filled.select(*columns)
 
 
 def tally_as_cleaned(accidents: DataFrame, column: str, also_by: Sequence[str] = ()) -> DataFrame:
@@ -167,6 +162,20 @@ def fill_weather_by_state_month(accidents: DataFrame) -> DataFrame:
     return fill(seasonal, sums.agg(*means).first().asDict())
 
 
+def _usual_by_state(accidents: DataFrame, columns: Sequence[str]) -> Lookup:
+    return mode_lookup(accidents.where(F.isnotnull("state")), columns, ["state"])
+
+
+def _fill_row_by_row(records: DataFrame, constants: Mapping[str, Value | None]) -> DataFrame:
+    """The part of cleaning that needs no other record: all columns but the ``STATE_FILLED``."""
+    is_daytime = F.hour("start_time").between(*DAYLIGHT_HOURS)
+    from_start_time = {
+        "nautical_twilight": F.when(is_daytime, "Day").otherwise("Night"),
+        "weather_timestamp": F.col("start_time"),
+    }
+    return fill(records, {**constants, **from_start_time})
+
+
 def _override(value: Value | Mapping[str, Value]) -> Column:
     if not isinstance(value, Mapping):
         return F.lit(value)

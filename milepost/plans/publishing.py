@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from milepost.operators.counts import COUNT, tallies
 from milepost.operators.summaries import rounded_means
 from milepost.reports import places, severity, times, weather
+from milepost.schema import ROAD_FLAGS, WEATHER_MEASURES
 from milepost.session import map_concurrently
 from milepost.sources import files
 from milepost.sources.csv_tables import in_written_order, read_csv, write_csv, write_csv_file
 from milepost.sources.workspace import fresh_path, materialize
 
-# All that the report suite reads.
+# All that the report suite and the charts read.
 SUITE_COLUMNS = (
     "state",
     "city",
@@ -28,6 +29,19 @@ SUITE_COLUMNS = (
     "wind_speed_mph",
     "wind_chill_f",
 )
+CHART_COLUMNS = (
+    "state",
+    "city",
+    "timezone",
+    "severity",
+    "tmc",
+    "start_time",
+    "end_time",
+    "sunrise_sunset",
+    "weather_condition",
+    *WEATHER_MEASURES,
+    *ROAD_FLAGS,
+)
 
 HEADERLESS_CHARTS = ("count_by_hour", "count_by_month", "road_factor_counts")
 
@@ -50,7 +64,7 @@ def write_report_suite(cleaned: DataFrame, output: str) -> DataFrame:
     """
     spark = cleaned.sparkSession
     files.require_absent(spark, output)
-    reports = _suite(cleaned.select(*SUITE_COLUMNS))
+    reports = _suite(cleaned)
 
     def write(name: str) -> DataFrame:
         write_csv(reports[name], f"{output}/{name}")

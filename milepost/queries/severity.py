@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.cleaning import fill_row_by_row
+from milepost.cleaning import clean_columns
 from milepost.plans.publishing import publish
 from milepost.queries.sql_parts import TENTHS_OF_PERCENT_SQL, counts_sql
 from milepost.reports import severity
@@ -30,7 +30,7 @@ SHARE_BY_SEVERITY_SQL = f"""
 
 def count_by_tmc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accidents per traffic message code, with missing codes repaired."""
-    return severity.count_by_tmc(fill_row_by_row(read_accidents(spark, data_dir)))
+    return severity.count_by_tmc(clean_columns(read_accidents(spark, data_dir), ["tmc"]))
 
 
 COUNT_BY_TMC_SQL = counts_sql("tmc")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.cleaning import fill_row_by_row
+from milepost.cleaning import clean_columns
 from milepost.plans.publishing import publish
 from milepost.queries.sql_parts import counts_sql
 from milepost.reports import times
@@ -99,7 +99,8 @@ COUNT_BY_YEAR_MONTH_SQL = _timed_counts_sql("year, month")
 
 def count_by_day_night(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accidents by day and by night. Where that is unknown, it counts as day."""
-    return times.count_by_day_night(fill_row_by_row(read_accidents(spark, data_dir)))
+    daylight = clean_columns(read_accidents(spark, data_dir), ["sunrise_sunset"])
+    return times.count_by_day_night(daylight)
 
 
 COUNT_BY_DAY_NIGHT_SQL = counts_sql("sunrise_sunset")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.cleaning import fill_row_by_row
+from milepost.cleaning import clean_columns
 from milepost.plans.publishing import publish
 from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
 from milepost.queries.sql_parts import LEVEL_COUNTS_SQL, counts_sql, top_sql
@@ -11,23 +11,24 @@ from milepost.schema import WEATHER_MEASURES
 from milepost.sources.tables import read_accidents
 
 
-def _weather_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_row_by_row(read_accidents(spark, data_dir))
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["severity", "weather_condition", "sunrise_sunset", *WEATHER_MEASURES]
+    return clean_columns(read_accidents(spark, data_dir), columns)
 
 
 def median_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the approximate median wind speed per severity. A missing speed counts as 0."""
-    return publish(weather.wind_speed_quantiles(_weather_filled(spark, data_dir), [50]))
+    return publish(weather.wind_speed_quantiles(_cleaned(spark, data_dir), [50]))
 
 
 def quartiles_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the approximate wind speed quartiles per severity. A missing speed counts as 0."""
-    return publish(weather.wind_speed_quantiles(_weather_filled(spark, data_dir)))
+    return publish(weather.wind_speed_quantiles(_cleaned(spark, data_dir)))
 
 
 def weather_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each of the seven weather measures per severity, after cleaning."""
-    return weather.weather_means(_weather_filled(spark, data_dir))
+    return weather.weather_means(_cleaned(spark, data_dir))
 
 
 WEATHER_BY_SEVERITY_SQL = f"""
@@ -38,7 +39,7 @@ WEATHER_BY_SEVERITY_SQL = f"""
 
 def mean_wind_chill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mean wind chill per severity. A missing wind chill counts as 0."""
-    return publish(weather.weather_means(_weather_filled(spark, data_dir), ["wind_chill_f"]))
+    return publish(weather.weather_means(_cleaned(spark, data_dir), ["wind_chill_f"]))
 
 
 MEAN_WIND_CHILL_SQL = f"SELECT severity, mean_wind_chill_f FROM ({WEATHER_BY_SEVERITY_SQL})"
@@ -51,7 +52,7 @@ def weather_quartiles_by_severity(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten weather conditions under which most accidents happen, after cleaning."""
-    return weather.top_weather_conditions(_weather_filled(spark, data_dir))
+    return weather.top_weather_conditions(_cleaned(spark, data_dir))
 
 
 TOP_WEATHER_CONDITIONS_SQL = top_sql(counts_sql("weather_condition"), "weather_condition", 10)
@@ -59,7 +60,7 @@ TOP_WEATHER_CONDITIONS_SQL = top_sql(counts_sql("weather_condition"), "weather_c
 
 def weather_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of severities under each weather condition, by day and by night, after cleaning."""
-    return weather.weather_severity_mix(_weather_filled(spark, data_dir))
+    return weather.weather_severity_mix(_cleaned(spark, data_dir))
 
 
 WEATHER_SEVERITY_MIX_SQL = f"""
