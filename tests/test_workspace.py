@@ -33,3 +33,11 @@ def test_a_staged_table_is_removed_and_what_was_materialized_from_it_stays(spark
         total = materialize(table.groupBy().sum("id"))
     assert parts and not any(files.exists(spark, part) for part in parts)
     assert total.first()[0] == 45
+
+
+def test_names_are_listed_as_they_are(spark, tmp_path):
+    assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, f"{tmp_path}/no") == []
+    names = ["_FINISHED", "a, b%20.csv", "state=CA"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert files.list_names(spark, str(tmp_path)) == names
