@@ -21,7 +21,7 @@ from milepost.operators.summaries import summarize_columns
 from milepost.schema import CLEAN_COLUMNS, WEATHER_MEASURES
 from milepost.sources.workspace import materialize
 
-# House numbers that are never offered as a state's usual one.
+# House numbers that `street_number_lookup` strikes out. Cleaning itself does not avoid them.
 UNWANTED_HOUSE_NUMBERS = (274, 700, 1325, 1938, 2301, 4791, 6102, 6402, 6600, 7000)
 
 
