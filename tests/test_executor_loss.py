@@ -9,19 +9,7 @@ from milepost.model.features import features_of
 from milepost.model.forest import fit_forest
 from milepost.queries.catalog import all_queries, sql_of
 from tests.records import accidents_table, learnable_accidents
-from tests.support import assert_matches_sql, rows_of
-
-
-def cached_ids(spark) -> list[int]:
-    return list(spark._jsc.getPersistentRDDs())
-
-
-def lose_executor(spark) -> None:
-    """Throw away all shuffle output and cached blocks, as the loss of the only executor would."""
-    environment = spark._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in cached_ids(spark):
-        environment.blockManager().master().removeRdd(cached, False)
+from tests.support import assert_matches_sql, cached_ids, lose_executor, rows_of
 
 
 @pytest.mark.parametrize("name", ["attach_state_lookup", "state_concentration", "top_cities"])
