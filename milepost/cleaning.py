@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.missing import present
-from milepost.operators.counts import count_by
+from milepost.operators.counts import Tally, count_by
 from milepost.operators.impute import fill, fill_from_lookup, fill_tally_with_mode, mode_lookup
 from milepost.operators.joins import Lookup
 from milepost.operators.modes import group_modes, value_counts
@@ -126,15 +126,16 @@ def clean_columns(accidents: DataFrame, columns: Sequence[str]) -> DataFrame:
     return filled.select(*columns)
 
 
-def tally_as_cleaned(accidents: DataFrame, column: str, also_by: Sequence[str] = ()) -> DataFrame:
+def tally_as_cleaned(accidents: DataFrame, column: str, also_by: Sequence[str] = ()) -> Tally:
     """Tally raw accidents by state and a ``STATE_FILLED`` text column, as if cleaned first."""
-    return fill_tally_with_mode(count_by(accidents, ["state", column, *also_by]), column, ["state"])
+    counts = materialize(count_by(accidents, ["state", column, *also_by]))
+    return fill_tally_with_mode(Tally(counts), column, ["state"])
 
 
 def fill_places_by_city(accidents: DataFrame) -> DataFrame:
     """Fill zip code, airport and time zone from the record's city, or else from its state."""
     columns = ["zipcode", "airport_code", "timezone"]
-    counts = materialize(value_counts(accidents, columns, ["state", "city"]))
+    counts = Tally(materialize(value_counts(accidents, columns, ["state", "city"])))
     from_city = fill_from_lookup(accidents, mode_lookup(counts, columns, ["state", "city"]))
     return fill_from_lookup(from_city, mode_lookup(counts, columns, ["state"]))
 

@@ -1,94 +1,80 @@
-"""Turning feature rows into the vectors and classes that MLlib's trees take."""
+"""Turning feature rows into arrays of numbers, through dictionaries of their text values.
+
+MLlib's ``StringIndexer`` gathers every distinct value in one place. Here the dictionaries are a
+table, so they are complete at any size.
+"""
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.arrays import constant_array, index_among
-from milepost.model.features import NUMBER_FEATURES, READINGS
-from milepost.operators.counts import top_groups_within
+from milepost.model.features import NUMBER_FEATURES, TEXT_FEATURES
+from milepost.operators.counts import COUNT, rank_all_groups
+from milepost.operators.joins import Lookup, fits_broadcast
 from milepost.operators.modes import text_frequencies
+from milepost.sources.workspace import materialize
+
+# Indexes grow with rarity, so a value never seen goes beyond them all.
+UNSEEN_INDEX = 2**31
+
+
+def category_indexes(
+    features: DataFrame, text_features: Sequence[str] = TEXT_FEATURES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Every value of each text feature, numbered from 0 by falling frequency, then by text.
+
+    With ``by``, each group of rows gets dictionaries of its own, all in one pass.
+    """
+    frequencies = materialize(text_frequencies(features, text_features, by))
+    ranked = rank_all_groups(frequencies, ["column_value"], by=[*by, "column_name"])
+    index = (F.col("rank_no") - 1).alias("category_index")
+    return ranked.select(*by, "column_name", "column_value", COUNT, index)
 
-MOST_SEVERITIES = 100
+
+def feature_vectors(features: DataFrame) -> DataFrame:
+    """Each row's id, severity and ``features``, under the dictionaries of these very rows."""
+    features = materialize(features)
+    return Encoding.learn(features).with_features(features).select("id", "severity", "features")
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The severities and category dictionaries of some training rows.
+    """Stored or materialized ``category_indexes``, and for each text feature its part of them."""
 
-    ``severities`` ascend. ``categories`` lists each text feature's values by falling frequency,
-    then by text. Any other value takes the one index after them.
-    """
+    indexes: DataFrame
+    dictionaries: dict[str, Lookup]
 
-    severities: list[int]
-    categories: dict[str, list[str]]
+    @classmethod
+    def learn(cls, rows: DataFrame, text_features: Sequence[str] = TEXT_FEATURES) -> Self:
+        """The dictionaries of some training rows."""
+        return cls.of(materialize(category_indexes(rows, text_features)), text_features)
 
     @classmethod
-    def learn(cls, rows: DataFrame, text_features: Sequence[str], bins: int) -> Self:
-        """Find the encoding for trees with the given number of bins.
-
-        A tree cannot tell more categories apart than it has bins, so where the rows hold more, the
-        rarest share the index of the values never seen. This also bounds what is collected, whereas
-        MLlib's ``StringIndexer`` gathers every distinct value in one place.
-        """
-        as_text = rows.withColumn("severity", F.col("severity").cast("string"))
-        frequencies = text_frequencies(as_text, ["severity", *text_features])
-        enough = max(bins, MOST_SEVERITIES + 1)
-        leaders = top_groups_within(frequencies, "column_name", ["column_value"], enough).collect()
-
-        values = {name: [] for name in ("severity", *text_features)}
-        for leader in sorted(leaders, key=lambda row: row.rank_no):
-            values[leader.column_name].append(leader.column_value)
-        severities = sorted(map(int, values.pop("severity")))
-        if len(severities) > MOST_SEVERITIES:
-            raise ValueError(f"More than {MOST_SEVERITIES} severities are too many for classes")
-        return cls(severities, {name: found[: bins - 1] for name, found in values.items()})
+    def of(cls, indexes: DataFrame, text_features: Sequence[str]) -> Self:
+        """Use given indexes. Each dictionary's size decides how it is joined."""
+        all_small = fits_broadcast(indexes)
+
+        def dictionary(name: str) -> Lookup:
+            own = indexes.where(F.col("column_name") == name).select(
+                F.col("column_value").alias(name), F.col("category_index").alias(f"_{name}_index")
+            )
+            return Lookup(own, [name], is_small=all_small or fits_broadcast(own))
+
+        return cls(indexes, {name: dictionary(name) for name in text_features})
 
     @property
     def feature_names(self) -> list[str]:
-        """The features in the order of the vector."""
-        return [*NUMBER_FEATURES, *self.categories]
-
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector to feature rows. A missing number stands in it as NaN."""
-        slots = {name: f"_slot_{name}" for name in (*READINGS, *self.categories)}
-        prepared = rows.select(
-            "*",
-            *(_finite(name).alias(slots[name]) for name in READINGS),
-            *(
-                _nominal(index_among(name, values), slots[name], len(values) + 1)
-                for name, values in self.categories.items()
-            ),
-        )
-        assembler = VectorAssembler(
-            inputCols=[slots.get(name, name) for name in self.feature_names],
-            outputCol="features",
-            handleInvalid="keep",
-        )
-        return assembler.transform(prepared).drop(*slots.values())
-
-    def label(self) -> Column:
-        """A row's severity as the class ``label``. MLlib wants two classes even if one occurs."""
-        position = index_among("severity", self.severities, "int")
-        return _nominal(position, "label", max(len(self.severities), 2))
-
-    def severity_of(self, label: Column) -> Column:
-        """The severity that a class stands for."""
-        return F.get(constant_array(self.severities, "int"), label.cast("int"))
-
-
-def _finite(name: str) -> Column:
-    """MLlib refuses infinite readings, so they become merely huge."""
-    huge = sys.float_info.max / 2
-    return F.expr(f"if(abs({name}) > {huge}, signum({name}) * {huge}, {name})")
-
-
-def _nominal(index: Column, name: str, size: int) -> Column:
-    """An index with the metadata that makes MLlib treat it as one of ``size`` categories."""
-    attribute = {"type": "nominal", "num_vals": size}
-    return index.cast("double").alias(name, metadata={"ml_attr": attribute})
+        """The features in the order of the array: the numbers, then the text features."""
+        return [*NUMBER_FEATURES, *self.dictionaries]
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``features`` to feature rows. A missing number stands in it as null."""
+        indexed = rows
+        for dictionary in self.dictionaries.values():
+            indexed = dictionary.attach(indexed)
+        indexes = (f"coalesce(_{name}_index, {UNSEEN_INDEX})" for name in self.dictionaries)
+        slots = ", ".join(f"double({slot})" for slot in (*NUMBER_FEATURES, *indexes))
+        return indexed.select(*rows.columns, F.expr(f"array({slots})").alias("features"))

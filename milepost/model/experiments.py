@@ -6,12 +6,13 @@ far narrower than the records they come from.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import chain
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import hash_bucket
+from milepost.model.encoding import Encoding, category_indexes
 from milepost.model.evaluation import forest_outcomes, lookup_rule_outcomes, overall_scores
 from milepost.model.features import (
     ONE_STATE_TEXT_FEATURES,
@@ -26,13 +27,14 @@ from milepost.model.forest import (
     fit_forest,
     fit_forests,
 )
-from milepost.operators.counts import COUNT, count_by
+from milepost.operators.counts import COUNT, Tally, count_by
 from milepost.session import map_concurrently
 from milepost.sources.tables import small_table
-from milepost.sources.workspace import materialize, staged
+from milepost.sources.workspace import materialize, scratch_folder, staged
 
 _ONE_STATE_FOREST = ForestSettings(text_features=ONE_STATE_TEXT_FEATURES)
 _STATE_FOLDERS = 32
+_STATES_IN_LINE = 256
 
 
 def fit_on_training_rows(
@@ -43,24 +45,15 @@ def fit_on_training_rows(
         return fit_forest(rows, settings)
 
 
-def holdout_outcomes(
-    cleaned: DataFrame, settings: ForestSettings = STANDARD_FOREST, has_copies: bool = False
-) -> DataFrame:
-    """Train on about 70% of the usable accidents, and tally the predictions for the rest.
-
-    Say ``has_copies`` where a record can occur many times under one id, as in raw files. Copies
-    then train as one weighted row; they would otherwise all fall to the same task.
-    """
-    split = _split(cleaned)
-    with staged(count_by(split, split.columns) if has_copies else split) as rows:
+def holdout_outcomes(cleaned: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
+    """Train on about 70% of the usable accidents, and tally the predictions for the rest."""
+    with staged(_split(cleaned)) as rows:
         return _train_and_test(rows, settings)
 
 
-def holdout_scores(
-    cleaned: DataFrame, settings: ForestSettings = STANDARD_FOREST, has_copies: bool = False
-) -> DataFrame:
+def holdout_scores(cleaned: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """The prediction job: one row with the scores of ``holdout_outcomes``."""
-    return overall_scores(holdout_outcomes(cleaned, settings, has_copies))
+    return overall_scores(holdout_outcomes(cleaned, settings))
 
 
 def holdout_predictions(cleaned: DataFrame) -> DataFrame:
@@ -94,26 +87,42 @@ def per_state_scores(cleaned: DataFrame, least_training_rows: int = 1_000) -> Da
     """Score a forest of its own for each state with enough training rows; list the others too.
 
     Every forest is trained across the cluster, so a state may be of any size. Several are trained
-    at a time, largest first, so that small states do not leave the cluster idle.
+    at a time, largest first, so that small states do not leave the cluster idle. The dictionaries
+    of all states come from one pass, and all outcomes go to one table.
     """
+    spark = cleaned.sparkSession
     by_state = _split(cleaned).withColumn("folder", _state_folder(F.col("state")))
-    with staged(by_state.hint("rebalance", "folder"), partition_by=["folder"]) as rows:
+    with (
+        staged(by_state.hint("rebalance", "folder"), partition_by=["folder"]) as rows,
+        scratch_folder(spark) as outcomes,
+    ):
         sides = materialize(count_by(rows, ["state", "is_training", "severity"]))
-        sizes = count_by(sides.where("is_training"), ["state"])
+        sizes = count_by(Tally(sides).where("is_training"), ["state"])
         large = sizes.where(F.col(COUNT) >= least_training_rows)
+        indexes = materialize(
+            category_indexes(rows.where("is_training"), ONE_STATE_TEXT_FEATURES, by=["state"])
+        )
 
-        def outcomes_of(state: str) -> DataFrame:
-            own = (F.col("folder") == _state_folder(F.lit(state))) & (F.col("state") == state)
-            outcomes = _train_and_test(rows.where(own), _ONE_STATE_FOREST)
-            return outcomes.withColumn("state", F.lit(state))
-
+        def add_outcomes(numbered: tuple[int, str]) -> None:
+            number, state = numbered
+            is_own = F.col("state") == state
+            own = rows.where((F.col("folder") == _state_folder(F.lit(state))) & is_own)
+            encoding = Encoding.of(indexes.where(is_own), ONE_STATE_TEXT_FEATURES)
+            forest = fit_forest(own.where("is_training"), encoding=encoding)
+            tested = forest_outcomes(forest, own).withColumn("state", F.lit(state))
+            tested.write.parquet(f"{outcomes}/part={number}")
+
+        no_prediction = F.lit(None).cast("int").alias("predicted_severity")
+        unmodelled = sides.join(large, "state", "left_anti").select("*", no_prediction)
+        unmodelled.write.parquet(f"{outcomes}/part=0")
         states = (row.state for row in large.orderBy(F.desc(COUNT)).toLocalIterator())
-        modelled = map_concurrently(rows.sparkSession, outcomes_of, states)
+        for waiting in batched(enumerate(states, 1), _STATES_IN_LINE):
+            map_concurrently(spark, add_outcomes, waiting)
+        stored = spark.read.schema(unmodelled.schema).parquet(outcomes)
+        scores = materialize(overall_scores(stored, ["state"]))
 
-    no_prediction = F.lit(None).cast("int").alias("predicted_severity")
-    unmodelled = sides.join(large, "state", "left_anti").select("*", no_prediction)
     has_model = F.col("train_rows") >= least_training_rows
-    return overall_scores(reduce(DataFrame.unionByName, modelled, unmodelled), ["state"]).select(
+    return scores.select(
         "state",
         "train_rows",
         "test_rows",

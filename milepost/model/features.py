@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from milepost.functions.missing import all_present, is_missing
 from milepost.functions.numbers import hash_bucket
 from milepost.functions.times import calendar_fields, duration_seconds
-from milepost.operators.counts import COUNT, rank_all_groups
-from milepost.operators.joins import Lookup, fits_broadcast
 from milepost.operators.modes import text_frequencies
 from milepost.schema import CLEAN_COLUMNS, ROAD_FLAGS
-from milepost.sources.workspace import materialize
 
 FLOAT_FEATURES = ("distance_mi", "temperature_f", "humidity_pct", "pressure_in", "visibility_mi")
 CALENDAR_FEATURES = ("hour", "month", "year", "day_of_week", "day_of_month")
@@ -78,35 +75,9 @@ def unusable_accidents(cleaned: DataFrame) -> DataFrame:
     ).where(F.isnotnull("reason"))
 
 
-def category_indexes(features: DataFrame) -> DataFrame:
-    """Every value of each text feature, numbered from 0 by falling frequency, then by text."""
-    frequencies = text_frequencies(features, TEXT_FEATURES)
-    ranked = rank_all_groups(frequencies, ["column_value"], by=["column_name"])
-    index = (F.col("rank_no") - 1).alias("category_index")
-    return ranked.select("column_name", "column_value", COUNT, index)
-
-
 def unseen_categories(records: DataFrame, training_rows: DataFrame) -> DataFrame:
     """The text feature values of cleaned records that no training row has, with their counts."""
     known = text_frequencies(training_rows, TEXT_FEATURES)
     return text_frequencies(records, TEXT_FEATURES).join(
         known, ["column_name", "column_value"], "left_anti"
     )
-
-
-def feature_vectors(features: DataFrame) -> DataFrame:
-    """Each row's features as one array: the numbers, then the indexes of the text features."""
-    indexes = materialize(category_indexes(features))
-    all_small = fits_broadcast(indexes)
-    # This merges no partitions. It has the joins compiled apart from the cleaning, since together
-    # they make a method too long for the JVM to optimise.
-    features = features.coalesce(2**31 - 1)
-    for name in TEXT_FEATURES:
-        dictionary = indexes.where(F.col("column_name") == name).select(
-            F.col("column_value").alias(name), F.col("category_index").alias(f"{name}_index")
-        )
-        lookup = Lookup(dictionary, [name], is_small=all_small or fits_broadcast(dictionary))
-        features = lookup.attach(features, "inner")
-    slots = [*NUMBER_FEATURES, *(f"{name}_index" for name in TEXT_FEATURES)]
-    vector = F.array(*(F.col(name).cast("double") for name in slots))
-    return features.select("id", "severity", vector.alias("features"))

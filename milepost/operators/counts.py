@@ -1,12 +1,9 @@
-"""Counting accidents by group, and ranking the groups.
-
-A table that already has an ``accident_count`` is a *tally*: each of its rows stands for that many
-accidents. Whatever counts accidents accepts a tally in place of the records, so that one scan can
-serve many reports.
-"""
+"""Counting accidents by group, and ranking the groups."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import chain
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,30 +13,50 @@ from milepost.sources.workspace import materialize
 COUNT = "accident_count"
 
 
-def weight(table: DataFrame) -> Column:
-    """How many accidents a row of the table stands for."""
-    return F.col(COUNT) if COUNT in table.columns else F.lit(1)
+@dataclass(frozen=True)
+class Tally:
+    """A table each of whose rows stands for ``accident_count`` accidents.
+
+    Whatever counts accidents accepts a tally in place of the records, so that one scan can serve
+    many reports. In a plain table every row counts once, whatever its columns are called.
+    """
+
+    rows: DataFrame
+
+    def where(self, condition: Column | str) -> Self:
+        """The tally of those accidents that meet a condition."""
+        return type(self)(self.rows.where(condition))
+
+
+Countable = DataFrame | Tally
+
+
+def weighted_rows(table: Countable) -> tuple[DataFrame, Column]:
+    """The rows of a table or tally, and how many accidents each stands for."""
+    return (table.rows, F.col(COUNT)) if isinstance(table, Tally) else (table, F.lit(1))
 
 
-def count_where(table: DataFrame, condition: Column) -> Column:
+def count_where(table: Countable, condition: Column) -> Column:
     """An aggregate: the number of a group's accidents that meet the condition."""
-    return F.sum(F.when(condition, weight(table)).otherwise(0))
+    _, weight = weighted_rows(table)
+    return F.sum(F.when(condition, weight).otherwise(0))
 
 
-def count_by(table: DataFrame, keys: Sequence[str | Column], **measures: Column) -> DataFrame:
+def count_by(table: Countable, keys: Sequence[str | Column], **measures: Column) -> DataFrame:
     """Accidents per group, then any further named aggregates. Null is a key like any other."""
-    return table.groupBy(*keys).agg(
-        F.sum(weight(table)).alias(COUNT),
+    rows, weight = weighted_rows(table)
+    return rows.groupBy(*keys).agg(
+        F.sum(weight).alias(COUNT),
         *(measure.alias(name) for name, measure in measures.items()),
     )
 
 
-def tallies(table: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
+def tallies(records: DataFrame, *key_sets: Sequence[str]) -> list[Tally]:
     """A materialized tally for each of several different sets of keys, all from one scan."""
     keys = list(dict.fromkeys(chain.from_iterable(key_sets)))
     counts = materialize(
-        table.groupingSets([list(key_set) for key_set in key_sets], *keys).agg(
-            F.sum(weight(table)).alias(COUNT), F.grouping_id().alias("_left_out")
+        records.groupingSets([list(key_set) for key_set in key_sets], *keys).agg(
+            F.count("*").alias(COUNT), F.grouping_id().alias("_left_out")
         )
     )
 
@@ -47,14 +64,14 @@ def tallies(table: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in key_set)
 
     return [
-        counts.where(F.col("_left_out") == left_out(key_set)).select(*key_set, COUNT)
+        Tally(counts.where(F.col("_left_out") == left_out(key_set)).select(*key_set, COUNT))
         for key_set in key_sets
     ]
 
 
-def grand_total(tally: DataFrame) -> Column:
-    """The sum of a tally, as a value that each of its rows can use."""
-    return tally.agg(F.sum(COUNT)).scalar()
+def grand_total(counts: DataFrame) -> Column:
+    """The sum of some counts, as a value that each of their rows can use."""
+    return counts.agg(F.sum(COUNT)).scalar()
 
 
 def largest_first(keys: Sequence[str], measure: str = COUNT) -> list[Column]:
@@ -62,29 +79,29 @@ def largest_first(keys: Sequence[str], measure: str = COUNT) -> list[Column]:
     return [F.desc(measure), *map(F.asc_nulls_last, keys)]
 
 
-def sorted_counts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sorted_counts(table: Countable, keys: Sequence[str]) -> DataFrame:
     """Accidents per group, largest group first."""
     return count_by(table, keys).orderBy(largest_first(keys))
 
 
-def top_groups(tally: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def top_groups(counts: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """The ``k`` largest groups in order, with ``rank_no``. Each task passes on only its best."""
     order = largest_first(keys)
     rank = F.row_number().over(Window.orderBy(order))
-    return tally.orderBy(order).limit(k).select(rank.alias("rank_no"), "*")
+    return counts.orderBy(order).limit(k).select(rank.alias("rank_no"), "*")
 
 
-def top_groups_within(tally: DataFrame, by: str, keys: Sequence[str], k: int) -> DataFrame:
+def top_groups_within(counts: DataFrame, by: str, keys: Sequence[str], k: int) -> DataFrame:
     """The ``k`` largest groups for each value of ``by``, with ``rank_no``.
 
     Spark applies a bound on a row number before the shuffle too, so a value with very many groups
     sends at most ``k`` rows from each task.
     """
     rank = F.row_number().over(Window.partitionBy(by).orderBy(largest_first(keys)))
-    return tally.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
+    return counts.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
 
-def rank_all_groups(tally: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def rank_all_groups(counts: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_no`` and ``running_count`` to every group, largest first, anew for each ``by``.
 
     A plain window would sort the whole ranking in one task. Here it is cut into ranges, each range
@@ -95,9 +112,9 @@ def rank_all_groups(tally: DataFrame, keys: Sequence[str], by: Sequence[str] = (
     piece = [*by, "_range"]
     # Range bounds are sampled, so the ranges have to be fixed before they are read twice.
     ranged = materialize(
-        tally.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+        counts.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    sizes = count_by(ranged, piece, groups=F.count("*"))
+    sizes = count_by(Tally(ranged), piece, groups=F.count("*"))
     so_far = Window.partitionBy(*by).orderBy("_range")
     offsets = sizes.select(
         *piece,
@@ -106,7 +123,7 @@ def rank_all_groups(tally: DataFrame, keys: Sequence[str], by: Sequence[str] = (
     )
     inside = Window.partitionBy(piece).orderBy(order)
     return ranged.join(offsets, piece).select(
-        *tally.columns,
+        *counts.columns,
         (F.col("_groups_before") + F.row_number().over(inside)).cast("int").alias("rank_no"),
         (F.col("_count_before") + F.sum(COUNT).over(inside)).alias("running_count"),
     )

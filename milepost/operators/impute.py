@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.missing import present
+from milepost.operators.counts import Countable, Tally
 from milepost.operators.joins import Lookup
 from milepost.operators.modes import group_modes
 from milepost.sources.workspace import materialize
@@ -31,18 +32,17 @@ def fill_from_lookup(records: DataFrame, lookup: Lookup) -> DataFrame:
     return filled.select(records.columns)
 
 
-def mode_lookup(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Lookup:
+def mode_lookup(table: Countable, columns: Sequence[str], by: Sequence[str]) -> Lookup:
     """A lookup of each group's most frequent values."""
     return Lookup.measure(materialize(group_modes(table, columns, by)), by)
 
 
-def fill_tally_with_mode(tally: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Move the counts of a tally whose ``column`` is null to their group's most frequent value.
+def fill_tally_with_mode(tally: Tally, column: str, by: Sequence[str]) -> Tally:
+    """Move the counts whose ``column`` is null to their group's most frequent value.
 
     Summing the result gives what filling the records and counting them again would, without a
-    second scan. Only the rows with a gap are joined.
+    second scan. Only the rows with a gap are joined. The tally should be materialized.
     """
-    tally = materialize(tally)
-    gaps = tally.where(F.isnull(column)).drop(column)
+    gaps = tally.rows.where(F.isnull(column)).drop(column)
     filled = gaps.join(group_modes(tally, [column], by), list(by), "left")
-    return tally.where(F.isnotnull(column)).unionByName(filled)
+    return Tally(tally.rows.where(F.isnotnull(column)).unionByName(filled))

@@ -15,6 +15,9 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # A salted join cuts each key into pieces of at most one part in this many of all records.
 SALTED_PIECES = 10_000
 
+# A stream's keys cannot be counted beforehand, so each is cut into this many pieces.
+STREAM_SALTS = 64
+
 _BYTES_PER_FIELD = 16
 
 
@@ -61,6 +64,15 @@ def join_salted(
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_stream_salted(
+    stream: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """As ``join_salted`` for a stream, in which a hash of the whole row picks one of fixed salts."""
+    spread = stream.withColumn("_salt", F.pmod(F.hash("*"), F.lit(STREAM_SALTS)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, to be attached to many records. A null key matches nothing."""
@@ -77,11 +89,10 @@ class Lookup:
     def attach(self, records: DataFrame, how: str = "left", spread_by: str = "id") -> DataFrame:
         """Add the lookup's columns to the records, with a left or an inner join.
 
-        A small lookup is broadcast, and a large one is joined on salted keys. A stream has no key
-        counts to salt by, but the size of its batches bounds what a task can get.
+        A small lookup is broadcast, and a large one is joined on salted keys.
         """
         if self.is_small:
             return records.join(F.broadcast(self.rows), list(self.keys), how)
         if records.isStreaming:
-            return records.join(self.rows.hint("merge"), list(self.keys), how)
+            return join_stream_salted(records, self.rows, self.keys, how)
         return join_salted(records, self.rows, self.keys, how, spread_by)

@@ -11,28 +11,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.missing import present
-from milepost.operators.counts import COUNT, count_by, weight
+from milepost.operators.counts import COUNT, Countable, count_by, weighted_rows
 from milepost.operators.joins import broadcast_if_small
 from milepost.sources.workspace import materialize
 
 
-def text_frequencies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Accidents per ``column_name`` and non-null ``column_value`` of some text columns."""
-    cells = table.withColumn(COUNT, weight(table)).unpivot(
-        COUNT, list(columns), "column_name", "column_value"
-    )
-    return count_by(cells.where(F.isnotnull("column_value")), ["column_name", "column_value"])
+def text_frequencies(
+    records: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Accidents per group, ``column_name`` and non-null ``column_value`` of some text columns."""
+    cell = ["column_name", "column_value"]
+    cells = records.unpivot(list(by), list(columns), *cell)
+    return count_by(cells.where(F.isnotnull("column_value")), [*by, *cell])
 
 
-def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """A tally with one row per group, column and present value, for columns of any type.
+def value_counts(table: Countable, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Counts with one row per group, column and present value, for columns of any type.
 
     Each row holds its value under the column's own name, and null in the other ``columns``.
     """
-    values = table.withColumns({name: present(table, name) for name in columns})
+    rows, weight = weighted_rows(table)
+    values = rows.withColumns({name: present(rows, name) for name in columns})
     return (
         values.groupingSets([[*by, name] for name in columns], *by, *columns)
-        .agg(F.sum(weight(table)).alias(COUNT))
+        .agg(F.sum(weight).alias(COUNT))
         .dropna(how="all", subset=list(columns))
     )
 
@@ -42,7 +44,7 @@ def most_frequent(name: str) -> Column:
     return F.min(F.when(F.isnotnull(name), F.struct(-F.col(COUNT), name)))[name]
 
 
-def group_modes(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def group_modes(table: Countable, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group with each column's most frequent present value, or null if it has none."""
     return (
         value_counts(table, columns, by)

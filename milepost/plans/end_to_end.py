@@ -54,7 +54,7 @@ def _write_reports(export: DataFrame, folder: str) -> None:
 
 
 def _write_scores(export: DataFrame, folder: str) -> None:
-    write_table(holdout_scores(export, has_copies=True), folder)
+    write_table(holdout_scores(export), folder)
 
 
 def _summary(lines_by_file: DataFrame, inventory: DataFrame, scores: DataFrame) -> DataFrame:

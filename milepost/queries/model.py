@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.cleaning import FillValues, clean
-from milepost.model import experiments, features
+from milepost.model import encoding, experiments, features
 from milepost.model.evaluation import class_scores, confusion
 from milepost.model.forest import ForestSettings
 from milepost.model.predictor import SeverityPredictor
@@ -65,7 +65,7 @@ UNUSABLE_ACCIDENTS_SQL = f"""
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionaries that turn the seven text features into numbers, most frequent first."""
-    return features.category_indexes(model_features(spark, data_dir))
+    return encoding.category_indexes(model_features(spark, data_dir))
 
 
 CATEGORY_INDEXES_SQL = f"""
@@ -94,7 +94,7 @@ UNSEEN_CATEGORIES_SQL = f"""
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31 features of each usable accident as one array of numbers."""
-    return features.feature_vectors(model_features(spark, data_dir))
+    return encoding.feature_vectors(model_features(spark, data_dir))
 
 
 def _indexes_sql(*columns: str) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.cleaning import tally_as_cleaned
+from milepost.operators.counts import Tally
 from milepost.plans.publishing import publish
 from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
 from milepost.queries.sql_parts import LEVEL_COUNTS_SQL, TENTHS_OF_PERCENT_SQL, counts_sql, top_sql
@@ -10,7 +11,7 @@ from milepost.reports import places
 from milepost.sources.tables import read_accidents
 
 
-def _city_tally(spark: SparkSession, data_dir: str, *also_by: str) -> DataFrame:
+def _city_tally(spark: SparkSession, data_dir: str, *also_by: str) -> Tally:
     return tally_as_cleaned(read_accidents(spark, data_dir), "city", also_by)
 
 

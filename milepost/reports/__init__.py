@@ -1,6 +1,5 @@
 """Reports, each a function from accidents to a small table.
 
 A report takes values as it finds them, so give it cleaned records for the published figures and
-raw ones to see the data as delivered. Those that only count also accept a tally (see
-``milepost.operators.counts``).
+raw ones to see the data as delivered. Those that only count also accept a ``Tally``.
 """

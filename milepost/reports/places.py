@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from milepost.functions.numbers import whole_percent
 from milepost.operators.counts import (
     COUNT,
+    Countable,
+    Tally,
     count_by,
     grand_total,
     largest_first,
@@ -23,68 +25,68 @@ from milepost.reports.severity import counts_per_level, is_severe
 CELLS_PER_DEGREE = 100
 
 
-def count_by_state(accidents: DataFrame) -> DataFrame:
+def count_by_state(accidents: Countable) -> DataFrame:
     """Accidents per state, largest first."""
     return sorted_counts(accidents, ["state"])
 
 
-def count_by_state_severity(accidents: DataFrame) -> DataFrame:
+def count_by_state_severity(accidents: Countable) -> DataFrame:
     """Accidents per state and severity, largest first."""
     return sorted_counts(accidents, ["state", "severity"])
 
 
-def count_by_city(accidents: DataFrame) -> DataFrame:
+def count_by_city(accidents: Countable) -> DataFrame:
     """Accidents per city, largest first. Cities of one name in different states stay apart."""
     return sorted_counts(accidents, ["state", "city"])
 
 
-def count_by_city_severity(accidents: DataFrame) -> DataFrame:
+def count_by_city_severity(accidents: Countable) -> DataFrame:
     """Accidents per city and severity, largest first."""
     return sorted_counts(accidents, ["state", "city", "severity"])
 
 
-def count_by_timezone(accidents: DataFrame) -> DataFrame:
+def count_by_timezone(accidents: Countable) -> DataFrame:
     """Accidents per time zone."""
     return count_by(accidents, ["timezone"])
 
 
-def severe_count_by_state(accidents: DataFrame) -> DataFrame:
+def severe_count_by_state(accidents: Countable) -> DataFrame:
     """Accidents of the highest severity per state."""
     return count_by(accidents.where(is_severe()), ["state"])
 
 
-def share_by_state(accidents: DataFrame) -> DataFrame:
+def share_by_state(accidents: Countable) -> DataFrame:
     """Each state's share of all accidents as a whole percentage, largest first."""
     return _state_shares(accidents).orderBy(largest_first(["state"], "percentage"))
 
 
-def top_states(accidents: DataFrame, k: int = 10) -> DataFrame:
+def top_states(accidents: Countable, k: int = 10) -> DataFrame:
     """The states with the most accidents."""
     return top_groups(count_by(accidents, ["state"]), ["state"], k)
 
 
-def top_state_shares(accidents: DataFrame, k: int = 15) -> DataFrame:
+def top_state_shares(accidents: Countable, k: int = 15) -> DataFrame:
     """The states with the most accidents, and their percentages of all accidents."""
     return top_groups(_state_shares(accidents), ["state"], k)
 
 
-def top_cities(accidents: DataFrame, k: int = 10) -> DataFrame:
+def top_cities(accidents: Countable, k: int = 10) -> DataFrame:
     """The cities with the most accidents."""
     return top_groups(count_by(accidents, ["state", "city"]), ["state", "city"], k)
 
 
-def top_cities_by_severity(accidents: DataFrame, k: int = 3) -> DataFrame:
+def top_cities_by_severity(accidents: Countable, k: int = 3) -> DataFrame:
     """The cities with the most accidents at each severity, and their share of that severity."""
     counts = count_by(accidents, ["severity", "state", "city"])
     leaders = top_groups_within(counts, "severity", ["state", "city"], k)
-    totals = count_by(counts, ["severity"]).withColumnRenamed(COUNT, "total")
+    totals = count_by(Tally(counts), ["severity"]).withColumnRenamed(COUNT, "total")
     share = (F.col(COUNT) / F.col("total")).alias("severity_share")
     return join_null_safe(leaders, totals, ["severity"], "inner").select(
         "severity", "rank_no", "state", "city", COUNT, share
     )
 
 
-def state_concentration(accidents: DataFrame) -> DataFrame:
+def state_concentration(accidents: Countable) -> DataFrame:
     """States ranked by accidents with their running share, marking those needed to reach half."""
     ranked = rank_all_groups(count_by(accidents, ["state"]), ["state"])
     total, running = grand_total(ranked), F.col("running_count")
@@ -97,7 +99,7 @@ def state_concentration(accidents: DataFrame) -> DataFrame:
     )
 
 
-def place_severity_totals(accidents: DataFrame) -> DataFrame:
+def place_severity_totals(accidents: Countable) -> DataFrame:
     """Accidents by severity for each city, each state and everywhere, told by ``place_level``."""
     per_level = counts_per_level(accidents)
     cities = count_by(accidents, ["state", "city"], **per_level)
@@ -131,6 +133,6 @@ def hotspots(accidents: DataFrame, least_per_cell: int = 2) -> DataFrame:
     )
 
 
-def _state_shares(accidents: DataFrame) -> DataFrame:
+def _state_shares(accidents: Countable) -> DataFrame:
     counts = count_by(accidents, ["state"])
     return counts.withColumn("percentage", whole_percent(F.col(COUNT), grand_total(counts)))

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import percent_in_tenths
-from milepost.operators.counts import COUNT, count_by, count_where, grand_total, largest_first
+from milepost.operators.counts import (
+    COUNT,
+    Countable,
+    count_by,
+    count_where,
+    grand_total,
+    largest_first,
+)
 from milepost.operators.summaries import summarize_columns
 from milepost.schema import HIGHEST_SEVERITY, ROAD_FLAGS, SEVERITY_LEVELS
 
@@ -14,7 +21,7 @@ def is_severe() -> Column:
     return F.col("severity") == HIGHEST_SEVERITY
 
 
-def counts_per_level(accidents: DataFrame) -> dict[str, Column]:
+def counts_per_level(accidents: Countable) -> dict[str, Column]:
     """The aggregates ``severity_1`` to ``severity_4``: a group's accidents of each level."""
     return {
         f"severity_{level}": count_where(accidents, F.col("severity") == level)
@@ -22,19 +29,19 @@ def counts_per_level(accidents: DataFrame) -> dict[str, Column]:
     }
 
 
-def count_by_severity(accidents: DataFrame) -> DataFrame:
+def count_by_severity(accidents: Countable) -> DataFrame:
     """Accidents per severity."""
     return count_by(accidents, ["severity"])
 
 
-def share_by_severity(accidents: DataFrame) -> DataFrame:
+def share_by_severity(accidents: Countable) -> DataFrame:
     """Each severity's share of all accidents in tenths of a percent, largest first."""
     counts = count_by_severity(accidents)
     shares = counts.withColumn("percentage", percent_in_tenths(F.col(COUNT), grand_total(counts)))
     return shares.orderBy(largest_first(["severity"], "percentage"))
 
 
-def count_by_tmc(accidents: DataFrame) -> DataFrame:
+def count_by_tmc(accidents: Countable) -> DataFrame:
     """Accidents per traffic message code."""
     return count_by(accidents, ["tmc"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.times import DAY_NAMES, calendar_fields, duration_hours
-from milepost.operators.counts import COUNT, count_by, sorted_counts
+from milepost.operators.counts import COUNT, Countable, count_by, sorted_counts
 from milepost.operators.summaries import for_sketching, quantiles, rounded_means
 from milepost.reports.severity import is_severe
 
@@ -22,42 +22,42 @@ def with_time_fields(accidents: DataFrame) -> DataFrame:
     return accidents.withColumns({"duration_hr": duration, **calendar_fields("start_time")})
 
 
-def count_by_hour(accidents: DataFrame) -> DataFrame:
+def count_by_hour(accidents: Countable) -> DataFrame:
     """Accidents per hour of the day."""
     return count_by(accidents, ["hour"])
 
 
-def count_by_hour_severity(accidents: DataFrame) -> DataFrame:
+def count_by_hour_severity(accidents: Countable) -> DataFrame:
     """Accidents per hour of the day and severity."""
     return count_by(accidents, ["hour", "severity"])
 
 
-def count_by_weekday(accidents: DataFrame) -> DataFrame:
+def count_by_weekday(accidents: Countable) -> DataFrame:
     """Accidents per day of the week, by number and name."""
     return count_by(accidents, ["day_of_week", "day_name"])
 
 
-def count_by_day_of_month(accidents: DataFrame) -> DataFrame:
+def count_by_day_of_month(accidents: Countable) -> DataFrame:
     """Accidents per day of the month."""
     return count_by(accidents, ["day_of_month"])
 
 
-def count_by_month(accidents: DataFrame) -> DataFrame:
+def count_by_month(accidents: Countable) -> DataFrame:
     """Accidents per calendar month with the years pooled, busiest first."""
     return sorted_counts(accidents, ["month"])
 
 
-def count_by_month_severity(accidents: DataFrame) -> DataFrame:
+def count_by_month_severity(accidents: Countable) -> DataFrame:
     """Accidents per calendar month and severity with the years pooled, busiest first."""
     return sorted_counts(accidents, ["month", "severity"])
 
 
-def count_by_year_month(accidents: DataFrame) -> DataFrame:
+def count_by_year_month(accidents: Countable) -> DataFrame:
     """Accidents per month of each year."""
     return count_by(accidents, ["year", "month"])
 
 
-def count_by_day_night(accidents: DataFrame) -> DataFrame:
+def count_by_day_night(accidents: Countable) -> DataFrame:
     """Accidents by day and by night."""
     return count_by(accidents, ["sunrise_sunset"])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.cleaning import ZERO_FILLED
 from milepost.functions.missing import is_missing, present
-from milepost.operators.counts import COUNT, count_by, top_groups
+from milepost.operators.counts import COUNT, Countable, count_by, top_groups
 from milepost.operators.summaries import for_sketching, quantiles, rounded_means, summarize_columns
 from milepost.reports.severity import counts_per_level
 from milepost.schema import HIGHEST_SEVERITY, WEATHER_MEASURES
@@ -45,12 +45,12 @@ def weather_quartiles_by_severity(accidents: DataFrame) -> DataFrame:
     return summary.select("severity", "column_name", "present_count", "quartiles.*")
 
 
-def top_weather_conditions(accidents: DataFrame, k: int = 10) -> DataFrame:
+def top_weather_conditions(accidents: Countable, k: int = 10) -> DataFrame:
     """The weather conditions with the most accidents."""
     return top_groups(count_by(accidents, ["weather_condition"]), ["weather_condition"], k)
 
 
-def weather_severity_mix(accidents: DataFrame) -> DataFrame:
+def weather_severity_mix(accidents: Countable) -> DataFrame:
     """Accidents by severity under each weather condition, by day and by night."""
     keys = ["weather_condition", "sunrise_sunset"]
     mix = count_by(accidents, keys, **counts_per_level(accidents))

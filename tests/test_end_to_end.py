@@ -2,9 +2,11 @@
 
 import pytest
 
+from milepost.cleaning import clean
+from milepost.model.experiments import holdout_scores
 from milepost.plans import end_to_end
 from milepost.plans.end_to_end import run_all
-from tests.records import HEADER, learnable_accidents, raw_line, write_files
+from tests.records import HEADER, accidents_table, learnable_accidents, raw_line, write_files
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +27,12 @@ def test_the_counts_add_up_and_the_model_learns(unbroken):
     assert unbroken.weighted_f1 > unbroken.majority_f1 + 0.15
 
 
+def test_the_model_is_the_one_that_the_same_rows_give_as_a_table(spark, unbroken):
+    records = learnable_accidents(900)
+    scores = holdout_scores(clean(accidents_table(spark, *records, *records[:20]))).first()
+    assert unbroken[4:] == pytest.approx([scores[name] for name in unbroken.__fields__[4:]])
+
+
 def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(
     spark, source, unbroken, tmp_path, monkeypatch
 ):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from milepost.model.encoding import Encoding
 from milepost.model.evaluation import class_scores, overall_scores
 from milepost.model.features import features_of, model_features
 from milepost.model.forest import ForestSettings, SeverityForest, fit_forest
@@ -21,6 +22,10 @@ def feature_rows(spark, *changes):
     return features_of(accidents_table(spark, *changes))
 
 
+def dictionary(encoding, name):
+    return dict(rows_of(encoding.dictionaries[name].rows))
+
+
 def test_scores_of_a_worked_example(spark):
     tally = [(True, 3, None, 5), (True, 4, None, 5), (False, 2, 2, 3), (False, 3, 2, 1)]
     outcomes = spark.createDataFrame(tally, OUTCOMES)
@@ -66,7 +71,36 @@ def test_a_gap_outside_the_features_can_be_allowed(spark):
 
 def test_categories_are_ordered_by_frequency_and_then_by_text(spark):
     rows = feature_rows(spark, *({"source": name} for name in ["b", "b", "c", "a", ""]))
-    assert fit_forest(rows).encoding.categories["source"] == ["b", "", "a", "c"]
+    assert dictionary(Encoding.learn(rows), "source") == {"b": 0, "": 1, "a": 2, "c": 3}
+
+
+def test_a_thousand_labels_keep_their_indexes_through_saving_and_loading(spark, tmp_path):
+    labels = [f"label {number:03}" for number in range(1_000)]
+    kinds = [{"weather_condition": it, "severity": 2 if it < "label 600" else 3} for it in labels]
+    fit_forest(feature_rows(spark, *kinds), ForestSettings(trees=1)).save(spark, f"{tmp_path}/it")
+    forest = SeverityForest.load(spark, f"{tmp_path}/it")
+    assert dictionary(forest.encoding, "weather_condition") == dict(zip(labels, range(1_000)))
+    new = feature_rows(spark, kinds[500], kinds[700], {"weather_condition": "never seen"})
+    assert rows_of(forest.predict(new), "predicted_severity") == [(2,), (3,), (3,)]
+
+
+def test_any_number_of_severities_can_be_learned(spark):
+    rows = feature_rows(spark, *({"severity": n % 101, "tmc": float(n % 101)} for n in range(505)))
+    predictions = fit_forest(rows, ForestSettings(depth=3)).predict(rows).collect()
+    assert {len(row.probabilities) for row in predictions} == {101}
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_dictionaries_too_large_to_broadcast_give_the_same_indexes(spark):
+    rows = feature_rows(spark, {"side": "L"}, {"side": "R"}, {"side": "R"})
+    new = feature_rows(spark, {"side": "L"}, {"side": "R"}, {"side": "?"}, {"side": None})
+    encoded = Encoding.learn(rows, ["side"]).with_features(new).orderBy("id")
+    assert [row.features[-1] for row in encoded.collect()] == [1, 0, 2**31, 2**31]
+
+
+def test_the_tasks_grow_with_the_rows_by_one_rule():
+    settings = ForestSettings(rows_for_one_task=100)
+    assert [settings.tasks_for(10**power) for power in (0, 2, 4, 6, 12)] == [1, 1, 10, 100, 10**5]
 
 
 def test_the_same_rows_give_the_same_forest_in_any_layout(spark):
@@ -80,15 +114,16 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(spark):
 def test_the_settings_shape_the_forest(spark):
     small = ForestSettings(trees=3, depth=2, bins=3, text_features=["weather_condition"])
     forest = fit_forest(feature_rows(spark, *learnable_accidents(500)), small)
-    assert list(map(len, forest.encoding.categories.values())) == [2]
+    assert list(forest.encoding.dictionaries) == ["weather_condition"]
+    assert len(dictionary(forest.encoding, "weather_condition")) == 3
     assert [tree.depth <= 2 for tree in forest.describe_trees(spark).collect()] == [True] * 3
 
 
-def test_a_tally_trains_with_its_counts_as_weights(spark):
-    rows = feature_rows(spark, *[{"severity": 2}] * 300, *[{"severity": 3}] * 100)
-    tally = rows.withColumn("accident_count", F.when(F.col("severity") == 3, 30).otherwise(1))
-    predicted = [fit_forest(table).predict(rows).first() for table in (rows, tally)]
-    assert [row.predicted_severity for row in predicted] == [2, 3]
+def test_every_copy_of_a_row_trains(spark):
+    rows = feature_rows(spark, *[{"severity": 2}] * 500, *[{"id": "same", "severity": 3}] * 4_500)
+    forest = fit_forest(rows)
+    assert forest.class_sizes == {2: 500, 3: 4_500}
+    assert forest.predict(rows).first().probabilities == pytest.approx([0.1, 0.9], abs=0.01)
 
 
 def test_a_balanced_forest_predicts_a_rare_severity_where_it_gathers(spark):
@@ -105,7 +140,7 @@ def test_odd_training_rows_and_unseen_categories_are_handled(spark):
     kinds = [{"severity": 70, "distance_mi": 0.0}, {"severity": -1, "distance_mi": math.inf}]
     training = [kinds[number % 2] | {"state": str(number)} for number in range(400)]
     forest = fit_forest(feature_rows(spark, *training))
-    assert len(forest.encoding.categories["state"]) == 149
+    assert len(dictionary(forest.encoding, "state")) == 400
 
     unseen = {"state": "never seen", "source": "never seen", "severity": None}
     new = feature_rows(spark, *(unseen | {"distance_mi": far} for far in (0.0, 1e308, math.nan)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators import joins
-from milepost.operators.counts import count_by, rank_all_groups, top_groups
+from milepost.operators.counts import Tally, count_by, rank_all_groups, top_groups
 from milepost.operators.joins import Lookup, fits_broadcast
 from milepost.operators.modes import group_modes, tied_modes
 from milepost.operators.revisions import latest_versions
@@ -27,7 +27,7 @@ def cities(spark):
 
 
 def test_a_tally_counts_like_the_records_behind_it(cities):
-    tally = count_by(cities, ["state", "city"])
+    tally = Tally(count_by(cities, ["state", "city"]))
     assert_same_rows(rows_of(count_by(tally, ["state"])), rows_of(count_by(cities, ["state"])))
 
 

@@ -2,13 +2,36 @@
 
 from datetime import datetime
 
-from milepost.reports import places, quality, times
+import pytest
+from pyspark.sql import functions as F
+
+from milepost.cleaning import clean
+from milepost.operators.counts import Tally
+from milepost.reports import places, quality, severity, times, weather
 from tests.records import accidents_table
 from tests.support import assert_same_rows, rows_of
 
 
 def state_tally(spark, **counts):
-    return spark.createDataFrame(counts.items(), "state string, accident_count long")
+    return Tally(spark.createDataFrame(counts.items(), "state string, accident_count long"))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        places.count_by_state,
+        places.place_severity_totals,
+        severity.share_by_severity,
+        weather.weather_severity_mix,
+        quality.value_frequencies,
+        quality.state_modes_with_ties,
+        lambda raw: clean(raw).select("id", "city"),
+    ],
+)
+def test_a_column_that_is_called_like_a_count_changes_no_report(spark, report):
+    raw = accidents_table(spark, {}, {}, {"city": "Rare", "severity": 4}, {"city": None})
+    joined = raw.withColumn("accident_count", F.col("severity") ** 5)
+    assert_same_rows(rows_of(report(joined)), rows_of(report(raw)))
 
 
 def test_state_shares_are_ordered_by_the_rounded_percentage(spark):

@@ -1,20 +1,22 @@
 """Streaming jobs give their batch result across batches, restarts and replays."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from milepost.cleaning import FillValues
+from milepost.cleaning import FillValues, clean
 from milepost.model.predictor import SeverityPredictor
 from milepost.queries import streams
 from milepost.schema import FEED_SCHEMA
 from milepost.sources.tables import read_accidents, read_feed
 from milepost.streaming import common, records, reports
 from milepost.streaming.common import read_feed_stream
-from tests.records import HEADER, raw_line, write_files, write_parquet
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.records import HEADER, accidents_table, delivery, raw_line, write_files, write_parquet
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -73,6 +75,20 @@ def test_each_delivery_is_cleaned_once(spark, awkward_dir, tmp_path):
     assert spark.conf.getAll == settings_before
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_hot_state_spreads_over_the_tasks_when_its_lookup_is_large(spark, tmp_path):
+    deliveries = [delivery(number, day=1, city=None) for number in range(2_000)]
+    write_parquet(tmp_path / "inbox" / "0.parquet", deliveries, FEED_SCHEMA)
+    values = FillValues.standard(accidents_table(spark, {}))
+    cleaned = clean(read_feed_stream(spark, f"{tmp_path}/inbox"), values)
+    placed = cleaned.select("city", F.spark_partition_id().alias("task"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}):
+        common.append_to_table(placed, f"{tmp_path}/job", None).awaitTermination()
+    per_task = Counter(rows_of(spark.read.parquet(common.results_path(f"{tmp_path}/job"))))
+    assert {city for city, _ in per_task} == {"Alder"}
+    assert per_task.total() == 2_000 and max(per_task.values()) < 400
+
+
 def test_scoring_equals_the_batch_and_resumes_with_its_own_model_only(spark, awkward_dir, tmp_path):
     accidents, model = read_accidents(spark, awkward_dir), f"{tmp_path}/model"
     predictor = SeverityPredictor.train(accidents)
