@@ -3,9 +3,13 @@
 Spark's CSV parser is too forgiving to validate a delivery by itself: it closes a quote left open
 at the end of a line, takes ``12d`` or ``NaN`` for a number, and does not say which field was at
 fault.
+
+A field that stands in quotes as a whole loses them. Any other field is taken as it is written,
+with whatever closed quotes it has.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -34,27 +38,31 @@ _SPELLINGS = {
     "boolean": "(?i:false|true)",
 }
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
-_BARE_TEXT = r'(?:[^",]++(?:"[^",]*+"[^",]*+)*+)?+'
-_ANY_FIELD = f"(?:{_QUOTED_TEXT}|{_BARE_TEXT})"
+_REGULAR_FIELD = f'(?:{_QUOTED_TEXT}|[^",]*+)'
+_ANY_FIELD = r'(?:[^",]++|"[^"]*+")*+'
 
 
-def is_spelled_right(line: Column, type_names: Iterable[str], times: TimeFormat) -> Column:
-    """Whether a line has one field for each type, and each is empty or written like that type.
+def if_spelled_right(line: Column, type_names: Sequence[str], times: TimeFormat) -> Column:
+    """The line in regular quoting, if each field is empty or written like its type; else null.
 
     This is the quick test. It lets through a date that does not exist and a number out of range.
     """
 
-    def field(type_name: str) -> str:
-        if type_name == "string":
-            return _ANY_FIELD
-        value = _spelling(type_name, times)
-        return f'(?:{value}|"(?:{value})?")?+'
+    def is_spelled_with(text_field: str) -> Column:
+        def field(type_name: str) -> str:
+            if type_name == "string":
+                return text_field
+            value = _spelling(type_name, times)
+            return f'(?:{value}|"(?:{value})?")?+'
+
+        return line.rlike(rf"^{','.join(map(field, type_names))}\z")
 
-    return line.rlike(rf"^{','.join(map(field, type_names))}\z")
+    requoted = F.array_join(F.transform(split_fields(line), _quote), ",")
+    return F.when(is_spelled_with(_REGULAR_FIELD), line).when(is_spelled_with(_ANY_FIELD), requoted)
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as an array of unquoted text; null if a quote is open or astray."""
+    """The fields of a line as an array of unquoted text; null if a quote is left open."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_ANY_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(rf"^{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z"), F.transform(fields, _unquote)
@@ -69,7 +77,7 @@ def fits(value: Column, type_name: str, times: TimeFormat = SPACED_TIME) -> Colu
         return F.lower(value).isin("true", "false")
     is_spelled = value.rlike(rf"^{_spelling(type_name, times)}\z")
     if type_name == "double":
-        return is_spelled
+        return is_spelled & (F.abs(value.try_cast("double")) < math.inf)
     return is_spelled & F.isnotnull(value.try_cast(type_name))
 
 
@@ -77,6 +85,11 @@ def _spelling(type_name: str, times: TimeFormat) -> str:
     return times.regex if type_name == "timestamp_ntz" else _SPELLINGS[type_name]
 
 
+def _quote(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    is_quoted = field.startswith('"') & field.rlike(rf"^{_QUOTED_TEXT}\z")
+    return F.when(is_quoted, inside).otherwise(field)

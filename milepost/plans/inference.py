@@ -3,17 +3,22 @@
 A column that should hold numbers and comes out as text has been spoiled by a damaged value.
 """
 
+import itertools
 import re
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from milepost.functions.arrays import constant_array
 from milepost.functions.csv_fields import SPACED_TIME, fits, split_fields
-from milepost.plans.ingest import FileLayout
+from milepost.operators.summaries import summarize_columns
+from milepost.plans.ingest import RESERVED_NAMES, FileLayout, LoadedFiles, load_files
 from milepost.schema import column_name
+from milepost.sources import files
 from milepost.sources.lines import first_line, read_lines
+from milepost.sources.tables import small_table, write_table
 
 # The types on offer, narrowest first. Among the first three, a value that fits one fits the later
 # ones too; otherwise only `string` takes values of two types.
@@ -27,7 +32,60 @@ def infer_field_types(spark: SparkSession, source: str) -> DataFrame:
     The header is that of the file with the lowest name. All lines of all files count, except first
     lines, repeats of the header, and lines that do not have its number of fields.
     """
-    header = F.lit(first_line(spark, source)).cast("string")
+    return _field_types(spark, source, first_line(spark, source))
+
+
+def load_inferred(spark: SparkSession, source: str, output: str) -> tuple[LoadedFiles, DataFrame]:
+    """Load CSV files with any header under the types of ``infer_field_types``.
+
+    The new folder ``output`` gets the lines in ``loaded``, and in ``schema`` the inferred types
+    with the ``column_name`` that each field is stored under. Both are returned.
+    """
+    files.require_absent(spark, output)
+    header = first_line(spark, source)
+    fields = sorted(_field_types(spark, source, header).collect())
+    names = list(_distinct_names(field.header_name for field in fields))
+    kinds = (field.inferred_type.replace("timestamp", "timestamp_ntz") for field in fields)
+    schema = StructType(list(map(StructField, names, map(DataType.fromDDL, kinds))))
+    layout = FileLayout(schema, has_header=True, times=SPACED_TIME, known_header=header)
+    loaded = load_files(spark, source, f"{output}/loaded", layout)
+    described = small_table(
+        spark,
+        [(*field, name) for field, name in zip(fields, names)],
+        "field_no int, header_name string, inferred_type string, column_name string",
+    )
+    return loaded, write_table(described.coalesce(1), f"{output}/schema")
+
+
+def describe_inferred(loaded: LoadedFiles, schema: DataFrame) -> DataFrame:
+    """Each field of ``load_inferred`` with its stored rows, nulls, and the extremes of its type."""
+    kinds = dict(zip(loaded.layout.schema.names, loaded.layout.type_names))
+    numbers = ("int", "bigint", "double")
+
+    def for_types(aggregate: str, result: str, *wanted: str) -> Callable[[str], Column]:
+        def measure(name: str) -> Column:
+            return F.expr(aggregate.format(name) if kinds.get(name) in wanted else "NULL")
+
+        return lambda name: measure(name).cast(result)
+
+    # Without any field, summing up the file names gives the result its columns.
+    summary = summarize_columns(
+        loaded.records(),
+        list(kinds) or ["file_name"],
+        row_count=lambda _: F.count("*"),
+        null_count=lambda name: F.count_if(F.isnull(name)),
+        min_number=for_types("min(`{}`)", "double", *numbers),
+        max_number=for_types("max(`{}`)", "double", *numbers),
+        min_time=for_types("min(`{}`)", "timestamp_ntz", "timestamp_ntz"),
+        max_time=for_types("max(`{}`)", "timestamp_ntz", "timestamp_ntz"),
+        true_count=for_types("sum(int(`{}`))", "long", "boolean"),
+        max_length=for_types("max(length(`{}`))", "int", "string"),
+    )
+    return schema.join(summary, "column_name").drop("column_name").orderBy("field_no")
+
+
+def _field_types(spark: SparkSession, source: str, header_line: str | None) -> DataFrame:
+    header = F.lit(header_line).cast("string")
     names = spark.range(1, numPartitions=1).select(F.posexplode(split_fields(header)))
     width = names.count()
 
@@ -47,14 +105,15 @@ def infer_field_types(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def infer_layout(spark: SparkSession, source: str) -> FileLayout:
-    """A layout with which ``load_files`` can take files that do not have the declared columns."""
-    schema = StructType()
-    for field in infer_field_types(spark, source).orderBy("field_no").collect():
-        type_name = field.inferred_type.replace("timestamp", "timestamp_ntz")
-        name = re.sub(r"\W", "_", column_name(field.header_name)) or f"field_{field.field_no}"
-        schema.add(name, DataType.fromDDL(type_name))
-    return FileLayout(schema, has_header=True, times=SPACED_TIME)
+def _distinct_names(headers: Iterable[str]) -> Iterator[str]:
+    """A plain name for each header, numbered where another field or the loader has it already."""
+    taken = set(RESERVED_NAMES)
+    for field_no, header in enumerate(headers, 1):
+        stem = re.sub(r"\W", "_", column_name(header).casefold()) or f"field_{field_no}"
+        choices = itertools.chain([stem], (f"{stem}_{number}" for number in itertools.count(2)))
+        name = next(choice for choice in choices if choice not in taken)
+        taken.add(name)
+        yield name
 
 
 def _narrowest(value: Column) -> Column:

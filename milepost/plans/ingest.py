@@ -1,16 +1,17 @@
 """Loading CSV files that may be damaged.
 
-One line is one record. A line is accepted if its quotes are closed and it has exactly the declared
-fields, each empty or fitting its type. Any other line is set aside with the reason, and never
-stops the job. The files are read and parsed once, and one write stores both kinds of line.
+One line is one record. A line is accepted if it is UTF-8, its quotes are closed and it has exactly
+the declared fields, each empty or fitting its type. Any other line is set aside with the reason, and
+never stops the job. The files are read and parsed once, and one write stores both kinds of line.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from milepost.functions.arrays import constant_array
 from milepost.functions.csv_fields import (
@@ -18,7 +19,7 @@ from milepost.functions.csv_fields import (
     SPACED_TIME,
     TimeFormat,
     fits,
-    is_spelled_right,
+    if_spelled_right,
     split_fields,
 )
 from milepost.schema import ACCIDENT_SCHEMA, EXPORT_SCHEMA
@@ -32,9 +33,10 @@ log = logging.getLogger(__name__)
 ACCEPTED = "accepted"
 SET_ASIDE = "set_aside"
 
-# Values of `reason`. Headers and empty lines are merely skipped; the other two mean damage.
+# Values of `reason`. Headers and empty lines are merely skipped; the others mean damage.
 HEADER = "header"
 EMPTY = "empty"
+BAD_ENCODING = "bad_encoding"
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 
@@ -49,17 +51,23 @@ _LINE_COLUMNS = {
 
 _UNPARSED = "_unparsed"
 
+RESERVED_NAMES = frozenset([*_LINE_COLUMNS, _UNPARSED])
+
 
 @dataclass(frozen=True)
 class FileLayout:
-    """The fields of a kind of file, whether line 1 is a header, and how times are written."""
+    """The fields of a kind of file, whether line 1 is a header, and how times are written.
+
+    A later line that equals the ``known_header`` is skipped as a header too.
+    """
 
     schema: StructType
     has_header: bool
     times: TimeFormat
+    known_header: str | None = None
 
     def __post_init__(self) -> None:
-        if taken := _LINE_COLUMNS.keys() & self.schema.names:
+        if taken := RESERVED_NAMES.intersection(self.schema.names):
             raise ValueError(f"Rename these fields, as loading uses their names: {sorted(taken)}")
 
     @property
@@ -80,28 +88,35 @@ def check_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """
     carried = [name for name in lines.columns if name not in ("raw_text", "is_first")]
     text = F.col("raw_text")
-    is_sound = F.isnotnull("_record") & F.isnull(f"_record.{_UNPARSED}")
+    is_header = (F.col("is_first") & layout.has_header) | text.eqNullSafe(layout.known_header)
+    is_sound = F.isnotnull("_record") & F.isnull(f"_record.{_UNPARSED}") & ~_overflows(layout)
     reason = (
-        F.when(F.col("is_first") & F.lit(layout.has_header), HEADER)
-        .when(text == "", EMPTY)
+        F.when(is_header, HEADER)
+        # In a file of one column, an empty line is a record whose value is missing.
+        .when((text == "") & (len(layout.schema) != 1), EMPTY)
+        .when(~F.is_valid_utf8(text), BAD_ENCODING)
         .when(is_sound, None)
         .when(F.array_size(split_fields(text)) == len(layout.schema), BAD_VALUE)
         .otherwise(BAD_SHAPE)
     )
-    parsed = lines.withColumn("_record", _parse(text, layout)).withColumn("reason", reason)
+    parsed = (
+        lines.withColumn("_regular", if_spelled_right(text, layout.type_names, layout.times))
+        .withColumn("_record", _parse(F.col("_regular"), layout))
+        .withColumn("reason", reason)
+    )
     return parsed.select(
         *carried,
         F.when(F.isnull("reason"), ACCEPTED).otherwise(SET_ASIDE).alias("status"),
         "reason",
         F.when(F.col("reason") == BAD_VALUE, _first_misfit(text, layout)).alias("bad_column"),
-        F.when(F.isnotnull("reason"), text).alias("raw_text"),
+        F.when(F.isnotnull("reason"), F.make_valid_utf8(text)).alias("raw_text"),
         "_record.*",
     ).drop(_UNPARSED)
 
 
 def is_damaged() -> Column:
     """Whether a checked line was rejected, rather than accepted or skipped."""
-    return F.col("reason").isin(BAD_SHAPE, BAD_VALUE)
+    return F.col("reason").isin(BAD_ENCODING, BAD_SHAPE, BAD_VALUE)
 
 
 def damaged_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
@@ -148,9 +163,10 @@ class LoadedFiles:
         """The files whose ``header`` does not spell the declared columns in their order."""
         names = F.transform(split_fields(F.col("raw_text")), _column_name)
         is_declared = names.eqNullSafe(constant_array(self.layout.schema.names))
+        is_known = F.col("raw_text").eqNullSafe(self.layout.known_header)
         return (
             self._with_status(SET_ASIDE)
-            .where((F.col("reason") == HEADER) & ~is_declared)
+            .where((F.col("reason") == HEADER) & ~is_declared & ~is_known)
             .select("file_name", F.col("raw_text").alias("header"))
         )
 
@@ -159,7 +175,7 @@ class LoadedFiles:
 
     def _lines(self) -> DataFrame:
         about_line = ", ".join(map(" ".join, _LINE_COLUMNS.items()))
-        schema = f"{about_line}, {self.layout.schema.toDDL()}"
+        schema = StructType([*StructType.fromDDL(about_line), *self.layout.schema])
         return self.spark.read.schema(schema).parquet(self.path)
 
 
@@ -180,14 +196,22 @@ def load_files(
 
 
 def _parse(line: Column, layout: FileLayout) -> Column:
-    """The typed fields of a line that is spelled right, as a struct; null for any other line."""
+    """The typed fields of a line that is spelled right, as a struct; null for a null line."""
     options = {
         **DIALECT,
         "timestampNTZFormat": layout.times.pattern,
         "columnNameOfCorruptRecord": _UNPARSED,
     }
-    record = F.from_csv(line, f"{layout.schema.toDDL()}, {_UNPARSED} string", options)
-    return F.when(is_spelled_right(line, layout.type_names, layout.times), record)
+    fields = StructType([*layout.schema]).add(_UNPARSED, StringType()).toDDL()
+    # Given a null, Spark's generated code for from_csv can parse the line before it once more.
+    return F.when(F.isnotnull(line), F.from_csv(line, fields, options))
+
+
+def _overflows(layout: FileLayout) -> Column:
+    """Whether a numeral of the parsed record was too large for a double."""
+    kinds = zip(layout.schema.names, layout.type_names)
+    sizes = "".join(f", abs(_record.`{name}`)" for name, kind in kinds if kind == "double")
+    return F.expr(f"greatest(0, 0{sizes})") == math.inf
 
 
 def _first_misfit(line: Column, layout: FileLayout) -> Column:

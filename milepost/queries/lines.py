@@ -6,12 +6,13 @@ from milepost.plans.ingest import RAW_FILES, FileLayout, damaged_lines
 from milepost.sources.tables import table_path, write_table
 from milepost.sources.workspace import fresh_path
 
-_FIELD = '"(?:[^"]|"")*"|[^",]+(?:"[^",]*"[^",]*)*|'
+_FIELD = '(?:[^",]|"[^"]*")*'
+_QUOTED = '"([^"]|"")*"'
 
-# A line's unquoted fields, or null if a quote is open or astray.
+# A line's unquoted fields, or null if a quote is left open.
 FIELDS_SQL = f"""
     CASE WHEN regexp_full_match(raw_text || ',', '(({_FIELD}),)+') THEN [
-        if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
+        if(regexp_full_match(field, '{_QUOTED}'), replace(field[2:-2], '""', '"'), field)
         FOR field IN regexp_extract_all(raw_text || ',', '({_FIELD}),', 1)
     ] END"""
 
@@ -29,7 +30,9 @@ def typed_value_sql(field: str, type_name: str, has_header: bool = True) -> str:
         "boolean": ("(?i)true|false", "BOOLEAN"),
         "timestamp_ntz": (time, "TIMESTAMP"),
     }[type_name]
-    return f"if(regexp_full_match({field}, '{pattern}'), try_cast({field} AS {sql_type}), NULL)"
+    value = f"try_cast({field} AS {sql_type})"
+    in_range = f"isfinite({value})" if type_name == "double" else "true"
+    return f"if(regexp_full_match({field}, '{pattern}') AND {in_range}, {value}, NULL)"
 
 
 def checked_lines_sql(table: str, layout: FileLayout) -> str:

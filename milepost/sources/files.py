@@ -12,6 +12,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = resolve(spark, path)
@@ -38,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size in bytes of each file directly inside ``folder``."""
+    file_system, location = resolve(spark, folder)
+    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. Fails if there already is one."""
     write_bytes(spark, path, text.encode())

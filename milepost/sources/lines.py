@@ -1,8 +1,10 @@
 """Raw text files as a table of lines, each of which knows where it stands.
 
-A folder holds either plain files, or one sub-folder ``file_name=<name>`` per delivered file with
-the parts it was cut into. Every part is a file in its own right, with its own header if the
-format has one.
+A folder is read with all its sub-folders, and a file is named by its path below the folder. A
+sub-folder ``file_name=<name>`` holds the parts that one delivered file was cut into. Every part is
+a file in its own right, with its own header if the format has one.
+
+Only a line feed ends a line, alone or after a carriage return. Any other carriage return is text.
 
 Spark reads a large file in blocks, so a line's place is its ``file_path``, the byte at which its
 block starts (``block_start``) and its number in that block (``block_line``, from 1).
@@ -16,6 +18,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from milepost.sources import files
+
 PLACE_COLUMNS = {
     "file_name": "string",
     "file_path": "string",
@@ -40,8 +44,8 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 def first_line(spark: SparkSession, path: str) -> str | None:
     """Line 1 of the file with the lowest name, found without reading the other files."""
-    listing = spark.read.format("binaryFile").load(path)
-    lowest = listing.agg(F.min(_file_name(listing))).first()[0]
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    lowest = listing.agg(F.min(_file_name(spark, path))).first()[0]
     opening = _open_text(spark.read, path).where(
         (F.col("file_name") == lowest) & (F.col("block_start") == 0)
     )
@@ -63,23 +67,29 @@ def with_line_numbers(chosen: DataFrame, all_lines: DataFrame) -> DataFrame:
 
 
 def _open_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    text = reader.text(path)
-    if dict(text.dtypes).get("file_name", "string") != "string":
-        # Spark took the names of the sub-folders for numbers or dates.
-        text = reader.schema("value string, file_name string").text(path)
+    text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    # Cut as bytes, so that a line that is not UTF-8 stays recognisable as such.
+    shortened = F.expr("string(substring(binary(value), 1, octet_length(value) - 1))")
+    line = F.col("value")
     return text.select(
-        _file_name(text).alias("file_name"),
+        _file_name(text.sparkSession, path).alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("raw_text"),
+        F.when(line.endswith("\r"), shortened).otherwise(line).alias("raw_text"),
     )
 
 
-def _file_name(scan: DataFrame) -> Column:
-    if "file_name" in scan.columns:
-        return F.col("file_name")
-    # Spark gives the name as it stands in a URI, where a plus sign is not a space.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    _, location = files.resolve(spark, files.qualified(spark, folder))
+    above = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{location.depth()}}}/"
+    below = _unescaped(F.regexp_replace("_metadata.file_path", above, ""))
+    delivered = _unescaped(F.regexp_extract(below, "^file_name=([^/]*)", 1))
+    return F.when(below.startswith("file_name="), delivered).otherwise(below)
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo the percent escapes of a URI or a folder name, in which a plus sign is not a space."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 def _number_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

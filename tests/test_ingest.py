@@ -12,8 +12,15 @@ from pyspark.sql.types import StructType
 
 from milepost.functions.csv_fields import SPACED_TIME, split_fields
 from milepost.plans.exports import clean_files
-from milepost.plans.inference import infer_field_types, infer_layout
-from milepost.plans.ingest import ARCHIVE_FILES, RAW_FILES, FileLayout, check_lines, load_files
+from milepost.plans.inference import describe_inferred, infer_field_types, load_inferred
+from milepost.plans.ingest import (
+    ARCHIVE_FILES,
+    RAW_FILES,
+    FileLayout,
+    check_lines,
+    damaged_lines,
+    load_files,
+)
 from milepost.schema import ACCIDENT_COLUMNS, EXPORT_COLUMNS
 from tests.records import HEADER, accident, archive_line, raw_line, write_files
 from tests.support import assert_same_rows, rows_of, settings
@@ -41,7 +48,7 @@ FITTING = [
     ("id", "#1", "#1"),
 ]
 MISFITS = {
-    "tmc": ["12B", "12d", "n/a", "NaN", "Infinity", " 1", "1,5", ".", "0x10", "٣"],
+    "tmc": ["12B", "12d", "n/a", "NaN", "Infinity", " 1", "1,5", ".", "0x10", "1e999", "-1e999", "٣"],
     "severity": ["2.0", "2147483648", "1e2", " "],
     "stop": ["1", "t", "yes", "true "],
     "end_time": [
@@ -137,6 +144,45 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path,
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_odd_but_valid_lines_load_alike_from_files_and_from_a_table(spark, tmp_path, line_end):
+    streets = {
+        '"left\rlane"': "left\rlane",
+        "left\rlane": "left\rlane",
+        '"Exit 5" closed': '"Exit 5" closed',
+        'Old "Mill" Rd': 'Old "Mill" Rd',
+        '"A, B" and "C, D"': '"A, B" and "C, D"',
+    }
+    valid = [raw_line(city='a,"b"', county=None).replace("Mill Rd", it) for it in streets]
+    lines = [HEADER, *valid, "", raw_line(tmc="1e999"), "cut\rshort"]
+    source = write_files(tmp_path / "in", {"a.csv": lines}, line_end)
+    loaded = load_files(spark, source, f"{tmp_path}/out")
+
+    expected = [accident(street=it, city='a,"b"', county=None) for it in streets.values()]
+    assert [row.asDict() for row in loaded.records().drop("file_name").collect()] == expected
+    table = spark.createDataFrame(enumerate(lines, 1), "line_no long, raw_text string")
+    for rejected in (loaded.rejected(), damaged_lines(table, RAW_FILES)):
+        found = sorted(rows_of(rejected, "line_no", "reason", "raw_text"))
+        assert found == [(8, "bad_value", lines[7]), (9, "bad_shape", lines[8])]
+
+
+def test_sub_folders_are_read_and_their_files_kept_apart(spark, tmp_path):
+    names = ["a.csv", "2019/a.csv", "2019/late entries/a.csv", "year=2020/a.csv"]
+    source = write_files(tmp_path / "in put", dict.fromkeys(names, [HEADER, raw_line()]))
+    counts = load_files(spark, source, f"{tmp_path}/out").counts_by_file()
+    assert_same_rows(rows_of(counts), [(name, 1, 0) for name in names])
+    single = load_files(spark, f"{source}/2019/a.csv", f"{tmp_path}/single")
+    assert rows_of(single.counts_by_file()) == [("a.csv", 1, 0)]
+
+
+def test_a_line_that_is_not_utf8_is_set_aside(spark, tmp_path):
+    line = f"{raw_line(city='Cañon')}\r\n"
+    (tmp_path / "a.csv").write_bytes(f"{HEADER}\n{line}".encode() + line.encode("latin-1"))
+    loaded = load_files(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out")
+    assert rows_of(loaded.records(), "city") == [("Cañon",)]
+    assert rows_of(loaded.rejected(), "line_no", "reason") == [(3, "bad_encoding")]
+
+
 def test_line_one_is_skipped_whatever_it_holds_and_reported_if_unexpected(spark, tmp_path, caplog):
     first_lines = {
         "as_declared.csv": HEADER,
@@ -211,7 +257,7 @@ def test_inference_takes_the_narrowest_type_that_fits_every_value(spark, tmp_pat
 def test_files_with_other_columns_load_under_an_inferred_layout(spark, tmp_path):
     lines = [",No. Lanes,Depth(in),Cleared", "A-1,2,0.5,2019-03-10 02:30:00", "A-2,,3,", "A-3,1"]
     source = write_files(tmp_path / "in", {"a.csv": lines})
-    loaded = load_files(spark, source, f"{tmp_path}/out", infer_layout(spark, source))
+    loaded, _ = load_inferred(spark, source, f"{tmp_path}/out")
     assert rows_of(loaded.records(), "field_1", "no__lanes", "depth_in", "cleared") == [
         ("A-1", 2, 0.5, datetime(2019, 3, 10, 2, 30)),
         ("A-2", None, 3.0, None),
@@ -219,6 +265,30 @@ def test_files_with_other_columns_load_under_an_inferred_layout(spark, tmp_path)
     assert rows_of(loaded.rejected(), "line_no", "reason") == [(4, "bad_shape")]
 
 
+def test_any_header_gives_each_field_a_column_of_its_own(spark, tmp_path):
+    header = 'Status,A b,a_b,a_b_2,"Größe, `m`",1'
+    lines = [header, "open,1,true,,2.5,2019-03-10 02:30:00", header, "día,-4,FALSE,,,"]
+    source = write_files(tmp_path / "in", {"a.csv": lines})
+    loaded, schema = load_inferred(spark, source, f"{tmp_path}/out")
+    names = ["status_2", "a_b", "a_b_2", "a_b_2_2", "grösse___m_", "1"]
+    assert loaded.records().columns[1:] == [row.column_name for row in schema.collect()] == names
+    time, none = datetime(2019, 3, 10, 2, 30), (None, None)
+    assert rows_of(describe_inferred(loaded, schema)) == [
+        (1, "Status", "string", 2, 0, *none, *none, None, 4),
+        (2, "A b", "int", 2, 0, -4.0, 1.0, *none, *none),
+        (3, "a_b", "boolean", 2, 0, *none, *none, 1, None),
+        (4, "a_b_2", "string", 2, 2, *none, *none, *none),
+        (5, "Größe, `m`", "double", 2, 1, 2.5, 2.5, *none, *none),
+        (6, "1", "timestamp", 2, 1, *none, time, time, *none),
+    ]
+
+
+def test_an_empty_line_is_a_missing_value_in_a_file_of_one_column(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.csv": ["lanes", "2", "", "3,4"]})
+    loaded, _ = load_inferred(spark, source, f"{tmp_path}/out")
+    assert rows_of(loaded.records(), "lanes") == [(2,), (None,)]
+
+
 def test_a_field_may_not_take_the_name_of_a_line_column():
     with pytest.raises(ValueError, match="reason"):
         FileLayout(StructType().add("reason", "string"), has_header=True, times=SPACED_TIME)
