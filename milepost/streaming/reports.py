@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from milepost.functions.times import hour_start
-from milepost.operators.counts import count_by
+from milepost.operators.counts import COUNT, Tally, count_by
 from milepost.operators.revisions import RevisedTable
-from milepost.plans.upkeep import StoredCounts
 from milepost.reports.quality import null_profile
-from milepost.schema import ACCIDENT_COLUMNS, DELIVERY_ORDER
+from milepost.schema import ACCIDENT_COLUMNS
+from milepost.sources.workspace import materialize
 from milepost.streaming.common import drop_repeats, results_path, update_with
+from milepost.streaming.moves import group_moves
 
 
 @dataclass(frozen=True)
@@ -24,20 +25,40 @@ class _RunningReport:
     columns: str
 
     def start(self, updates: DataFrame, folder: str, every: str | None) -> StreamingQuery:
+        """Store each batch's new and changed rows."""
+
         def store(rows: DataFrame, batch_no: int) -> None:
-            versioned = rows.withColumn("batch_no", F.lit(batch_no).cast("long"))
-            self._table(rows.sparkSession, folder).merge(versioned)
+            self._table(rows.sparkSession, folder).merge(self._stamped(rows, batch_no))
 
         return update_with(updates, store, folder, every)
 
+    def start_adding(self, moves: DataFrame, folder: str, every: str | None) -> StreamingQuery:
+        """Add each batch's counts to those stored rows that do not have that batch already."""
+
+        def add(rows: DataFrame, batch_no: int) -> None:
+            table = self._table(rows.sparkSession, folder)
+            sums = self._stamped(count_by(Tally(rows), self.key), batch_no)
+            stored = table.read_matching(sums).select("key", F.struct("*").alias("stored"))
+            due = sums.join(stored, "key", "left").where("NOT stored.batch_no <=> batch_no")
+            table.merge(due.withColumn(COUNT, F.col(COUNT) + F.zeroifnull(f"stored.{COUNT}")))
+
+        return update_with(moves, add, folder, every)
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return self._table(spark, folder).read().drop("batch_no")
+        return self._table(spark, folder).read().drop("key", "batch_no")
+
+    def _stamped(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        stamps = {"key": F.to_json(F.struct(*self.key)), "batch_no": F.lit(batch_no).cast("long")}
+        return materialize(rows.withColumns(stamps))
 
     def _table(self, spark: SparkSession, folder: str) -> RevisedTable:
-        schema = StructType.fromDDL(f"{self.columns}, batch_no long")
-        return RevisedTable(spark, results_path(folder), schema, self.key, ["batch_no"])
+        schema = StructType.fromDDL(f"{self.columns}, key string, batch_no long")
+        return RevisedTable(spark, results_path(folder), schema, "key", ["batch_no"])
 
 
+_STATE_SEVERITY_COUNTS = _RunningReport(
+    ("state", "severity"), "state string, severity int, accident_count long"
+)
 _HOURLY_COUNTS = _RunningReport(
     ("state", "hour_start"), "state string, hour_start timestamp_ntz, accident_count long"
 )
@@ -85,18 +106,10 @@ def start_state_severity_counts(
     feed: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Count each accident once, under the state and severity of its newest delivery."""
-
-    def apply(deliveries: DataFrame, _batch_no: int) -> None:
-        _by_state_and_severity(deliveries.sparkSession, folder).apply(deliveries)
-
-    needed = feed.select("id", *DELIVERY_ORDER, "state", "severity")
-    return update_with(needed, apply, folder, every)
+    moves = group_moves(feed, _STATE_SEVERITY_COUNTS.key)
+    return _STATE_SEVERITY_COUNTS.start_adding(moves, folder, every)
 
 
 def state_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts that ``start_state_severity_counts`` has reached so far."""
-    return _by_state_and_severity(spark, folder).read()
-
-
-def _by_state_and_severity(spark: SparkSession, folder: str) -> StoredCounts:
-    return StoredCounts(spark, results_path(folder), ["state", "severity"])
+    return _STATE_SEVERITY_COUNTS.read(spark, folder).where(F.col(COUNT) > 0)

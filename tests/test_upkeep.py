@@ -1,14 +1,17 @@
 """Stored records and counts under repeated, reordered and interrupted updates."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from milepost.operators import revisions
+from milepost.plans.cleaned_store import CleanedStore
 from milepost.plans.upkeep import AccidentStore, StoredCounts, new_accidents
-from milepost.queries.upkeep import UPSERT_ACCIDENTS_SQL
+from milepost.queries.upkeep import REFRESH_CLEANED_ACCIDENTS_SQL, UPSERT_ACCIDENTS_SQL
 from milepost.sources import files
 from milepost.sources.tables import read_accidents, read_feed
 from tests.records import accidents_table, delivery, feed_table
@@ -20,10 +23,10 @@ UPDATED_COUNTS_SQL = f"""
     FROM ({UPSERT_ACCIDENTS_SQL}) GROUP BY ALL"""
 
 
-@pytest.fixture(params=[100, 2], ids=["changes kept apart", "changes folded in"])
+@pytest.fixture(params=[1e9, 0.5], ids=["changes kept apart", "changes folded in"])
 def batches(spark, awkward_dir, request, monkeypatch):
     """The feed cut into four batches, in no order and with two of them sent again."""
-    monkeypatch.setattr(revisions, "MOST_PENDING_MERGES", request.param)
+    monkeypatch.setattr(revisions, "COMPACTION_SHARE", request.param)
     remainders = random.Random(5).sample([0, 1, 2, 3, 0, 2], 6)
     return [read_feed(spark, awkward_dir).where(F.col("delivery_id") % 4 == n) for n in remainders]
 
@@ -44,6 +47,58 @@ def test_batching_does_not_matter_to_the_stored_counts(spark, awkward_dir, batch
     assert_matches_sql(counts.read(), UPDATED_COUNTS_SQL, awkward_dir)
 
 
+def test_batching_does_not_matter_to_the_cleaned_table(spark, awkward_dir, tmp_path):
+    store = CleanedStore(spark, str(tmp_path))
+    store.create(read_accidents(spark, awkward_dir))
+    for half in (1, 0, 1):
+        changes = store.refresh(read_feed(spark, awkward_dir).where(f"delivery_id % 2 = {half}"))
+    assert changes.isEmpty()
+    expected = f"SELECT * EXCLUDE (change_kind) FROM ({REFRESH_CLEANED_ACCIDENTS_SQL})"
+    assert_matches_sql(store.read(), expected, awkward_dir)
+
+
+def test_a_refresh_refills_old_gaps_from_the_values_that_now_stand(spark, tmp_path):
+    cities = ["Old", "Old", "New", None, None, None]
+    store = CleanedStore(spark, str(tmp_path))
+    store.create(accidents_table(spark, *({"city": city} for city in cities)))
+    deliveries = [{"id": "A-0", "city": "New"}, {"id": "A-2", "city": "New"}, {"id": "B"}]
+    feed = feed_table(spark, *(delivery(n, day=1, **it) for n, it in enumerate(deliveries)))
+    refilled = dict.fromkeys(["A-3", "A-4", "A-5"], "refilled")
+    assert dict(rows_of(store.refresh(feed))) == {"A-0": "revised", "B": "added"} | refilled
+    found = rows_of(store.read().orderBy("id"), "city")
+    assert found == list(zip(["New", "Old", "New", "New", "New", "New", "Alder"]))
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_small_merges_rewrite_only_their_bucket(spark, small_dir, tmp_path):
+    folder = tmp_path / "it's a store"
+    store = AccidentStore(spark, str(folder), buckets=12)
+    store.create(read_accidents(spark, small_dir))
+    for day in (1, 2):
+        store.merge(feed_table(spark, delivery(day, day, id="A-7", severity=day + 10)))
+    assert len(list(folder.glob("000001/*/*.parquet"))) == 12
+    later = [path.name for path in folder.glob("00000[23]/*/*.parquet")]
+    assert len({name.split("_")[-1] for name in later}) == 1
+
+    superseded = revisions.superseded_files(spark, str(folder))
+    for path in superseded:
+        Path(path).unlink()
+    assert superseded and len(list(folder.rglob("*.parquet"))) == 12
+    severities = dict(rows_of(read_accidents(spark, small_dir), "id", "severity"))
+    assert dict(rows_of(store.read(), "id", "severity")) == severities | {"A-7": 12}
+
+
+def test_one_delivery_does_not_read_the_other_ids(spark, small_dir, tmp_path):
+    counts = StoredCounts(spark, str(tmp_path), ["severity"])
+    counts.create(read_accidents(spark, small_dir))
+    for path in tmp_path.glob("000001/rows/*.parquet"):
+        if "A-7" not in pq.read_table(path)["id"].to_pylist():
+            path.write_text("Spoiled by the test, so that reading it fails.")
+    counts.apply(feed_table(spark, delivery(1, day=1, id="A-7", severity=9)))
+    found = dict(rows_of(counts.read()))
+    assert found[9] == 1 and sum(found.values()) == read_accidents(spark, small_dir).count()
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     store = AccidentStore(spark, str(tmp_path))
     store.create(accidents_table(spark, {"severity": 2}))
