@@ -109,8 +109,8 @@ def per_state_scores(cleaned: DataFrame, least_training_rows: int = 1_000) -> Da
             own = rows.where((F.col("folder") == _state_folder(F.lit(state))) & is_own)
             encoding = Encoding.of(indexes.where(is_own), ONE_STATE_TEXT_FEATURES)
             forest = fit_forest(own.where("is_training"), encoding=encoding)
-            tested = forest_outcomes(forest, own).withColumn("state", F.lit(state))
-            tested.write.parquet(f"{outcomes}/part={number}")
+            tested = forest_outcomes(forest, own.where("NOT is_training"))
+            tested.withColumn("state", F.lit(state)).write.parquet(f"{outcomes}/part={number}")
 
         no_prediction = F.lit(None).cast("int").alias("predicted_severity")
         unmodelled = sides.join(large, "state", "left_anti").select("*", no_prediction)
@@ -168,7 +168,8 @@ def _split(cleaned: DataFrame) -> DataFrame:
 
 
 def _train_and_test(rows: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
-    return forest_outcomes(fit_forest(rows.where("is_training"), settings), rows)
+    forest = fit_forest(rows.where("is_training"), settings)
+    return forest_outcomes(forest, rows.where("NOT is_training"))
 
 
 def _cross_validate(
@@ -177,8 +178,8 @@ def _cross_validate(
     """Each depth's mean weighted F1. Every fold is encoded once, from the other folds alone."""
 
     def outcomes_of(fold: int) -> list[DataFrame]:
-        rows = training.withColumn("is_training", hash_bucket("id", SPLIT_SEED + 1, folds) != fold)
-        forests = fit_forests(rows.where("is_training"), depths)
+        in_fold = hash_bucket("id", SPLIT_SEED + 1, folds) == fold
+        forests, rows = fit_forests(training.where(~in_fold), depths), training.where(in_fold)
         return [
             forest_outcomes(forest, rows).withColumns({"depth": F.lit(depth), "fold": F.lit(fold)})
             for depth, forest in zip(depths, forests)

@@ -1,5 +1,7 @@
 """Queries that prepare, train, test and apply the severity model."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,17 @@ from milepost.model import encoding, experiments, features
 from milepost.model.evaluation import class_scores, confusion
 from milepost.model.forest import ForestSettings
 from milepost.model.predictor import SeverityPredictor
+from milepost.model.registry import ModelRegistry
 from milepost.plans.upkeep import latest_deliveries, new_accidents
 from milepost.queries.sql_parts import cleaned_sql, present_sql
 from milepost.queries.times import TIMED_SQL
-from milepost.queries.upkeep import LATEST_DELIVERIES_SQL
+from milepost.queries.upkeep import LATEST_DELIVERIES_SQL, upsert_accidents
 from milepost.schema import CLEAN_COLUMNS, ROAD_FLAGS
 from milepost.sources.tables import read_accidents, read_feed, write_table
 from milepost.sources.workspace import fresh_path
 
+log = logging.getLogger(__name__)
+
 _GAPS_SQL = ", ".join(
     f"if({present_sql(name)} IS NULL, '{name}', NULL)" for name in sorted(CLEAN_COLUMNS)
 )
@@ -205,10 +210,12 @@ def predict_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.holdout_predictions(_cleaned(spark, data_dir))
 
 
-def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train and save the model, and list the depth and size of each of its trees."""
     predictor = SeverityPredictor.train(read_accidents(spark, data_dir))
-    predictor.save(spark, fresh_path(spark, "model"))
+    model_path = model_path or fresh_path(spark, "model")
+    predictor.save(spark, model_path)
+    log.info("Saved the model in %s", model_path)
     return predictor.forest.describe_trees(spark)
 
 
@@ -219,3 +226,11 @@ def score_new_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = new_accidents(read_feed(spark, data_dir), accidents)
     predictions = SeverityPredictor.load(spark, model_path).score(reported)
     return write_table(predictions, fresh_path(spark, "predictions"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Retrain once the feed is merged, and put the better of the saved and the new model in use."""
+    registry = ModelRegistry(spark, models or fresh_path(spark, "models"))
+    if not registry.current():
+        registry.promote(registry.add(SeverityPredictor.train(read_accidents(spark, data_dir))))
+    return registry.retrain(upsert_accidents(spark, data_dir)).drop("accuracy")
