@@ -7,11 +7,11 @@ from the counts with one candidate per group and task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.missing import present
-from milepost.operators.counts import COUNT, Countable, count_by, weighted_rows
+from milepost.operators.counts import COUNT, Countable, Tally, count_by, weighted_rows
 from milepost.operators.joins import broadcast_if_small
 from milepost.sources.workspace import materialize
 
@@ -58,7 +58,27 @@ def tied_modes(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> D
 
     Groups with a null key are left out.
     """
-    holder = F.coalesce(*(F.when(F.isnotnull(name), name) for name in columns))
-    counts = materialize(value_counts(table, columns, by).withColumn("column_name", holder))
+    counts = materialize(_named_value_counts(table, columns, by))
     highest = counts.groupBy("column_name", *by).agg(F.max(COUNT).alias(COUNT))
     return counts.join(broadcast_if_small(highest), ["column_name", *by, COUNT], "left_semi")
+
+
+def restored_by_mode(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per ``column_name``, how many present values equal the mode of the rest of their group.
+
+    Only a group's most frequent value can, and only if it still beats the runner-up with one vote
+    less. Groups with a null key are left out.
+    """
+    group, value = ["column_name", *by], F.struct(*columns)
+    ranking = Window.partitionBy(group).orderBy(F.desc(COUNT), value)
+    counts = _named_value_counts(table.dropna(subset=list(by)), columns, by)
+    finalists = counts.withColumn("place", F.row_number().over(ranking)).where("place <= 2")
+    votes = F.col(COUNT) - (F.col("place") == 1).cast("int")
+    winner = F.min_by(F.struct("place", COUNT), F.struct(-votes, value)).alias("winner")
+    winners = finalists.where(votes > 0).groupBy(group).agg(winner).select(*group, "winner.*")
+    return count_by(Tally(winners.where("place = 1")), ["column_name"])
+
+
+def _named_value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    holder = F.coalesce(*(F.when(F.isnotnull(name), name) for name in columns))
+    return value_counts(table, columns, by).withColumn("column_name", holder)

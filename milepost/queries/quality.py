@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.cleaning import FILLED_COLUMNS, FillValues
+from milepost.cleaning import FILLED_COLUMNS, STATE_FILLED, FillValues
 from milepost.operators.sql_chain import run_sql_chain
 from milepost.operators.summaries import distinct_estimates
 from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
@@ -57,15 +57,29 @@ _BLANKED_SQL = f"""(
     SELECT * REPLACE ({", ".join(f"if(false, {name}, NULL) AS {name}" for name in FILLED_COLUMNS)})
     FROM accidents)"""
 
-_HITS_SQL = " UNION ALL ".join(
+
+def _hits_sql(name: str) -> str:
+    """The values that a fill restores. By state, those that no rival beats with one vote less."""
+    if name not in STATE_FILLED:
+        return f"count(*) FILTER ({name} = known)"
+    return f"""(
+        WITH votes AS (
+            SELECT state, {present_sql(name)} AS vote, count(*) AS n FROM accidents
+            WHERE state IS NOT NULL AND vote IS NOT NULL GROUP BY ALL)
+        SELECT coalesce(sum(n), 0) FROM votes own WHERE n > 1 AND NOT EXISTS (
+            FROM votes rival WHERE rival.state = own.state AND rival.vote <> own.vote
+                AND rival.n + (rival.vote < own.vote)::INT > own.n - 1))"""
+
+
+_HIT_RATES_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(known) AS present_count,
-        count(*) FILTER ({name} = known) / nullif(count(known), 0) AS hit_rate,
+        {_hits_sql(name)} / nullif(count(known), 0) AS hit_rate,
         {f"avg(abs({name} - known))" if name in WEATHER_MEASURES else "NULL"} AS mean_absolute_error
     FROM guessed JOIN (SELECT id, {present_sql(name)} AS known FROM accidents) USING (id)"""
     for name in FILLED_COLUMNS
 )
 
-FILL_HIT_RATES_SQL = f"WITH guessed AS MATERIALIZED ({cleaned_sql(_BLANKED_SQL)}) {_HITS_SQL}"
+FILL_HIT_RATES_SQL = f"WITH guessed AS MATERIALIZED ({cleaned_sql(_BLANKED_SQL)}) {_HIT_RATES_SQL}"
 
 
 def column_means(spark: SparkSession, data_dir: str) -> DataFrame:

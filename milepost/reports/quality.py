@@ -10,13 +10,13 @@ from milepost.cleaning import (
     STANDARD_MEANS,
     STANDARD_MODES,
     STATE_FILLED,
-    FillValues,
     clean,
+    clean_but_places,
 )
 from milepost.functions.missing import is_missing, present
 from milepost.operators.counts import COUNT, count_by
 from milepost.operators.joins import Lookup
-from milepost.operators.modes import most_frequent, text_frequencies, tied_modes
+from milepost.operators.modes import most_frequent, restored_by_mode, text_frequencies, tied_modes
 from milepost.operators.summaries import summarize_columns
 from milepost.schema import CLEAN_COLUMNS, WEATHER_MEASURES
 from milepost.sources.workspace import materialize
@@ -52,28 +52,31 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 def fill_hit_rates(raw: DataFrame) -> DataFrame:
     """Per filled column, how often cleaning would restore a present value if it were missing.
 
-    A low ``hit_rate`` warns that reports on that column lean on guesses wherever it has gaps. A
-    weather measure is seldom hit exactly, so it also gets its ``mean_absolute_error``.
+    A value has no vote for the fill that it is tested against. A low ``hit_rate`` warns that
+    reports on that column lean on guesses wherever it has gaps. A weather measure is seldom hit
+    exactly, so it also gets its ``mean_absolute_error``.
     """
     known = {f"_known_{name}": present(raw, name) for name in FILLED_COLUMNS}
     blanks = {name: F.lit(None).cast(raw.schema[name].dataType) for name in FILLED_COLUMNS}
-    guessed = clean(raw.withColumns(known | blanks), FillValues.standard(raw))
-
-    def hit_rate(name: str) -> Column:
-        return F.expr(f"try_divide(count_if({name} = _known_{name}), count(_known_{name}))")
+    guessed = clean_but_places(raw.withColumns(known | blanks))
 
     def mean_absolute_error(name: str) -> Column:
         if name not in WEATHER_MEASURES:
             return F.lit(None)
         return F.expr(f"avg(abs({name} - _known_{name}))")
 
-    return summarize_columns(
+    counts = summarize_columns(
         guessed,
         FILLED_COLUMNS,
         present_count=lambda name: F.count(f"_known_{name}"),
-        hit_rate=hit_rate,
+        hits=lambda name: F.expr(f"count_if({name} = _known_{name})"),
         mean_absolute_error=mean_absolute_error,
     )
+    by_state = restored_by_mode(raw, STATE_FILLED, ["state"])
+    hit_rate = F.try_divide(F.coalesce(COUNT, "hits"), "present_count").alias("hit_rate")
+    return counts.join(by_state, "column_name", "left").select(
+        "column_name", "present_count", hit_rate, "mean_absolute_error"
+    )
 
 
 def column_means(raw: DataFrame) -> DataFrame:
