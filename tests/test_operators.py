@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators import joins
 from milepost.operators.counts import Tally, count_by, rank_all_groups, top_groups
-from milepost.operators.joins import Lookup, fits_broadcast
+from milepost.operators.joins import TILE, Lookup, fits_broadcast, split_into_tiles
 from milepost.operators.modes import group_modes, tied_modes
 from milepost.operators.revisions import latest_versions
 from milepost.operators.sql_chain import run_sql_chain
@@ -91,6 +91,15 @@ def test_a_large_lookup_spreads_hot_and_null_keys_evenly(spark):
     assert max(Counter(row.task for row in rows).values()) < 1.2 * 30_000 / 16
 
 
+def test_rows_of_a_hot_key_meet_once_and_in_small_tiles(spark):
+    left = spark.range(300).selectExpr("id", "if(id < 200, 0, id) AS key")
+    right = spark.range(150, 400).selectExpr("id", "if(id < 250, 0, id) AS key")
+    left_tiles, right_tiles = split_into_tiles(left, right, ["key"], "id", block_rows=20)
+    met = left_tiles.join(right_tiles.withColumnRenamed("id", "other"), ["key", *TILE]).collect()
+    assert len(met) == len({(row.id, row.other) for row in met}) == 200 * 100 + 50
+    assert max(Counter(row[:3] for row in met).values()) < 3 * 20 * 20
+
+
 def test_latest_version_compares_in_order_with_null_lowest(spark):
     rows = spark.createDataFrame(
         [
