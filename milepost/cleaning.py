@@ -118,12 +118,9 @@ def clean(records: DataFrame, values: FillValues | None = None) -> DataFrame:
     return fill_from_lookup(_fill_row_by_row(overridden, values.constants), values.by_state)
 
 
-def clean_columns(accidents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some columns of ``clean(accidents)``, without the work that only the others need."""
-    filled = _fill_row_by_row(require_columns(accidents, ACCIDENT_SCHEMA), STANDARD_CONSTANTS)
-    if by_state := [name for name in STATE_FILLED if name in columns]:
-        filled = fill_from_lookup(filled, _usual_by_state(accidents, by_state))
-    return filled.select(*columns)
+def clean_but_places(accidents: DataFrame) -> DataFrame:
+    """The standard cleaning of all but the ``STATE_FILLED`` columns, which takes no extra scan."""
+    return _fill_row_by_row(require_columns(accidents, ACCIDENT_SCHEMA), STANDARD_CONSTANTS)
 
 
 def tally_as_cleaned(accidents: DataFrame, column: str, also_by: Sequence[str] = ()) -> Tally:

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from milepost.cleaning import clean
 from milepost.functions.csv_fields import ISO_TIME
 from milepost.plans.ingest import LoadedFiles, load_files
-from milepost.reports.quality import null_profile
 from milepost.schema import (
     ACCIDENT_COLUMNS,
     ACCIDENT_SCHEMA,
@@ -19,7 +19,7 @@ from milepost.schema import (
 )
 from milepost.sources import files
 from milepost.sources.csv_tables import read_csv, write_csv
-from milepost.sources.tables import write_table
+from milepost.sources.tables import small_table, write_table
 
 
 def write_accidents_csv(accidents: DataFrame, path: str) -> None:
@@ -69,7 +69,13 @@ def clean_files(spark: SparkSession, source: str, output: str) -> CleanedFiles:
     """
     files.require_absent(spark, output)
     records = load_files(spark, source, f"{output}/loaded").records()
+    written = Observation()
+    present = ", ".join(f"count({name})" for name in ("*", *EXPORT_COLUMNS))
     cleaned = clean(records).select(*EXPORT_COLUMNS)
-    write_csv(cleaned, f"{output}/export", header=False, time_format=ISO_TIME.pattern)
-    write_table(null_profile(cleaned), f"{output}/nulls_left")
+    observed = cleaned.observe(written, F.expr(f"array({present}) AS counts"))
+    write_csv(observed, f"{output}/export", header=False, time_format=ISO_TIME.pattern)
+    rows, *counts = written.get["counts"]
+    nulls = [(name, rows - count, rows) for name, count in zip(EXPORT_COLUMNS, counts)]
+    profile = small_table(spark, nulls, "column_name string, null_count long, row_count long")
+    write_table(profile.coalesce(1), f"{output}/nulls_left")
     return CleanedFiles(spark, output)

@@ -1,25 +1,54 @@
 """Writing reports out as CSV: singly, as the report suite, and as the tables behind the charts.
 
-The two jobs first reduce the records to a few tallies and derive the many small reports from
-those, rather than scan the table once per report.
+The two jobs scan the records twice, for a few tallies and for the measures per severity, and derive
+the many small reports from those. Cities and time zones that are still missing are repaired in the
+tallies, which spares a third scan.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.counts import COUNT, tallies
-from milepost.operators.summaries import rounded_means
+from milepost.cleaning import clean_but_places, tally_as_cleaned
+from milepost.operators.counts import COUNT, Tally, tallies
+from milepost.operators.impute import fill_tally_with_mode
+from milepost.operators.summaries import rounded_means, summarize_columns
+from milepost.plans.ingest import ARCHIVE_FILES, load_files
 from milepost.reports import places, severity, times, weather
-from milepost.schema import ROAD_FLAGS, WEATHER_MEASURES
+from milepost.schema import END_POINT, ROAD_FLAGS, WEATHER_MEASURES
 from milepost.session import map_concurrently
 from milepost.sources import files
 from milepost.sources.csv_tables import in_written_order, read_csv, write_csv, write_csv_file
-from milepost.sources.workspace import fresh_path, materialize
-
-# All that the report suite and the charts read.
+from milepost.sources.tables import write_table
+from milepost.sources.workspace import fresh_path, materialize, scratch_folder
+
+# The 14 reports by name, each as the steps that lead to it from raw records.
+REPORTS: dict[str, list[Callable]] = {
+    "count_by_state": [places.count_by_state],
+    "count_by_state_severity": [places.count_by_state_severity],
+    "count_by_city": [partial(tally_as_cleaned, column="city"), places.count_by_city],
+    "count_by_city_severity": [
+        partial(tally_as_cleaned, column="city", also_by=["severity"]),
+        places.count_by_city_severity,
+    ],
+    "share_by_state": [places.share_by_state],
+    "share_by_severity": [severity.share_by_severity],
+    "count_by_hour": [times.with_time_fields, times.count_by_hour],
+    "count_by_hour_severity": [times.with_time_fields, times.count_by_hour_severity],
+    "count_by_month": [times.with_time_fields, times.count_by_month],
+    "count_by_weekday": [times.with_time_fields, times.count_by_weekday],
+    "median_wind_speed": [clean_but_places, partial(weather.wind_speed_quantiles, percents=[50])],
+    "quartiles_wind_speed": [clean_but_places, weather.wind_speed_quantiles],
+    "mean_wind_chill": [
+        clean_but_places,
+        partial(weather.weather_means, measures=["wind_chill_f"]),
+    ],
+    "mean_duration": [times.with_time_fields, times.mean_duration],
+}
+
+# All that the report suite reads.
 SUITE_COLUMNS = (
     "state",
     "city",
@@ -29,19 +58,6 @@ SUITE_COLUMNS = (
     "wind_speed_mph",
     "wind_chill_f",
 )
-CHART_COLUMNS = (
-    "state",
-    "city",
-    "timezone",
-    "severity",
-    "tmc",
-    "start_time",
-    "end_time",
-    "sunrise_sunset",
-    "weather_condition",
-    *WEATHER_MEASURES,
-    *ROAD_FLAGS,
-)
 
 HEADERLESS_CHARTS = ("count_by_hour", "count_by_month", "road_factor_counts")
 
@@ -57,6 +73,29 @@ def publish(report: DataFrame, path: str | None = None) -> DataFrame:
     return in_written_order(read_csv(spark, path, report.schema))
 
 
+def publish_report(accidents: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``publish`` one of the ``REPORTS`` on raw accidents, cleaning only what that one reads."""
+    return publish(reduce(lambda table, step: step(table), _steps_of(name), accidents), path)
+
+
+def publish_from_export(
+    spark: SparkSession, export: str, name: str, output: str, quarantine: str | None = None
+) -> DataFrame:
+    """``publish_report`` on the valid lines of a headerless export.
+
+    The damaged lines go to the new Parquet folder ``quarantine``, by default ``<output>-rejected``.
+    """
+    _steps_of(name)
+    quarantine = quarantine or f"{output.rstrip('/')}-rejected"
+    for folder in (output, quarantine):
+        files.require_absent(spark, folder)
+    with scratch_folder(spark) as scratch:
+        loaded = load_files(spark, export, f"{scratch}/loaded", ARCHIVE_FILES)
+        write_table(loaded.rejected(), quarantine)
+        no_end_point = dict.fromkeys(END_POINT, F.lit(None).cast("double"))
+        return publish_report(loaded.records().withColumns(no_end_point), name, output)
+
+
 def write_report_suite(cleaned: DataFrame, output: str) -> DataFrame:
     """The analysis job: write the 14 reports as CSV folders below the new folder ``output``.
 
@@ -93,6 +132,12 @@ def write_chart_tables(cleaned: DataFrame, output: str) -> DataFrame:
     return written.select("chart_table", has_header, "row_count", "accident_total")
 
 
+def _steps_of(name: str) -> list[Callable]:
+    if name not in REPORTS:
+        raise ValueError(f"There is no report {name!r}; choose one of {', '.join(REPORTS)}")
+    return REPORTS[name]
+
+
 def _suite(cleaned: DataFrame) -> dict[str, DataFrame]:
     timed = times.with_time_fields(cleaned)
     by_place, by_time = tallies(
@@ -100,13 +145,14 @@ def _suite(cleaned: DataFrame) -> dict[str, DataFrame]:
         ["state", "city", "severity"],
         ["month", "day_of_week", "day_name", "hour", "severity"],
     )
+    by_city = fill_tally_with_mode(by_place, "city", ["state"])
     means = rounded_means(timed, "wind_chill_f", "duration_hr")
     measures = materialize(weather.wind_speed_quantiles(timed, beside=means))
     return {
         "count_by_state": places.count_by_state(by_place),
         "count_by_state_severity": places.count_by_state_severity(by_place),
-        "count_by_city": places.count_by_city(by_place),
-        "count_by_city_severity": places.count_by_city_severity(by_place),
+        "count_by_city": places.count_by_city(by_city),
+        "count_by_city_severity": places.count_by_city_severity(by_city),
         "share_by_state": places.share_by_state(by_place),
         "share_by_severity": severity.share_by_severity(by_place),
         "count_by_hour": times.count_by_hour(by_time),
@@ -127,11 +173,23 @@ def _charts(cleaned: DataFrame) -> dict[str, DataFrame]:
         ["month", "hour", "sunrise_sunset"],
         ["severity", "tmc", "weather_condition"],
     )
-    means = materialize(weather.weather_means(cleaned))
+    near = (F.count_if(flag).alias(flag) for flag in ROAD_FLAGS)
+    measures = materialize(
+        cleaned.groupBy("severity").agg(*rounded_means(cleaned, *WEATHER_MEASURES), *near)
+    )
+    means = measures.drop(*ROAD_FLAGS)
+
+    def total(flag: str) -> Column:
+        return F.coalesce(F.sum(flag), F.lit(0))
+
+    def repaired(column: str) -> Tally:
+        return fill_tally_with_mode(by_place, column, ["state"])
+
+    factors = summarize_columns(measures, ROAD_FLAGS, label="factor", accident_count=total)
     return {
-        "road_factor_counts": severity.road_factor_counts(cleaned),
-        "count_by_timezone": places.count_by_timezone(by_place),
-        "top_cities": places.top_cities(by_place),
+        "road_factor_counts": factors,
+        "count_by_timezone": places.count_by_timezone(repaired("timezone")),
+        "top_cities": places.top_cities(repaired("city")),
         "top_states": places.top_states(by_place),
         "top_state_shares": places.top_state_shares(by_place),
         "count_by_hour": times.count_by_hour(by_time),

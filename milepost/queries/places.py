@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.cleaning import tally_as_cleaned
 from milepost.operators.counts import Tally
-from milepost.plans.publishing import publish
+from milepost.plans.publishing import publish_report
 from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
 from milepost.queries.sql_parts import LEVEL_COUNTS_SQL, TENTHS_OF_PERCENT_SQL, counts_sql, top_sql
-from milepost.reports import places
+from milepost.reports import places, secondary
 from milepost.sources.tables import read_accidents
 
 
@@ -17,7 +17,7 @@ def _city_tally(spark: SparkSession, data_dir: str, *also_by: str) -> Tally:
 
 def count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the number of accidents in each state, largest first."""
-    return publish(places.count_by_state(read_accidents(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "count_by_state")
 
 
 COUNT_BY_STATE_SQL = counts_sql("state", largest_first=True)
@@ -25,7 +25,7 @@ COUNT_BY_STATE_SQL = counts_sql("state", largest_first=True)
 
 def count_by_state_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the number of accidents per state and severity, largest first."""
-    return publish(places.count_by_state_severity(read_accidents(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "count_by_state_severity")
 
 
 COUNT_BY_STATE_SEVERITY_SQL = counts_sql("state, severity", largest_first=True)
@@ -33,7 +33,7 @@ COUNT_BY_STATE_SEVERITY_SQL = counts_sql("state, severity", largest_first=True)
 
 def count_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the number of accidents in each city, largest first."""
-    return publish(places.count_by_city(_city_tally(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "count_by_city")
 
 
 COUNT_BY_CITY_SQL = counts_sql("state, city", largest_first=True)
@@ -41,7 +41,7 @@ COUNT_BY_CITY_SQL = counts_sql("state, city", largest_first=True)
 
 def count_by_city_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the number of accidents per city and severity, largest first."""
-    return publish(places.count_by_city_severity(_city_tally(spark, data_dir, "severity")))
+    return publish_report(read_accidents(spark, data_dir), "count_by_city_severity")
 
 
 COUNT_BY_CITY_SEVERITY_SQL = counts_sql("state, city, severity", largest_first=True)
@@ -66,7 +66,7 @@ SEVERE_COUNT_BY_STATE_SQL = """
 
 def share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each state's share of all accidents as a whole percentage, largest first."""
-    return publish(places.share_by_state(read_accidents(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "share_by_state")
 
 
 SHARE_BY_STATE_SQL = f"""
@@ -143,3 +143,24 @@ PLACE_SEVERITY_TOTALS_SQL = f"""
 def accident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas in which accidents recur, with their sizes and accident counts."""
     return places.hotspots(read_accidents(spark, data_dir))
+
+
+def secondary_accidents(spark: SparkSession, data_dir: str, radius_miles: float = 1.0) -> DataFrame:
+    """For each accident, how many nearby ones still held up traffic when it began, and the last."""
+    return secondary.secondary_accidents(read_accidents(spark, data_dir), radius_miles)
+
+
+SECONDARY_ACCIDENTS_SQL = """
+    WITH used AS MATERIALIZED (
+        SELECT id, severity, start_time, end_time,
+            radians(start_lat) AS lat, radians(start_lng) AS lng
+        FROM accidents
+        WHERE start_time IS NOT NULL AND abs(start_lat) <= 90 AND abs(start_lng) <= 180),
+    preceded AS (
+        SELECT b.id, count(*) AS n, first(a.id ORDER BY a.start_time DESC, a.id) AS primary_id
+        FROM used a JOIN used b ON b.start_time > a.start_time AND b.start_time < a.end_time
+        WHERE sin((a.lat - b.lat) / 2) ^ 2 + cos(a.lat) * cos(b.lat) * sin((a.lng - b.lng) / 2) ^ 2
+            <= sin(1 / 3958.8 / 2) ^ 2
+        GROUP BY b.id)
+    SELECT id, severity, coalesce(n, 0) AS open_nearby, primary_id
+    FROM used LEFT JOIN preceded USING (id)"""

@@ -2,14 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.cleaning import clean_columns
+from milepost.cleaning import clean_but_places
 from milepost.plans.exports import read_accidents_csv, write_accidents_csv
-from milepost.plans.publishing import (
-    CHART_COLUMNS,
-    SUITE_COLUMNS,
-    write_chart_tables,
-    write_report_suite,
-)
+from milepost.plans.publishing import write_chart_tables, write_report_suite
 from milepost.queries import places, severity, times, weather
 from milepost.sources.tables import read_accidents
 from milepost.sources.workspace import fresh_path
@@ -30,7 +25,7 @@ def _inventory_sql(counting: dict[str, str], per_severity: list[str]) -> str:
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all 14 reports on the cleaned accidents as CSV folders, and list what was written."""
-    cleaned = clean_columns(read_accidents(spark, data_dir), SUITE_COLUMNS)
+    cleaned = clean_but_places(read_accidents(spark, data_dir))
     return write_report_suite(cleaned, fresh_path(spark, "reports"))
 
 
@@ -54,7 +49,7 @@ REPORT_SUITE_SQL = f"SELECT name AS report, row_count, accident_total FROM {_SUI
 
 def chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 13 small CSV files behind the charts, and list what was written."""
-    cleaned = clean_columns(read_accidents(spark, data_dir), CHART_COLUMNS)
+    cleaned = clean_but_places(read_accidents(spark, data_dir))
     return write_chart_tables(cleaned, fresh_path(spark, "charts"))
 
 

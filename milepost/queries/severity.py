@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.cleaning import clean_columns
-from milepost.plans.publishing import publish
+from milepost.cleaning import clean_but_places
+from milepost.plans.publishing import publish_report
 from milepost.queries.sql_parts import TENTHS_OF_PERCENT_SQL, counts_sql
 from milepost.reports import severity
 from milepost.schema import ROAD_FLAGS
@@ -20,7 +20,7 @@ COUNT_BY_SEVERITY_SQL = counts_sql("severity")
 
 def share_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each severity's share of all accidents in tenths of a percent, largest first."""
-    return publish(severity.share_by_severity(read_accidents(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "share_by_severity")
 
 
 SHARE_BY_SEVERITY_SQL = f"""
@@ -30,7 +30,7 @@ SHARE_BY_SEVERITY_SQL = f"""
 
 def count_by_tmc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accidents per traffic message code, with missing codes repaired."""
-    return severity.count_by_tmc(clean_columns(read_accidents(spark, data_dir), ["tmc"]))
+    return severity.count_by_tmc(clean_but_places(read_accidents(spark, data_dir)))
 
 
 COUNT_BY_TMC_SQL = counts_sql("tmc")

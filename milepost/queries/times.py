@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.cleaning import clean_columns
-from milepost.plans.publishing import publish
+from milepost.cleaning import clean_but_places
+from milepost.plans.publishing import publish_report
 from milepost.queries.sql_parts import counts_sql
 from milepost.reports import times
 from milepost.sources.tables import read_accidents
@@ -43,7 +43,7 @@ ACCIDENT_TIME_FEATURES_SQL = f"""
 
 def count_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the number of accidents in each hour of the day."""
-    return publish(times.count_by_hour(_timed(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "count_by_hour")
 
 
 COUNT_BY_HOUR_SQL = _timed_counts_sql("hour")
@@ -51,7 +51,7 @@ COUNT_BY_HOUR_SQL = _timed_counts_sql("hour")
 
 def count_by_hour_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the number of accidents per hour of the day and severity."""
-    return publish(times.count_by_hour_severity(_timed(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "count_by_hour_severity")
 
 
 COUNT_BY_HOUR_SEVERITY_SQL = _timed_counts_sql("hour, severity")
@@ -59,7 +59,7 @@ COUNT_BY_HOUR_SEVERITY_SQL = _timed_counts_sql("hour, severity")
 
 def count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the number of accidents per calendar month, busiest first."""
-    return publish(times.count_by_month(_timed(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "count_by_month")
 
 
 COUNT_BY_MONTH_SQL = _timed_counts_sql("month", largest_first=True)
@@ -75,7 +75,7 @@ COUNT_BY_MONTH_SEVERITY_SQL = _timed_counts_sql("month, severity", largest_first
 
 def count_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the number of accidents on each day of the week."""
-    return publish(times.count_by_weekday(_timed(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "count_by_weekday")
 
 
 COUNT_BY_WEEKDAY_SQL = _timed_counts_sql("day_of_week, day_name")
@@ -99,8 +99,7 @@ COUNT_BY_YEAR_MONTH_SQL = _timed_counts_sql("year, month")
 
 def count_by_day_night(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accidents by day and by night. Where that is unknown, it counts as day."""
-    daylight = clean_columns(read_accidents(spark, data_dir), ["sunrise_sunset"])
-    return times.count_by_day_night(daylight)
+    return times.count_by_day_night(clean_but_places(read_accidents(spark, data_dir)))
 
 
 COUNT_BY_DAY_NIGHT_SQL = counts_sql("sunrise_sunset")
@@ -108,7 +107,7 @@ COUNT_BY_DAY_NIGHT_SQL = counts_sql("sunrise_sunset")
 
 def mean_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how long accidents of each severity hold up traffic on average."""
-    return publish(times.mean_duration(_timed(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "mean_duration")
 
 
 MEAN_DURATION_SQL = f"""

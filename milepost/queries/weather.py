@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.cleaning import clean_columns
-from milepost.plans.publishing import publish
+from milepost.cleaning import clean_but_places
+from milepost.plans.publishing import publish_report
 from milepost.queries.cleaning import CLEAN_ACCIDENTS_SQL
 from milepost.queries.sql_parts import LEVEL_COUNTS_SQL, counts_sql, top_sql
 from milepost.reports import weather
@@ -12,18 +12,17 @@ from milepost.sources.tables import read_accidents
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = ["severity", "weather_condition", "sunrise_sunset", *WEATHER_MEASURES]
-    return clean_columns(read_accidents(spark, data_dir), columns)
+    return clean_but_places(read_accidents(spark, data_dir))
 
 
 def median_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the approximate median wind speed per severity. A missing speed counts as 0."""
-    return publish(weather.wind_speed_quantiles(_cleaned(spark, data_dir), [50]))
+    return publish_report(read_accidents(spark, data_dir), "median_wind_speed")
 
 
 def quartiles_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the approximate wind speed quartiles per severity. A missing speed counts as 0."""
-    return publish(weather.wind_speed_quantiles(_cleaned(spark, data_dir)))
+    return publish_report(read_accidents(spark, data_dir), "quartiles_wind_speed")
 
 
 def weather_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ WEATHER_BY_SEVERITY_SQL = f"""
 
 def mean_wind_chill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mean wind chill per severity. A missing wind chill counts as 0."""
-    return publish(weather.weather_means(_cleaned(spark, data_dir), ["wind_chill_f"]))
+    return publish_report(read_accidents(spark, data_dir), "mean_wind_chill")
 
 
 MEAN_WIND_CHILL_SQL = f"SELECT severity, mean_wind_chill_f FROM ({WEATHER_BY_SEVERITY_SQL})"

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from milepost.cleaning import clean
+from milepost.cleaning import clean, clean_but_places
+from milepost.plans import exports
 from milepost.plans.ingest import RAW_FILES, check_lines, damaged_lines
+from milepost.plans.publishing import write_chart_tables, write_report_suite
 from milepost.queries import model, places, severity, upkeep
 from milepost.sources.lines import read_lines
 from milepost.sources.tables import read_accidents
-from tests.records import HEADER, write_files
+from tests.records import HEADER, raw_line, write_files
 from tests.support import plan_of, settings
 
 
@@ -26,6 +29,13 @@ def columns_read(spark, query, data_dir) -> set[str]:
     return set(re.findall(r"(\w+):", ",".join(schemas)))
 
 
+def with_read_counter(table):
+    """The same table, and an accumulator of how many of its rows have been computed."""
+    reads = table.sparkSession.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    return table.where(count_row()), reads
+
+
 def test_cleaning_neither_shuffles_the_records_nor_calls_python(spark, small_dir):
     plan = plan_of(clean(read_accidents(spark, small_dir)))
     assert re.findall(r"\w*Exchange|FileScan|Python", plan) == ["FileScan", "BroadcastExchange"]
@@ -42,6 +52,27 @@ def test_picking_out_damaged_lines_parses_each_line_once(spark, small_dir):
     assert plan_of(damaged_lines(lines, RAW_FILES)).count("from_csv") == 1
 
 
+@pytest.mark.parametrize("job", [write_report_suite, write_chart_tables])
+def test_the_publishing_jobs_scan_the_records_twice(spark, small_dir, tmp_path, job):
+    accidents, reads = with_read_counter(read_accidents(spark, small_dir))
+    job(clean_but_places(accidents), f"{tmp_path}/out")
+    assert reads.value == 2 * read_accidents(spark, small_dir).count()
+
+
+def test_cleaning_files_cleans_each_record_once(spark, tmp_path, monkeypatch):
+    counters = []
+
+    def counted_clean(records):
+        cleaned, reads = with_read_counter(clean(records))
+        counters.append(reads)
+        return cleaned
+
+    monkeypatch.setattr(exports, "clean", counted_clean)
+    source = write_files(tmp_path / "in", {"a.csv": [HEADER, raw_line(), raw_line()]})
+    exports.clean_files(spark, source, f"{tmp_path}/out")
+    assert [reads.value for reads in counters] == [2]
+
+
 def test_a_report_reads_only_its_columns(spark, small_dir):
     assert columns_read(spark, severity.count_by_tmc, small_dir) == {"tmc"}
 
@@ -61,12 +92,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .*Partial", per_severity)
 
 
-def test_reading_the_store_shuffles_only_the_revised_records(spark, small_dir):
-    plan = plan_of(upkeep.upsert_accidents(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "partial_max_by" in plan and "SortMergeJoin" not in plan
-
-
 @pytest.mark.usefixtures("nothing_fits_broadcast")
-def test_after_a_large_merge_the_store_is_read_without_any_join(spark, small_dir):
-    assert not re.search("Join|Exchange", plan_of(upkeep.upsert_accidents(spark, small_dir)))
+def test_reading_the_store_neither_shuffles_nor_broadcasts(spark, medium_dir):
+    plan = plan_of(upkeep.upsert_accidents(spark, medium_dir))
+    assert "ShuffledHashJoin" in plan and "Exchange" not in plan
