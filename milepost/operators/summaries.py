@@ -13,9 +13,13 @@ QUANTILE_ACCURACY = 20_000
 # A distinct count uses 2 ** 15 registers, for a standard error of 0.6%.
 DISTINCT_PRECISION = 15
 
-# One task merges all sketches of a group. Scanning with at most this many tasks keeps that task's
-# work from growing with the table.
+# One task merges all quantile sketches of a group. Scanning with at most this many tasks keeps that
+# task's work from growing with the table. The session setting overrides it.
 MOST_PARTIAL_SKETCHES = 10_000
+PARTIAL_SKETCHES_SETTING = "spark.milepost.partialSketches"
+
+# Distinct counts are merged in two levels, first among this many tasks.
+_SKETCHES_PER_MERGE = 1_000
 
 
 def summarize_columns(
@@ -47,8 +51,9 @@ def rounded_means(table: DataFrame, *columns: str) -> list[Column]:
 
 
 def for_sketching(table: DataFrame) -> DataFrame:
-    """The same rows in few enough partitions for their sketches to be merged quickly."""
-    return table.coalesce(MOST_PARTIAL_SKETCHES)
+    """The same rows in few enough partitions for their quantile sketches to be merged quickly."""
+    most = table.sparkSession.conf.get(PARTIAL_SKETCHES_SETTING, str(MOST_PARTIAL_SKETCHES))
+    return table.coalesce(int(most))
 
 
 def quantiles(
@@ -66,8 +71,11 @@ def distinct_estimates(table: DataFrame) -> DataFrame:
     hashes = table.selectExpr(
         *(f"nvl2(`{name}`, xxhash64(`{name}`), NULL) AS `{name}`" for name in table.columns)
     )
+    sketches = hashes.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).agg(
+        *(F.hll_sketch_agg(name, DISTINCT_PRECISION).alias(name) for name in table.columns)
+    )
 
     def estimate(name: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(name, DISTINCT_PRECISION))
+        return F.hll_sketch_estimate(F.hll_union_agg(name))
 
-    return summarize_columns(for_sketching(hashes), table.columns, distinct_estimate=estimate)
+    return summarize_columns(sketches, table.columns, distinct_estimate=estimate)

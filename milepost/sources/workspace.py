@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -16,8 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
-    Without that setting a local session gets a temporary folder. On a cluster the other machines
-    could not see such a folder, so there the setting is required.
+    Without that setting a local session gets a temporary folder, which goes when the program ends.
+    On a cluster the other machines could not see such a folder, so there the setting is required.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -30,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 def _local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="milepost-")
+    folder = tempfile.mkdtemp(prefix="milepost-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
