@@ -10,14 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.cleaning import FillValues, Overrides, clean
 from milepost.model.experiments import holdout_scores, one_state_scores
 from milepost.model.predictor import SeverityPredictor
+from milepost.model.registry import ModelRegistry
+from milepost.operators.revisions import superseded_files
 from milepost.operators.sql_chain import run_sql_chain
+from milepost.plans.cleaned_store import CleanedStore
 from milepost.plans.end_to_end import run_all
 from milepost.plans.exports import clean_files, write_accidents_csv
-from milepost.plans.inference import infer_field_types, infer_layout
+from milepost.plans.inference import describe_inferred, infer_field_types, load_inferred
 from milepost.plans.ingest import ARCHIVE_FILES, RAW_FILES, load_files
-from milepost.plans.publishing import write_chart_tables, write_report_suite
+from milepost.plans.publishing import (
+    REPORTS,
+    publish_from_export,
+    publish_report,
+    write_chart_tables,
+    write_report_suite,
+)
 from milepost.plans.upkeep import AccidentStore
 from milepost.queries.catalog import all_queries
+from milepost.reports.secondary import secondary_accidents
 from milepost.session import build_session
 from milepost.sources.tables import write_table
 from milepost.streaming import records, reports
@@ -39,8 +49,9 @@ _PATH_HELP = {
     "raw": "Parquet table of raw accidents",
     "cleaned": "Parquet table of cleaned accidents",
     "feed": "Parquet folder of deliveries",
-    "model": "folder of a saved model",
-    "store": "folder of the stored accident table",
+    "model": "folder of a saved model, or a folder of models to take the current one from",
+    "models": "folder of saved models, one of which is in use",
+    "store": "folder of a stored table",
     "output": "folder to write to",
 }
 
@@ -72,22 +83,34 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, "source", "output")
     add("clean-files", _clean_files, "source", "output")
-    add("infer", _infer, "source")
+    infer = add("infer", _infer, "source")
     load = add("load", _load, "source", "output")
-    load.add_argument("--layout", choices=[*_LAYOUTS, "inferred"], default="raw")
+    load.add_argument("--layout", choices=_LAYOUTS, default="raw")
+    add("load-inferred", _load_inferred, "source", "output")
 
     cleaning = add("clean", _clean, "raw", "output")
     cleaning.add_argument("--fitted", action="store_true", help="compute means and modes anew")
     cleaning.add_argument("--overrides", type=json.loads, help="fill values, as a JSON object")
     add("export", _export, "raw", "output")
-    merge = add("merge", _merge, "feed", "store")
-    merge.add_argument("--raw", help="start a new store from this table of raw accidents")
-    add("snapshot", _snapshot, "store", "output")
-
+    for name, command in (("merge", _merge), ("refresh", _refresh)):
+        upkeep = add(name, command, "feed", "store")
+        upkeep.add_argument("--raw", help="start a new store from this table of raw accidents")
+    snapshot = add("snapshot", _snapshot, "store", "output")
+    snapshot.add_argument("--cleaned", action="store_true", help="the store is one of 'refresh'")
+    add("superseded", _superseded, "store")
+
+    report = add("report", _report, "output")
+    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    origin = report.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--export", help="folder of headerless cleaned CSV files")
+    origin.add_argument("--raw", help=_PATH_HELP["raw"])
+    secondary = add("secondary", _secondary, "raw", "output")
+    secondary.add_argument("--radius", type=float, default=1.0, help="in miles")
     add("reports", _reports, "cleaned", "output")
     add("charts", _charts, "cleaned", "output")
     add("evaluate", _evaluate, "cleaned").add_argument("--state", help="use this state only")
     add("train", _train, "raw", "output")
+    add("retrain", _retrain, "raw", "models")
     add("score", _score, "model", "raw", "output")
 
     watch_report = add("watch-report", _watch_report, "feed", "output")
@@ -111,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument(
         "--table", dest="tables", action="append", required=True, type=_named, metavar="NAME=PATH"
     )
-    for subparser in (query, sql):
+    for subparser in (infer, query, sql):
         subparser.add_argument("--output", help="store the whole result in this Parquet folder")
     return parser
 
@@ -126,9 +149,15 @@ def _run(spark: SparkSession, source: str, output: str) -> DataFrame:
     return run_all(spark, source, output)
 
 
-def _infer(spark: SparkSession, source: str) -> DataFrame:
+def _infer(spark: SparkSession, source: str, output: str | None) -> DataFrame:
     """Find the column types of CSV files from all of their lines."""
-    return infer_field_types(spark, source).orderBy("field_no")
+    fields = infer_field_types(spark, source)
+    return (write_table(fields, output) if output else fields).orderBy("field_no")
+
+
+def _load_inferred(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load CSV files with any header under inferred types, and describe each column."""
+    return describe_inferred(*load_inferred(spark, source, output))
 
 
 def _clean_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -138,8 +167,7 @@ def _clean_files(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def _load(spark: SparkSession, source: str, output: str, layout: str) -> DataFrame:
     """Load CSV files into a typed table, setting damaged lines aside."""
-    chosen = _LAYOUTS.get(layout) or infer_layout(spark, source)
-    return load_files(spark, source, output, chosen).counts_by_file()
+    return load_files(spark, source, output, _LAYOUTS[layout]).counts_by_file()
 
 
 def _clean(
@@ -164,9 +192,37 @@ def _merge(spark: SparkSession, feed: str, store: str, raw: str | None) -> None:
     stored.merge(spark.read.parquet(feed))
 
 
-def _snapshot(spark: SparkSession, store: str, output: str) -> None:
-    """Write the stored table as it stands to a plain raw table."""
-    write_table(AccidentStore(spark, store).read(), output)
+def _refresh(spark: SparkSession, feed: str, store: str, raw: str | None) -> DataFrame:
+    """Bring the stored cleaned table up to date, and count the records that changed."""
+    stored = CleanedStore(spark, store)
+    if raw:
+        stored.create(spark.read.parquet(raw))
+    return stored.refresh(spark.read.parquet(feed)).groupBy("change_kind").count()
+
+
+def _snapshot(spark: SparkSession, store: str, output: str, cleaned: bool) -> None:
+    """Write a stored table as it stands to a plain Parquet table."""
+    write_table((CleanedStore if cleaned else AccidentStore)(spark, store).read(), output)
+
+
+def _superseded(spark: SparkSession, store: str) -> None:
+    """List what a stored table no longer uses and you may delete, one path to a line."""
+    for path in superseded_files(spark, store):
+        print(path)
+
+
+def _report(
+    spark: SparkSession, name: str, export: str | None, raw: str | None, output: str
+) -> DataFrame:
+    """Write one of the 14 reports as a CSV folder."""
+    if export:
+        return publish_from_export(spark, export, name, output)
+    return publish_report(spark.read.parquet(raw), name, output)
+
+
+def _secondary(spark: SparkSession, raw: str, output: str, radius: float) -> DataFrame:
+    """Link each accident to a nearby earlier one that was still holding up traffic."""
+    return write_table(secondary_accidents(spark.read.parquet(raw), radius), output)
 
 
 def _reports(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
@@ -190,9 +246,15 @@ def _train(spark: SparkSession, raw: str, output: str) -> None:
     SeverityPredictor.train(spark.read.parquet(raw)).save(spark, output)
 
 
+def _retrain(spark: SparkSession, raw: str, models: str) -> DataFrame:
+    """Train a new model, and put it in use if it beats the current one on held-out accidents."""
+    return ModelRegistry(spark, models).retrain(spark.read.parquet(raw))
+
+
 def _score(spark: SparkSession, model: str, raw: str, output: str) -> DataFrame:
     """Predict the severity of raw accidents with a saved model."""
-    return write_table(SeverityPredictor.load(spark, model).score(spark.read.parquet(raw)), output)
+    predictor = SeverityPredictor.load(spark, ModelRegistry(spark, model).current() or model)
+    return write_table(predictor.score(spark.read.parquet(raw)), output)
 
 
 def _watch_files(spark: SparkSession, source: str, output: str, every: str | None) -> None:
@@ -210,6 +272,7 @@ def _watch_score(
     spark: SparkSession, feed: str, model: str, output: str, every: str | None
 ) -> None:
     """Predict the severity of deliveries as they arrive."""
+    model = ModelRegistry(spark, model).current() or model
     records.start_scoring(read_feed_stream(spark, feed), model, output, every).awaitTermination()
 
 

@@ -42,6 +42,15 @@ def large_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A copy of the tables with further nulls and repeats, where the data has one."""
+    folder = Path(os.environ["TEST_DATA_DIR"], "odd")
+    if not folder.exists():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Tables full of nulls, NaN, ties, odd text and odd times."""

@@ -23,13 +23,28 @@ def test_commands_on_files(spark, run, tmp_path):
     old = write_files(tmp_path / "old", {"b.csv": [archive_line()]})
     assert "|a.csv|2|1|" in run(f"load --source {raw} --output {tmp_path}/loaded")
     assert "|b.csv|1|0|" in run(f"load --layout archive --source {old} --output {tmp_path}/past")
-    assert "|Severity|int|" in run(f"infer --source {raw}")
+    assert "|Severity|int|" in run(f"infer --source {raw} --output {tmp_path}/types")
+    assert spark.read.parquet(f"{tmp_path}/types").count() == 49
+    assert "|Severity|int|2|0|" in run(f"load-inferred --source {raw} --output {tmp_path}/any")
     assert "|city|0|2|" in run(f"clean-files --source {raw} --output {tmp_path}/cleaned")
     assert "|1|2|14|2|" in run(f"run --source {raw} --output {tmp_path}/run")
     run(f"watch-files --source {raw} --output {tmp_path}/watched")
     assert records.loaded_files(spark, f"{tmp_path}/watched").records().count() == 2
 
 
+def test_one_report_goes_to_the_named_folder_and_only_once(spark, run, tmp_path):
+    lines = [archive_line(), archive_line(city=None), archive_line(state="VT"), "cut short"]
+    options = f"--export {write_files(tmp_path / 'old', {'a.csv': lines})} --output {tmp_path}/out"
+    run(f"report count_by_city {options}")
+    (written,) = tmp_path.glob("out/*.csv")
+    assert written.read_text() == "state,city,accident_count\nNJ,Alder,2\nVT,Alder,1\n"
+    assert spark.read.parquet(f"{tmp_path}/out-rejected").first().raw_text == "cut short"
+    with pytest.raises(SystemExit, match="Refusing to overwrite"):
+        run(f"report count_by_city {options}")
+    with pytest.raises(SystemExit, match="2"):
+        run(f"report count_by_colour {options}")
+
+
 def test_commands_on_tables(spark, run, small_dir, tmp_path):
     raw, cleaned = f"--raw {small_dir}/accidents.parquet", f"--cleaned {tmp_path}/cleaned"
     run(f"""clean {raw} --output {tmp_path}/cleaned --fitted --overrides '{{"tmc": -1}}'""")
@@ -37,6 +52,8 @@ def test_commands_on_tables(spark, run, small_dir, tmp_path):
     assert "|1200|" in run(f"reports {cleaned} --output {tmp_path}/reports")
     assert "|top_states|true|10|" in run(f"charts {cleaned} --output {tmp_path}/charts")
     assert "|TX|" in run(f"evaluate {cleaned} --state TX")
+    assert "|CA|" in run(f"report count_by_state {raw} --output {tmp_path}/states")
+    assert "|open_nearby|" in run(f"secondary {raw} --radius 5 --output {tmp_path}/secondary")
     run(f"export {raw} --output {tmp_path}/export")
     assert any(tmp_path.glob("export/*.csv"))
     assert "|1|CA|" in run(f"query top_states --data {small_dir} --output {tmp_path}/top")
@@ -49,8 +66,13 @@ def test_commands_on_the_feed(spark, run, small_dir, tmp_path):
     run(f"merge {feed} {raw} --store {tmp_path}/store")
     run(f"snapshot --store {tmp_path}/store --output {tmp_path}/current")
     assert spark.read.parquet(f"{tmp_path}/current").count() > 1200
+    assert "|added|" in run(f"refresh {feed} {raw} --store {tmp_path}/tidy")
+    run(f"snapshot --cleaned --store {tmp_path}/tidy --output {tmp_path}/tidied")
+    assert "end_lat" not in spark.read.parquet(f"{tmp_path}/tidied").columns
+    assert f"{tmp_path}/tidy/000001/summary" in run(f"superseded --store {tmp_path}/tidy")
     run(f"train {raw} --output {tmp_path}/model")
-    assert "|true|" in run(f"score {raw} --model {tmp_path}/model --output {tmp_path}/scores")
+    assert "|retrained|" in run(f"retrain {raw} --models {tmp_path}/models")
+    assert "|true|" in run(f"score {raw} --model {tmp_path}/models --output {tmp_path}/scores")
     run(f"watch-score {feed} --model {tmp_path}/model --output {tmp_path}/scored")
     run(f"watch-clean {feed} {raw} --output {tmp_path}/cleaned")
     run(f"watch-report hourly-counts {feed} --output {tmp_path}/hourly")

@@ -16,6 +16,7 @@ WITH_SIZE_CHECKED_JOINS = [
     "fill_places_by_city",
     "fill_weather_by_state_month",
     "refresh_city_counts",
+    "secondary_accidents",
     "state_modes_with_ties",
     "stream_clean_feed",
     "upsert_accidents",
@@ -27,7 +28,7 @@ def check(spark, name, data_dir):
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir, ordered=name in SORTED)
 
 
-@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir", "awkward_dir", "empty_dir"])
 def finished_checks(spark, request):
     """The selected queries checked on one folder, several at a time, as none fills the cores."""
     data_dir = request.getfixturevalue(request.param)
