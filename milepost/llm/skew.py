@@ -1,47 +1,15 @@
-"""Joins and comparisons that stay even when one key holds much of the table."""
+"""A join that stays even when one key holds much of the table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from milepost.operators.joins import Lookup
 from milepost.sources.workspace import materialize
 
-TILE = ["left_block", "right_block"]
-
 
 def attach(
     records: DataFrame, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
     """Join rows to records: broadcast if the rows measure small, and else with hot keys salted."""
     return Lookup.measure(materialize(rows), keys).attach(records, how, spread_by)
-
-
-def split_into_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, block_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Add the ``TILE`` columns to two tables whose rows are to be compared within each key.
-
-    A key's rows are cut into blocks of about ``block_rows`` on either side, and a tile is one left
-    block with one right block. Any left and right row of a key meet in exactly one tile.
-    """
-    sides = left.select(*keys, F.lit(0).alias("side")).union(right.select(*keys, F.lit(1)))
-    counts = [f"{block}s" for block in TILE]
-    blocks = sides.groupBy(*keys).agg(
-        *(
-            F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(name)
-            for side, name in enumerate(counts)
-        )
-    )
-    crowded = Lookup.measure(materialize(blocks.where(F.greatest(*counts) > 1)), keys)
-
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_blocks, other_blocks = (F.greatest(f"{name}s", F.lit(1)) for name in (own, other))
-        return crowded.attach(rows, "left", spread_by).select(
-            *rows.columns,
-            F.pmod(F.xxhash64(spread_by), own_blocks).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), other_blocks - 1)).alias(other),
-        )
-
-    return spread(left, *TILE), spread(right, *reversed(TILE))
