@@ -33,7 +33,8 @@ SETTLED_CODE_POINTS = {
     "Latin, Greek and Cyrillic": (0x0000, 0x052F),
     "Hebrew letters": (0x05D0, 0x05EA),
     "Arabic": (0x0620, 0x06FF),
-    "accented letters, punctuation and symbols": (0x1E00, 0x27BF),
+    "accented letters and punctuation": (0x1E00, 0x208E),
+    "symbols": (0x20A0, 0x27BF),
     "kana": (0x3000, 0x30FF),
     "Han": (0x4E00, 0x9FA5),
     "Hangul": (0xAC00, 0xD7A3),
