@@ -69,7 +69,7 @@ def join_salted(
 def join_stream_salted(
     stream: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
-    """As ``join_salted`` for a stream, in which a hash of the whole row picks one of fixed salts."""
+    """As ``join_salted`` for a stream, in which a hash of the whole row picks the salt."""
     spread = stream.withColumn("_salt", F.pmod(F.hash("*"), F.lit(STREAM_SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,8 +1,8 @@
 """Loading CSV files that may be damaged.
 
 One line is one record. A line is accepted if it is UTF-8, its quotes are closed and it has exactly
-the declared fields, each empty or fitting its type. Any other line is set aside with the reason, and
-never stops the job. The files are read and parsed once, and one write stores both kinds of line.
+the declared fields, each empty or fitting its type. Any other line is set aside with the reason,
+and never stops the job. The files are read and parsed once, and one write stores both kinds of line.
 """
 
 import logging
@@ -222,7 +222,7 @@ def _first_misfit(line: Column, layout: FileLayout) -> Column:
             F.when(kind == type_name, ~fits(value, type_name, layout.times))
             for type_name in dict.fromkeys(layout.type_names)
         ]
-        return (value != "") & F.coalesce(*verdicts)
+        return (value != "") & F.coalesce(*verdicts, F.lit(False))
 
     misfits = F.zip_with(split_fields(line), constant_array(layout.type_names), is_misfit)
     slot = F.array_position(misfits, True).cast("int") - 1

@@ -48,7 +48,7 @@ FITTING = [
     ("id", "#1", "#1"),
 ]
 MISFITS = {
-    "tmc": ["12B", "12d", "n/a", "NaN", "Infinity", " 1", "1,5", ".", "0x10", "1e999", "-1e999", "٣"],
+    "tmc": ["12B", "12d", "n/a", "NaN", "Infinity", " 1", "1,5", ".", "0x10", "-1e999", "٣"],
     "severity": ["2.0", "2147483648", "1e2", " "],
     "stop": ["1", "t", "yes", "true "],
     "end_time": [

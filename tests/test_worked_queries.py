@@ -27,7 +27,8 @@ def rows_with(names, *rows):
 
 
 def test_places_come_from_the_city_then_from_the_state_and_else_stay_missing(ask):
-    known = [("NJ", "Alder", "9"), *[("NJ", "Birch", "5")] * 2, ("NY", "Alder", "3"), (None, "X", "1")]
+    known = [("NJ", "Alder", "9"), *[("NJ", "Birch", "5")] * 2]
+    known += [("NY", "Alder", "3"), (None, "X", "1")]
     gaps = [("NJ", "Alder"), ("NJ", "Cedar"), ("NJ", None), ("VT", "Alder"), (None, "X")]
     records = rows_with("state city zipcode", *known, *((*gap, None) for gap in gaps))
     filled = ask(cleaning.fill_places_by_city, *records).orderBy("id")
@@ -37,7 +38,8 @@ def test_places_come_from_the_city_then_from_the_state_and_else_stay_missing(ask
 def test_weather_comes_from_the_state_and_month_and_else_from_the_table(ask):
     january, later_january, july = datetime(2018, 1, 5), datetime(2019, 1, 9), datetime(2018, 7, 1)
     known = [("NJ", january, 10.0), ("NJ", later_january, 20.0), (None, january, 90.0)]
-    gaps = [("NJ", january, math.nan), ("NJ", july, None), (None, january, None), ("NJ", None, None)]
+    gaps = [("NJ", january, math.nan), ("NJ", july, None)]
+    gaps += [(None, january, None), ("NJ", None, None)]
     records = rows_with("state start_time temperature_f", *known, *gaps)
     filled = ask(cleaning.fill_weather_by_state_month, *records).orderBy("id")
     assert [row.temperature_f for row in filled.collect()] == [10, 20, 90, 15, 40, 40, 40]
@@ -89,7 +91,8 @@ def test_hit_rates_equal_blanking_each_value_and_filling_it_from_the_others(ask)
     chance = random.Random(1)
     records = [
         {name: chance.choice([None, *"aabc"]) for name in STATE_FILLED}
-        | {"number": chance.choice([None, 2.0, 10.0]), "state": chance.choice([None, *"ABCDEFGHIJK"])}
+        | {"number": chance.choice([None, 2.0, 10.0])}
+        | {"state": chance.choice([None, *"ABCDEFGHIJK"])}
         | {"tmc": chance.choice([None, 201.0, 241.0])}
         for _ in range(50)
     ]
