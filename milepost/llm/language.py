@@ -90,7 +90,8 @@ class LanguageIdentifier:
             counts = [np.add.reduceat(each.count_phrases(lanes), starts) for each in self.automata]
             bits = np.column_stack(counts) * self.phrase_bits
             phrases_behind = (bits - bits.min(axis=1, keepdims=True)) / self.phrase_bits.mean()
-            best[known], scores[known] = bits.argmin(axis=1), 1 / np.exp(-phrases_behind).sum(axis=1)
+            best[known] = bits.argmin(axis=1)
+            scores[known] = 1 / np.exp(-phrases_behind).sum(axis=1)
         names = pa.array([UNDETERMINED, *self.languages]).take(best + 1)
         return pa.StructArray.from_arrays([names, scores], ["lang", "score"])
 

@@ -108,7 +108,8 @@ class ToxicityScorer:
         found = self._match(texts)
         firsts, rates = _sum_by(found.text, found.start, self._rates[found.term] * found.exposure)
         bounds = [bound[firsts].astype(np.int32) for bound in (found.start, found.end)]
-        clauses = pa.StructArray.from_arrays([*bounds, -np.expm1(-rates)], ["start", "end", "score"])
+        scores = -np.expm1(-rates)
+        clauses = pa.StructArray.from_arrays([*bounds, scores], ["start", "end", "score"])
         return list_array(np.bincount(found.text[firsts], minlength=len(texts)), clauses)
 
     def _exposures(self, texts: pa.Array) -> pa.Array:

@@ -40,7 +40,7 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def mixes(docs):
     shares = [0.2, 1.5, 3.0]
-    hashed = docs.withColumn("hash", F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 4))
+    hashed = docs.withColumn("hash", F.expr("shiftrightunsigned(xxhash64(0, doc_id, text), 4)"))
     plans = SourceMix.plan_nested(docs, cycling_weights([5, 2, 1]), shares)
     return {share: sorted(plan.assign(hashed).collect()) for share, plan in zip(shares, plans)}
 

@@ -35,7 +35,7 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, large_dir, cla
 
 
 @pytest.mark.parametrize(("query", "label"), CLASSIFIERS)
-def test_held_out_labels_and_other_columns_change_no_score(spark, small_dir, tmp_path, query, label):
+def test_held_out_labels_and_metadata_change_no_score(spark, small_dir, tmp_path, query, label):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     marks = spark.read.parquet(f"{small_dir}/labels.parquet")
     flipped = marks.withColumn(label, F.when(held_out, 1 - F.col(label)).otherwise(F.col(label)))
