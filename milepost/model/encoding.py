@@ -1,4 +1,4 @@
-"""Turning feature rows into arrays of numbers, through dictionaries of their text values.
+"""Turning feature rows into numbers, through dictionaries of their text values.
 
 MLlib's ``StringIndexer`` gathers every distinct value in one place. Here the dictionaries are a
 table, so they are complete at any size.
@@ -18,7 +18,7 @@ from milepost.operators.modes import text_frequencies
 from milepost.sources.workspace import materialize
 
 # Indexes grow with rarity, so a value never seen goes beyond them all.
-UNSEEN_INDEX = 2**31
+UNSEEN_INDEX = 2**31 - 1
 
 
 def category_indexes(
@@ -28,7 +28,7 @@ def category_indexes(
 
     With ``by``, each group of rows gets dictionaries of its own, all in one pass.
     """
-    frequencies = materialize(text_frequencies(features, text_features, by))
+    frequencies = text_frequencies(features, text_features, by)
     ranked = rank_all_groups(frequencies, ["column_value"], by=[*by, "column_name"])
     index = (F.col("rank_no") - 1).alias("category_index")
     return ranked.select(*by, "column_name", "column_value", COUNT, index)
@@ -37,7 +37,9 @@ def category_indexes(
 def feature_vectors(features: DataFrame) -> DataFrame:
     """Each row's id, severity and ``features``, under the dictionaries of these very rows."""
     features = materialize(features)
-    return Encoding.learn(features).with_features(features).select("id", "severity", "features")
+    encoding = Encoding.learn(features)
+    slots = ", ".join(f"double({name})" for name in encoding.slots)
+    return encoding.with_indexes(features).selectExpr("id", "severity", f"array({slots}) features")
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,8 @@ class Encoding:
         all_small = fits_broadcast(indexes)
 
         def dictionary(name: str) -> Lookup:
-            own = indexes.where(F.col("column_name") == name).select(
-                F.col("column_value").alias(name), F.col("category_index").alias(f"_{name}_index")
+            own = indexes.where(f"column_name = '{name}'").selectExpr(
+                f"column_value AS {name}", f"category_index AS {name}_index"
             )
             return Lookup(own, [name], is_small=all_small or fits_broadcast(own))
 
@@ -67,14 +69,21 @@ class Encoding:
 
     @property
     def feature_names(self) -> list[str]:
-        """The features in the order of the array: the numbers, then the text features."""
+        """The features in the order of a vector: the numbers, then the text features."""
         return [*NUMBER_FEATURES, *self.dictionaries]
 
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``features`` to feature rows. A missing number stands in it as null."""
-        indexed = rows
+    @property
+    def index_columns(self) -> list[str]:
+        """The columns that ``with_indexes`` adds."""
+        return [f"{name}_index" for name in self.dictionaries]
+
+    @property
+    def slots(self) -> list[str]:
+        """The numeric columns that stand for the ``feature_names``."""
+        return [*NUMBER_FEATURES, *self.index_columns]
+
+    def with_indexes(self, rows: DataFrame) -> DataFrame:
+        """Add the index of each text feature to feature rows."""
         for dictionary in self.dictionaries.values():
-            indexed = dictionary.attach(indexed)
-        indexes = (f"coalesce(_{name}_index, {UNSEEN_INDEX})" for name in self.dictionaries)
-        slots = ", ".join(f"double({slot})" for slot in (*NUMBER_FEATURES, *indexes))
-        return indexed.select(*rows.columns, F.expr(f"array({slots})").alias("features"))
+            rows = dictionary.attach(rows)
+        return rows.fillna(UNSEEN_INDEX, self.index_columns)

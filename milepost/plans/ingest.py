@@ -2,7 +2,7 @@
 
 One line is one record. A line is accepted if it is UTF-8, its quotes are closed and it has exactly
 the declared fields, each empty or fitting its type. Any other line is set aside with the reason,
-and never stops the job. The files are read and parsed once, and one write stores both kinds of line.
+and never stops the job. The files are read and parsed once, and one write stores both kinds.
 """
 
 import logging

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from milepost.model.encoding import Encoding
+from milepost.model.encoding import UNSEEN_INDEX, Encoding
 from milepost.model.evaluation import class_scores, overall_scores
 from milepost.model.features import features_of, model_features
 from milepost.model.forest import ForestSettings, SeverityForest, fit_forest
@@ -94,8 +94,8 @@ def test_any_number_of_severities_can_be_learned(spark):
 def test_dictionaries_too_large_to_broadcast_give_the_same_indexes(spark):
     rows = feature_rows(spark, {"side": "L"}, {"side": "R"}, {"side": "R"})
     new = feature_rows(spark, {"side": "L"}, {"side": "R"}, {"side": "?"}, {"side": None})
-    encoded = Encoding.learn(rows, ["side"]).with_features(new).orderBy("id")
-    assert [row.features[-1] for row in encoded.collect()] == [1, 0, 2**31, 2**31]
+    encoded = Encoding.learn(rows, ["side"]).with_indexes(new).orderBy("id")
+    assert [row.side_index for row in encoded.collect()] == [1, 0, UNSEEN_INDEX, UNSEEN_INDEX]
 
 
 def test_the_tasks_grow_with_the_rows_by_one_rule():
