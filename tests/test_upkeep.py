@@ -87,6 +87,10 @@ def test_small_merges_rewrite_only_their_bucket(spark, small_dir, tmp_path):
     severities = dict(rows_of(read_accidents(spark, small_dir), "id", "severity"))
     assert dict(rows_of(store.read(), "id", "severity")) == severities | {"A-7": 12}
 
+    next(folder.rglob("*.parquet")).unlink()
+    with pytest.raises(FileNotFoundError, match="1 file"):
+        store.read()
+
 
 def test_one_delivery_does_not_read_the_other_ids(spark, small_dir, tmp_path):
     counts = StoredCounts(spark, str(tmp_path), ["severity"])
