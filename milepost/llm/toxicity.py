@@ -26,6 +26,7 @@ SAMPLE_ROWS = 50_000
 CANDIDATE_TERMS = 5_000
 TOXIC_FROM = 0.5
 
+_MAX_TERM_LETTERS = 64
 _BUILT_IN_WEIGHT = 1.5
 _MIN_WEIGHT = 0.2
 # Up to this weight, one negated or reported insult stays below TOXIC_FROM.
@@ -165,6 +166,7 @@ def _candidates(sample: DataFrame, limit: int) -> list[str]:
     own_words = F.array_distinct(F.regexp_extract_all(F.lower("example"), F.lit(r"\p{L}+"), 0))
     counts = (
         sample.select(F.explode(own_words).alias("word"), "label")
+        .where(F.length("word") <= _MAX_TERM_LETTERS)
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
     )
