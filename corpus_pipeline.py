@@ -19,7 +19,7 @@ from milepost.sources.workspace import fresh_path, scratch_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null and empty texts are scored like any other."""
-    return queries.fit_quality(docs, sf_dir).keep_good(docs)
+    return queries.fit_quality(spark, sf_dir).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,9 +24,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def fit_quality(docs: DataFrame, data_dir: str) -> quality.QualityClassifier:
-    """A classifier fitted on the folder's quality labels, with a text's length as its metadata."""
-    labels = _training_labels(docs.sparkSession, data_dir, "quality")
+def fit_quality(spark: SparkSession, data_dir: str) -> quality.QualityClassifier:
+    """A classifier fitted on a folder's labelled documents, with a text's length as metadata."""
+    docs, labels = read_documents(spark, data_dir), _training_labels(spark, data_dir, "quality")
     length = quality.magnitude(F.length(text_of("text")))
     return quality.QualityClassifier.fit(docs, labels, metadata=[length])
 
@@ -45,7 +45,7 @@ def compile_codec(docs: DataFrame, tokenizer_dir: str | None = None) -> BpeCodec
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, and whether it would be kept."""
     docs = read_documents(spark, data_dir)
-    return _verdicts(fit_quality(docs, data_dir).score(docs), quality.KEEP_FROM)
+    return _verdicts(fit_quality(spark, data_dir).score(docs), quality.KEEP_FROM)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
