@@ -55,6 +55,12 @@ def list_array(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def interleave(mask: np.ndarray, chosen: pa.Array, others: pa.Array) -> pa.Array:
+    """Put two arrays back together that were split by a mask."""
+    places = np.where(mask, mask.cumsum(), len(chosen) + (~mask).cumsum()) - 1
+    return pa.concat_arrays([chosen, others]).take(places)
+
+
 def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The size of each of some strings in bytes, and all their bytes."""
     joined = pc.binary_join(list_array([len(strings)], strings), "")[0].as_buffer()

@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm.blocks import block_slices, list_array, offsets_of, text_function
+from milepost.llm.blocks import block_slices, interleave, list_array, offsets_of, text_function
 from milepost.llm.columns import text_of
 from milepost.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from milepost.llm.vocabulary import Vocabulary
@@ -96,8 +96,7 @@ class BpeCodec:
         distinct = words.flatten().dictionary_encode()
         known, known_ids = lexicon.look_up(distinct.dictionary)
         unseen_ids = self.vocabulary.merge(distinct.dictionary.filter(~known))
-        places = np.where(known, known.cumsum(), len(known_ids) + (~known).cumsum()) - 1
-        ids = pa.concat_arrays([known_ids, unseen_ids]).take(places[distinct.indices.to_numpy()])
+        ids = interleave(known, known_ids, unseen_ids).take(distinct.indices)
         ends = offsets_of(pc.list_value_length(ids).to_numpy())[words.offsets.to_numpy()]
         return list_array(np.diff(ends), ids.flatten())
 

@@ -3,48 +3,17 @@
 import heapq
 import json
 import re
-import unicodedata
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
-from milepost.llm.blocks import list_array, offsets_of, utf8_bytes
-
-# The usual way to cut a text for a vocabulary with word ends, as a tokenizer file states it.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_STEPS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
-_WORDS = regex.compile(_WORD_PATTERN)
-
-# Code points on which versions of Unicode agree. Texts with others are cut by the slower
-# normaliser and pre-tokenizer of the tokenizers package, whose Unicode tables then decide.
-SETTLED_CODE_POINTS = {
-    "Latin, Greek and Cyrillic": (0x0000, 0x052F),
-    "Hebrew letters": (0x05D0, 0x05EA),
-    "Arabic": (0x0620, 0x06FF),
-    "accented letters and punctuation": (0x1E00, 0x208E),
-    "symbols": (0x20A0, 0x27BF),
-    "kana": (0x3000, 0x30FF),
-    "Han": (0x4E00, 0x9FA5),
-    "Hangul": (0xAC00, 0xD7A3),
-    "variation selectors": (0xFE00, 0xFE0F),
-    "full-width forms": (0xFF00, 0xFFFD),
-    "emoji": (0x1F300, 0x1FAFF),
-}
-_UNSETTLED = re.compile(
-    f"[^{''.join(f'{chr(first)}-{chr(last)}' for first, last in SETTLED_CODE_POINTS.values())}]"
-)
+from milepost.llm.blocks import interleave, list_array, offsets_of, utf8_bytes
+from milepost.llm.plain_words import PLAIN_STEPS, is_settled, plain_words
 
 _LONG_WORD_BYTES = 64
 
@@ -58,7 +27,7 @@ class Vocabulary:
         model, steps = spec["model"], _steps(spec["normalizer"]) + _steps(spec["pre_tokenizer"])
         _require_supported(spec, steps)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._cuts_plain_words = steps == _WORD_STEPS
+        self._cuts_plain_words = steps == PLAIN_STEPS
 
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
@@ -83,7 +52,10 @@ class Vocabulary:
 
     def words(self, texts: pa.Array) -> pa.ListArray:
         """Each text's normalised words, which are merged one by one, and its special tokens."""
-        return pa.array(map(self._words_of, texts.to_pylist()), pa.list_(pa.string()))
+        strings = texts.to_pylist()
+        is_plain = np.fromiter(map(self._is_plain, strings), bool)
+        others = pa.array(map(self._words_of, compress(strings, ~is_plain)), pa.list_(pa.string()))
+        return interleave(is_plain, plain_words(compress(strings, is_plain)), others)
 
     def merge(self, words: pa.Array) -> pa.ListArray:
         """Each word's ids: its bytes, with the leftmost best pair merged until no pair is left."""
@@ -122,14 +94,14 @@ class Vocabulary:
         sizes = np.diff(known[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
         return pc.binary_join(list_array(sizes, tokens.drop_null()), self._separator)
 
+    def _is_plain(self, text: str) -> bool:
+        return self._cuts_plain_words and is_settled(text) and not self._special.search(text)
+
     def _words_of(self, text: str) -> list[str]:
         pieces = enumerate(self._special.split(text))
         return list(chain(*([piece] if slot % 2 else self._cut(piece) for slot, piece in pieces)))
 
     def _cut(self, text: str) -> list[str]:
-        if self._cuts_plain_words and (text.isascii() or not _UNSETTLED.search(text)):
-            # The tokenizer lower-cases letter by letter, so it never writes a final sigma.
-            return _WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
         normalised = self._normalizer.normalize_str(text) if self._normalizer else text
         pieces = self._pre_tokenizer.pre_tokenize_str(normalised)
         return [self._bytes_of(piece).decode() for piece, _ in pieces]

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from milepost.llm.bpe import BpeCodec
 from milepost.llm.lexicon import Lexicon, compile_lexicon
-from milepost.llm.vocabulary import SETTLED_CODE_POINTS, Vocabulary
+from milepost.llm.plain_words import SETTLED_CODE_POINTS
+from milepost.llm.vocabulary import Vocabulary
 from milepost.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import rows_of
