@@ -65,7 +65,9 @@ def _passages(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     if not 0 < seed_words <= min_words:
         raise ValueError("seed_words must lie between 1 and min_words")
     steps = SparseSuffixes(min_words, seed_words)
-    texts = docs.select(nulls_last("doc_id").alias("id"), _document(), text_of("text").alias("text"))
+    texts = docs.select(
+        nulls_last("doc_id").alias("id"), _document(), text_of("text").alias("text")
+    )
     seeds = text_function(steps.seeds, "array<long>")("text").alias("seeds")
     minimisers = materialize(texts.select("doc", seeds)).select(
         "doc", F.posexplode("seeds").alias("number", "seed")
@@ -78,13 +80,20 @@ def _passages(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
 
 
 def _settle(matches: DataFrame) -> DataFrame:
-    """Decide the windows left open. Each batch sent only the earliest document it saw for one."""
+    """Decide the windows left open. Each batch sent only the earliest document it saw for one, so
+    once a document's places are gathered, a window has at most a row for each batch."""
+    places = F.collect_set(F.struct("start", "end")).alias("places")
+    left_open = (
+        matches.where("window IS NOT NULL")
+        .groupBy("window", "id", "doc")
+        .agg(places, F.max("is_shared").alias("is_shared"))
+    )
     own, same = F.struct("id", "doc"), Window.partitionBy("window")
     earliest, latest = F.min(own).over(same), F.max(own).over(same)
-    decided = matches.where("window IS NOT NULL").withColumns(
+    decided = left_open.withColumns(
         {"is_copy": own > earliest, "is_shared": F.col("is_shared") | (latest > earliest)}
-    )
-    settled = matches.where("window IS NULL").union(decided)
+    ).select("*", F.inline("places"))
+    settled = matches.where("window IS NULL").unionByName(decided.drop("places"))
     return settled.where("is_shared").select("id", "doc", "is_copy", "start", "end").distinct()
 
 

@@ -52,6 +52,12 @@ def test_passages_are_exact_for_any_seed_and_any_cut_into_batches(spark, seed_wo
     assert_same_rows(found, plain_passages(dict(enumerate(texts)), 12))
 
 
+def test_an_original_that_fills_several_batches_is_reported_whole(spark):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = rows_of(repeated_passages(documents(spark, ["om " * 80, "om " * 12]), 12, 5))
+    assert sorted(found) == [(0, 0, 80, False), (1, 0, 12, True)]
+
+
 def test_fifty_shared_words_count_and_forty_nine_do_not(spark):
     long, short = prose(1, 50), prose(2, 49)
     texts = [f"{prose(3, 100_000)} A {long} B {short}", f"C {short} D {long} E", f"{prose(4)} " * 3]
