@@ -49,8 +49,8 @@ class LanguageIdentifier:
     ) -> Self:
         """Learn from distinct passages drawn from all over the ``text`` of each non-null ``lang``.
 
-        A language gets ``passages_per_language`` passages, or an equal part of ``passages_in_all``
-        if that is less, which bounds the model at about 30 bytes for each sampled byte.
+        A language gets up to ``passages_per_language``, or an equal part of ``passages_in_all`` if
+        that is less, which bounds the model at about 30 bytes for each sampled byte.
         """
         labelled = docs.where(F.col("lang").isNotNull())
         languages = labelled.select("lang").distinct().count()

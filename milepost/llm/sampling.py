@@ -1,23 +1,19 @@
 """Samples of a stated size to fit models on. Hashes choose them, so reruns draw the same rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFrame:
-    """At most ``size`` distinct rows, in all or for each value of a column, with their ``draw``.
+def distinct_sample(rows: DataFrame, size: int, per: str) -> DataFrame:
+    """At most ``size`` distinct rows for each value of a column, with their ``draw``.
 
-    Only hashes are ranked. The caller answers for the number of values of ``per``, because
-    ``size`` hashes for each of them are broadcast.
+    A row's hash puts it in one of ``size`` lots, and the lowest hash of each lot wins, so a value
+    with most of the rows needs no ranking in one task. The caller answers for the number of values,
+    because the winning hashes are broadcast.
     """
     drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
-    if per is None:
-        chosen = drawn.select("draw").distinct().orderBy("draw").limit(size)
-    else:
-        place = F.row_number().over(Window.partitionBy(per).orderBy("draw"))
-        ranked = drawn.select(per, "draw").distinct().withColumn("place", place)
-        chosen = ranked.where(F.col("place") <= size).select("draw")
-    return drawn.join(F.broadcast(chosen), "draw", "left_semi").distinct()
+    winners = drawn.groupBy(per, F.pmod("draw", F.lit(size))).agg(F.min("draw").alias("draw"))
+    return drawn.join(F.broadcast(winners.select("draw")), "draw", "left_semi").distinct()
 
 
 def labelled_sample(examples: DataFrame, labels: DataFrame, size: int) -> DataFrame:
