@@ -19,6 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.arrays import constant_array
 from milepost.llm.blocks import block_slices, interleave, list_array, offsets_of, text_function
 from milepost.llm.columns import text_of
 from milepost.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
@@ -30,7 +31,6 @@ LEXICON_WORDS = 100_000
 
 # Each distinct word of a block is looked up once, so large blocks pay.
 _BLOCK_BYTES = 4 * 1024 * 1024
-_DECODE_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -71,16 +71,14 @@ class BpeCodec:
     def text(self, ids: str | Column) -> Column:
         """The text that the tokenizer decodes from ids, special tokens included.
 
-        Without a decoder in its file, that is the tokens joined by spaces. Null is an empty list.
+        Without a decoder in its file, that is the tokens joined by spaces. Null is an empty list,
+        and null and unknown ids are left out.
         """
-        vocabulary = self.vocabulary
-
-        @F.arrow_udf("binary")
-        def spell(lists: pa.Array) -> pa.Array:
-            blocks = (lists.slice(at, _DECODE_ROWS) for at in range(0, len(lists), _DECODE_ROWS))
-            return pa.concat_arrays([vocabulary.spell(block) for block in blocks])
-
-        return F.make_valid_utf8(spell(ids).cast("string"))
+        spellings = constant_array(self.vocabulary.spellings())
+        tokens = F.transform(F.coalesce(ids, F.array()), lambda number: F.get(spellings, number))
+        if self.vocabulary.decodes_to_bytes:
+            return F.make_valid_utf8(F.unhex(F.array_join(tokens, "")).cast("string"))
+        return F.array_join(tokens, " ")
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``, the ``ids`` of each row's ``text``."""

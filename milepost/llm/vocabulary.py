@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer file: cutting texts into words, merging their bytes, and decoding."""
+"""A byte-level BPE tokenizer file: cutting texts into words, and merging their bytes."""
 
 import heapq
 import json
@@ -9,7 +9,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from milepost.llm.blocks import interleave, list_array, offsets_of, utf8_bytes
@@ -42,13 +41,8 @@ class Vocabulary:
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges])
         self._merged_ids = np.array([ids[left + right] for left, right in merges], int)
 
-        spellings = [None] * (max((ids | self.special_ids).values()) + 1)
-        for token, number in ids.items():
-            spellings[number] = self._bytes_of(token) if spec["decoder"] else token.encode()
-        for token, number in self.special_ids.items():
-            spellings[number] = token.encode()
-        self._spellings = pa.array(spellings, pa.binary())
-        self._separator = b"" if spec["decoder"] else b" "
+        self.decodes_to_bytes = spec["decoder"] is not None
+        self._ids = ids | self.special_ids
 
     def words(self, texts: pa.Array) -> pa.ListArray:
         """Each text's normalised words, which are merged one by one, and its special tokens."""
@@ -85,14 +79,13 @@ class Vocabulary:
             ids, sizes, place = ids[stays], sizes[goes_on] - 1, place[goes_on]
         return pa.concat_arrays(merged).take(np.concatenate(places).argsort())
 
-    def spell(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes that lists of ids stand for. Null and unknown ids are left out."""
-        flat = pc.list_flatten(ids).fill_null(-1).to_numpy()
-        outside = (flat < 0) | (flat >= len(self._spellings))
-        tokens = self._spellings.take(pa.array(flat, mask=outside))
-        known = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-        sizes = np.diff(known[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
-        return pc.binary_join(list_array(sizes, tokens.drop_null()), self._separator)
+    def spellings(self) -> list[str | None]:
+        """Each id's token, or its bytes in hexadecimal if the tokenizer ``decodes_to_bytes``."""
+        spellings = [None] * (max(self._ids.values()) + 1)
+        for token, number in self._ids.items():
+            spelled = token.encode() if token in self.special_ids else self._bytes_of(token)
+            spellings[number] = spelled.hex() if self.decodes_to_bytes else token
+        return spellings
 
     def _is_plain(self, text: str) -> bool:
         return self._cuts_plain_words and is_settled(text) and not self._special.search(text)
