@@ -25,7 +25,7 @@ from milepost.llm.columns import text_of
 from milepost.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from milepost.llm.vocabulary import Vocabulary
 from milepost.sources import files
-from milepost.sources.workspace import fresh_path
+from milepost.sources.workspace import fresh_path, materialize
 
 LEXICON_WORDS = 100_000
 
@@ -49,17 +49,15 @@ class BpeCodec:
         ``tokenizer_path`` is a ``tokenizer.json`` on the machine that submits the job.
         """
         vocabulary = Vocabulary(tokenizer_path)
-        frequent = (
+        counts = materialize(
             docs.select(text_of("text").alias("text"))
             .mapInArrow(partial(_count_words, vocabulary), "word string, count long")
             .where(F.octet_length("word") <= MAX_WORD_BYTES)
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
             .where("count > 1")
-            .orderBy(F.desc("count"), "word")
-            .limit(lexicon_words)
         )
-        words = frequent.toArrow()["word"].combine_chunks()
+        words = _most_frequent(counts, lexicon_words).toArrow()["word"].combine_chunks()
         entries = dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist()))
         entries |= {token: [number] for token, number in vocabulary.special_ids.items()}
         return cls(vocabulary, _distribute(docs.sparkSession, compile_lexicon(entries)))
@@ -112,6 +110,17 @@ def _count_words(
             yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """A histogram of the counts rules out the rare words, which no task then has to pass on."""
+    octaves = counts.groupBy(F.length(F.bin("count"))).count().collect()
+    least = above = 0
+    for bits, words in sorted(octaves, reverse=True):
+        least, above = 2 ** (bits - 1), above + words
+        if above >= limit:
+            break
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(limit)
+
+
 def _distribute(spark: SparkSession, compiled: np.ndarray) -> str:
     """Store a lexicon in the shared folder, from where every executor, also a new one, gets it."""
     path, content = f"{fresh_path(spark, 'lexicon')}.npy", io.BytesIO()
