@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from milepost.llm.blocks import list_array, padded_matrix
+from milepost.llm.sampling import lowest_hashes
 
 _VECTORS_AT_ONCE = 1024
 _SAMPLE_ROWS_PER_CELL = 32
@@ -44,7 +45,7 @@ class Cells:
         """Fit on those rows of ``vector`` and ``digest`` that have the lowest digests."""
         count = min(math.isqrt(distinct.count()), settings.max_cells)
         size = min(count * _SAMPLE_ROWS_PER_CELL, settings.sample_rows)
-        sample = distinct.orderBy("digest").limit(size).toArrow().sort_by("digest")["vector"]
+        sample = lowest_hashes(distinct, distinct.digest, size).toArrow()["vector"]
         if not len(sample):
             return cls(np.ones((1, 1)))
         vectors = unit_rows(sample, pc.max(pc.list_value_length(sample)).as_py())

@@ -1,9 +1,20 @@
 """Samples of a stated size to fit models on. Hashes choose them, so reruns draw the same rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def lowest_hashes(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest values of a 64-bit hash that differs from row to row.
+
+    A limit alone has every task pass on that many rows. Here all tasks together pass on about
+    twice as many, as only that share of the hash range can hold the lowest.
+    """
+    total = max(rows.count(), 1)
+    highest = (2**64 - 1) * min(2 * size + 100, total) // total - 2**63
+    return rows.where(hashed <= highest).orderBy(hashed).limit(size)
+
+
 def distinct_sample(rows: DataFrame, size: int, per: str) -> DataFrame:
     """At most ``size`` distinct rows for each value of a column, with their ``draw``.
 
@@ -24,12 +35,8 @@ def labelled_sample(examples: DataFrame, labels: DataFrame, size: int) -> DataFr
     labels takes the highest.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).dropna()
-    chosen = (
-        known.groupBy("doc_id")
-        .agg((F.max("label") > 0).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(size)
-    )
+    marks = known.groupBy("doc_id").agg((F.max("label") > 0).cast("int").alias("label"))
+    chosen = lowest_hashes(marks, F.xxhash64("doc_id"), size)
     return (
         examples.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")

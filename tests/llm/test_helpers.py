@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost.llm.blocks import Characters, SpanHasher
 from milepost.llm.columns import fold_before
 from milepost.llm.components import connected_components
-from milepost.llm.sampling import distinct_sample, labelled_sample
+from milepost.llm.sampling import distinct_sample, labelled_sample, lowest_hashes
 from milepost.sources.tables import small_table
 from tests.llm.corpora import smallest_in_component
 from tests.support import rows_of
@@ -33,6 +33,12 @@ def test_a_word_hashes_alike_in_any_place_and_block():
     assert len({first, second, third}) == 3
 
 
+@pytest.mark.parametrize(("rows", "size"), [(50_000, 300), (5, 9), (0, 0)])
+def test_narrowing_the_hash_range_leaves_the_lowest_hashes(spark, rows, size):
+    table, hashed = spark.range(rows), F.xxhash64("id")
+    assert rows_of(lowest_hashes(table, hashed, size)) == rows_of(table.orderBy(hashed).limit(size))
+
+
 def test_copies_do_not_crowd_a_sample(spark):
     rows = spark.range(9_000).selectExpr("id % 2 AS half", "if(id < 8000, 0, id) AS value")
     first, second = (
