@@ -1,4 +1,9 @@
-"""Dividing the unit sphere into cells by spherical k-means (Dhillon and Modha, 2001)."""
+"""Dividing the unit sphere into cells by spherical k-means (Dhillon and Modha, 2001).
+
+A large group of near copies draws a centroid onto itself. The vectors within half the linking angle
+of that centroid are the cell's *core*: by the triangle inequality they all link with each other, so
+they need comparing only with the vectors outside it. The core of cell ``c`` has the number ``~c``.
+"""
 
 import math
 from dataclasses import dataclass
@@ -39,44 +44,66 @@ class Cells:
     """The centroids, of length 1. Vectors of another size are cut or padded to be placed."""
 
     centroids: np.ndarray
+    has_core: np.ndarray
+    min_cosine: float
 
     @classmethod
-    def fit(cls, distinct: DataFrame, settings: CellSettings) -> Self:
-        """Fit on those rows of ``vector`` and ``digest`` that have the lowest digests."""
+    def fit(cls, distinct: DataFrame, min_cosine: float, settings: CellSettings) -> Self:
+        """Fit on those rows of ``vector`` and ``digest`` that have the lowest digests.
+
+        A cell gets a core if that alone would hold as much of the sample as an average cell.
+        """
         count = min(math.isqrt(distinct.count()), settings.max_cells)
         size = min(count * _SAMPLE_ROWS_PER_CELL, settings.sample_rows)
         sample = lowest_hashes(distinct, distinct.digest, size).toArrow()["vector"]
         if not len(sample):
-            return cls(np.ones((1, 1)))
+            return cls(np.ones((1, 1)), np.zeros(1, bool), min_cosine)
         vectors = unit_rows(sample, pc.max(pc.list_value_length(sample)).as_py())
         blocks = np.array_split(vectors, math.ceil(len(vectors) / _VECTORS_AT_ONCE))
         centroids = vectors[:count]
         for _ in range(settings.iterations):
+            centroids = _without_near_duplicates(centroids, min_cosine)
             sums = np.zeros_like(centroids)
             for block in blocks:
                 np.add.at(sums, (block @ centroids.T).argmax(axis=1), block)
             centroids = _normalised(np.where(sums.any(axis=1, keepdims=True), sums, centroids))
-        return cls(centroids)
+        in_core = (_is_central(block @ centroids.T, min_cosine).sum(axis=0) for block in blocks)
+        return cls(centroids, sum(in_core) >= len(vectors) / count, min_cosine)
 
-    def place(self, vectors: pa.Array, threshold: float, reach: float) -> pa.Array:
-        """For each vector, its ``home`` cell and all ``cells`` in which to compare it."""
+    def place(self, vectors: pa.Array, reach: float) -> pa.Array:
+        """For each vector, its ``home`` cell or core, and all ``cells`` in which to compare it."""
         starts = range(0, len(vectors), _VECTORS_AT_ONCE)
         blocks = (vectors.slice(start, _VECTORS_AT_ONCE) for start in starts)
-        return pa.concat_arrays([self._place(block, threshold, reach) for block in blocks])
+        return pa.concat_arrays([self._place(block, reach) for block in blocks])
 
-    def _place(self, vectors: pa.Array, threshold: float, reach: float) -> pa.Array:
-        # Two linked vectors with different homes lie on either side of the border between them,
-        # so one of the two is at most half of their step across it away from that border.
+    def _place(self, vectors: pa.Array, reach: float) -> pa.Array:
         width = self.centroids.shape[1]
-        margin = math.sqrt(2 - 2 * threshold) / 2 * min(1, reach / math.sqrt(width)) + 1e-9
         cosines = unit_rows(vectors, width) @ self.centroids.T
         homes = cosines.argmax(axis=1)
+        fits = pc.list_value_length(vectors).to_numpy() == width
+        in_core = fits & self.has_core[homes] & _is_central(cosines.max(axis=1), self.min_cosine)
+
+        rows, cells = self._within_reach(cosines, homes, reach)
+        needed = ~in_core[rows] | (cells != homes[rows])
+        chosen = np.column_stack([needed, needed & self.has_core[cells]])
+        sizes = np.bincount(rows.repeat(chosen.sum(axis=1)), minlength=len(homes))
+        visited = list_array(sizes, np.column_stack([cells, ~cells])[chosen].astype(np.int32))
+        homes = np.where(in_core, ~homes, homes).astype(np.int32)
+        return pa.StructArray.from_arrays([homes, visited], ["home", "cells"])
+
+    def _within_reach(
+        self, cosines: np.ndarray, homes: np.ndarray, reach: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a vector's row and a cell that is its home or has a border near it."""
+        # Two linked vectors with different homes lie on either side of the border between them,
+        # so one of the two is at most half of their step across it away from that border.
+        width = self.centroids.shape[1]
+        margin = math.sqrt(2 - 2 * self.min_cosine) / 2 * min(1, reach / math.sqrt(width)) + 1e-9
         gaps = cosines.max(axis=1, keepdims=True) - cosines
         rows, cells = np.nonzero(gaps <= 2 * margin)
         apart = np.linalg.norm(self.centroids[homes[rows]] - self.centroids[cells], axis=1)
         near = gaps[rows, cells] <= margin * apart + 1e-12
-        visited = list_array(np.bincount(rows[near]), cells[near].astype(np.int32))
-        return pa.StructArray.from_arrays([homes.astype(np.int32), visited], ["home", "cells"])
+        return rows[near], cells[near]
 
 
 def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
@@ -84,6 +111,21 @@ def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     return _normalised(padded_matrix(vectors, width).astype(np.float64))
 
 
+def _is_central(cosines: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Whether cosines with a centroid stand for less than half the linking angle."""
+    return cosines >= math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+
+def _without_near_duplicates(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Those that link with no earlier one. Several centroids in one group of near copies would cut
+    it into cells that all its members have to visit."""
+    has_earlier = []
+    for start in range(0, len(centroids), _VECTORS_AT_ONCE):
+        links = centroids[start : start + _VECTORS_AT_ONCE] @ centroids.T >= min_cosine
+        has_earlier.append(np.tril(links, start - 1).any(axis=1))
+    return centroids[~np.concatenate(has_earlier)]
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     """Scaling by the largest component first keeps the squares from overflowing or vanishing."""
     largest = np.abs(rows).max(axis=1, keepdims=True)

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: k-means cells, and blocked cosine products within each cell.
 
 Equal vectors are first folded into one. Each cell's residents are then compared with its residents
-and visitors, a tile at a time. A tile returns link counts and a spanning forest, never the pairs,
-so even a huge group of near copies costs rows in proportion to its tiles.
+and visitors, a tile at a time. A tile returns link counts and a spanning forest, never the pairs.
+A huge group of close copies is the core of its cell, whose inner links are counted, not searched.
 """
 
 from functools import partial
@@ -87,11 +87,11 @@ def _digests() -> list[Column]:
 def _compare_within_cells(
     distinct: DataFrame, min_cosine: float, settings: CellSettings
 ) -> DataFrame:
-    cells = Cells.fit(distinct, settings)
+    cells = Cells.fit(distinct, min_cosine, settings)
 
     @F.arrow_udf("struct<home: int, cells: array<int>>")
     def place(vectors: pa.Array) -> pa.Array:
-        return cells.place(vectors, min_cosine, settings.reach)
+        return cells.place(vectors, settings.reach)
 
     placed = distinct.select("node", "copies", "vector", place("vector").alias("place"))
     placed = materialize(
@@ -108,7 +108,17 @@ def _compare_within_cells(
     # Both sides come from one table; naming the columns anew lets Spark tell them apart.
     members = members.toDF(*members.columns)
     tiles = residents.groupBy(*keys, *TILE).cogroup(members.groupBy(*keys, *TILE))
-    return tiles.applyInArrow(partial(_compare, min_cosine), "node long, root long, linked long")
+    found = tiles.applyInArrow(partial(_compare, min_cosine), "node long, root long, linked long")
+    return found.union(_links_within_cores(placed))
+
+
+def _links_within_cores(placed: DataFrame) -> DataFrame:
+    """Link each vector of a core with all the others. There is at most one core for each cell,
+    so ``max_cells`` bounds the broadcast."""
+    members = placed.where("home < 0").select("home", "node", "copies")
+    cores = members.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    others = (F.col("rows") - F.col("copies")).alias("linked")
+    return members.join(F.broadcast(cores), "home").select("node", "root", others)
 
 
 def _compare(min_cosine: float, residents: pa.Table, members: pa.Table) -> pa.Table:

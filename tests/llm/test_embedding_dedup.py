@@ -1,11 +1,13 @@
 """Near-duplicate embeddings against the cosines of all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from milepost.llm.cells import CellSettings
+from milepost.llm.cells import Cells, CellSettings
 from milepost.llm.embedding_dedup import drop_near_duplicate_vectors, embedding_groups
 from milepost.sources.tables import small_table
 from tests.llm.corpora import smallest_in_component
@@ -46,6 +48,32 @@ def test_with_full_reach_the_result_is_exact_also_for_a_hot_group_in_tiles(spark
     assert sorted(rows_of(found)) == all_pairs(vectors)
 
 
+def test_cores_of_close_copies_and_the_vectors_around_them_get_exact_links(spark):
+    random = np.random.default_rng(2)
+    base = random.normal(size=(200, 8))
+    centres = np.vstack([base[:1], turned(random, base[:1], 0.94)])
+    cores = turned(random, centres.repeat(250, axis=0), 0.999)
+    rings = [turned(random, centres.repeat(15, axis=0), at) for at in (0.988, 0.987, 0.95, 0.92)]
+    vectors = random.permutation(np.vstack([base, cores, cores[:30], *rings]))
+    longer = small_table(spark, [(len(vectors), [*cores[0].tolist(), 0.0])], VECTORS)
+    table = as_table(spark, vectors).union(longer)
+    settings = CellSettings(reach=math.inf, block_rows=100, sample_rows=300)
+    found = sorted(rows_of(embedding_groups(table, settings=settings)))
+    assert found == [*all_pairs(vectors), (len(vectors), 0, len(vectors), True)]
+
+
+def test_close_copies_that_are_a_third_of_all_rows_are_not_compared_in_pairs(spark):
+    random = np.random.default_rng(3)
+    base = random.normal(size=(6_000, 16))
+    vectors = np.vstack([base, turned(random, base[:1].repeat(3_000, axis=0), 0.999)])
+    table = as_table(spark, vectors).selectExpr("embedding AS vector", "xxhash64(vec_id) AS digest")
+    cells = Cells.fit(table, 0.95, CellSettings())
+    *places, longer = cells.place(pa.array([*vectors, np.append(base[0], 0)]), 2.5).to_pylist()
+    residents = Counter(place["home"] for place in places)
+    assert all(place["home"] < 0 for place in places[len(base) :]) and longer["home"] >= 0
+    assert sum(residents[cell] for place in places for cell in place["cells"]) < 3_000**2 / 2
+
+
 @pytest.mark.parametrize("width", [64, 256])
 def test_recall_of_links_right_at_the_threshold(spark, width):
     random = np.random.default_rng(width)
