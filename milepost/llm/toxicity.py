@@ -2,10 +2,11 @@
 
 A clause's rate is the sum of the weights of its abusive terms, each scaled by the grammar. A text
 is toxic if any clause is, with the probability 1 - exp(-sum of the rates). Labels add terms to the
-built-in lists and set the terms' weights; the grammar stays as it is.
+built-in lists and set the terms' weights; the grammar stays as it is. A term is a word, or a stem
+such as ``idiot*`` that stands for its inflected forms, including those that no label has shown.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,11 +14,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.blocks import Characters, SpanHasher, list_array, ranges, runs, text_function
-from milepost.llm.columns import text_of
+from milepost.llm.columns import bind, text_of
 from milepost.llm.grammar import END_MARKS, QUOTE_MARKS, WORD_CLASSES, Symbol, clause_grammar
 from milepost.llm.sampling import labelled_sample
 from milepost.sources.workspace import materialize
@@ -25,8 +26,10 @@ from milepost.sources.workspace import materialize
 SAMPLE_ROWS = 50_000
 CANDIDATE_TERMS = 5_000
 TOXIC_FROM = 0.5
+ANY_ENDING = "*"
 
 _MAX_TERM_LETTERS = 64
+_LEARNED_STEM_LETTERS = (5, 7)
 _BUILT_IN_WEIGHT = 1.5
 _MIN_WEIGHT = 0.2
 # Up to this weight, one negated or reported insult stays below TOXIC_FROM.
@@ -58,15 +61,19 @@ class _Matches:
 class ToxicityScorer:
     """The grammar with a weight for each term, which is a lower-case run of letters.
 
-    A term is an insult unless the grammar lists it in another class.
+    A term is an insult unless the grammar lists it in another class. With ``ANY_ENDING`` after it,
+    it is a stem. A word that is no term itself counts as the longest stem that it starts with.
     """
 
     def __init__(self, weights: Mapping[str, float] | None = None):
         self.weights = built_in_weights() if weights is None else dict(weights)
         classes = dict.fromkeys(self.weights, Symbol.INSULT) | _listed_classes()
-        spelled = Characters(list(classes))
-        hashes = SpanHasher(spelled.codes)(spelled.offsets[:-1], spelled.offsets[1:] - 1)
-        self._words = pd.Index(hashes)
+        spelled = Characters([term.removesuffix(ANY_ENDING) for term in classes])
+        starts, ends = spelled.offsets[:-1], spelled.offsets[1:] - 1
+        hashes = SpanHasher(spelled.codes)(starts, ends)
+        is_stem = np.array([term.endswith(ANY_ENDING) for term in classes])
+        self._terms = pd.Index(np.where(is_stem, ~hashes, hashes))
+        self._stem_letters = np.unique((ends - starts)[is_stem])[::-1]
         self._symbols = np.array([*classes.values(), Symbol.WORD], np.int8)
         self._rates = np.array([self.weights.get(word, 0.0) for word in classes])
         self._grammar = clause_grammar()
@@ -81,7 +88,7 @@ class ToxicityScorer:
     ) -> Self:
         """Learn from at most ``sample_rows`` documents that ``labels`` marks as 1 (toxic) or 0.
 
-        The ``candidate_terms`` words most typical of toxic documents compete to explain them, so
+        The ``candidate_terms`` terms most typical of toxic documents compete to explain them, so
         a word that merely stands beside insults ends with no weight. ``labels`` has ``doc_id`` and
         ``label``; nulls are ignored. Without labelled documents the built-in weights remain.
         """
@@ -123,7 +130,7 @@ class ToxicityScorer:
         """Run the grammar over those clauses that hold an insult or a verb of violence."""
         characters = Characters(pc.utf8_lower(texts).to_pylist())
         starts, ends = runs(characters.passing(np.strings.isalpha))
-        terms = self._words.get_indexer(SpanHasher(characters.codes)(starts, ends))
+        terms = self._look_up(SpanHasher(characters.codes), starts, ends)
         symbol_at = np.full(len(characters.codes), -1, np.int8)
         symbol_at[characters.among(END_MARKS)] = Symbol.END
         symbol_at[characters.among(QUOTE_MARKS)] = Symbol.QUOTE
@@ -149,6 +156,14 @@ class ToxicityScorer:
             exposure=weights[abusive] * weights[tokens.searchsorted(last)],
         )
 
+    def _look_up(self, hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each word's term, or -1."""
+        terms = self._terms.get_indexer(hasher(starts, ends))
+        for letters in self._stem_letters:
+            left = np.flatnonzero((terms < 0) & (ends - starts >= letters))
+            terms[left] = self._terms.get_indexer(~hasher(starts[left], starts[left] + letters))
+        return terms
+
 
 def _listed_classes() -> dict[str, Symbol]:
     return {word: symbol for symbol, listed in WORD_CLASSES.items() for word in listed.split()}
@@ -161,21 +176,43 @@ def _sum_by(texts: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np
 
 
 def _candidates(sample: DataFrame, limit: int) -> list[str]:
-    """The unlisted words whose documents are toxic most significantly more often than usual."""
+    """The unlisted terms whose documents are toxic most significantly more often than usual."""
     usual = sample.agg(F.avg("label")).first()[0] or 0.0
     own_words = F.array_distinct(F.regexp_extract_all(F.lower("example"), F.lit(r"\p{L}+"), 0))
     counts = (
-        sample.select(F.explode(own_words).alias("word"), "label")
-        .where(F.length("word") <= _MAX_TERM_LETTERS)
-        .groupBy("word")
+        sample.select(F.explode(bind(own_words, _with_stems)).alias("term"), "label")
+        .where(F.length("term") <= _MAX_TERM_LETTERS)
+        .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
     )
     toxic, documents = F.col("toxic"), F.col("documents")
     typical = counts.where((toxic >= 2) & (toxic / documents > (1 + 2 * usual) / 3))
     significance = (toxic - usual * documents) / F.sqrt(documents)
-    best = typical.orderBy(significance.desc(), "word").limit(limit)
+    narrowest_first = F.col("term").endswith(ANY_ENDING), F.length("term").desc(), "term"
+    best = typical.orderBy(significance.desc(), *narrowest_first).limit(limit)
     listed = _listed_classes()
-    return [row.word for row in best.collect() if row.word not in listed]
+    return [term for term in _disjoint(row.term for row in best.collect()) if term not in listed]
+
+
+def _with_stems(words: Column) -> Column:
+    def stems(letters: int) -> Column:
+        long = F.filter(words, lambda word: F.length(word) >= letters)
+        return F.transform(long, lambda word: F.concat(word.substr(1, letters), F.lit(ANY_ENDING)))
+
+    return F.concat(words, F.array_distinct(F.concat(*map(stems, _LEARNED_STEM_LETTERS))))
+
+
+def _disjoint(ranked: Iterable[str]) -> list[str]:
+    """The terms that share no word with a better one. So a stem replaces its forms only where
+    together they are more typical than any of them alone."""
+    chosen, too_wide = {}, set()
+    for term in ranked:
+        word = term.removesuffix(ANY_ENDING)
+        stems = {word[:size] + ANY_ENDING for size in _LEARNED_STEM_LETTERS if size <= len(word)}
+        if term not in too_wide and chosen.keys().isdisjoint(stems):
+            chosen[term] = None
+            too_wide |= stems
+    return list(chosen)
 
 
 def _fit_weights(prior: np.ndarray, totals: pa.Table, toxic: pa.Table) -> list[float]:

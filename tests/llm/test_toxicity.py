@@ -89,3 +89,20 @@ def test_labels_can_clear_a_built_in_word_and_without_them_it_stays(spark):
     assert "jerk" not in ToxicityScorer.fit(docs, labels(spark, [0] * 50)).weights
     untaught = ToxicityScorer.fit(docs, labels(spark, [None]))
     assert untaught.weights == pytest.approx(built_in_weights())
+
+
+def test_a_word_counts_as_itself_or_else_as_its_longest_stem(spark):
+    scorer = ToxicityScorer({"blo*": 1.0, "blorf*": 2.0, "blorf": 3.0, "blossom": 0.0})
+    rates = {"blob": 1, "blo": 1, "blorfish": 2, "blorf": 3, "blossom": 0, "bl": 0, "ablorf": 0}
+    found = scores(spark, [f"you {word}" for word in rates], scorer)
+    assert found == pytest.approx([1 - np.exp(-rate) for rate in rates.values()])
+
+
+def test_forms_that_are_each_seen_once_teach_their_stem(spark):
+    endings = [one + other for one in "aeiou" for other in "lmnrst"]
+    rude = [f"{prose(seed)} you grümp{ending}" for seed, ending in enumerate(endings)]
+    docs = documents(spark, [*rude, *map(prose, range(100, 300))])
+    scorer = ToxicityScorer.fit(docs, labels(spark, [1] * len(rude) + [0] * 200))
+    assert set(scorer.weights) - set(built_in_weights()) == {"grümp*"}
+    found = scores(spark, ["You grümpkins", "You are no grümpkin", "You grümbler"], scorer)
+    assert [score >= TOXIC_FROM for score in found] == [True, False, False]
