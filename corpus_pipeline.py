@@ -7,12 +7,15 @@ further columns pass through whatever their names, and an empty table stays empt
 """
 
 import argparse
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm import pii, queries, simhash
 from milepost.session import build_session
+from milepost.sources import files
+from milepost.sources.attempts import Attempts
 from milepost.sources.tables import write_table
 from milepost.sources.workspace import fresh_path, scratch_folder
 
@@ -29,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with marks, and count ``n_chars`` anew. A null text stays null."""
-    length = F.coalesce(F.length("text").cast("long"), "n_chars")
+    length = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
     return pii.mask_personal_data(docs).withColumn("n_chars", length)
 
 
@@ -53,24 +56,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Apply the stages to a data folder's documents, storing each result as Parquet for the next.
 
     The last result goes to the new folder ``output``, by default below the shared folder. The
-    others are removed at the end.
+    others are removed at the end, unless ``work_dir`` names a folder to keep them in. Then a run
+    that was stopped goes on after its last finished stage, for the same data folder only.
     """
+    output = output or fresh_path(spark, "corpus")
+    files.require_absent(spark, output)
     docs = queries.read_documents(spark, sf_dir)
-    with scratch_folder(spark) as folder:
-        paths = [f"{folder}/{name}" for name, _ in STAGES[:-1]]
-        paths.append(output or fresh_path(spark, "corpus"))
-        for (_, stage), path in zip(STAGES, paths):
-            docs = write_table(stage(spark, docs, sf_dir), path)
-    return docs
+    if work_dir:
+        files.pin(spark, work_dir, "source", files.qualified(spark, sf_dir))
+    *earlier_stages, (_, last_stage) = STAGES
+    with nullcontext(work_dir) if work_dir else scratch_folder(spark) as folder:
+        for name, stage in earlier_stages:
+            attempts = Attempts(spark, f"{folder}/{name}")
+            if not attempts.latest():
+                with attempts.new() as attempt:
+                    write_table(stage(spark, docs, sf_dir), f"{attempt}/documents")
+            docs = spark.read.schema(docs.schema).parquet(f"{attempts.latest()}/documents")
+        return write_table(last_stage(spark, docs, sf_dir), output)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the encoded corpus")
+    parser.add_argument("--work-dir", help="folder that keeps finished stages, to resume from")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output, arguments.work_dir)

@@ -85,3 +85,31 @@ def test_a_run_that_keeps_losing_its_executor_gives_the_same_rows(spark, data_di
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []), f"{tmp_path}/out")
     assert result.count() == 0 and {"doc_id", "token_ids", "n_tokens"} <= set(result.columns)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, data_dir, small_dir, tmp_path, monkeypatch
+):
+    calls = []
+
+    def stage_keeping(condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            if len(calls) == 2:
+                raise InterruptedError
+            return docs.where(condition)
+
+        return stage
+
+    conditions = ["doc_id < 4", "doc_id > 0", "doc_id != 2"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*zip("abc", map(stage_keeping, conditions))])
+    folders = {"output": f"{tmp_path}/out", "work_dir": f"{tmp_path}/work"}
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, **folders)
+    with pytest.raises(ValueError, match="another source"):
+        corpus_pipeline.run(spark, small_dir, **folders)
+    result = corpus_pipeline.run(spark, data_dir, **folders)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, folders["output"])
+    assert sorted(rows_of(result, "doc_id")) == [(1,), (3,)]
+    assert calls == [*conditions[:2], *conditions[1:]]
