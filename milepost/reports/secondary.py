@@ -3,8 +3,8 @@
 Accidents meet only within a cube of space and a slot of time. Cubes are laid over points on the
 unit sphere, so the poles and the date line need no care. Slots come in several lengths, and an
 accident is filed under the shortest that it outlasts by no more than one, so a closure of months
-takes no more rows than one of minutes. Crowded places are compared in tiles, and the matches are
-counted as they are found and never stored.
+takes no more rows than one of minutes. Reports that agree in place and times are compared as one.
+Crowded places are compared in tiles, and matches are counted as they are found and never stored.
 """
 
 import math
@@ -13,13 +13,14 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import TILE, split_into_tiles
+from milepost.operators.joins import TILE, Lookup, split_into_tiles
 from milepost.sources.workspace import materialize
 
 EARTH_RADIUS_MILES = 3958.8
 BLOCK_ROWS = 2048
 
 _AXES = ("x", "y", "z")
+_START = (*_AXES, "start_time")
 _RADII_PER_CUBE = 4
 _SHORTEST_SLOT_HOURS = 4
 _SLOT_GROWTH = 16
@@ -39,26 +40,42 @@ def secondary_accidents(
         raise ValueError("The radius must be positive")
     chord = 2 * math.sin(min(radius_miles / EARTH_RADIUS_MILES, math.pi) / 2)
     points = materialize(_points(accidents))
-    lengths = [row.slot_hours for row in points.select("slot_hours").dropna().distinct().collect()]
+    found = Lookup.measure(materialize(_open_at_each_start(points, chord, block_rows)), _START)
+    linked = found.attach(points).select("id", "severity", "open_nearby", "primary_id")
+    return linked.fillna(0, "open_nearby")
+
+
+def _open_at_each_start(points: DataFrame, chord: float, block_rows: int) -> DataFrame:
+    """``open_nearby`` and ``primary_id`` for each place and time of a start that has any."""
+    lowest_id = F.min("id").alias("id")
+    starts = materialize(points.groupBy(*_START).agg(lowest_id))
+    lasting = materialize(
+        points.dropna(subset="slot_hours")
+        .groupBy(*_START, "end_time", "slot_hours")
+        .agg(lowest_id, F.count("*").alias("reports"))
+    )
+    lengths = [row.slot_hours for row in lasting.select("slot_hours").distinct().collect()]
     later, earlier = split_into_tiles(
-        _filed_by_start(points, chord, lengths),
-        _filed_by_reach(points, chord),
+        _filed_by_start(starts, chord, lengths),
+        _filed_by_reach(lasting, chord),
         ["key"],
         "id",
         block_rows,
     )
-    earlier = earlier.select("key", *TILE, F.struct(*points.columns).alias("earlier"))
+    earlier = earlier.select("key", *TILE, F.struct(*lasting.columns).alias("earlier"))
     gaps = [F.col(axis) - F.col(f"earlier.{axis}") for axis in _AXES]
     start = F.col("start_time")
     latest_first = F.struct(start - F.col("earlier.start_time"), "earlier.id")
-    found = (
+    return (
         later.join(earlier.hint("merge"), ["key", *TILE])
         .where((start > F.col("earlier.start_time")) & (start < F.col("earlier.end_time")))
         .where(sum(gap * gap for gap in gaps) <= chord**2)
-        .groupBy("id")
-        .agg(F.count("*").alias("open_nearby"), F.min(latest_first)["id"].alias("primary_id"))
+        .groupBy(*_START)
+        .agg(
+            F.sum("earlier.reports").alias("open_nearby"),
+            F.min(latest_first)["id"].alias("primary_id"),
+        )
     )
-    return points.select("id", "severity").join(found, "id", "left").fillna(0, "open_nearby")
 
 
 def _points(accidents: DataFrame) -> DataFrame:
@@ -87,12 +104,12 @@ def _filed_by_start(points: DataFrame, chord: float, lengths: list[int]) -> Data
     return each_length.withColumn("key", F.xxhash64(*cube, _slot("start_time"), "slot_hours"))
 
 
-def _filed_by_reach(points: DataFrame, chord: float) -> DataFrame:
+def _filed_by_reach(lasting: DataFrame, chord: float) -> DataFrame:
     """Each lasting accident under the cubes that its radius and the slots that its time touch."""
     cubes = [[_cube(F.col(axis) + side, chord) for side in (-chord, chord)] for axis in _AXES]
     corners = product(*cubes, [_slot("start_time"), _slot("end_time")])
     keys = F.array_distinct(F.array(*(F.xxhash64(*corner, "slot_hours") for corner in corners)))
-    return points.where(F.isnotnull("slot_hours")).withColumn("key", F.explode(keys))
+    return lasting.withColumn("key", F.explode(keys))
 
 
 def _cube(coordinate: Column, chord: float) -> Column:
