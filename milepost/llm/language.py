@@ -11,13 +11,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.blocks import Characters, block_slices, offsets_of, text_function
 from milepost.llm.columns import text_of
 from milepost.llm.sampling import distinct_sample
 from milepost.llm.suffix_automaton import PADDING, SuffixAutomaton
+from milepost.sources.tables import small_table, write_table
 
 UNDETERMINED = "und"
 
@@ -30,6 +31,7 @@ LANE_BYTES = 512
 
 _LENGTH_BITS = 8
 _BLOCK_BYTES = 8 * 1024 * 1024
+_STORED = "lang string, phrase_bits double, arcs binary"
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ class LanguageIdentifier:
         """Learn from distinct passages drawn from all over the ``text`` of each non-null ``lang``.
 
         A language gets up to ``passages_per_language``, or an equal part of ``passages_in_all`` if
-        that is less, which bounds the model at about 30 bytes for each sampled byte.
+        that is less, which bounds the model at about 30 bytes for each sampled byte. With more
+        languages than that, some could not be learned, so a ``ValueError`` asks for a larger bound.
         """
         labelled = docs.where(F.col("lang").isNotNull())
         languages = labelled.select("lang").distinct().count()
@@ -59,16 +62,30 @@ class LanguageIdentifier:
         cut = F.regexp_extract_all(text_of("text"), F.lit(f"(?s).{{1,{PASSAGE_CHARACTERS}}}"), 0)
         passages = labelled.select(F.col("lang").cast("string"), F.explode(cut).alias("passage"))
         size = min(passages_per_language, passages_in_all // max(languages, 1))
-        built = (
+        return cls._of(
             distinct_sample(passages.where(F.col("passage").rlike(r"\p{L}")), size, per="lang")
             .groupBy("lang")
-            .applyInArrow(_build, "lang string, length long, arcs binary")
+            .applyInArrow(_build, _STORED)
         )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read an identifier that ``save`` wrote."""
+        return cls._of(spark.read.schema(_STORED).parquet(path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the identifier in a new folder, as a table with one row for each language."""
+        arcs = [automaton.arcs.tobytes() for automaton in self.automata]
+        rows = list(zip(self.languages, self.phrase_bits, arcs))
+        write_table(small_table(spark, rows, _STORED), path)
+
+    @classmethod
+    def _of(cls, built: DataFrame) -> Self:
         rows = sorted(built.collect())
         return cls(
             [row.lang for row in rows],
             [SuffixAutomaton(np.frombuffer(row.arcs, np.int32).reshape(-1, 3)) for row in rows],
-            np.log2([row.length + 1 for row in rows]) + _LENGTH_BITS,
+            np.array([row.phrase_bits for row in rows]),
         )
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -117,4 +134,5 @@ def as_lanes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _build(sample: pa.Table) -> pa.Table:
     text = b"\n".join(letters_only(sample.sort_by("draw")["passage"].combine_chunks()))
     arcs = SuffixAutomaton.build(text).arcs
-    return pa.table({"lang": sample["lang"][:1], "length": [len(text)], "arcs": [arcs.tobytes()]})
+    bits = np.log2(len(text) + 1) + _LENGTH_BITS
+    return pa.table({"lang": sample["lang"][:1], "phrase_bits": [bits], "arcs": [arcs.tobytes()]})

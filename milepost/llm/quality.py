@@ -10,12 +10,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.blocks import Characters, SpanHasher, runs, scramble, text_function
 from milepost.llm.factorisation import SPARSE_ROW, FactorisationMachine, SparseRows, Training
 from milepost.llm.sampling import labelled_sample
+from milepost.sources.tables import small_table, write_table
 
 SAMPLE_ROWS = 20_000
 KEEP_FROM = 0.3
@@ -26,6 +27,7 @@ _STATISTICS = 13
 _STEPS = 8
 _STRUCTURE_START = 2**_WORD_BITS + _METADATA_FEATURES
 _WIDTH = _STRUCTURE_START + _STATISTICS * _STEPS + 1
+_STORED = "parameters binary, metadata_columns int"
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,20 @@ class QualityClassifier:
         )
         return cls(FactorisationMachine.fit(rows, _WIDTH, training), tuple(metadata))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, metadata: Sequence[str | Column] = ()) -> Self:
+        """Read a classifier that ``save`` wrote, to be given the same ``metadata`` as in ``fit``."""
+        parameters, columns = spark.read.schema(_STORED).parquet(path).first()
+        if columns != len(metadata):
+            raise ValueError(f"The classifier in {path} reads {columns} metadata columns")
+        machine = FactorisationMachine(np.frombuffer(parameters, np.float32).reshape(_WIDTH, -1))
+        return cls(machine, tuple(metadata))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the machine in a new folder."""
+        row = self.machine.parameters.astype(np.float32).tobytes(), len(self.metadata)
+        write_table(small_table(spark, [row], _STORED), path)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of being good. Null and empty texts get one too."""
         return docs.withColumn("score", self._score())

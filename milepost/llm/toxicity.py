@@ -14,13 +14,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.blocks import Characters, SpanHasher, list_array, ranges, runs, text_function
 from milepost.llm.columns import bind, text_of
 from milepost.llm.grammar import END_MARKS, QUOTE_MARKS, WORD_CLASSES, Symbol, clause_grammar
 from milepost.llm.sampling import labelled_sample
+from milepost.sources.tables import small_table, write_table
 from milepost.sources.workspace import materialize
 
 SAMPLE_ROWS = 50_000
@@ -39,6 +40,7 @@ _PRIOR_EXPOSURE = 0.5
 _FITTING_STEPS = 300
 
 _CLAUSES = "array<struct<start: int, end: int, score: double>>"
+_STORED = "term string, weight double"
 
 
 def built_in_weights() -> dict[str, float]:
@@ -102,6 +104,15 @@ class ToxicityScorer:
         fitted = _fit_weights(np.array([*prior.values()]), totals, toxic)
         return cls({term: weight for term, weight in zip(prior, fitted) if weight >= _MIN_WEIGHT})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read the terms that ``save`` wrote."""
+        return cls(dict(sorted(spark.read.schema(_STORED).parquet(path).collect())))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store each ``term`` with its ``weight`` as a table in a new folder."""
+        write_table(small_table(spark, list(self.weights.items()), _STORED), path)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``clauses``, the matched spans with their scores, and the ``score`` of the text.
 

@@ -83,3 +83,12 @@ def test_without_labels_every_score_is_one_half(spark):
     docs = documents(spark, ODD_TEXTS)
     scored = QualityClassifier.fit(docs, labels(spark, [None])).score(docs)
     assert set(rows_of(scored, "score")) == {(0.5,)}
+
+
+def test_a_saved_classifier_scores_alike_and_wants_its_metadata(spark, classifier, tmp_path):
+    path, docs = f"{tmp_path}/quality", documents(spark, mixed_texts(range(8)))
+    classifier.save(spark, path)
+    loaded = QualityClassifier.load(spark, path)
+    assert rows_of(loaded.score(docs)) == rows_of(classifier.score(docs))
+    with pytest.raises(ValueError, match="0 metadata columns"):
+        QualityClassifier.load(spark, path, metadata=["site"])

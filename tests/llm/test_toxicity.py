@@ -106,3 +106,9 @@ def test_forms_that_are_each_seen_once_teach_their_stem(spark):
     assert set(scorer.weights) - set(built_in_weights()) == {"grümp*"}
     found = scores(spark, ["You grümpkins", "You are no grümpkin", "You grümbler"], scorer)
     assert [score >= TOXIC_FROM for score in found] == [True, False, False]
+
+
+@pytest.mark.parametrize("weights", [{"snägg": 0.75, "blorf*": 2.0}, {}])
+def test_saved_terms_come_back(spark, tmp_path, weights):
+    ToxicityScorer(weights).save(spark, f"{tmp_path}/terms")
+    assert ToxicityScorer.load(spark, f"{tmp_path}/terms").weights == weights
