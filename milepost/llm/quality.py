@@ -62,7 +62,7 @@ class QualityClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, metadata: Sequence[str | Column] = ()) -> Self:
-        """Read a classifier that ``save`` wrote, to be given the same ``metadata`` as in ``fit``."""
+        """Read a classifier that ``save`` wrote. It needs the ``metadata`` it was fitted with."""
         parameters, columns = spark.read.schema(_STORED).parquet(path).first()
         if columns != len(metadata):
             raise ValueError(f"The classifier in {path} reads {columns} metadata columns")
