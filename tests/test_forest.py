@@ -5,6 +5,7 @@ import random
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from milepost.model.encoding import UNSEEN_INDEX, Encoding
@@ -119,6 +120,13 @@ def test_the_settings_shape_the_forest(spark):
     assert [tree.depth <= 2 for tree in forest.describe_trees(spark).collect()] == [True] * 3
 
 
+def test_a_forest_of_two_severities_predicts_in_a_session_that_has_observed_a_job(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = feature_rows(spark, *[{"severity": 2, "tmc": 201.0}, {"severity": 3, "tmc": 245.0}] * 50)
+    predicted = fit_forest(rows).predict(rows)
+    assert set(rows_of(predicted, "severity", "predicted_severity")) == {(2, 2), (3, 3)}
+
+
 def test_every_copy_of_a_row_trains(spark):
     rows = feature_rows(spark, *[{"severity": 2}] * 500, *[{"id": "same", "severity": 3}] * 4_500)
     forest = fit_forest(rows)
