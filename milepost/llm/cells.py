@@ -3,6 +3,9 @@
 A large group of near copies draws a centroid onto itself. The vectors within half the linking angle
 of that centroid are the cell's *core*: by the triangle inequality they all link with each other, so
 they need comparing only with the vectors outside it. The core of cell ``c`` has the number ``~c``.
+
+A vector *visits* every cell whose border lies within half the longest step to a near duplicate. Of
+two linked vectors with different homes, one therefore visits the other's, however the data lies.
 """
 
 import math
@@ -19,6 +22,9 @@ from milepost.llm.sampling import lowest_hashes
 
 _VECTORS_AT_ONCE = 1024
 _SAMPLE_ROWS_PER_CELL = 32
+# Products of unit vectors rounded to this grid are exact in double precision, in whatever order
+# they are summed. So all tasks agree on who visits which cell.
+_GRID = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -26,22 +32,19 @@ class CellSettings:
     """How vectors are indexed.
 
     There are about as many cells as the square root of the distinct vectors, up to ``max_cells``,
-    fitted on at most ``sample_rows`` of them. A vector also visits every cell whose border lies
-    within ``reach`` standard deviations of half the step to a near duplicate. At 2.5, about 99% of
-    the links right at the threshold are found; at infinity, all. A cell of any size is compared in
-    blocks of ``block_rows``.
+    fitted on at most ``sample_rows`` of them. A cell of any size is compared in blocks of
+    ``block_rows``. The settings change the cost, and never which links are found.
     """
 
     max_cells: int = 16_384
     sample_rows: int = 131_072
     iterations: int = 10
-    reach: float = 2.5
     block_rows: int = 2048
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The centroids, of length 1. Vectors of another size are cut or padded to be placed."""
+    """The unit centroids, on the grid. Vectors of another size are cut or padded to be placed."""
 
     centroids: np.ndarray
     has_core: np.ndarray
@@ -68,42 +71,68 @@ class Cells:
                 np.add.at(sums, (block @ centroids.T).argmax(axis=1), block)
             centroids = _normalised(np.where(sums.any(axis=1, keepdims=True), sums, centroids))
         in_core = (_is_central(block @ centroids.T, min_cosine).sum(axis=0) for block in blocks)
-        return cls(centroids, sum(in_core) >= len(vectors) / count, min_cosine)
+        has_core = sum(in_core) >= len(vectors) / count
+        return cls(_on_grid(centroids, centroids.shape[1]), has_core, min_cosine)
+
+    @property
+    def width(self) -> int:
+        """The number of components of a centroid."""
+        return self.centroids.shape[1]
 
-    def place(self, vectors: pa.Array, reach: float) -> pa.Array:
-        """For each vector, its ``home`` cell or core, and all ``cells`` in which to compare it."""
+    def place(self, vectors: pa.Array, regions: int | None = None) -> pa.Array:
+        """For each vector, its ``home`` cell or core, and all ``cells`` in which to compare it.
+
+        With a number of ``regions``, those cells are named by their ``region_of``, each region
+        once. ``region`` is that of the home.
+        """
+        regions = regions or len(self.centroids)
         starts = range(0, len(vectors), _VECTORS_AT_ONCE)
         blocks = (vectors.slice(start, _VECTORS_AT_ONCE) for start in starts)
-        return pa.concat_arrays([self._place(block, reach) for block in blocks])
-
-    def _place(self, vectors: pa.Array, reach: float) -> pa.Array:
-        width = self.centroids.shape[1]
-        cosines = unit_rows(vectors, width) @ self.centroids.T
+        return pa.concat_arrays([self._place(block, regions) for block in blocks])
+
+    def visits(self, units: np.ndarray, homes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each unit vector, given its home, is compared in each of some cells or cores."""
+        points, own, other = _on_grid(units, self.width), _cell_of(homes), _cell_of(cells)
+        here, there = self.centroids[own], self.centroids[other]
+        cosines = points @ there.T
+        gaps = np.vecdot(points, here)[:, None] - cosines
+        squares = np.vecdot(here, here)[:, None] + np.vecdot(there, there) - 2 * here @ there.T
+        # Two linked vectors with different homes lie on either side of the border between them,
+        # so one of the two is at most half of their step away from that border.
+        margin = math.sqrt(2 - 2 * self.min_cosine) / 2 + _rounding(self.width)
+        # Whatever links with a core lies within one and a half linking angles of its centroid.
+        lowest = math.cos(min(1.5 * math.acos(self.min_cosine), math.pi)) - _rounding(self.width)
+        far_from_core = (cells < 0) & (cosines < lowest)
+        in_own_core = (homes < 0)[:, None] & (own[:, None] == other)
+        return (gaps <= margin * np.sqrt(squares)) & ~far_from_core & ~in_own_core
+
+    def _place(self, vectors: pa.Array, regions: int) -> pa.Array:
+        sizes = pc.list_value_length(vectors).to_numpy()
+        points = np.zeros((len(vectors), self.width))
+        # Scaling comes before cutting, which then cannot lengthen the step between two vectors.
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            points[rows] = _on_grid(unit_rows(vectors.take(rows), size), self.width)
+        cosines = points @ self.centroids.T
         homes = cosines.argmax(axis=1)
-        fits = pc.list_value_length(vectors).to_numpy() == width
-        in_core = fits & self.has_core[homes] & _is_central(cosines.max(axis=1), self.min_cosine)
-
-        rows, cells = self._within_reach(cosines, homes, reach)
-        needed = ~in_core[rows] | (cells != homes[rows])
-        chosen = np.column_stack([needed, needed & self.has_core[cells]])
-        sizes = np.bincount(rows.repeat(chosen.sum(axis=1)), minlength=len(homes))
-        visited = list_array(sizes, np.column_stack([cells, ~cells])[chosen].astype(np.int32))
+        central = _is_central(cosines.max(axis=1) - _rounding(self.width), self.min_cosine)
+        in_core = (sizes == self.width) & self.has_core[homes] & central
         homes = np.where(in_core, ~homes, homes).astype(np.int32)
-        return pa.StructArray.from_arrays([homes, visited], ["home", "cells"])
 
-    def _within_reach(
-        self, cosines: np.ndarray, homes: np.ndarray, reach: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vector's row and a cell that is its home or has a border near it."""
-        # Two linked vectors with different homes lie on either side of the border between them,
-        # so one of the two is at most half of their step across it away from that border.
-        width = self.centroids.shape[1]
-        margin = math.sqrt(2 - 2 * self.min_cosine) / 2 * min(1, reach / math.sqrt(width)) + 1e-9
-        gaps = cosines.max(axis=1, keepdims=True) - cosines
-        rows, cells = np.nonzero(gaps <= 2 * margin)
-        apart = np.linalg.norm(self.centroids[homes[rows]] - self.centroids[cells], axis=1)
-        near = gaps[rows, cells] <= margin * apart + 1e-12
-        return rows[near], cells[near]
+        cells = np.concatenate([np.arange(len(self.centroids)), ~np.flatnonzero(self.has_core)])
+        names, numbers = np.unique(region_of(cells, regions), return_inverse=True)
+        rows, visited = np.nonzero(self.visits(points, homes, cells))
+        chosen = np.zeros((len(homes), len(names)), bool)
+        chosen[rows, numbers[visited]] = True
+        listed = list_array(chosen.sum(axis=1), names[np.nonzero(chosen)[1]].astype(np.int32))
+        return pa.StructArray.from_arrays(
+            [homes, region_of(homes, regions), listed], ["home", "region", "cells"]
+        )
+
+
+def region_of(cells: np.ndarray, regions: int) -> np.ndarray:
+    """Deal cells into a number of regions, and cores into as many more, with negative numbers."""
+    return np.where(cells < 0, ~(~cells % regions), cells % regions)
 
 
 def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
@@ -111,6 +140,21 @@ def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     return _normalised(padded_matrix(vectors, width).astype(np.float64))
 
 
+def _cell_of(homes: np.ndarray) -> np.ndarray:
+    return np.where(homes < 0, ~homes, homes)
+
+
+def _on_grid(units: np.ndarray, width: int) -> np.ndarray:
+    """Unit vectors rounded to the grid, and cut or filled with zeros to a width."""
+    rounded = np.rint(units[:, :width] / _GRID) * _GRID
+    return np.pad(rounded, [(0, 0), (0, width - rounded.shape[1])])
+
+
+def _rounding(width: int) -> float:
+    """More than the grid can change a cosine or a distance between two unit vectors."""
+    return 2 * math.sqrt(width) * _GRID
+
+
 def _is_central(cosines: np.ndarray, min_cosine: float) -> np.ndarray:
     """Whether cosines with a centroid stand for less than half the linking angle."""
     return cosines >= math.sqrt((1 + min_cosine) / 2) + 1e-9

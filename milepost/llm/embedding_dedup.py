@@ -3,9 +3,14 @@
 Equal vectors are first folded into one. Each cell's residents are then compared with its residents
 and visitors, a tile at a time. A tile returns link counts and a spanning forest, never the pairs.
 A huge group of close copies is the core of its cell, whose inner links are counted, not searched.
+Cells travel in regions that fill a tile, so a vector is sent once to all it visits in a region.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,31 @@ from milepost.sources.workspace import materialize
 MIN_COSINE = 0.95
 
 _IDENTITY = ["digest", "second_digest"]
+# Either side of a tile holds this many blocks, or fewer if they would have more components in all.
+_TILE_BLOCKS = 8
+_TILE_COMPONENTS = 2**22
+
+
+@dataclass(frozen=True)
+class _Vectors:
+    """Some rows of one side of a tile, with their vectors scaled to length 1."""
+
+    nodes: np.ndarray
+    copies: np.ndarray
+    homes: np.ndarray
+    units: np.ndarray
+
+    @classmethod
+    def of(cls, side: pa.Table) -> Self:
+        units = unit_rows(side["vector"], side["width"][0].as_py())
+        return cls(*(side[name].to_numpy() for name in ("node", "copies", "home")), units)
+
+    def take(self, rows: np.ndarray) -> Self:
+        return type(self)(self.nodes[rows], self.copies[rows], self.homes[rows], self.units[rows])
+
+    def blocks(self, chosen: np.ndarray, size: int) -> Iterator[Self]:
+        rows = np.flatnonzero(chosen)
+        return (self.take(rows[start : start + size]) for start in range(0, len(rows), size))
 
 
 def embedding_groups(
@@ -88,27 +118,31 @@ def _compare_within_cells(
     distinct: DataFrame, min_cosine: float, settings: CellSettings
 ) -> DataFrame:
     cells = Cells.fit(distinct, min_cosine, settings)
+    blocks = min(max(_TILE_COMPONENTS // (cells.width * settings.block_rows), 1), _TILE_BLOCKS)
+    tile_rows = blocks * settings.block_rows
+    regions = math.ceil(distinct.count() / tile_rows)
 
-    @F.arrow_udf("struct<home: int, cells: array<int>>")
+    @F.arrow_udf("struct<home: int, region: int, cells: array<int>>")
     def place(vectors: pa.Array) -> pa.Array:
-        return cells.place(vectors, settings.reach)
+        return cells.place(vectors, regions)
 
     placed = distinct.select("node", "copies", "vector", place("vector").alias("place"))
     placed = materialize(
         placed.select("node", "copies", "vector", F.size("vector").alias("width"), "place.*")
     )
-    keys = ["cell", "width"]
+    keys = ["region", "width"]
     residents, members = split_into_tiles(
-        placed.withColumnRenamed("home", "cell"),
-        placed.withColumn("cell", F.explode("cells")).drop("cells"),
+        placed.drop("cells"),
+        placed.withColumn("region", F.explode("cells")).drop("cells"),
         keys,
         "node",
-        settings.block_rows,
+        tile_rows,
     )
     # Both sides come from one table; naming the columns anew lets Spark tell them apart.
     members = members.toDF(*members.columns)
     tiles = residents.groupBy(*keys, *TILE).cogroup(members.groupBy(*keys, *TILE))
-    found = tiles.applyInArrow(partial(_compare, min_cosine), "node long, root long, linked long")
+    compare = partial(_compare_tile, cells, settings.block_rows)
+    found = tiles.applyInArrow(compare, "node long, root long, linked long")
     return found.union(_links_within_cores(placed))
 
 
@@ -121,35 +155,37 @@ def _links_within_cores(placed: DataFrame) -> DataFrame:
     return members.join(F.broadcast(cores), "home").select("node", "root", others)
 
 
-def _compare(min_cosine: float, residents: pa.Table, members: pa.Table) -> pa.Table:
-    """For each node with a link in a tile: its root there, and the rows it is ``linked`` with.
+def _compare_tile(
+    cells: Cells, block_rows: int, residents: pa.Table, members: pa.Table
+) -> pa.Table:
+    """Compare the residents of each cell in a tile with those members that visit the cell."""
+    found = [pa.table(dict.fromkeys(["node", "root", "linked"], np.zeros(0, np.int64)))]
+    if len(residents) and len(members):
+        own, other = _Vectors.of(residents), _Vectors.of(members)
+        homes = np.unique(own.homes)
+        for home, visiting in zip(homes, cells.visits(other.units, other.homes, homes).T):
+            for left in own.blocks(own.homes == home, block_rows):
+                for right in other.blocks(visiting, block_rows):
+                    links = left.units @ right.units.T >= cells.min_cosine
+                    if links.any():
+                        found.append(_summarise(cells, left, right, links))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _summarise(cells: Cells, residents: _Vectors, members: _Vectors, links: np.ndarray) -> pa.Table:
+    """For each node with a link in two blocks: its root there, and the rows it is ``linked`` with.
 
     A resident counts its own links with all members. A member counts a link here only if the
     resident does not visit the member's home, so each end counts each link exactly once.
     """
-    if not (len(residents) and len(members)):
-        return pa.table(dict.fromkeys(["node", "root", "linked"], np.zeros(0, np.int64)))
-    width = residents["width"][0].as_py()
-    own, other = (side["node"].to_numpy() for side in (residents, members))
-    cosines = unit_rows(residents["vector"], width) @ unit_rows(members["vector"], width).T
-    links = (cosines >= min_cosine) & (own[:, None] != other)
+    links = links & (residents.nodes[:, None] != members.nodes)
     left, right = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
-    residents, members, links = residents.take(left), members.take(right), links[left][:, right]
-    linked = [
-        links @ members["copies"].to_numpy(),
-        residents["copies"].to_numpy() @ (links & ~_visits(residents, members["home"])),
-    ]
-    nodes, numbers = np.unique(np.concatenate([own[left], other[right]]), return_inverse=True)
+    own, other, links = residents.take(left), members.take(right), links[left][:, right]
+    homes, home_numbers = np.unique(other.homes, return_inverse=True)
+    met_there = cells.visits(own.units, own.homes, homes)[:, home_numbers]
+    linked = [links @ other.copies, own.copies @ (links & ~met_there)]
+    nodes, numbers = np.unique(np.concatenate([own.nodes, other.nodes]), return_inverse=True)
     ends = np.nonzero(links)
     roots = smallest_reachable(len(nodes), numbers[ends[0]], numbers[len(left) + ends[1]])
     totals = np.bincount(numbers, np.concatenate(linked)).astype(np.int64)
     return pa.table({"node": nodes, "root": nodes[roots], "linked": totals})
-
-
-def _visits(residents: pa.Table, homes: pa.ChunkedArray) -> np.ndarray:
-    """Whether each resident is compared in each of some cells."""
-    visited = pc.list_flatten(residents["cells"]).to_numpy()
-    cells, numbers = np.unique(np.concatenate([visited, homes.to_numpy()]), return_inverse=True)
-    visits = np.zeros((len(residents), len(cells)), bool)
-    visits[pc.list_parent_indices(residents["cells"]).to_numpy(), numbers[: len(visited)]] = True
-    return visits[:, numbers[len(visited) :]]

@@ -36,14 +36,14 @@ def all_pairs(vectors):
     return [(at, int(links[at].sum()), root, root == at) for at, root in roots.items()]
 
 
-def test_with_full_reach_the_result_is_exact_also_for_a_hot_group_in_tiles(spark):
+def test_the_result_is_exact_also_for_a_hot_group_in_tiles(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(200, 8))
     step = turned(random, base, 0.951)
     hot = turned(random, base[:1].repeat(300, axis=0), 0.98)
     parts = [base, step, turned(random, step, 0.951), turned(random, base, 0.949), hot, 3 * hot[:9]]
     vectors = random.permutation(np.vstack([*parts, base[:20], base[:20]]))
-    settings = CellSettings(reach=math.inf, block_rows=100)
+    settings = CellSettings(block_rows=100)
     found = embedding_groups(as_table(spark, vectors), settings=settings)
     assert sorted(rows_of(found)) == all_pairs(vectors)
 
@@ -57,7 +57,7 @@ def test_cores_of_close_copies_and_the_vectors_around_them_get_exact_links(spark
     vectors = random.permutation(np.vstack([base, cores, cores[:30], *rings]))
     longer = small_table(spark, [(len(vectors), [*cores[0].tolist(), 0.0])], VECTORS)
     table = as_table(spark, vectors).union(longer)
-    settings = CellSettings(reach=math.inf, block_rows=100, sample_rows=300)
+    settings = CellSettings(block_rows=100, sample_rows=300)
     found = sorted(rows_of(embedding_groups(table, settings=settings)))
     assert found == [*all_pairs(vectors), (len(vectors), 0, len(vectors), True)]
 
@@ -68,7 +68,7 @@ def test_close_copies_that_are_a_third_of_all_rows_are_not_compared_in_pairs(spa
     vectors = np.vstack([base, turned(random, base[:1].repeat(3_000, axis=0), 0.999)])
     table = as_table(spark, vectors).selectExpr("embedding AS vector", "xxhash64(vec_id) AS digest")
     cells = Cells.fit(table, 0.95, CellSettings())
-    *places, longer = cells.place(pa.array([*vectors, np.append(base[0], 0)]), 2.5).to_pylist()
+    *places, longer = cells.place(pa.array([*vectors, np.append(base[0], 0)])).to_pylist()
     residents = Counter(place["home"] for place in places)
     assert all(place["home"] < 0 for place in places[len(base) :]) and longer["home"] >= 0
     assert sum(residents[cell] for place in places for cell in place["cells"]) < 3_000**2 / 2
@@ -84,6 +84,35 @@ def test_recall_of_links_right_at_the_threshold(spark, width):
     assert (counts <= expected).all() and counts.sum() >= 0.97 * expected.sum()
 
 
+@pytest.mark.parametrize("width, rank", [(64, 8), (768, 8), (768, 64)])
+def test_no_link_is_lost_where_vectors_vary_in_few_directions(spark, width, rank):
+    random = np.random.default_rng(rank)
+    base = random.normal(size=(600, rank))
+    directions = np.linalg.qr(random.normal(size=(width, rank))).Q.T
+    vectors = np.vstack([base, turned(random, base, 0.9501)]) @ directions
+    assert sorted(rows_of(embedding_groups(as_table(spark, vectors)))) == all_pairs(vectors)
+
+
+def test_each_link_counts_once_across_many_regions_and_tiles(spark):
+    random = np.random.default_rng(4)
+    lattice = random.choice([-2.0, -1.0, 1.0, 2.0], size=(700, 5))
+    crowds = [turned(random, lattice[:2].repeat(100, axis=0), at) for at in (0.999, 0.97)]
+    vectors = random.permutation(np.vstack([lattice, *crowds]))
+    found = embedding_groups(as_table(spark, vectors), settings=CellSettings(block_rows=10))
+    assert sorted(rows_of(found)) == all_pairs(vectors)
+
+
+def test_linked_vectors_longer_than_the_centroids_meet(spark):
+    random = np.random.default_rng(5)
+    sample = as_table(spark, random.normal(size=(400, 4)))
+    table = sample.selectExpr("embedding AS vector", "xxhash64(vec_id) AS digest")
+    cells = Cells.fit(table, 0.95, CellSettings())
+    base = random.normal(size=(500, 64))
+    pairs = base, turned(random, base, 0.951)
+    ends = (cells.place(pa.array([*end])).to_pylist() for end in pairs)
+    assert all(a["home"] in b["cells"] or b["home"] in a["cells"] for a, b in zip(*ends))
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
