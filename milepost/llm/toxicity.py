@@ -25,7 +25,6 @@ from milepost.sources.tables import small_table, write_table
 from milepost.sources.workspace import materialize
 
 SAMPLE_ROWS = 50_000
-CANDIDATE_TERMS = 5_000
 TOXIC_FROM = 0.5
 ANY_ENDING = "*"
 
@@ -81,22 +80,16 @@ class ToxicityScorer:
         self._grammar = clause_grammar()
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        sample_rows: int = SAMPLE_ROWS,
-        candidate_terms: int = CANDIDATE_TERMS,
-    ) -> Self:
+    def fit(cls, docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Self:
         """Learn from at most ``sample_rows`` documents that ``labels`` marks as 1 (toxic) or 0.
 
-        The ``candidate_terms`` terms most typical of toxic documents compete to explain them, so
+        All terms that are typical of the sample's toxic documents compete to explain them, so
         a word that merely stands beside insults ends with no weight. ``labels`` has ``doc_id`` and
         ``label``; nulls are ignored. Without labelled documents the built-in weights remain.
         """
         examples = docs.select("doc_id", text_of("text").alias("example"))
         sample = materialize(labelled_sample(examples, labels, sample_rows))
-        prior = dict.fromkeys(_candidates(sample, candidate_terms), 0.0) | built_in_weights()
+        prior = dict.fromkeys(_candidates(sample), 0.0) | built_in_weights()
         expose = text_function(cls(prior)._exposures, "array<struct<term: long, exposure: double>>")
         exposures = materialize(sample.select("doc_id", "label", F.inline(expose("example"))))
         totals = exposures.groupBy("term").agg(F.sum("exposure").alias("exposure")).toArrow()
@@ -186,8 +179,8 @@ def _sum_by(texts: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np
     return firsts, np.bincount(groups, values).astype(float)
 
 
-def _candidates(sample: DataFrame, limit: int) -> list[str]:
-    """The unlisted terms whose documents are toxic most significantly more often than usual."""
+def _candidates(sample: DataFrame) -> list[str]:
+    """The unlisted terms whose documents are toxic clearly more often than usual, best first."""
     usual = sample.agg(F.avg("label")).first()[0] or 0.0
     own_words = F.array_distinct(F.regexp_extract_all(F.lower("example"), F.lit(r"\p{L}+"), 0))
     counts = (
@@ -200,9 +193,9 @@ def _candidates(sample: DataFrame, limit: int) -> list[str]:
     typical = counts.where((toxic >= 2) & (toxic / documents > (1 + 2 * usual) / 3))
     significance = (toxic - usual * documents) / F.sqrt(documents)
     narrowest_first = F.col("term").endswith(ANY_ENDING), F.length("term").desc(), "term"
-    best = typical.orderBy(significance.desc(), *narrowest_first).limit(limit)
+    ranked = typical.orderBy(significance.desc(), *narrowest_first).select("term").toArrow()
     listed = _listed_classes()
-    return [term for term in _disjoint(row.term for row in best.collect()) if term not in listed]
+    return [term for term in _disjoint(ranked["term"].to_pylist()) if term not in listed]
 
 
 def _with_stems(words: Column) -> Column:

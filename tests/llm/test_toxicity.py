@@ -1,6 +1,7 @@
 """The clause grammar and its learned terms. The insults and threats are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -84,6 +85,15 @@ def test_labels_teach_new_insults_but_not_the_words_beside_them(spark):
     assert found == [*(seed % 5 == 0 for seed in unseen), False]
 
 
+def test_every_typical_term_is_learned_however_many_rank_above_it(spark):
+    common = ["zq" + "".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)]
+    rude = [f"you {insult}" for insult in common * 3 + ["blorf"] * 2]
+    docs = documents(spark, rude + ["you are kind"] * 2_000)
+    scorer = ToxicityScorer.fit(docs, labels(spark, [1] * len(rude) + [0] * 2_000))
+    assert scores(spark, ["you blorf"], scorer)[0] >= TOXIC_FROM
+    assert set(scorer.weights) - set(built_in_weights()) == {*common, "blorf"}
+
+
 def test_labels_can_clear_a_built_in_word_and_without_them_it_stays(spark):
     docs = documents(spark, ["the jerk of the lift"] * 50)
     assert "jerk" not in ToxicityScorer.fit(docs, labels(spark, [0] * 50)).weights
