@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from milepost.model.encoding import UNSEEN_INDEX, Encoding
 from milepost.model.evaluation import class_scores, overall_scores
 from milepost.model.features import features_of, model_features
-from milepost.model.forest import ForestSettings, SeverityForest, fit_forest
+from milepost.model.forest import ForestSettings, SeverityForest, fit_forest, fit_forests
 from milepost.model.predictor import SeverityPredictor
 from tests.records import accidents_table, learnable_accidents
 from tests.support import assert_same_rows, rows_of
@@ -112,6 +113,23 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(spark):
     assert rows_of(first.predict(rows)) == rows_of(second.predict(rows))
 
 
+def test_several_depths_are_grown_once_and_equal_forests_grown_alone(spark, monkeypatch):
+    rows, depths = feature_rows(spark, *learnable_accidents(2_000)), [2, 9, 5]
+    encoding, grown = Encoding.learn(rows), []
+    alone = [fit_forest(rows, ForestSettings(depth=depth), encoding) for depth in depths]
+
+    def noted_fit(learner, vectors, fit=RandomForestClassifier.fit):
+        grown.append(learner.getMaxDepth())
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted_fit)
+    together = fit_forests(rows, depths, encoding=encoding)
+    assert grown == [9]
+    for one, other in zip(together, alone, strict=True):
+        assert rows_of(one.describe_trees(spark)) == rows_of(other.describe_trees(spark))
+        assert rows_of(one.predict(rows)) == rows_of(other.predict(rows))
+
+
 def test_the_settings_shape_the_forest(spark):
     small = ForestSettings(trees=3, depth=2, bins=3, text_features=["weather_condition"])
     forest = fit_forest(feature_rows(spark, *learnable_accidents(500)), small)
