@@ -92,6 +92,19 @@ def test_small_merges_rewrite_only_their_bucket(spark, small_dir, tmp_path):
         store.read()
 
 
+def test_longer_records_get_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "BYTES_PER_BUCKET", 200_000)
+    cores = spark.sparkContext.defaultParallelism
+
+    def buckets_for(length):
+        records = accidents_table(spark, *[{"description": "x" * length}] * 100 * cores)
+        AccidentStore(spark, f"{tmp_path}/{length}").create(records)
+        return len(list(tmp_path.glob(f"{length}/000001/rows/*.parquet")))
+
+    assert buckets_for(10) == cores
+    assert 2 * cores < buckets_for(4_000) <= 3 * cores
+
+
 def test_one_delivery_does_not_read_the_other_ids(spark, small_dir, tmp_path):
     counts = StoredCounts(spark, str(tmp_path), ["severity"])
     counts.create(read_accidents(spark, small_dir))
