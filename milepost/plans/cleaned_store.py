@@ -5,6 +5,9 @@ a delivery can change. The store therefore keeps those five as they were deliver
 of their values. A refresh corrects the counts and writes only the records that come out different.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -12,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from milepost.cleaning import STANDARD_CONSTANTS, STATE_FILLED, FillValues, clean
 from milepost.operators.counts import COUNT, Tally, count_by
 from milepost.operators.impute import fill_from_lookup, mode_lookup
-from milepost.operators.joins import Lookup
+from milepost.operators.joins import Lookup, broadcast_if_small
 from milepost.operators.modes import value_counts
 from milepost.operators.revisions import RevisedTable
 from milepost.plans.upkeep import latest_deliveries
@@ -23,7 +26,7 @@ from milepost.schema import (
     FEED_SCHEMA,
     require_columns,
 )
-from milepost.sources.workspace import materialize
+from milepost.sources.workspace import materialize, staged
 
 _AS_DELIVERED = {name: f"delivered_{name}" for name in STATE_FILLED}
 _VERSION = (*DELIVERY_ORDER, "refresh_no")
@@ -58,39 +61,44 @@ class CleanedStore:
         Returns the ``id`` and ``change_kind`` of each cleaned record that is different afterwards:
         ``added``, ``revised`` by a delivery, or ``refilled``. A stopped refresh changes nothing.
         """
-        newer, replaced = self._supersessions(deliveries)
-        counts_before = self._table.read_summary(_COUNTS)
-        withdrawn = _value_counts(_with_gaps(replaced)).withColumn(COUNT, -F.col(COUNT))
-        votes = Tally(counts_before.union(withdrawn).union(_value_counts(newer)))
-        counts = materialize(count_by(votes, _VALUE).where(F.col(COUNT) > 0))
-        usual = _usual(counts)
-
-        revised = materialize(_cleaned(newer, usual))
-        refilled = self._refilled(_usual(counts_before), usual)
-        refilled = materialize(refilled.join(newer.select("id"), "id", "left_anti"))
-        changes = revised.unionByName(refilled, allowMissingColumns=True)
-        refresh_no = F.lit(self._table.writes()).cast("long")
-        self._table.merge(changes.withColumn("refresh_no", refresh_no), summary=counts)
-
-        record = F.struct(*CLEAN_COLUMNS)
-        compared = revised.join(replaced.select("id", record.alias("before")), "id", "left")
-        kind = F.when(F.isnull("before"), "added").otherwise("revised").alias("change_kind")
-        different = compared.where(~record.eqNullSafe(F.col("before"))).select("id", kind)
-        return different.union(refilled.select("id", F.lit("refilled")))
+        with self._supersessions(deliveries) as (newer, replaced):
+            counts_before = self._table.read_summary(_COUNTS)
+            withdrawn = _value_counts(_with_gaps(replaced)).withColumn(COUNT, -F.col(COUNT))
+            votes = Tally(counts_before.union(withdrawn).union(_value_counts(newer)))
+            counts = materialize(count_by(votes, _VALUE).where(F.col(COUNT) > 0))
+            usual = _usual(counts)
+
+            moved = self._refilled(_usual(counts_before), usual)
+            with (
+                staged(_cleaned(newer, usual)) as revised,
+                staged(moved.join(newer.select("id"), "id", "left_anti")) as refilled,
+            ):
+                changes = revised.unionByName(refilled, allowMissingColumns=True)
+                refresh_no = F.lit(self._table.writes()).cast("long")
+                self._table.merge(changes.withColumn("refresh_no", refresh_no), summary=counts)
+                return materialize(_change_kinds(revised, replaced, refilled))
 
     def read(self) -> DataFrame:
         """The cleaned accidents as the last finished refresh left them."""
         return self._table.read().select(*CLEAN_COLUMNS)
 
-    def _supersessions(self, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def read_described(self, changes: DataFrame) -> DataFrame:
+        """As ``read``, with the ``change_kind`` that a refresh returned, or else ``unchanged``."""
+        described = self._table.read_with(changes).select(*CLEAN_COLUMNS, "change_kind")
+        return described.fillna("unchanged", "change_kind")
+
+    @contextmanager
+    def _supersessions(self, deliveries: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The deliveries that are newer than what is stored, and the stored rows they replace."""
-        latest = materialize(latest_deliveries(require_columns(deliveries, FEED_SCHEMA)))
-        stored = materialize(self._table.read_matching(latest))
-        stamp = F.struct(*DELIVERY_ORDER)
-        known = stored.select(F.col("id").alias("known_id"), stamp.alias("known"))
-        is_stale = (F.col("id") == F.col("known_id")) & (stamp <= F.col("known"))
-        newer = materialize(latest.join(known, is_stale, "left_anti"))
-        return newer, stored.join(newer.select("id"), "id", "left_semi")
+        with (
+            staged(latest_deliveries(require_columns(deliveries, FEED_SCHEMA))) as latest,
+            staged(self._table.read_matching(latest)) as stored,
+        ):
+            stamp = F.struct(*DELIVERY_ORDER)
+            known = stored.select("id", stamp.alias("known"))
+            stale = materialize(latest.join(known, "id").where(stamp <= known.known).select("id"))
+            stale = broadcast_if_small(stale)
+            yield latest.join(stale, "id", "left_anti"), stored.join(stale, "id", "left_anti")
 
     def _refilled(self, before: Lookup, usual: Lookup) -> DataFrame:
         """The stored rows whose gaps now take other values. Unless a state's usual values have
@@ -104,6 +112,14 @@ class CleanedStore:
         return filled.where(~places.eqNullSafe(F.col("before"))).drop("before")
 
 
+def _change_kinds(revised: DataFrame, replaced: DataFrame, refilled: DataFrame) -> DataFrame:
+    record = F.struct(*CLEAN_COLUMNS)
+    compared = revised.join(replaced.select("id", record.alias("before")), "id", "left")
+    kind = F.when(F.isnull("before"), "added").otherwise("revised").alias("change_kind")
+    different = compared.where(~record.eqNullSafe(F.col("before"))).select("id", kind)
+    return different.union(refilled.select("id", F.lit("refilled")))
+
+
 def _value_counts(records: DataFrame) -> DataFrame:
     return value_counts(records.where(F.isnotnull("state")), STATE_FILLED, ["state"])
 

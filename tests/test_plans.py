@@ -96,3 +96,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
 def test_reading_the_store_neither_shuffles_nor_broadcasts(spark, medium_dir):
     plan = plan_of(upkeep.upsert_accidents(spark, medium_dir))
     assert "ShuffledHashJoin" in plan and "Exchange" not in plan
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_describing_a_refresh_shuffles_only_the_kinds_of_change(spark, medium_dir):
+    plan = plan_of(upkeep.refresh_cleaned_accidents(spark, medium_dir))
+    assert not re.search("SortMergeJoin.*LeftOuter", plan)
+    shuffled = re.findall(r"Exchange.*?(FileScan|Scan ExistingRDD)", plan, re.DOTALL)
+    assert set(shuffled) == {"Scan ExistingRDD"}
