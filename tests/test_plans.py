@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.cleaning import clean, clean_but_places
+from milepost.model.registry import ModelRegistry
 from milepost.plans import exports
 from milepost.plans.ingest import RAW_FILES, check_lines, damaged_lines
 from milepost.plans.publishing import write_chart_tables, write_report_suite
 from milepost.queries import model, places, severity, upkeep
 from milepost.sources.lines import read_lines
 from milepost.sources.tables import read_accidents
-from tests.records import HEADER, raw_line, write_files
+from tests.records import HEADER, accidents_table, raw_line, write_files
 from tests.support import plan_of, settings
 
 
@@ -73,6 +74,12 @@ def test_cleaning_files_cleans_each_record_once(spark, tmp_path, monkeypatch):
     assert [reads.value for reads in counters] == [2]
 
 
+def test_retraining_scans_once_for_fill_values_and_once_for_features(spark, tmp_path):
+    accidents, reads = with_read_counter(accidents_table(spark, *[{}] * 40))
+    ModelRegistry(spark, str(tmp_path)).retrain(accidents)
+    assert reads.value == 2 * 40
+
+
 def test_a_report_reads_only_its_columns(spark, small_dir):
     assert columns_read(spark, severity.count_by_tmc, small_dir) == {"tmc"}
 
