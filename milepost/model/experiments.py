@@ -30,8 +30,8 @@ from milepost.model.forest import (
 )
 from milepost.operators.counts import COUNT, Tally, count_by
 from milepost.session import map_concurrently
-from milepost.sources.tables import small_table
-from milepost.sources.workspace import materialize, scratch_folder, staged
+from milepost.sources.tables import small_table, write_table
+from milepost.sources.workspace import fresh_path, materialize, scratch_folder, staged
 
 _ONE_STATE_FOREST = ForestSettings(text_features=ONE_STATE_TEXT_FEATURES)
 _STATE_FOLDERS = 32
@@ -59,9 +59,10 @@ def holdout_scores(cleaned: DataFrame, settings: ForestSettings = STANDARD_FORES
 
 def holdout_predictions(cleaned: DataFrame) -> DataFrame:
     """The true and the predicted severity of each test row, and the probability of each level."""
-    held_out = model_features(cleaned).where(~is_training_row())
-    predictions = fit_on_training_rows(cleaned).predict(held_out)
-    return predictions.select("id", "severity", "predicted_severity", "probabilities")
+    with staged(split_features(cleaned)) as rows:
+        predictions = fit_forest(rows.where("is_training")).predict(rows.where("NOT is_training"))
+        kept = predictions.select("id", "severity", "predicted_severity", "probabilities")
+        return write_table(kept, fresh_path(cleaned.sparkSession, "predictions"))
 
 
 def lookup_rule_scores(cleaned: DataFrame) -> DataFrame:

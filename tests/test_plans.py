@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.cleaning import clean, clean_but_places
+from milepost.model.experiments import holdout_predictions
 from milepost.model.registry import ModelRegistry
 from milepost.plans import exports
 from milepost.plans.ingest import RAW_FILES, check_lines, damaged_lines
@@ -80,6 +81,12 @@ def test_retraining_scans_once_for_fill_values_and_once_for_features(spark, tmp_
     assert reads.value == 2 * 40
 
 
+def test_predicting_held_out_rows_cleans_each_record_once(spark):
+    cleaned, reads = with_read_counter(clean(accidents_table(spark, *[{}] * 40)))
+    assert holdout_predictions(cleaned).collect()
+    assert reads.value == 40
+
+
 def test_a_report_reads_only_its_columns(spark, small_dir):
     assert columns_read(spark, severity.count_by_tmc, small_dir) == {"tmc"}
 
