@@ -1,9 +1,10 @@
 """Following accidents from group to group as a stream revises them.
 
-The state store holds each id's newest stamp and group, so a batch costs what its own deliveries
-cost, however many accidents came before.
+The state store holds each id's newest stamp and group. A call into Python costs far more than an
+id does, so ids share an entry by their hash, and a batch reads only the shards of its own ids.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -13,13 +14,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from milepost.operators.counts import COUNT
 
+STATE_SHARDS = 4_096
+
 _VERSION = ["received", "delivery_id", "group"]
 _VERSION_TYPES = "received long, delivery_id long, group string"
+_SHARD_TYPES = "id array<string>, received array<long>, delivery array<long>, group array<string>"
+
 
+def group_moves(feed: DataFrame, keys: Sequence[str], shards: int = STATE_SHARDS) -> DataFrame:
+    """The ``keys`` with counts that add 1 where an accident's newest delivery puts it, and take 1
+    from where it was before. A delivery that is older or seen before moves nothing.
 
-def group_moves(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``keys`` with a count of 1 where an accident's newest delivery puts it, and of -1 where
-    it was before. A delivery that is older or seen before moves nothing."""
+    A shard is read and written whole, so choose ``shards`` for at most some tens of thousands of
+    ids in each. A job has to resume with the number that it started with.
+    """
     since_1970 = F.col("received_at") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     versions = feed.select(
         "id",
@@ -29,9 +37,10 @@ def group_moves(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     moves = (
         versions.mapInPandas(_newest_nearby, f"id string, {_VERSION_TYPES}")
-        .groupBy("id")
+        .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+        .groupBy("shard")
         .applyInPandasWithState(
-            _move, "group string, step long", _VERSION_TYPES, "update", GroupStateTimeout.NoTimeout
+            _move, "group string, step long", _SHARD_TYPES, "update", GroupStateTimeout.NoTimeout
         )
     )
     group = F.from_json("group", feed.select(*keys).schema).alias("group")
@@ -43,10 +52,19 @@ def _newest_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return (batch.sort_values(_VERSION[:2]).drop_duplicates("id", keep="last") for batch in batches)
 
 
-def _move(_id: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = max(max(zip(*(batch[name].tolist() for name in _VERSION))) for batch in batches)
-    known = state.getOption
-    if known is None or newest > tuple(known):
-        state.update(newest)
-        groups = [newest[-1], known[-1]] if known else [newest[-1]]
-        yield pd.DataFrame({"group": groups, "step": [1, -1][: len(groups)]})
+def _move(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take a batch's deliveries into one shard, and sum up the moves of its ids."""
+    ids, *versions = state.getOption or ([], [], [], [])
+    newest, steps = dict(zip(ids, zip(*versions))), Counter()
+    for batch in batches:
+        delivered = zip(*(batch[name].tolist() for name in _VERSION))
+        for accident, version in zip(batch["id"].tolist(), delivered):
+            known = newest.get(accident)
+            if known is None or version > known:
+                newest[accident] = version
+                steps[version[-1]] += 1
+                if known:
+                    steps[known[-1]] -= 1
+    if steps:
+        state.update((list(newest), *map(list, zip(*newest.values()))))
+        yield pd.DataFrame({"group": list(steps), "step": list(steps.values())})

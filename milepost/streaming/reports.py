@@ -12,9 +12,10 @@ from milepost.operators.counts import COUNT, Tally, count_by
 from milepost.operators.revisions import RevisedTable
 from milepost.reports.quality import null_profile
 from milepost.schema import ACCIDENT_COLUMNS
+from milepost.sources import files
 from milepost.sources.workspace import materialize
 from milepost.streaming.common import drop_repeats, results_path, update_with
-from milepost.streaming.moves import group_moves
+from milepost.streaming.moves import STATE_SHARDS, group_moves
 
 
 @dataclass(frozen=True)
@@ -103,10 +104,16 @@ def daily_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_state_severity_counts(
-    feed: DataFrame, folder: str, every: str | None = None
+    feed: DataFrame, folder: str, every: str | None = None, shards: int = STATE_SHARDS
 ) -> StreamingQuery:
-    """Count each accident once, under the state and severity of its newest delivery."""
-    moves = group_moves(feed, _STATE_SEVERITY_COUNTS.key)
+    """Count each accident once, under the state and severity of its newest delivery.
+
+    The first start in a folder fixes the number of ``shards`` in which the ids are remembered.
+    """
+    spark, noted = feed.sparkSession, f"{folder}/shards.txt"
+    if not files.exists(spark, noted):
+        files.write_text(spark, noted, str(shards))
+    moves = group_moves(feed, _STATE_SEVERITY_COUNTS.key, int(files.read_text(spark, noted)))
     return _STATE_SEVERITY_COUNTS.start_adding(moves, folder, every)
 
 

@@ -64,6 +64,23 @@ def test_a_stored_report_ends_up_right(spark, awkward_dir, tmp_path, start, read
     assert_matches_sql(read(spark, folder), sql, awkward_dir)
 
 
+def test_ids_share_entries_of_state_and_still_move_one_by_one(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", f"{tmp_path}/job"
+
+    def deliver(day, ids, severity, shards):
+        made = [delivery(1_000 * day + n, day, id=f"A-{n}", severity=severity) for n in ids]
+        write_parquet(inbox / f"{day}.parquet", made, FEED_SCHEMA)
+        feed = read_feed_stream(spark, str(inbox))
+        job = reports.start_state_severity_counts(feed, folder, shards=shards)
+        job.awaitTermination()
+        assert job.lastProgress.stateOperators[0].numRowsTotal == 8
+        return dict(row[1:] for row in rows_of(reports.state_severity_counts(spark, folder)))
+
+    assert deliver(day=2, ids=range(500), severity=2, shards=8) == {2: 500}
+    assert deliver(day=3, ids=range(400, 600), severity=3, shards=5) == {2: 400, 3: 200}
+    assert deliver(day=1, ids=range(601), severity=4, shards=8) == {2: 400, 3: 200, 4: 1}
+
+
 def test_each_delivery_is_cleaned_once(spark, awkward_dir, tmp_path):
     values = FillValues.standard(read_accidents(spark, awkward_dir))
     settings_before = spark.conf.getAll
