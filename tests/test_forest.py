@@ -15,7 +15,7 @@ from milepost.model.features import features_of, model_features
 from milepost.model.forest import ForestSettings, SeverityForest, fit_forest, fit_forests
 from milepost.model.predictor import SeverityPredictor
 from tests.records import accidents_table, learnable_accidents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 OUTCOMES = "is_training boolean, severity int, predicted_severity int, accident_count long"
 
@@ -130,6 +130,21 @@ def test_several_depths_are_grown_once_and_equal_forests_grown_alone(spark, monk
         assert rows_of(one.predict(rows)) == rows_of(other.predict(rows))
 
 
+def test_rows_without_repeats_train_the_same_forest_without_being_grouped(spark, monkeypatch):
+    rows, grouped = feature_rows(spark, *learnable_accidents(2_000)), []
+
+    def noted_fit(learner, vectors, fit=RandomForestClassifier.fit):
+        grouped.append("Aggregate" in plan_of(vectors))
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted_fit)
+    direct = fit_forest(rows, ForestSettings(depth=4))
+    monkeypatch.setattr("milepost.model.forest._census", lambda _: (direct.class_sizes, True))
+    gathered = fit_forest(rows, ForestSettings(depth=4), direct.encoding)
+    assert grouped == [False, True]
+    assert rows_of(direct.predict(rows)) == rows_of(gathered.predict(rows))
+
+
 def test_the_settings_shape_the_forest(spark):
     small = ForestSettings(trees=3, depth=2, bins=3, text_features=["weather_condition"])
     forest = fit_forest(feature_rows(spark, *learnable_accidents(500)), small)
