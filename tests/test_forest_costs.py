@@ -1,9 +1,14 @@
 """Work that training and applying a forest must not repeat or inflate."""
 
+from pyspark.ml.classification import RandomForestClassifier
+
 from milepost.model import encoding, forest
 from milepost.model.experiments import one_state_scores, per_state_scores
+from milepost.model.features import features_of
 from tests.records import accidents_table, learnable_accidents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
+
+SHALLOW = forest.ForestSettings(depth=2)
 
 
 def test_states_are_counted_together_and_score_as_they_do_alone(spark, monkeypatch):
@@ -19,3 +24,17 @@ def test_states_are_counted_together_and_score_as_they_do_alone(spark, monkeypat
     monkeypatch.setattr(forest, "_census", refuse)
     monkeypatch.setattr(encoding, "fits_broadcast", refuse)
     assert_same_rows(rows_of(per_state_scores(cleaned, least_training_rows=100), *columns), alone)
+
+
+def test_training_vectors_hold_no_zeros_and_single_rows_are_not_unfolded(spark, monkeypatch):
+    seen = []
+
+    def noted_fit(learner, vectors, fit=RandomForestClassifier.fit):
+        seen.append((vectors.first().features, plan_of(vectors)))
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted_fit)
+    forest.fit_forest(features_of(accidents_table(spark, *learnable_accidents(100))), SHALLOW)
+    ((vector, plan),) = seen
+    assert len(vector) == 31 and len(vector.values) == vector.numNonzeros()
+    assert "Generate" not in plan
