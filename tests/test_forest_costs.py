@@ -1,6 +1,6 @@
 """Work that training and applying a forest must not repeat or inflate."""
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
 from milepost.model import encoding, forest
 from milepost.model.experiments import one_state_scores, per_state_scores
@@ -38,3 +38,17 @@ def test_training_vectors_hold_no_zeros_and_single_rows_are_not_unfolded(spark,
     ((vector, plan),) = seen
     assert len(vector) == 31 and len(vector.values) == vector.numNonzeros()
     assert "Generate" not in plan
+
+
+def test_scored_vectors_hold_no_zeros_and_the_rows_keep_their_readings(spark, monkeypatch):
+    rows = features_of(accidents_table(spark, {"distance_mi": float("inf")}))
+    fitted, seen = forest.fit_forest(rows, SHALLOW), []
+
+    def noted_transform(model, vectors, transform=RandomForestClassificationModel.transform):
+        seen.append(vectors.first().features)
+        return transform(model, vectors)
+
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", noted_transform)
+    assert rows_of(fitted.predict(rows), *rows.columns) == rows_of(rows)
+    (vector,) = seen
+    assert len(vector) == 31 and len(vector.values) == vector.numNonzeros()
