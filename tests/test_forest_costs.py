@@ -1,15 +1,22 @@
 """Work that training and applying a forest must not repeat or inflate."""
 
+import re
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
 from milepost.model import encoding, forest
+from milepost.model.evaluation import predicted_outcomes
 from milepost.model.experiments import one_state_scores, per_state_scores
 from milepost.model.features import features_of
+from milepost.sources.workspace import staged
 from tests.records import accidents_table, learnable_accidents
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 SHALLOW = forest.ForestSettings(depth=2)
 
+# The JVM interprets a method of more bytes than this, however often it runs.
+LONGEST_COMPILED_METHOD = 8_000
+
 
 def test_states_are_counted_together_and_score_as_they_do_alone(spark, monkeypatch):
     records = learnable_accidents(300)
@@ -52,3 +59,12 @@ def test_scored_vectors_hold_no_zeros_and_the_rows_keep_their_readings(spark, mo
     assert rows_of(fitted.predict(rows), *rows.columns) == rows_of(rows)
     (vector,) = seen
     assert len(vector) == 31 and len(vector.values) == vector.numNonzeros()
+
+
+def test_the_code_that_tallies_predictions_is_short_enough_to_be_compiled(spark, capsys):
+    with staged(features_of(accidents_table(spark, *learnable_accidents(100)))) as rows:
+        fitted = forest.fit_forest(rows, SHALLOW)
+        with settings(spark, {"spark.sql.adaptive.enabled": False}):
+            predicted_outcomes(fitted, rows).explain("codegen")
+    lengths = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, lengths)) <= LONGEST_COMPILED_METHOD
