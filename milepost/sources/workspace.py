@@ -13,6 +13,9 @@ from milepost.sources import files
 from milepost.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+
+_SCAN_TASKS_PER_CORE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,3 +68,32 @@ def staged(table: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataF
     """Keep a large result as Parquet for the length of a block that reads it several times."""
     with scratch_folder(table.sparkSession) as folder:
         yield write_table(table, f"{folder}/table", partition_by)
+
+
+@contextmanager
+def staged_evenly(table: DataFrame) -> Iterator[DataFrame]:
+    """As ``staged``, but written in short tasks that keep all cores busy to the end.
+
+    The block's own scans keep their usual tasks, each of which may have a model to load.
+    """
+    with scratch_folder(table.sparkSession) as folder:
+        with _short_scan_tasks(table.sparkSession):
+            stored = write_table(table, f"{folder}/table")
+        yield stored
+
+
+@contextmanager
+def _short_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Scan files in several tasks per core during a block, unless the session sets a number.
+
+    Spark aims at one task per core, but files seldom pack that evenly. The few tasks left over then
+    run alone for as long again, and write files that make every later scan just as uneven.
+    """
+    if spark.conf.get(SCAN_TASKS_SETTING, None):
+        yield
+        return
+    spark.conf.set(SCAN_TASKS_SETTING, _SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SCAN_TASKS_SETTING)

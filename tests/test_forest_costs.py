@@ -6,8 +6,9 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 
 from milepost.model import encoding, forest
 from milepost.model.evaluation import predicted_outcomes
-from milepost.model.experiments import one_state_scores, per_state_scores
+from milepost.model.experiments import holdout_outcomes, one_state_scores, per_state_scores
 from milepost.model.features import features_of
+from milepost.sources.tables import write_table
 from milepost.sources.workspace import staged
 from tests.records import accidents_table, learnable_accidents
 from tests.support import assert_same_rows, plan_of, rows_of, settings
@@ -68,3 +69,21 @@ def test_the_code_that_tallies_predictions_is_short_enough_to_be_compiled(spark,
             predicted_outcomes(fitted, rows).explain("codegen")
     lengths = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, lengths)) <= LONGEST_COMPILED_METHOD
+
+
+def test_feature_rows_are_staged_in_several_tasks_per_core_with_the_same_outcomes(
+    spark, tmp_path, monkeypatch
+):
+    cores, seen = spark.sparkContext.defaultParallelism, []
+    records = accidents_table(spark, *learnable_accidents(100 * cores))
+    cleaned = write_table(records.repartition(4 * cores), f"{tmp_path}/cleaned")
+
+    def noted_fit(rows, *others):
+        seen.append(len(rows.inputFiles()))
+        return forest.fit_forest(rows, *others)
+
+    monkeypatch.setattr("milepost.model.experiments.fit_forest", noted_fit)
+    spread = rows_of(holdout_outcomes(cleaned, SHALLOW))
+    gathered = rows_of(holdout_outcomes(cleaned.coalesce(1), SHALLOW))
+    assert seen == [4 * cores, 1]
+    assert_same_rows(spread, gathered)

@@ -5,7 +5,13 @@ from unittest.mock import Mock
 import pytest
 
 from milepost.sources import files
-from milepost.sources.workspace import materialize, shared_folder, staged
+from milepost.sources.workspace import (
+    SCAN_TASKS_SETTING,
+    materialize,
+    shared_folder,
+    staged,
+    staged_evenly,
+)
 
 
 def session_without_checkpoint_folder(master: str, setting: str | None) -> Mock:
@@ -35,6 +41,16 @@ def test_a_staged_table_is_removed_and_what_was_materialized_from_it_stays(spark
     assert total.first()[0] == 45
 
 
+@pytest.mark.parametrize("own", [None, "3"])
+def test_staging_evenly_leaves_the_sessions_number_of_scan_tasks_as_it_was(spark, request, own):
+    request.addfinalizer(lambda: spark.conf.unset(SCAN_TASKS_SETTING))
+    if own:
+        spark.conf.set(SCAN_TASKS_SETTING, own)
+    with staged_evenly(spark.range(10)) as table:
+        assert table.count() == 10
+        assert spark.conf.get(SCAN_TASKS_SETTING, None) == own
+
+
 def test_names_are_listed_as_they_are(spark, tmp_path):
     assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, f"{tmp_path}/no") == []
     names = ["_FINISHED", "a, b%20.csv", "state=CA"]
