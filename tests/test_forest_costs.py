@@ -1,13 +1,15 @@
 """Work that training and applying a forest must not repeat or inflate."""
 
 import re
+from datetime import datetime, timedelta
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
 from milepost.model import encoding, forest
 from milepost.model.evaluation import predicted_outcomes
 from milepost.model.experiments import holdout_outcomes, one_state_scores, per_state_scores
-from milepost.model.features import features_of
+from milepost.model.features import features_of, split_features
+from milepost.schema import ROAD_FLAGS
 from milepost.sources.tables import write_table
 from milepost.sources.workspace import staged
 from tests.records import accidents_table, learnable_accidents
@@ -87,3 +89,33 @@ def test_feature_rows_are_staged_in_several_tasks_per_core_with_the_same_outcome
     gathered = rows_of(holdout_outcomes(cleaned.coalesce(1), SHALLOW))
     assert seen == [4 * cores, 1]
     assert_same_rows(spread, gathered)
+
+
+def test_small_features_are_staged_in_one_column_and_reach_training_unchanged(spark, monkeypatch):
+    starts = [datetime(2019, 1, 1) + timedelta(hours=25 * number) for number in range(800)]
+    records = [
+        {"start_time": start, "end_time": start}
+        | {flag: number % (bit + 2) == 0 for bit, flag in enumerate(ROAD_FLAGS)}
+        for number, start in enumerate(starts)
+    ]
+    cleaned, seen = accidents_table(spark, *records), []
+
+    def noted_fit(rows, *others):
+        seen.append((spark.read.parquet(*rows.inputFiles()).columns, rows.dtypes, rows_of(rows)))
+        return forest.fit_forest(rows, *others)
+
+    monkeypatch.setattr("milepost.model.experiments.fit_forest", noted_fit)
+    holdout_outcomes(cleaned, SHALLOW)
+    ((stored, types, trained),) = seen
+    expected = split_features(cleaned).where("is_training")
+    assert types == expected.dtypes
+    assert_same_rows(trained, rows_of(expected))
+    assert (len(stored), len(types)) == (18, 34)
+
+
+def test_only_a_record_that_ends_over_17_whole_seconds_early_is_left_out(spark):
+    start = datetime(2019, 11, 3, 1, 30, 0, 500_000)
+    lengths = [3_600, 0, -0.25, -17, -17.5, -17.75, -18]
+    ends = [start + timedelta(seconds=length) for length in lengths] + [None]
+    cleaned = accidents_table(spark, *({"start_time": start, "end_time": end} for end in ends))
+    assert rows_of(split_features(cleaned), "id") == [(f"A-{number}",) for number in range(5)]
