secondary_accidents: shuffle fewer, narrower rows

Symptom: Linking 1.2 million accidents (0.09 GB) wrote and read 672 MB of shuffle.
Evidence: The join took in 9,532,518 rows and 464 MB. Every start was copied for four time slot lengths, two of them only for rare long closures, and the wider rows of earlier accidents were copied into neighbouring cells.
Fix: Copy the narrow starts into neighbouring cells instead, use wider cells, add a longer slot length only when it saves rows, and carry latitude and longitude rather than three coordinates. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1490 -> 576 s, shuffle 7.89 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 39 -> 5 s, peak JVM execution memory of a task 336 -> 220 MB; at 6 GB of input CPU 7753 -> 2376 s, shuffle 49.26 -> 23.41 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1660 -> 616 s, shuffle 7.89 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 39 -> 5 s, peak JVM execution memory of a task 336 -> 220 MB.

@@ -1,14 +1,13 @@
 """Secondary accidents: those that began near an earlier one that was still holding up traffic.
 
 Accidents meet only within a cube of space and a slot of time. Cubes are laid over points on the
-unit sphere, so the poles and the date line need no care. Slots come in several lengths, and an
-accident is filed under the shortest that it outlasts by no more than one, so a closure of months
-takes no more rows than one of minutes. Reports that agree in place and times are compared as one.
+unit sphere, so the poles and the date line need no care. A start is filed under the cubes within
+its radius, and a lasting accident under the slots that it spans. Long closures get longer slots
+only where that saves rows. Reports that agree in place and times are compared as one.
 Crowded places are compared in tiles, and matches are counted as they are found and never stored.
 """
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +19,15 @@ EARTH_RADIUS_MILES = 3958.8
 BLOCK_ROWS = 2048
 
 _AXES = ("x", "y", "z")
-_START = (*_AXES, "start_time")
-_RADII_PER_CUBE = 4
+_PLACE = ("start_lat", "start_lng")
+_START = (*_PLACE, "start_time")
+_RADII_PER_CUBE = 8
+_CUBES_PER_START = (1 + 2 / _RADII_PER_CUBE) ** len(_AXES)
 _SHORTEST_SLOT_HOURS = 4
 _SLOT_GROWTH = 16
 _SLOT_LENGTHS = 9
+_MOST_SLOTS_PER_ACCIDENT = 65_536
+_ROUNDING_MARGIN_DEGREES = 1e-4
 
 
 def secondary_accidents(
@@ -47,29 +50,28 @@ def secondary_accidents(
 
 def _open_at_each_start(points: DataFrame, chord: float, block_rows: int) -> DataFrame:
     """``open_nearby`` and ``primary_id`` for each place and time of a start that has any."""
-    lowest_id = F.min("id").alias("id")
-    starts = materialize(points.groupBy(*_START).agg(lowest_id))
+    starts = materialize(points.select(*_START).distinct())
     lasting = materialize(
-        points.dropna(subset="slot_hours")
-        .groupBy(*_START, "end_time", "slot_hours")
-        .agg(lowest_id, F.count("*").alias("reports"))
+        points.where(F.col("end_time") > F.col("start_time"))
+        .groupBy(*_START, "end_time")
+        .agg(F.min("id").alias("id"), F.count("*").alias("reports"))
     )
-    lengths = [row.slot_hours for row in lasting.select("slot_hours").distinct().collect()]
+    spans = _with_span(lasting)
+    lengths = _slot_lengths(spans, starts.count())
     later, earlier = split_into_tiles(
-        _filed_by_start(starts, chord, lengths),
-        _filed_by_reach(lasting, chord),
+        _filed_by_start(starts, chord, lengths).withColumn("spread", F.xxhash64(*_START)),
+        _filed_by_reach(spans, chord, lengths).withColumn("spread", F.col("id")),
         ["key"],
-        "id",
+        "spread",
         block_rows,
     )
     earlier = earlier.select("key", *TILE, F.struct(*lasting.columns).alias("earlier"))
-    gaps = [F.col(axis) - F.col(f"earlier.{axis}") for axis in _AXES]
     start = F.col("start_time")
     latest_first = F.struct(start - F.col("earlier.start_time"), "earlier.id")
     return (
         later.join(earlier.hint("merge"), ["key", *TILE])
         .where((start > F.col("earlier.start_time")) & (start < F.col("earlier.end_time")))
-        .where(sum(gap * gap for gap in gaps) <= chord**2)
+        .where(_is_near_earlier(chord))
         .groupBy(*_START)
         .agg(
             F.sum("earlier.reports").alias("open_nearby"),
@@ -79,45 +81,77 @@ def _open_at_each_start(points: DataFrame, chord: float, block_rows: int) -> Dat
 
 
 def _points(accidents: DataFrame) -> DataFrame:
-    """Each usable accident on the unit sphere, with the length of its slots if it lasts at all."""
+    """Each accident that has a start time and a place on the map."""
     placed = F.col("start_lat").between(-90, 90) & F.col("start_lng").between(-180, 180)
-    latitude, longitude = F.radians("start_lat"), F.radians("start_lng")
-    hours = _hour("end_time") - _hour("start_time")
+    usable = accidents.where(placed & F.isnotnull("start_time"))
+    return usable.select("id", "severity", *_START, "end_time")
+
+
+def _with_span(lasting: DataFrame) -> DataFrame:
+    """Add the first and last hour, and the shortest slot length that covers the time between."""
+    hours = F.col("last_hour") - F.col("first_hour")
     lengths = (_SHORTEST_SLOT_HOURS * _SLOT_GROWTH**level for level in range(_SLOT_LENGTHS))
     fitting = F.coalesce(*(F.when(hours <= length, length) for length in lengths))
-    return accidents.where(placed & F.isnotnull("start_time")).select(
-        "id",
-        "severity",
-        "start_time",
-        "end_time",
-        (F.cos(latitude) * F.cos(longitude)).alias("x"),
-        (F.cos(latitude) * F.sin(longitude)).alias("y"),
-        F.sin(latitude).alias("z"),
-        F.when(F.col("end_time") > F.col("start_time"), fitting).alias("slot_hours"),
-    )
+    spans = lasting.withColumns({"first_hour": _hour("start_time"), "last_hour": _hour("end_time")})
+    return spans.withColumns({"hours": hours, "fitting_hours": fitting})
 
 
-def _filed_by_start(points: DataFrame, chord: float, lengths: list[int]) -> DataFrame:
-    """Each accident under the cube of its start, and its start's slot of every length in use."""
-    cube = [_cube(F.col(axis), chord) for axis in _AXES]
-    each_length = points.withColumn("slot_hours", F.explode(F.lit(lengths).cast("array<long>")))
-    return each_length.withColumn("key", F.xxhash64(*cube, _slot("start_time"), "slot_hours"))
+def _slot_lengths(spans: DataFrame, starts: int) -> list[int]:
+    """The slot lengths to use, shortest first.
 
-
-def _filed_by_reach(lasting: DataFrame, chord: float) -> DataFrame:
-    """Each lasting accident under the cubes that its radius and the slots that its time touch."""
-    cubes = [[_cube(F.col(axis) + side, chord) for side in (-chord, chord)] for axis in _AXES]
-    corners = product(*cubes, [_slot("start_time"), _slot("end_time")])
-    keys = F.array_distinct(F.array(*(F.xxhash64(*corner, "slot_hours") for corner in corners)))
-    return lasting.withColumn("key", F.explode(keys))
+    Every start is filed once more for each length. Longer accidents therefore get a length of their
+    own only if cutting them into the shorter slots would take more rows than that.
+    """
+    lengths = []
+    for length, hours in sorted(spans.groupBy("fitting_hours").sum("hours").collect()):
+        if (
+            not lengths
+            or hours / lengths[-1] > starts * _CUBES_PER_START
+            or length / lengths[-1] > _MOST_SLOTS_PER_ACCIDENT
+        ):
+            lengths.append(length)
+    return lengths or [_SHORTEST_SLOT_HOURS]
+
+
+def _filed_by_start(starts: DataFrame, chord: float, lengths: list[int]) -> DataFrame:
+    """Each start under the cubes that its radius touches, and its slot of every length in use."""
+    filed = starts.withColumn("hour", _hour("start_time"))
+    for axis, coordinate in zip(_AXES, _on_sphere(*_PLACE)):
+        cubes = F.sequence(_cube(coordinate - chord, chord), _cube(coordinate + chord, chord))
+        filed = filed.withColumn(axis, F.explode(cubes))
+    filed = filed.withColumn("slot_hours", F.explode(F.lit(lengths).cast("array<long>")))
+    return filed.withColumn("key", F.xxhash64(*_AXES, _slot("hour"), "slot_hours"))
+
+
+def _filed_by_reach(spans: DataFrame, chord: float, lengths: list[int]) -> DataFrame:
+    """Each lasting accident under its own cube and every slot that its time reaches into."""
+    usable = (F.when(F.col("fitting_hours") >= length, length) for length in reversed(lengths))
+    cube = {axis: _cube(coordinate, chord) for axis, coordinate in zip(_AXES, _on_sphere(*_PLACE))}
+    filed = spans.withColumns({**cube, "slot_hours": F.coalesce(*usable).cast("long")})
+    filed = filed.withColumn("slot", F.explode(F.sequence(_slot("first_hour"), _slot("last_hour"))))
+    return filed.withColumn("key", F.xxhash64(*_AXES, "slot", "slot_hours"))
+
+
+def _is_near_earlier(chord: float) -> Column:
+    """Whether a start lies within the radius. Latitude alone rules out most pairs cheaply."""
+    degrees = math.degrees(2 * math.asin(chord / 2)) + _ROUNDING_MARGIN_DEGREES
+    in_band = F.abs(F.col("start_lat") - F.col("earlier.start_lat")) <= degrees
+    axes = zip(_on_sphere(*_PLACE), _on_sphere("earlier.start_lat", "earlier.start_lng"))
+    return in_band & (sum((here - there) ** 2 for here, there in axes) <= chord**2)
+
+
+def _on_sphere(latitude: str, longitude: str) -> list[Column]:
+    """A place on the unit sphere. Rows carry their two angles instead, which is less to shuffle."""
+    north, east = F.radians(latitude), F.radians(longitude)
+    return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
 
 
 def _cube(coordinate: Column, chord: float) -> Column:
     return F.floor(coordinate / (_RADII_PER_CUBE * chord))
 
 
-def _slot(time: str) -> Column:
-    return F.floor(_hour(time) / F.col("slot_hours"))
+def _slot(hour: str) -> Column:
+    return F.floor(F.col(hour) / F.col("slot_hours"))
 
 
 def _hour(time: str) -> Column:
